@@ -1,0 +1,38 @@
+"""What a job tells its caller."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from moodlake.sources.stored import StoredTable
+
+logger = logging.getLogger("moodlake")
+
+
+@dataclass(frozen=True)
+class JobReport:
+    """A job's row counts, the tables it wrote, and for a merge or append the rows that it changed."""
+
+    job: str
+    counts: dict[str, int]
+    tables: tuple[str, ...] = ()
+    changes: DataFrame | None = None
+
+    def __str__(self) -> str:
+        return f"{self.job}: " + ", ".join(f"{name}={count}" for name, count in self.counts.items())
+
+
+def report(job: str, *tables: str, changes: DataFrame | None = None, **counts: int) -> JobReport:
+    """Log the counts and return them."""
+    result = JobReport(job, counts, tables, changes)
+    logger.info("%s", result)
+    return result
+
+
+def table_with_notes(table: StoredTable, merge: JobReport, **untouched: str | bool) -> DataFrame:
+    """The whole table after a merge, with the named columns of its changes, and their values for all other rows."""
+    notes = merge.changes.select(*table.spec.key, *untouched)
+    return table.read().join(notes, list(table.spec.key), "left").fillna(untouched)
