@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 class Counts:
-    """Figures by name, available once an action on the observed rows has finished."""
+    """Figures by name, available once an action on the observed rows has finished. Null reads as 0."""
 
-    def __init__(self, observation: Observation):
+    def __init__(self, observation: Observation, rows: DataFrame, figures: list[Column]):
         self._observation = observation
+        self._rows = rows
+        self._figures = figures
 
     def __getitem__(self, name: str) -> int:
-        # Spark reports no figures at all when it found the observed rows to be none and dropped that branch.
-        if self._observation._jo.getRow().length() == 0:
-            return 0
-        return self._observation.get[name] or 0
+        return self._values[name] or 0
+
+    @cached_property
+    def _values(self) -> dict[str, int | None]:
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # When a later stage turns out empty, Spark drops the whole branch from the plan, figures included.
+            return self._rows.agg(*self._figures).first().asDict()
 
 
 def observe_counts(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Counts]:
-    """The same rows, and the given aggregates over them along with `rows`, their number."""
+    """The same rows, and the given aggregates over them along with `rows`, their number.
+
+    Do not sort the observed rows: a sort samples its input first, which would count it twice.
+    """
     observation = Observation()
     named = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
-    return rows.observe(observation, *named), Counts(observation)
+    return rows.observe(observation, *named), Counts(observation, rows, named)
 
 
 def total(rows: DataFrame, aggregate: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.instants import parse_instant, run_stamp
 from moodlake.operators.counting import observe_counts
-from moodlake.plans.report import JobReport, report
+from moodlake.plans.job_report import JobReport, report
 from moodlake.sources.messages import RECORD_FIELDS, accepted_messages, decode_messages
 from moodlake.sources.stored import StoredTable
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.operators.counting import observe_counts
-from moodlake.plans.report import JobReport, report
+from moodlake.plans.job_report import JobReport, report
 from moodlake.sources.api_pages import open_thread_pages, thread_comments
 
 

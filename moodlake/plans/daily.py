@@ -15,7 +15,7 @@ from moodlake.operators.counting import Counts, observe_counts, total
 from moodlake.operators.joins import lookup_join
 from moodlake.operators.keys import has_null_key
 from moodlake.operators.ordered import number_rows
-from moodlake.plans.report import JobReport, report
+from moodlake.plans.job_report import JobReport, report
 from moodlake.schemas import DAILY_VIDEO_STATS, ROUNDED_MEAN
 from moodlake.sources.scratch import Scratch
 from moodlake.sources.stored import StoredTable

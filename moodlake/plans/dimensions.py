@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodlake.functions.instants import is_weekend, utc_date, utc_hour
 from moodlake.operators.joins import null_safe_join, rows_without_match
 from moodlake.operators.keys import next_free_key, with_surrogate_key
-from moodlake.plans.report import JobReport, report
+from moodlake.plans.job_report import JobReport, report
 from moodlake.sources.stored import StoredTable
 
 # What a video is called until its details are known.

@@ -16,7 +16,7 @@ from moodlake.plans.dimensions import (
     time_key,
     video_dimension,
 )
-from moodlake.plans.report import JobReport, report
+from moodlake.plans.job_report import JobReport, report
 from moodlake.plans.warehouse import StoredStar, Warehouse
 from moodlake.schemas import FACT_SENTIMENT
 from moodlake.session import run_together

@@ -12,7 +12,7 @@ from moodlake.functions.instants import utc_date
 from moodlake.plans.bronze import load_bronze
 from moodlake.plans.daily import DAY_KEY, MEASURES, sentiment_counts, upsert_days
 from moodlake.plans.gold import load_gold
-from moodlake.plans.report import JobReport, report
+from moodlake.plans.job_report import JobReport, report
 from moodlake.plans.runs import Run, RunLog
 from moodlake.plans.silver import load_silver
 from moodlake.plans.star import Star

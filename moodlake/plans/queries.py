@@ -5,19 +5,21 @@ The input files are never changed. Jobs write to a new folder under `spark.check
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodlake.plans import daily, dimensions
 from moodlake.plans.bronze import load_bronze, quarantine_messages
 from moodlake.plans.collection import publish_comments
-from moodlake.plans.gold import load_gold
+from moodlake.plans.gold import extend_gold, load_gold
+from moodlake.plans.job_report import table_with_notes
 from moodlake.plans.medallion import daily_overview, run_steps
 from moodlake.plans.publishing import publish_table
-from moodlake.plans.report import table_with_notes
-from moodlake.plans.silver import COMMENT_COLUMNS, latest_fetches, load_silver
-from moodlake.plans.star import Star
+from moodlake.plans.silver import COMMENT_COLUMNS, latest_fetches, load_silver, merge_into_silver
+from moodlake.plans.star import Star, author_changes
 from moodlake.plans.warehouse import Warehouse
 from moodlake.reports.catalog import latest_listings
 from moodlake.schemas import (
@@ -39,6 +41,9 @@ from moodlake.sources.scratch import new_folder
 from moodlake.sources.stored import StoredTable
 from moodlake.sources.tables import read_table
 
+# Where the incremental jobs end their first load and begin the second.
+DEFAULT_CUT_OFF = datetime(2026, 1, 15, tzinfo=timezone.utc)
+
 
 def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the comments in saved thread responses as JSON messages, and read them back."""
@@ -79,6 +84,21 @@ def silver_transformer_load(spark: SparkSession, data_dir: str, model: LanguageM
     return silver_load(spark, data_dir, LanguageModelScorer(model or HubModel()))
 
 
+def silver_incremental_merge(spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF) -> DataFrame:
+    """Build Silver from the records that landed before `cut_off`, merge the others in, and say what each row needed."""
+    first, second = _two_loads(read_table(spark, data_dir, FETCHED_COMMENTS), "processed_at", cut_off)
+    silver = Warehouse.in_shared_folder(spark).silver
+    scorer = WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL))
+    load_silver(first, silver, scorer)
+    merged = table_with_notes(silver, merge_into_silver(second, silver, scorer), action="kept", scored_now=False)
+    return merged.select(*COMMENT_COLUMNS, "action", "scored_now")
+
+
+def _two_loads(rows: DataFrame, arrival: str, cut_off: datetime) -> tuple[DataFrame, DataFrame]:
+    instant = F.col(arrival)
+    return rows.where(instant < cut_off), rows.where((instant >= cut_off) | instant.isNull())
+
+
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension."""
     return dimensions.time_dimension(read_table(spark, data_dir, SCORED_COMMENTS))
@@ -117,6 +137,16 @@ def _built_star(spark: SparkSession, data_dir: str) -> Star:
     return Star.read(warehouse.star())
 
 
+def gold_incremental_load(spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF) -> DataFrame:
+    """Build the star from the comments fetched before `cut_off`, add the others, and show the effect on authors."""
+    first, second = _two_loads(read_table(spark, data_dir, SCORED_COMMENTS), "fetched_at", cut_off)
+    warehouse = Warehouse.in_shared_folder(spark)
+    load_gold(first, warehouse)
+    before = Star.read(warehouse.star())
+    extend_gold(second, warehouse.star())
+    return author_changes(before, Star.read(warehouse.star()))
+
+
 def dim_video_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a copy of the known videos with new videos and with the details found by searches."""
     videos = Warehouse.in_shared_folder(spark).star().videos
@@ -147,7 +177,8 @@ def daily_stats_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the days with late comments in a copy of the daily table, and return them."""
     table = _copy_of_daily_table(spark, data_dir)
-    return daily.refresh_late_days(read_table(spark, data_dir, SCORED_COMMENTS), table).changes.drop("created_at")
+    outcome = daily.refresh_late_days(read_table(spark, data_dir, SCORED_COMMENTS), table)
+    return outcome.changes.select(*daily.DAY_KEY, *daily.MEASURES, "late_comments", "old_total")
 
 
 def _copy_of_daily_table(spark: SparkSession, data_dir: str) -> StoredTable:

@@ -12,7 +12,7 @@ from moodlake.functions.sentiment import sentiment_columns
 from moodlake.functions.text import clean_text, has_url
 from moodlake.operators.counting import observe_counts
 from moodlake.operators.ranking import greatest_row
-from moodlake.plans.report import JobReport, report
+from moodlake.plans.job_report import JobReport, report
 from moodlake.schemas import SILVER
 from moodlake.scoring import Scorer
 from moodlake.sources.stored import StoredTable

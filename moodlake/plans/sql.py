@@ -103,6 +103,21 @@ DEDUP_COMMENTS = f"FROM {latest_fetches('fetched_comments')}"
 
 SILVER_LOAD = f"FROM {silver('fetched_comments')}"
 
+_CUT_OFF = "TIMESTAMPTZ '2026-01-15 00:00:00+00'"
+_FIRST_LOAD = latest_fetches(f"(FROM fetched_comments WHERE processed_at < {_CUT_OFF})")
+_FETCH = "(fetched_at, like_count, text, video_id, author, published_at)"
+
+SILVER_INCREMENTAL_MERGE = f"""
+WITH first_fetch AS (SELECT comment_id, text, {_FETCH} AS fields FROM {_FIRST_LOAD}),
+final_fetch AS (SELECT comment_id, {_FETCH} AS fields FROM {latest_fetches("fetched_comments")})
+SELECT silver.*,
+       CASE WHEN earlier.comment_id IS NULL THEN 'inserted'
+            WHEN earlier.fields IS DISTINCT FROM final_fetch.fields THEN 'updated' ELSE 'kept' END AS action,
+       earlier.text_cleaned IS DISTINCT FROM silver.text_cleaned AS scored_now
+FROM ({SILVER_LOAD}) silver
+JOIN final_fetch ON final_fetch.comment_id = silver.comment_id
+LEFT JOIN {with_cleaned_text("first_fetch")} earlier ON earlier.comment_id = silver.comment_id"""
+
 DIM_TIME = f"""
 SELECT DISTINCT published_at AS time_value, hour(posted)::INTEGER AS hour, (dayofweek(posted) + 1)::INTEGER AS day_of_week,
        coalesce(isodow(posted) >= 6, false) AS is_weekend, month(posted)::INTEGER AS month, year(posted)::INTEGER AS year,
@@ -121,6 +136,13 @@ _FACT = f"sentiment_label, {SENTIMENT_SCORE} AS sentiment_score, emotion_label,
 GOLD_STAR_LOAD_WITHOUT_KEYS = f"""
 SELECT comment_id, published_at AS time_value, video_id, author AS author_name, {_FACT} FROM {COMMENTS}"""
 
+GOLD_INCREMENTAL_LOAD_WITHOUT_KEYS = f"""
+SELECT author AS author_name, count(*) AS total_comments, avg(like_count) AS avg_likes, max(like_count) AS max_likes,
+       CASE count(*) FILTER (fetched_at < {_CUT_OFF})
+            WHEN 0 THEN 'inserted' WHEN count(*) THEN 'kept' ELSE 'updated' END AS action,
+       count(author) AS facts
+FROM scored_comments GROUP BY author"""
+
 WIDE_VIEW = f"""
 SELECT comment_id, {_FACT}, times.* EXCLUDE (time_sk), videos.*, author, total_comments, avg_likes, max_likes, text_cleaned
 FROM {COMMENTS} comments
@@ -192,3 +214,14 @@ WHERE (greatest(length(comment_id), length(video_id), length(author)) > 255 OR l
 MEDALLION_RUN = f"""
 WITH bronze AS ({BRONZE_LOAD})
 FROM {keyed_days(silver("bronze"), f"{DAILY_MEASURES}, {DAILY_SENTIMENTS}")}"""
+
+# The audit of a warehouse whose first run stored Bronze and Silver, and whose second run stored the rest.
+TABLE_AUDIT_AFTER_RESTART = f"""
+WITH bronze AS ({BRONZE_LOAD}), silver AS {silver("bronze")}
+SELECT 'bronze_comments' AS table_name, count(*) AS row_count, 1 AS written_by_run FROM bronze
+UNION ALL SELECT 'silver_comments', count(*), 1 FROM silver
+UNION ALL SELECT 'fact_sentiment', count(*), 2 FROM silver
+UNION ALL SELECT 'dim_time', count(*), 2 FROM (SELECT DISTINCT published_at FROM silver)
+UNION ALL SELECT 'dim_video', count(*), 2 FROM (SELECT DISTINCT video_id FROM silver)
+UNION ALL SELECT 'dim_author', count(*), 2 FROM (SELECT DISTINCT author FROM silver)
+UNION ALL SELECT 'daily_video_stats', count(*), 2 FROM {keyed_days("silver")}"""
