@@ -37,7 +37,7 @@ def unescape_html(text: Column) -> Column:
     for reference, character in EVERYDAY_REFERENCES.items():
         replaced = F.replace(replaced, F.lit(reference), F.lit(character))
     piecewise = F.array_join(F.transform(F.split(text, "(?=&)"), _decode_start), "")
-    return F.when(text.rlike(_RARE_REFERENCE), piecewise).otherwise(replaced)
+    return F.when(~text.contains("&"), text).when(text.rlike(_RARE_REFERENCE), piecewise).otherwise(replaced)
 
 
 def _decode_start(piece: Column) -> Column:

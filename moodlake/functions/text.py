@@ -21,7 +21,8 @@ SPACE_OTHER_THAN_ONE_BLANK = rf"[{_SPACE}](?:[{_SPACE}]+|(?<! ))"
 # A web link: a lower-case scheme, then "!", a small letter, or anything from "$" through "_".
 URL = r"https?://[!$-_a-z]"
 HOST = r"(?i)https?://([a-z0-9.-]+)"
-WORD = r"[\p{L}\p{N}]+"
+# Naming a-z first spares most characters the slower lookup of their Unicode category.
+WORD = r"[a-z\p{L}\p{N}]+"
 
 
 def lowercase(text: Column) -> Column:
@@ -58,8 +59,9 @@ def words(text: Column) -> Column:
 
 
 def hashtags(html: Column) -> Column:
-    """The distinct lower-cased hashtags of the visible text, so "&#39;" is not one."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(visible_text(html), F.lit(f"#({_NAME})"), 1), lowercase))
+    """The distinct lower-cased hashtags of the visible text, so "&#39;" is not one. Null if it has no "#"."""
+    tags = F.regexp_extract_all(visible_text(html), F.lit(f"#({_NAME})"), 1)
+    return F.when(html.contains("#") | html.contains("&num;"), F.array_distinct(F.transform(tags, lowercase)))
 
 
 def mentions(html: Column) -> Column:

@@ -10,19 +10,34 @@ from pyspark.sql import functions as F
 
 from moodlake.schemas import TableSpec
 
+# Stored keys are summarized in 1,024 blocks to find room for new ones.
+_KEY_LIMIT = 2**63
+_BLOCK_BITS = 53
+
 
 def with_surrogate_key(rows: DataFrame, name: str, *order: Column | str, first: int = 0) -> DataFrame:
     """Add a unique key from `first` upwards, with gaps, that increases in `order` if one is given.
 
-    Every task numbers its own rows, so the values depend on the partitioning: store the result before
-    anything refers to them.
+    Every task numbers its own rows, and a task that runs again may number them differently. So make this the last
+    step before the rows are written, and let other tables refer only to the written keys.
     """
     ordered = rows.orderBy(*order) if order else rows
     return ordered.withColumn(name, F.monotonically_increasing_id() + first)
 
 
+def with_missing_keys(rows: DataFrame, name: str, stored: DataFrame) -> DataFrame:
+    """Give the rows whose key is null one that `stored` does not use. See `with_surrogate_key`."""
+    offered = with_surrogate_key(rows, "_unused", first=next_free_key(stored, name))
+    return offered.withColumn(name, F.coalesce(name, "_unused")).drop("_unused")
+
+
 def next_free_key(rows: DataFrame, name: str) -> int:
-    return rows.agg(F.greatest(F.max(name) + 1, F.lit(0))).first()[0]
+    """Where the widest stretch of unused keys begins: just above the greatest key, unless that is near the limit."""
+    blocks = rows.where(F.col(name) >= 0).groupBy(F.shiftright(name, _BLOCK_BITS)).agg(F.min(name), F.max(name))
+    used = sorted(blocks.collect())
+    starts = [0, *(high + 1 for _, _, high in used)]
+    ends = [*(low for _, low, _ in used), _KEY_LIMIT]
+    return max(zip(starts, ends), key=lambda gap: gap[1] - gap[0])[0]
 
 
 def has_null_key(spec: TableSpec) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.instants import is_weekend, utc_date, utc_hour
 from moodlake.operators.joins import null_safe_join, rows_without_match
-from moodlake.operators.keys import next_free_key, with_surrogate_key
+from moodlake.operators.keys import with_missing_keys, with_surrogate_key
 from moodlake.plans.job_report import JobReport, report
 from moodlake.sources.stored import StoredTable
 
@@ -50,9 +50,9 @@ def video_dimension(comments: DataFrame) -> DataFrame:
 
 
 def new_videos(comments: DataFrame, stored: DataFrame) -> DataFrame:
-    """Dimension rows for the commented videos that are not stored, with keys above all stored ones."""
+    """Dimension rows for the commented videos that are not stored, as yet with a null key."""
     unknown = rows_without_match(comments.select("video_id").distinct(), stored, ["video_id"])
-    return _with_placeholders(with_surrogate_key(unknown, "video_sk", first=next_free_key(stored, "video_sk")))
+    return _with_placeholders(unknown.withColumn("video_sk", F.lit(None).cast("long")))
 
 
 def _with_placeholders(videos: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def merge_video_details(comments: DataFrame, catalog: DataFrame, videos: StoredT
     """
     stored = videos.read_or_empty()
     added = new_videos(comments, stored).withColumn("is_new", F.lit(True))
-    listings = catalog.select("video_id", F.col("title").alias("listed_title"), F.col("channel").alias("listed_channel"))
+    listings = catalog.select("video_id", "title", "channel").toDF("video_id", "listed_title", "listed_channel")
     current = stored.withColumn("is_new", F.lit(False)).unionByName(added).join(listings, "video_id", "left")
     details = F.struct(*VIDEO_PLACEHOLDERS)
     changed = (
@@ -96,7 +96,7 @@ def merge_video_details(comments: DataFrame, catalog: DataFrame, videos: StoredT
         .fillna(VIDEO_PLACEHOLDERS)
         .where(F.col("is_new") | (details != F.col("before")))
     )
-    written = videos.merge(changed.select(*videos.spec.columns, "is_new"))
+    written = videos.merge(with_missing_keys(changed, "video_sk", stored).select(*videos.spec.columns, "is_new"))
     return report("video merge", videos.spec.name, changes=written.rows, changed_videos=written.count)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.sentiment import sentiment_columns
 from moodlake.operators.joins import lookup_join, null_safe_join
-from moodlake.operators.keys import next_free_key, with_surrogate_key
+from moodlake.operators.keys import next_free_key, with_missing_keys, with_surrogate_key
 from moodlake.plans.dimensions import (
     author_dimension,
     author_totals,
@@ -40,7 +40,7 @@ def sentiment_facts(comments: DataFrame, videos: DataFrame, authors: DataFrame,
 def load_gold(comments: DataFrame, warehouse: Warehouse) -> JobReport:
     """Replace all four tables at once from Silver. An empty Silver leaves them as they are."""
     if comments.select("comment_id").isEmpty():
-        return report("gold", silver_rows=0)
+        return report("gold", silver_rows=0, times=0, videos=0, authors=0)
     star = warehouse.next_star()
     times, videos, authors = run_together(
         warehouse.spark,
@@ -68,16 +68,16 @@ def extend_gold(comments: DataFrame, star: StoredStar) -> JobReport:
     stopped or is repeated therefore counts nothing twice. The report's changes are the author rows written.
     """
     spark = comments.sparkSession
-    facts = star.facts.read_or_empty()
+    facts, known_videos = star.facts.read_or_empty(), star.videos.read_or_empty()
     with Scratch(spark) as scratch:
-        loaded = facts.join(comments.select("comment_id"), "comment_id", "left_semi")
-        arrivals = scratch.materialize(comments.select(_STAR_INPUT).join(loaded, "comment_id", "left_anti"))
-        new_times = time_dimension(arrivals).join(star.times.read_or_empty(), "time_sk", "left_anti")
+        arrivals = scratch.materialize(_not_stored(comments.select(_STAR_INPUT), facts, "comment_id"))
         times, videos, authors, first_key = run_together(
             spark,
             [
-                lambda: star.times.append(new_times),
-                lambda: star.videos.append(new_videos(arrivals, star.videos.read_or_empty())),
+                lambda: star.times.append(_not_stored(time_dimension(arrivals), star.times.read_or_empty(), "time_sk")),
+                lambda: star.videos.append(
+                    with_missing_keys(new_videos(arrivals, known_videos), "video_sk", known_videos)
+                ),
                 lambda: star.authors.merge(_recounted_authors(arrivals, star.authors.read_or_empty(), facts, scratch)),
                 lambda: next_free_key(facts, "sentiment_sk"),
             ],
@@ -94,6 +94,11 @@ def extend_gold(comments: DataFrame, star: StoredStar) -> JobReport:
     )
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Narrowing the stored keys to the arriving ones first spares a small load the shuffle of a large table."""
+    return rows.join(stored.join(rows.select(key), key, "left_semi"), key, "left_anti")
+
+
 def _recounted_authors(arrivals: DataFrame, stored: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFrame:
     """Dimension rows for the authors of the arriving comments, counted over those and their stored facts."""
     new_likes = arrivals.select(F.col("author").alias("author_name"), "like_count")
@@ -107,5 +112,4 @@ def _recounted_authors(arrivals: DataFrame, stored: DataFrame, facts: DataFrame,
     likes = new_likes.unionByName(stored_likes.select(new_likes.columns))
 
     authors = null_safe_join(likes.groupBy("author_name").agg(*author_totals()), known, ["author_name"])
-    offered = with_surrogate_key(authors, "unused_key", first=next_free_key(stored, "author_sk"))
-    return offered.withColumn("author_sk", F.coalesce("author_sk", "unused_key")).drop("unused_key")
+    return with_missing_keys(authors, "author_sk", stored)

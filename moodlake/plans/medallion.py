@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.instants import utc_date
@@ -23,6 +23,10 @@ from moodlake.session import run_together
 STEPS = ("setup", "bronze", "silver", "gold", "daily")
 
 
+class InvalidRun(ValueError):
+    """The run that was asked for cannot be started or found."""
+
+
 class RunFailed(RuntimeError):
     """A step failed. `remaining_steps` are those to ask for once the cause is fixed."""
 
@@ -56,18 +60,17 @@ def run_steps(
         "gold": lambda: load_gold(warehouse.silver.read(), warehouse),
         "daily": lambda: upsert_days(warehouse.silver.read(), warehouse.daily),
     }
-    run, run_log = Run(_checked(steps, log, scorer)), RunLog(warehouse)
+    run_log = RunLog(warehouse)
+    run = run_log.new_run(_checked(steps, log, scorer))
     for done, step in enumerate(run.steps):
         run_log.save(run)
         try:
-            outcome = jobs[step]()
+            run.add(step, jobs[step]())
         except Exception as error:
             run.log.append(f"{step} failed: {type(error).__name__}: {error}")
             run.finish("failed")
             run_log.save(run)
             raise RunFailed(run, run.steps[done:]) from error
-        run.log.append(str(outcome))
-        run.tables_written.extend(outcome.tables)
     run.finish("completed")
     run_log.save(run)
     return run
@@ -77,11 +80,11 @@ def _checked(steps: Sequence[str] | None, log: DataFrame | None, scorer: Scorer
     steps = list(steps or STEPS)
     unknown = [step for step in steps if step not in STEPS]
     if unknown:
-        raise ValueError(f"Unknown steps: {', '.join(unknown)}. Choose from {', '.join(STEPS)}.")
+        raise InvalidRun(f"Unknown steps: {', '.join(unknown)}. Choose from {', '.join(STEPS)}.")
     if "bronze" in steps and log is None:
-        raise ValueError("The bronze step needs a message log.")
+        raise InvalidRun("The bronze step needs a message log.")
     if "silver" in steps and scorer is None:
-        raise ValueError("The silver step needs a model to score with.")
+        raise InvalidRun("The silver step needs a model to score with.")
     return steps
 
 
@@ -95,15 +98,16 @@ def daily_overview(warehouse: Warehouse) -> DataFrame:
 
 
 def audit_tables(warehouse: Warehouse) -> DataFrame:
-    """Each table's row count and which run, counted from 1, last loaded it."""
+    """Each table's row count and which run last loaded it."""
     sizes = [
         table.read().agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias("row_count"))
         for table in warehouse.tables()
     ]
-    runs = RunLog(warehouse).read().withColumn("run_no", F.row_number().over(Window.orderBy("start_time", "run_id")))
     writers = (
-        runs.select("run_no", F.explode("tables_written").alias("table_name"))
+        RunLog(warehouse)
+        .read()
+        .select("run_id", F.explode("tables_written").alias("table_name"))
         .groupBy("table_name")
-        .agg(F.max("run_no").alias("written_by_run"))
+        .agg(F.max("run_id").alias("written_by_run"))
     )
     return reduce(DataFrame.unionByName, sizes).join(writers, "table_name", "left")

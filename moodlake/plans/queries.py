@@ -18,8 +18,9 @@ from moodlake.plans.gold import extend_gold, load_gold
 from moodlake.plans.job_report import table_with_notes
 from moodlake.plans.medallion import daily_overview, run_steps
 from moodlake.plans.publishing import publish_table
+from moodlake.plans.runs import RunLog
 from moodlake.plans.silver import COMMENT_COLUMNS, latest_fetches, load_silver, merge_into_silver
-from moodlake.plans.star import Star, author_changes
+from moodlake.plans.star import Star, author_changes, key_integrity
 from moodlake.plans.warehouse import Warehouse
 from moodlake.reports.catalog import latest_listings
 from moodlake.schemas import (
@@ -131,6 +132,11 @@ def wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built_star(spark, data_dir).wide_view(read_table(spark, data_dir, SCORED_COMMENTS))
 
 
+def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, and check that its stored facts and dimensions agree on every key."""
+    return key_integrity(_built_star(spark, data_dir))
+
+
 def _built_star(spark: SparkSession, data_dir: str) -> Star:
     warehouse = Warehouse.in_shared_folder(spark)
     load_gold(read_table(spark, data_dir, SCORED_COMMENTS), warehouse)
@@ -218,7 +224,16 @@ def warehouse_publish(spark: SparkSession, data_dir: str, database: Database | N
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every step from the message log on, and return the daily table with each day's sentiment counts."""
+    return daily_overview(_loaded_warehouse(spark, data_dir))
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every step from the message log on, and return the row counts in the run's record."""
+    return RunLog(_loaded_warehouse(spark, data_dir)).row_counts().drop("run_id")
+
+
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_shared_folder(spark)
     scorer = WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL))
     run_steps(warehouse, log=read_table(spark, data_dir, TOPIC_MESSAGES), scorer=scorer)
-    return daily_overview(warehouse)
+    return warehouse

@@ -1,9 +1,8 @@
-"""The record of every run: its steps, status, times and log."""
+"""The record of every run: its steps, status, times, log and row counts."""
 
 from __future__ import annotations
 
 import json
-import uuid
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 
@@ -12,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from moodlake.operators.ranking import greatest_row
+from moodlake.plans.job_report import JobReport
 from moodlake.plans.warehouse import Warehouse
-from moodlake.schemas import INT, STRING, TIMESTAMP, struct_of
+from moodlake.schemas import INT, LONG, STRING, TIMESTAMP, struct_of
 from moodlake.sources.files import Location
 from moodlake.sources.tables import empty_table
 
 RUN_RECORD = struct_of(
-    run_id=STRING,
+    run_id=INT,
     revision=INT,
     steps=ArrayType(STRING),
     status=STRING,
@@ -26,6 +26,7 @@ RUN_RECORD = struct_of(
     end_time=TIMESTAMP,
     tables_written=ArrayType(STRING),
     log=ArrayType(STRING),
+    counts=ArrayType(struct_of(step=STRING, figure=STRING, amount=LONG)),
 )
 
 
@@ -35,16 +36,22 @@ def _now() -> str:
 
 @dataclass
 class Run:
-    """`status` is 'running', 'completed' or 'failed'."""
+    """A warehouse's runs are numbered from 1. `status` is 'running', 'completed' or 'failed'."""
 
+    run_id: int
     steps: list[str]
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     revision: int = 0
     status: str = "running"
     start_time: str = field(default_factory=_now)
     end_time: str | None = None
     tables_written: list[str] = field(default_factory=list)
     log: list[str] = field(default_factory=list)
+    counts: list[dict[str, str | int]] = field(default_factory=list)
+
+    def add(self, step: str, outcome: JobReport) -> None:
+        self.log.append(str(outcome))
+        self.tables_written.extend(outcome.tables)
+        self.counts.extend({"step": step, "figure": name, "amount": count} for name, count in outcome.counts.items())
 
     def finish(self, status: str) -> None:
         self.status, self.end_time = status, _now()
@@ -57,9 +64,13 @@ class RunLog:
         self._spark = warehouse.spark
         self._folder = f"{warehouse.root}/runs"
 
+    def new_run(self, steps: list[str]) -> Run:
+        numbers = [name.partition("-")[0] for name in Location(self._spark, self._folder).names()]
+        return Run(max((int(number) for number in numbers if number.isdigit()), default=0) + 1, steps)
+
     def save(self, run: Run) -> None:
         run.revision += 1
-        path = f"{self._folder}/{run.run_id}-{run.revision:03d}.json"
+        path = f"{self._folder}/{run.run_id:08d}-{run.revision:03d}.json"
         Location(self._spark, path).create(json.dumps(asdict(run)).encode())
 
     def read(self) -> DataFrame:
@@ -71,4 +82,8 @@ class RunLog:
         return greatest_row(updates, ["run_id"], RUN_RECORD.fieldNames()[1:]).drop("revision")
 
     def latest(self, count: int = 10) -> DataFrame:
-        return self.read().orderBy(F.desc("start_time")).limit(count)
+        return self.read().orderBy(F.desc("run_id")).limit(count)
+
+    def row_counts(self) -> DataFrame:
+        """One row per figure that a step of a run reported, to see where rows were dropped or folded together."""
+        return self.read().select("run_id", F.inline("counts"))

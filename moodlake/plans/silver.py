@@ -33,13 +33,10 @@ def latest_fetches(bronze: DataFrame) -> DataFrame:
     return greatest_row(timed, ["comment_id"], FETCH_ORDER, F.count("*").alias("copies"))
 
 
-def newer_fetches(bronze: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest fetches that are new or outrank the stored row, which comes along as the struct `stored`.
-
-    The stored rows are first narrowed to the arriving ids, so a small load does not shuffle a large table.
-    """
-    known = stored.join(bronze.select("comment_id").distinct(), "comment_id", "left_semi")
-    paired = latest_fetches(bronze).join(known.select("comment_id", F.struct("*").alias("stored")), "comment_id", "left")
+def newer_fetches(bronze: DataFrame, table: StoredTable) -> DataFrame:
+    """The latest fetches that are new or outrank the stored row, which comes along as the struct `stored`."""
+    known = table.read_matching(bronze.select("comment_id")).select("comment_id", F.struct("*").alias("stored"))
+    paired = latest_fetches(bronze).join(known, "comment_id", "left")
     stored_names = {"published_at": "published_text"}
     stored_rank = F.struct(*[F.col("stored")[stored_names.get(name, name)].alias(name) for name in FETCH_ORDER])
     return paired.where(F.col("stored").isNull() | (F.struct(*FETCH_ORDER) > stored_rank))
@@ -58,7 +55,8 @@ def clean_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def _finish(scored: DataFrame, run_time: datetime | None, *notes: str) -> DataFrame:
-    return scored.withColumns({**sentiment_columns(), "processed_at": run_stamp(run_time)}).select(*SILVER.columns, *notes)
+    finished = scored.withColumns({**sentiment_columns(), "processed_at": run_stamp(run_time)})
+    return finished.select(*SILVER.columns, *notes)
 
 
 def load_silver(bronze: DataFrame, silver: StoredTable, scorer: Scorer, run_time: datetime | None = None) -> JobReport:
@@ -77,7 +75,7 @@ def merge_into_silver(
     report's changes carry `action`, 'inserted' or 'updated', and `scored_now`.
     """
     scored_now = F.col("scored_now")
-    changes = clean_fetches(newer_fetches(bronze, silver.read_or_empty())).withColumns(
+    changes = clean_fetches(newer_fetches(bronze, silver)).withColumns(
         {
             "action": F.when(F.col("stored").isNull(), "inserted").otherwise("updated"),
             "scored_now": ~F.col("text_cleaned").eqNullSafe(F.col("stored.text_cleaned")),

@@ -225,3 +225,34 @@ UNION ALL SELECT 'dim_time', count(*), 2 FROM (SELECT DISTINCT published_at FROM
 UNION ALL SELECT 'dim_video', count(*), 2 FROM (SELECT DISTINCT video_id FROM silver)
 UNION ALL SELECT 'dim_author', count(*), 2 FROM (SELECT DISTINCT author FROM silver)
 UNION ALL SELECT 'daily_video_stats', count(*), 2 FROM {keyed_days("silver")}"""
+
+_STAGE_FIGURES = [
+    ("setup", "tables_created", "range(7)"),
+    ("bronze", "messages_read", "topic_messages"),
+    ("bronze", "records_written", "bronze"),
+    ("silver", "bronze_rows", "bronze"),
+    ("silver", "silver_rows", "silver"),
+    ("gold", "silver_rows", "silver"),
+    ("gold", "times", "(SELECT DISTINCT published_at FROM silver)"),
+    ("gold", "videos", "(SELECT DISTINCT video_id FROM silver)"),
+    ("gold", "authors", "(SELECT DISTINCT author FROM silver)"),
+    ("daily", "comments_read", "silver"),
+    ("daily", "comments_without_key", "silver WHERE video_id IS NULL OR published_at IS NULL"),
+    ("daily", "days_written", "days"),
+    ("daily", "table_rows", "days"),
+]
+
+STAGE_COUNTS = f"""
+WITH bronze AS ({BRONZE_LOAD}), silver AS {silver("bronze")}, days AS {keyed_days("silver")}
+""" + " UNION ALL ".join(
+    f"SELECT '{step}' AS step, '{figure}' AS figure, count(*) AS amount FROM {rows}"
+    for step, figure, rows in _STAGE_FIGURES
+)
+
+STAR_INTEGRITY = " UNION ALL ".join(
+    f"""SELECT '{key}' AS key_name, count(*) AS facts, facts - count({value}) AS facts_without_key,
+               0::BIGINT AS orphan_facts, count(DISTINCT {value}) + sign(facts_without_key) AS dimension_rows,
+               sign(facts_without_key)::BIGINT AS unused_rows, 0::BIGINT AS repeated_keys
+        FROM scored_comments HAVING facts > 0"""
+    for key, value in {"time_sk": "published_at", "video_sk": "video_id", "author_sk": "author"}.items()
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,30 @@ class Star:
         return with_text.withColumnRenamed("author_name", "author").select(WIDE_VIEW_COLUMNS)
 
 
+def key_integrity(star: Star) -> DataFrame:
+    """Per surrogate key, whether facts and dimension agree. A sound star has no orphans and no repeated keys."""
+    facts, rows, key = F.col("facts"), F.col("rows"), F.col("key")
+
+    def keys(table: DataFrame, name: str, is_fact: bool) -> DataFrame:
+        return table.select(F.lit(name).alias("key_name"), F.col(name).alias("key"), F.lit(is_fact).alias("is_fact"))
+
+    sides = [keys(star.facts, name, True).union(keys(table, name, False)) for name, table in star.dimensions.items()]
+    return (
+        reduce(DataFrame.union, sides)
+        .groupBy("key_name", "key")
+        .agg(F.count_if("is_fact").alias("facts"), F.count_if(~F.col("is_fact")).alias("rows"))
+        .groupBy("key_name")
+        .agg(
+            F.sum(facts).alias("facts"),
+            F.sum(F.when(key.isNull(), facts).otherwise(0)).alias("facts_without_key"),
+            F.sum(F.when(key.isNotNull() & (rows == 0), facts).otherwise(0)).alias("orphan_facts"),
+            F.sum(rows).alias("dimension_rows"),
+            F.sum(F.when(facts == 0, rows).otherwise(0)).alias("unused_rows"),
+            F.count_if(rows > 1).alias("repeated_keys"),
+        )
+    )
+
+
 def author_changes(before: Star, after: Star) -> DataFrame:
     """The author dimension after an incremental load, beside each author's earlier key and count of facts."""
     earlier = before.dimensions["author_sk"].select(

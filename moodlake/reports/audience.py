@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from moodlake.functions.instants import utc_date, week_start
-from moodlake.functions.sentiment import sentiment_label
+from moodlake.functions.sentiment import count_sentiments, net_sentiment, sentiment_label
 from moodlake.functions.text import has_author, mentions, named_author
 from moodlake.operators.graphs import connected_components, pagerank
 from moodlake.operators.joins import lookup_join
@@ -102,6 +102,21 @@ def influence(fetches: DataFrame) -> DataFrame:
     return ranked.select("node", "in_degree", "out_degree", "rank").toDF("author", "mentioned_by", "mentions", "influence")
 
 
+def advertisers(
+    comments: DataFrame, min_comments: int = 10, min_videos: int = 3, min_link_share: Fraction = Fraction(1, 2)
+) -> DataFrame:
+    """The authors who post mostly links under many videos, with the sentiment that they add to the figures."""
+    count, links = F.col("comments"), F.col("url_count")
+    mostly_links = links * min_link_share.denominator >= count * min_link_share.numerator
+    return (
+        comments.where(has_author())
+        .groupBy("author")
+        .agg(F.count_distinct("video_id").alias("videos"), F.count_if("has_url").alias("url_count"), *count_sentiments())
+        .where((count >= min_comments) & (F.col("videos") >= min_videos) & mostly_links)
+        .withColumn("net_sentiment", net_sentiment())
+    )
+
+
 def audience_estimates(comments: DataFrame) -> DataFrame:
     """Each video's comments and its estimated number of distinct commenters."""
     sketch = F.hll_sketch_agg(named_author(), _VIDEO_SKETCH_BITS)

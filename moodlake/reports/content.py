@@ -1,4 +1,4 @@
-"""What comments contain: hashtags, links, and the words that mark an emotion or fill a sentiment."""
+"""What comments contain: hashtags, links, edits, and the words that mark an emotion or fill a sentiment."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlake.functions.instants import parse_instant
 from moodlake.functions.numbers import fraction_order
 from moodlake.functions.sentiment import count_sentiments, is_emotion, net_sentiment, sentiment_label
-from moodlake.functions.text import hashtags, linked_hosts, named_author, words
+from moodlake.functions.text import clean_text, hashtags, linked_hosts, named_author, words
 from moodlake.operators.counting import total
 from moodlake.operators.ranking import commonest, first_rows
+from moodlake.scoring import Scorer
 from moodlake.scoring.verdicts import latest_verdicts
 
 
@@ -47,6 +49,22 @@ def host_totals(fetches: DataFrame) -> DataFrame:
     )
 
 
+def edit_shifts(bronze: DataFrame, scorer: Scorer) -> DataFrame:
+    """Edited comments by the sentiment of their first and of their latest text. Only those two texts are scored."""
+    fetch = F.struct("fetched_at", "like_count", "text")
+    comments = (
+        bronze.withColumn("fetched_at", parse_instant(F.col("fetched_at")))
+        .where(F.col("fetched_at").isNotNull() & F.col("text").isNotNull())
+        .groupBy("comment_id")
+        .agg(F.min(fetch)["text"].alias("before"), F.max(fetch)["text"].alias("after"))
+        .where(F.col("before") != F.col("after"))
+    )
+    for version in ("before", "after"):
+        scored = scorer.score(comments, clean_text(F.col(version)))
+        comments = scored.select(*comments.columns, sentiment_label().alias(f"sentiment_{version}"))
+    return comments.groupBy("sentiment_before", "sentiment_after").agg(F.count("*").alias("comments"))
+
+
 def distinctive_words(comments: DataFrame, count: int = 20, min_comments: int = 5) -> DataFrame:
     """Each emotion's words with the greatest smoothed lift over the comments of the other emotions."""
     labelled = comments.where(is_emotion())

@@ -24,13 +24,19 @@ def dashboard_panels(warehouse: Warehouse, texts: DataFrame | None = None) -> di
         "kpi_summary": panels.headline_figures(star.facts),
         "emotion_distribution": panels.emotion_shares(star.facts),
         "sentiment_by_hour": panels.hourly_sentiment(star.joined("time_sk")),
-        "emotion_by_video": panels.video_emotions(star.joined("video_sk")),
+        "emotion_by_video": _emotions_by_video(star),
         "confidence_histogram": panels.confidence_bins(star.facts),
         "confidence_stats": panels.confidence_ranges(star.facts),
         "high_confidence": _spotlight(star, warehouse.silver.read_or_empty() if texts is None else texts),
     }
 
 
+def _emotions_by_video(star: Star) -> DataFrame:
+    """Facts are counted by key first, so the join sees a few rows per video however many comments it has."""
+    counts = panels.video_emotions(star.facts, "video_sk")
+    return counts.join(star.dimensions["video_sk"], "video_sk").select("video_id", "emotion_label", "comments")
+
+
 def _spotlight(star: Star, texts: DataFrame) -> DataFrame:
     """The wide view of the ten most confident facts. Those ten filter the other tables, so none is shuffled."""
     facts = star.facts.sparkSession.createDataFrame(panels.most_confident(star.facts).toArrow())

@@ -17,8 +17,8 @@ from moodlake.sources.scratch import materialize
 
 PREVIEW_LENGTH = 60
 
-# Offsets are checked in blocks of 2^16. They are unique, so a block cannot hold more messages than that.
-_OFFSET_BLOCK_BITS = 16
+# Offsets are checked in nested blocks. They are unique, so no block holds more than 2^16 of the next smaller kind.
+_OFFSET_BLOCK_BITS = (16, 32, 48)
 
 
 def first_messages(log: DataFrame, count: int = 3) -> DataFrame:
@@ -48,9 +48,10 @@ def _offset_gaps(log: DataFrame) -> DataFrame:
         F.lit(0).alias("gaps"),
         F.lit(0).alias("largest_gap"),
     )
-    blocks = _join_stretches(stretches.withColumn("block", F.shiftright("first_offset", _OFFSET_BLOCK_BITS)), "block")
+    for bits in _OFFSET_BLOCK_BITS:
+        stretches = _join_stretches(stretches.withColumn("block", F.shiftright("first_offset", bits)), "block")
     missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")
-    return _join_stretches(blocks).select(
+    return _join_stretches(stretches).select(
         "shard", "messages", "first_offset", "last_offset", "gaps", missing.alias("missing_offsets"), "largest_gap"
     )
 
@@ -70,10 +71,13 @@ def _join_stretches(stretches: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def _digest(column: str) -> Column:
+    """Long values are compared by their SHA-256 digest, so that they need not be shuffled."""
+    return F.unhex(F.sha2(column, 256))
+
+
 def _resent(log: DataFrame) -> DataFrame:
-    """Payloads are compared by their SHA-256 digest, so that they need not be shuffled."""
-    digest = F.unhex(F.sha2("payload", 256))
-    copies = log.groupBy(digest.alias("digest"), "shard").agg(
+    copies = log.groupBy(_digest("payload").alias("digest"), "shard").agg(
         F.count("*").alias("copies"), F.min("appended_at").alias("first_at")
     )
     has_original = F.row_number().over(Window.partitionBy("digest").orderBy("first_at", "shard")) == 1
@@ -142,7 +146,8 @@ def refetch_changes(bronze: DataFrame) -> DataFrame:
     """
     fetched, likes = F.col("fetched_at"), F.col("like_count")
     timed = bronze.withColumn("fetched_at", parse_instant(fetched)).where(fetched.isNotNull())
-    snapshots = greatest_row(timed, ["comment_id", "fetched_at"], ["like_count", "text"]).select(
+    kept = greatest_row(timed, ["comment_id", "fetched_at"], ["like_count", "text"]).withColumn("text", _digest("text"))
+    snapshots = kept.select(
         "comment_id",
         period_number(fetched, MINUTE).alias("minute"),
         F.lit(1).alias("snapshots"),

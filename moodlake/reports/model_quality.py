@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlake.functions.instants import parse_instant, utc_date, week_start
-from moodlake.functions.sentiment import CONFIDENCE_BINS, confidence_bin, is_confident, is_emotion
+from moodlake.functions.instants import SECOND, parse_instant, periods_between, utc_date, week_start
+from moodlake.functions.sentiment import CONFIDENCE_BINS, confidence_bin, is_confident, is_emotion, sentiment_label
+from moodlake.operators.quantiles import exact_percentiles
 from moodlake.operators.ranking import commonest, first_rows, greatest_row
+from moodlake.scoring import Scorer
 from moodlake.scoring.verdicts import latest_verdicts
+from moodlake.sources.scratch import materialize
 
 # A sample is first drawn in this many parts, so that no task gets the candidates of all input files.
 _SAMPLE_PARTS = 256
@@ -72,6 +78,28 @@ def calibration(comments: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def scorer_accuracy(comments: DataFrame, reviews: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
+    """How often the 'stored' verdicts and each named scorer agree with people, on the same reviewed comments."""
+    reviewed = _reviewed(comments, reviews).select("comment_id", "text_cleaned", "emotion_label", "human_label")
+    verdicts = {"stored": materialize(reviewed)}
+    for name, scorer in scorers.items():
+        verdicts[name] = scorer.score(verdicts["stored"], F.col("text_cleaned"))
+
+    def share(condition: Column) -> Column:
+        return F.avg(condition.cast("int"))
+
+    named = [rows.select(F.lit(name).alias("scorer"), "emotion_label", "human_label") for name, rows in verdicts.items()]
+    return (
+        reduce(DataFrame.union, named)
+        .groupBy("scorer")
+        .agg(
+            F.count("*").alias("comments"),
+            share(F.col("emotion_label") == F.col("human_label")).alias("emotion_accuracy"),
+            share(sentiment_label() == sentiment_label("human_label")).alias("sentiment_accuracy"),
+        )
+    )
+
+
 def weekly_drift(comments: DataFrame) -> DataFrame:
     """Per week, the unscored share and the total variation distance of its emotion mix from the week before."""
     week, label, count = F.col("week_start"), F.col("emotion_label"), F.col("count")
@@ -133,6 +161,20 @@ def backlog(bronze: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def verdict_delays(bronze: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per day on which comments first landed, the seconds until their first verdict. Unscored ones are left out."""
+    landed = bronze.groupBy("comment_id").agg(F.min("processed_at").alias("landed_at"))
+    scored = scores.groupBy("comment_id").agg(F.min("scored_at").alias("scored_at"))
+    delay = periods_between(F.col("landed_at"), F.col("scored_at"), SECOND)
+    histogram = (
+        landed.join(scored, "comment_id")
+        .groupBy(utc_date(F.col("landed_at")).alias("landed_date"), delay.alias("delay"))
+        .count()
+    )
+    percents = {"median_delay": 50, "p95_delay": 95, "max_delay": 100}
+    return exact_percentiles(materialize(histogram), ["landed_date"], "delay", percents, {"comments": F.col("count")})
+
+
 def spot_checks(comments: DataFrame, per_stratum: int = 50, seed: int = 0) -> DataFrame:
     """An even random draw from each emotion at high and at lower confidence.
 

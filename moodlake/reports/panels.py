@@ -69,9 +69,9 @@ def hourly_sentiment(facts: DataFrame) -> DataFrame:
     return _count_by(facts, "hour", "sentiment_label")
 
 
-def video_emotions(facts: DataFrame) -> DataFrame:
-    """Comments per `video_id` and emotion."""
-    return _count_by(facts, "video_id", "emotion_label")
+def video_emotions(facts: DataFrame, video: str = "video_id") -> DataFrame:
+    """Comments per emotion and `video`, which names the id or the surrogate key."""
+    return _count_by(facts, video, "emotion_label")
 
 
 def confidence_bins(facts: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from moodlake.reports import audience, catalog, content, ingestion, model_qualit
 from moodlake.reports.cube import time_cube
 from moodlake.reports.dashboard import dashboard_figures, dashboard_panels
 from moodlake.reports.distributions import quantile_estimates
+from moodlake.scoring.lexicon import LexiconScorer
+from moodlake.scoring.word_weights import WordWeightScorer
 from moodlake.sources.api_pages import search_hits
 from moodlake.sources.scratch import new_folder
 from moodlake.sources.stored import StoredTable
@@ -185,6 +187,11 @@ def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.influence(latest_fetches(_bronze(spark, data_dir)))
 
 
+def advertiser_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors who post mostly links under many videos, and so distort the sentiment figures."""
+    return audience.advertisers(_comments(spark, data_dir))
+
+
 def approx_video_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's estimated number of distinct commenters."""
     return audience.audience_estimates(_comments(spark, data_dir))
@@ -211,6 +218,12 @@ def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.host_totals(latest_fetches(_bronze(spark, data_dir)))
 
 
+def edit_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an edit changes a comment's sentiment, which shows whether scoring it again is worthwhile."""
+    scorer = WordWeightScorer(read_table(spark, data_dir, schemas.EMOTION_MODEL))
+    return content.edit_shifts(_bronze(spark, data_dir), scorer)
+
+
 def emotion_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty words that most set each emotion apart."""
     return content.distinctive_words(_comments(spark, data_dir))
@@ -234,6 +247,16 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_quality.calibration(_comments(spark, data_dir), read_table(spark, data_dir, schemas.REVIEW_LABELS))
 
 
+def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of the outside model beside that of the two cheap scorers, to decide whether they would do."""
+    scorers = {
+        "lexicon": LexiconScorer(read_table(spark, data_dir, schemas.EMOTION_LEXICON)),
+        "word_weights": WordWeightScorer(read_table(spark, data_dir, schemas.EMOTION_MODEL)),
+    }
+    reviews = read_table(spark, data_dir, schemas.REVIEW_LABELS)
+    return model_quality.scorer_accuracy(_comments(spark, data_dir), reviews, scorers)
+
+
 def emotion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of emotions moves from week to week."""
     return model_quality.weekly_drift(_comments(spark, data_dir))
@@ -244,6 +267,11 @@ def rescoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_quality.backlog(_bronze(spark, data_dir), read_table(spark, data_dir, schemas.EMOTION_SCORES))
 
 
+def verdict_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's comments wait for the outside model, to know when sentiment figures are complete."""
+    return model_quality.verdict_delays(_bronze(spark, data_dir), read_table(spark, data_dir, schemas.EMOTION_SCORES))
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of predictions for people to check."""
     return model_quality.spot_checks(_comments(spark, data_dir))

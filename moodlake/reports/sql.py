@@ -17,7 +17,7 @@ from moodlake.functions.sql import (
     words,
 )
 from moodlake.plans.sql import CATALOG, LISTINGS, MESSAGES, json_object, latest_fetches
-from moodlake.scoring.sql import LATEST_VERDICTS
+from moodlake.scoring.sql import BATCH_MODEL_SCORING, LATEST_VERDICTS, LEXICON_EMOTION, model_verdicts
 
 _FETCHES = latest_fetches("fetched_comments")
 _BIN = "least(floor(emotion_score * 20), 19)::INTEGER"
@@ -211,6 +211,11 @@ ranks(iteration, name, outgoing, value) AS (
         ON target = author)
 SELECT author, mentioned_by, mentions, value AS influence FROM nodes JOIN ranks ON name = author AND iteration = 20"""
 
+ADVERTISER_ACCOUNTS = f"""
+SELECT author, count(DISTINCT video_id) AS videos, count(*) FILTER (has_url) AS url_count,
+       {SENTIMENT_COUNTS}, {NET_SENTIMENT}
+FROM {COMMENTS} WHERE author <> '' GROUP BY author HAVING comments >= 10 AND videos >= 3 AND 2 * url_count >= comments"""
+
 # Content
 
 HASHTAG_SENTIMENT = rf"""
@@ -229,6 +234,17 @@ SELECT host, count(*) AS comments, count(DISTINCT video_id) AS videos, count(DIS
        first(name ORDER BY by_author DESC, name) AS top_author, nullif(max(by_author), 0) / count(*) AS top_author_share
 FROM counted GROUP BY host"""
 
+EDIT_SENTIMENT_SHIFTS = f"""
+WITH timed AS (SELECT *, {instant("fetched_at")} AS fetched FROM fetched_comments
+               WHERE fetched IS NOT NULL AND text IS NOT NULL),
+edited AS (SELECT comment_id AS id, list(text ORDER BY fetched, like_count NULLS FIRST, text) AS history
+           FROM timed GROUP BY 1 HAVING history[1] <> history[-1]),
+versions AS (SELECT DISTINCT text AS comment_id, text FROM edited, unnest(history) held(text)),
+judged AS (SELECT comment_id AS text, {SENTIMENT} AS sentiment FROM {model_verdicts(with_cleaned_text("versions"))})
+SELECT earlier.sentiment AS sentiment_before, later.sentiment AS sentiment_after, count(*) AS comments
+FROM edited JOIN judged earlier ON earlier.text = history[1] JOIN judged later ON later.text = history[-1]
+GROUP BY 1, 2"""
+
 EMOTION_TERMS = f"""
 WITH labelled AS (SELECT *, count(*) OVER (PARTITION BY emotion_label) AS own_size, count(*) OVER () - own_size AS other_size
                   FROM scored_comments WHERE {IS_EMOTION}),
@@ -268,6 +284,15 @@ SELECT bin_no, comments, mean_confidence, agreed / comments AS accuracy,
        sum(comments) OVER upwards / sum(comments) OVER () AS coverage_from_here
 FROM bins WINDOW upwards AS (ORDER BY bin_no DESC)"""
 
+SCORER_COMPARISON = f"""
+WITH verdicts AS (SELECT 'stored' AS scorer, comment_id, emotion_label FROM scored_comments
+                  UNION ALL SELECT 'lexicon', comment_id, emotion_label FROM ({LEXICON_EMOTION})
+                  UNION ALL SELECT 'word_weights', comment_id, emotion_label FROM ({BATCH_MODEL_SCORING}))
+SELECT scorer, count(*) AS comments, avg((emotion_label = human_label)::INTEGER) AS emotion_accuracy,
+       avg(({SENTIMENT} = {SENTIMENT.replace("emotion_label", "human_label")})::INTEGER) AS sentiment_accuracy
+FROM verdicts JOIN {HUMAN_LABELS} USING (comment_id)
+WHERE comment_id IN (SELECT comment_id FROM scored_comments WHERE {IS_EMOTION}) GROUP BY scorer"""
+
 EMOTION_DRIFT = f"""
 WITH weekly AS (SELECT date_trunc('week', posted)::DATE AS week_start, emotion_label FROM {COMMENTS} WHERE posted IS NOT NULL),
 mixes AS (SELECT week_start, emotion_label, count(*) / sum(count(*)) OVER (PARTITION BY week_start) AS share
@@ -289,6 +314,14 @@ SELECT comment_id, video_id,
             WHEN was_edited AND landed_at > scored_at THEN 'edited' END AS reason, scored_at
 FROM kept LEFT JOIN {LATEST_VERDICTS} USING (comment_id) WHERE reason IS NOT NULL"""
 
+VERDICT_DELAY = """
+WITH delays AS (SELECT timezone('UTC', min(processed_at))::DATE AS landed_date,
+                       floor((epoch_us(min(scored_at)) - epoch_us(min(processed_at))) / 1e6)::BIGINT AS seconds
+                FROM fetched_comments JOIN emotion_scores USING (comment_id) GROUP BY comment_id)
+SELECT landed_date, count(*) AS comments, list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_delay,
+       list(seconds ORDER BY seconds)[(95 * count(*) + 99) // 100] AS p95_delay, max(seconds) AS max_delay
+FROM delays GROUP BY 1"""
+
 # Ingestion
 
 TOPIC_PEEK = f"""

@@ -59,7 +59,8 @@ def decode_messages(log: DataFrame) -> DataFrame:
     `like_count` other than null, usable or not.
     """
     parsed = parse_objects(log, F.col("payload").cast("string"), _WIRE_SCHEMA)
-    return parsed.withColumns({"likes_given": is_given(F.col("like_count")), "like_count": as_int32(F.col("like_count"))})
+    likes = F.col("like_count")
+    return parsed.withColumns({"likes_given": is_given(likes), "like_count": as_int32(likes)})
 
 
 def accepted_messages(log: DataFrame) -> DataFrame:
@@ -83,6 +84,10 @@ def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_MESSAGES.schema).parquet(path)
 
 
+def stream_log_folder(spark: SparkSession, path: str) -> DataFrame:
+    return spark.readStream.schema(TOPIC_MESSAGES.schema).parquet(path)
+
+
 def send_to_folder(comments: DataFrame, path: str) -> None:
     """Append comment records to a log folder. Each task is a shard, numbered on from the log's last offset."""
     spark = comments.sparkSession

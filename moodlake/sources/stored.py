@@ -15,6 +15,7 @@ at a time.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from moodlake.operators.counting import observe_counts
-from moodlake.operators.joins import rows_without_match
+from moodlake.operators.joins import fits_broadcast, lookup_join, rows_without_match
 from moodlake.schemas import BOOLEAN, INT, TableSpec
 from moodlake.sources.files import Location
 from moodlake.sources.tables import empty_table
@@ -33,9 +34,9 @@ DELETED = "_deleted"
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(.+))?")
 
-# A table is rewritten once it has this many changes and they reach this share of its size. The second
-# condition keeps the total cost of rewriting proportional to the data written.
-_COMPACT_AFTER_CHANGES = 8
+# After every few changes a table is rewritten if they have reached this share of its size, which keeps the total
+# cost of rewriting proportional to the data written.
+_CHANGES_PER_CHECK = 8
 _COMPACT_AT_SHARE = 0.5
 
 
@@ -56,6 +57,8 @@ class _Folder:
 
 
 class StoredTable:
+    """The table that `spec` declares, in a folder of its name under `root`."""
+
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
@@ -72,14 +75,37 @@ class StoredTable:
         return missing
 
     def read(self) -> DataFrame:
-        folders = self._current_folders()
-        if not folders:
+        if not self.exists():
             raise FileNotFoundError(f"No table is stored at {self.path}.")
-        return self._combine(folders)
+        return self.read_or_empty()
 
     def read_or_empty(self) -> DataFrame:
-        folders = self._current_folders()
-        return self._combine(folders) if folders else empty_table(self.spark, self.spec.schema)
+        return self._combine(self._scan)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `wanted` in all its columns, which no merge may change.
+
+        This is how a small load meets a large table. Only those columns are scanned in full, the others are read
+        from just the files that hold a match, and rows are narrowed before anything is shuffled.
+        """
+        on, wanted = wanted.columns, wanted.distinct()
+        spread_by = list(self.spec.key or self.spec.columns)
+        file = F.col("_metadata.file_path")
+
+        def matches(rows: DataFrame) -> DataFrame:
+            if on == spread_by:
+                return rows.join(wanted, on, "left_semi")
+            return lookup_join(rows, wanted, on, spread_by, "left_semi")
+
+        def narrowed(folders: list[_Folder]) -> DataFrame:
+            rows = self._scan(folders)
+            if not fits_broadcast(rows):
+                # At most one name per file, all of which Spark has listed already to plan the scan.
+                touched = matches(rows.withColumn("_file", file)).select("_file").distinct().collect()
+                rows = rows.where(file.isin([name for (name,) in touched]))
+            return matches(rows)
+
+        return self._combine(narrowed)
 
     def replace(self, rows: DataFrame) -> Written:
         return self._write(rows, "replace")
@@ -121,13 +147,15 @@ class StoredTable:
         counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return Written(self.spark.read.schema(rows.schema).parquet(path), counts["rows"])
 
-    def _combine(self, folders: list[_Folder]) -> DataFrame:
-        base, changes = folders[0], folders[1:]
+    def _combine(self, scan: Callable[[list[_Folder]], DataFrame]) -> DataFrame:
+        folders = self._current_folders()
+        if not folders:
+            return empty_table(self.spark, self.spec.schema)
+        base, changes = folders[:1], folders[1:]
         if all(folder.kind != "merge" for folder in changes):
-            return self._live(self._scan(folders))
-        key = list(self.spec.key)
-        changed = self._scan(changes)
-        untouched = rows_without_match(self._scan([base]), changed, key)
+            return self._live(scan(folders))
+        key, changed = list(self.spec.key), scan(changes)
+        untouched = rows_without_match(scan(base), changed, key)
         if len(changes) > 1:
             values = F.struct(*[name for name in changed.columns if name not in key])
             changed = changed.groupBy(key).agg(F.max_by(values, _VERSION).alias("last")).select(*key, "last.*")
@@ -157,7 +185,7 @@ class StoredTable:
 
     def _compact_if_due(self) -> None:
         folders = self._current_folders()
-        if len(folders) > _COMPACT_AFTER_CHANGES:
+        if len(folders) > 1 and (len(folders) - 1) % _CHANGES_PER_CHECK == 0:
             base, *changes = [Location(self.spark, folder.path).size() for folder in folders]
             if sum(changes) >= _COMPACT_AT_SHARE * base:
                 self.compact()

@@ -44,13 +44,13 @@ class DailyStatistics:
         return for_each_batch(bronze.select(RECORD_FIELDS), self.apply, self._progress, every)
 
     def apply(self, records: DataFrame, label: str) -> None:
-        newer = clean_fetches(newer_fetches(records, self._fetches.read_or_empty()))
+        newer = clean_fetches(newer_fetches(records, self._fetches))
         replaced = F.struct(*[F.col("stored")[name].alias(name) for name in _CONTRIBUTION])
         changes = self._fetches.merge(newer.select(*COUNTED_FETCHES.columns, replaced.alias("replaced")), label).rows
 
         both = F.array(_as_sums(F.struct(*_CONTRIBUTION), 1), _as_sums(F.col("replaced"), -1))
         differences = changes.select(F.inline(both)).dropna(subset=DAY_KEY)
-        before = self._sums.read_or_empty().join(differences.select(DAY_KEY).distinct(), DAY_KEY, "left_semi")
+        before = self._sums.read_matching(differences.select(DAY_KEY))
         amounts = [F.sum(name).alias(name) for name in DAILY_SUMS.columns if name not in DAY_KEY]
         after = before.unionByName(differences).groupBy(DAY_KEY).agg(*amounts)
         self._sums.merge(after.withColumn(DELETED, F.col("comments") == 0), label)

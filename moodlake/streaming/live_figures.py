@@ -74,8 +74,7 @@ class VideoFigures:
         """Tallies are totals, not increments, so applying a batch again does no harm."""
         changed = self._emotions.merge(tallies).rows
         self._figures.merge(
-            self._emotions.read()
-            .join(changed, "video_id", "left_semi")
+            self._emotions.read_matching(changed.select("video_id"))
             .groupBy("video_id")
             .agg(
                 *add_up_sentiments(),

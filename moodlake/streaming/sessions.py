@@ -61,7 +61,7 @@ class AuthorSessions:
             F.count("*").alias("comments"),
             F.count_if(is_negative()).alias("negative_count"),
         )
-        stored = self._sessions.read_or_empty().join(comments.select("author").distinct(), "author", "left_semi")
+        stored = self._sessions.read_matching(comments.select("author"))
         spans = slots.select(*_SPAN, F.lit(True).alias("is_new")).union(stored.select(*_SPAN, F.lit(False)))
 
         in_order = Window.partitionBy("author").orderBy("session_start", "is_new")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.functions.instants import HOUR, period_number
-from moodlake.operators.joins import lookup_join, many_to_many_join
+from moodlake.operators.joins import many_to_many_join
 from moodlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, struct_of
 from moodlake.session import run_together
 from moodlake.sources.messages import accepted_messages
@@ -48,8 +48,8 @@ class VerdictJoin:
         verdicts = arrivals.where(~is_message).select("comment_id", *_VERDICT)
         verdicts = verdicts.withColumn("row_no", F.monotonically_increasing_id())
 
-        earlier_verdicts = _on_comments_of(messages, self._verdicts.read_or_empty(), ["row_no", "scored_at"])
-        earlier_messages = _on_comments_of(verdicts, self._messages.read_or_empty(), _PLACE)
+        earlier_verdicts = self._verdicts.read_matching(messages.select("comment_id"))
+        earlier_messages = self._messages.read_matching(verdicts.select("comment_id"))
         pairs = self._pairs(messages, verdicts.unionByName(earlier_verdicts))
         # The pairs go first. Until they are stored, the two sides must still be without this batch.
         self._matches.append(pairs.unionByName(self._pairs(earlier_messages, verdicts)), label)
@@ -73,7 +73,3 @@ class VerdictJoin:
         delay = F.unix_micros("scored_at") - F.unix_micros("appended_at")
         near = many_to_many_join(waiting, given, ["comment_id", "period"], _PLACE, ["row_no", "scored_at"])
         return near.where(delay.between(0, self._patience)).select(MATCHED_VERDICTS.columns)
-
-
-def _on_comments_of(arrivals: DataFrame, stored: DataFrame, spread_by: list[str]) -> DataFrame:
-    return lookup_join(stored, arrivals.select("comment_id").distinct(), ["comment_id"], spread_by, "left_semi")
