@@ -88,7 +88,7 @@ def dashboard(options: Namespace) -> None:
 
 
 def publish(options: Namespace) -> None:
-    """Replace Silver, the star and the daily table in a relational database."""
+    """Publish Silver, the star and the daily table to a relational database."""
     warehouse = _warehouse(options)
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     publish_warehouse(warehouse, Database(warehouse.spark, options.url, properties, options.connections))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +22,14 @@ LINK = rf"(?i)(?:http|www[^\n])[^{_SPACE}]+"
 MENTION_OR_HASHTAG = rf"[@#]{_NAME}"
 SPACE_OTHER_THAN_ONE_BLANK = rf"[{_SPACE}](?:[{_SPACE}]+|(?<! ))"
 
+# Quick tests for whether a step can be skipped: how "http" and "www" end in any case, and text without odd space.
+_LINK_SIGNS = ("tp", "tP", "Tp", "TP", "ww", "wW", "Ww", "WW")
+_PRINTABLE_ASCII = r"^[ -~]*\z"
+
 # A web link: a lower-case scheme, then "!", a small letter, or anything from "$" through "_".
 URL = r"https?://[!$-_a-z]"
 HOST = r"(?i)https?://([a-z0-9.-]+)"
-# Naming a-z first spares most characters the slower lookup of their Unicode category.
-WORD = r"[a-z\p{L}\p{N}]+"
+WORD = r"[\p{L}\p{N}]+"
 
 
 def lowercase(text: Column) -> Column:
@@ -38,14 +45,43 @@ def capitalize(text: Column) -> Column:
 
 def visible_text(html: Column) -> Column:
     """Display HTML with its references decoded and a blank in place of each tag."""
-    return F.regexp_replace(unescape_html(html), TAG, " ")
+    return _in_steps(unescape_html(html), _without_tags)
 
 
 def clean_text(html: Column) -> Column:
     """Plain lower-case text for scoring, without tags, links, mentions or hashtags. Null gives ''."""
-    text = F.regexp_replace(visible_text(F.coalesce(html, F.lit(""))), LINK, "")
-    text = F.regexp_replace(text, MENTION_OR_HASHTAG, "")
-    return lowercase(F.trim(F.regexp_replace(text, SPACE_OTHER_THAN_ONE_BLANK, " ")))
+    decoded = unescape_html(F.coalesce(html, F.lit("")))
+    return lowercase(F.trim(_in_steps(decoded, _without_tags, _without_links, _without_names, _with_single_blanks)))
+
+
+def _in_steps(text: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Apply the steps in turn. Held in a one-element array, each result is computed once however often it is used."""
+    return reduce(F.transform, steps, F.array(text))[0]
+
+
+def _without_tags(text: Column) -> Column:
+    return _replace_if(text.contains("<"), text, TAG, " ")
+
+
+def _without_links(text: Column) -> Column:
+    return _replace_if(_contains_any(text, _LINK_SIGNS), text, LINK, "")
+
+
+def _without_names(text: Column) -> Column:
+    return _replace_if(_contains_any(text, "@#"), text, MENTION_OR_HASHTAG, "")
+
+
+def _with_single_blanks(text: Column) -> Column:
+    return _replace_if(text.contains("  ") | ~text.rlike(_PRINTABLE_ASCII), text, SPACE_OTHER_THAN_ONE_BLANK, " ")
+
+
+def _replace_if(may_match: Column, text: Column, pattern: str, replacement: str) -> Column:
+    """Most texts have nothing to replace, which a plain search shows many times faster than the pattern would."""
+    return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
+def _contains_any(text: Column, parts: Iterable[str]) -> Column:
+    return reduce(or_, [text.contains(part) for part in parts])
 
 
 def has_url(html: Column) -> Column:
@@ -65,17 +101,18 @@ def hashtags(html: Column) -> Column:
 
 
 def mentions(html: Column) -> Column:
-    """The distinct names that follow an "@" in the raw text, in their own case."""
-    return F.array_distinct(F.regexp_extract_all(html, F.lit(f"@({_NAME})"), 1))
+    """The distinct names that follow an "@" in the raw text, in their own case. Null if it has no "@"."""
+    return F.when(html.contains("@"), F.array_distinct(F.regexp_extract_all(html, F.lit(f"@({_NAME})"), 1)))
 
 
 def linked_hosts(html: Column) -> Column:
-    """The distinct hosts that the raw text links to: lower case, without trailing dots or a leading "www."."""
+    """The distinct hosts that the raw text links to, or null: lower case, without trailing dots or leading "www."."""
 
     def normalize(host: Column) -> Column:
         return F.regexp_replace(F.rtrim(lowercase(host), F.lit(".")), r"^www\.", "")
 
-    return F.array_remove(F.array_distinct(F.transform(F.regexp_extract_all(html, F.lit(HOST), 1), normalize)), "")
+    hosts = F.when(html.contains("://"), F.regexp_extract_all(html, F.lit(HOST), 1))
+    return F.array_remove(F.array_distinct(F.transform(hosts, normalize)), "")
 
 
 def has_author() -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.operators.counting import Counts, observe_counts
-from moodlake.operators.joins import HotKeys, fits_broadcast, lookup_join
+from moodlake.operators.joins import HotKeys, lookup_join
+from moodlake.operators.sizes import fits_broadcast
 from moodlake.session import shuffle_partitions
 from moodlake.sources.scratch import Scratch, materialize
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.operators.counting import total
+from moodlake.operators.sizes import fits_broadcast
 from moodlake.session import shuffle_partitions
 
 # A key is cut into pieces so small that an average partition holds this many of them.
@@ -15,12 +16,6 @@ _PIECES_PER_PARTITION = 4
 _SAMPLED_SHARE = 0.01
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit, in which case it broadcasts by itself."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 class HotKeys:
     """Salts for the keys that would overload a partition. All other keys have the one salt 0."""
 

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """The keys and `order` columns of each group's greatest row, nulls lowest, plus any further aggregates.
 
-    As an aggregate it reduces a group inside every task before the shuffle, however many copies it has.
+    Either way a group is reduced inside every task before the shuffle, however many copies it has. Sorting is the
+    faster way, but it cannot give aggregates.
     """
+    if not aggregates:
+        return first_rows(rows.select(*keys, *order), keys, [F.desc(name) for name in order], 1).drop("place")
     grouped = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_greatest"), *aggregates)
     return grouped.select(*keys, "_greatest.*", *grouped.columns[len(keys) + 1 :])
 

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from moodlake.sources.stored import StoredTable
-
 logger = logging.getLogger("moodlake")
 
 
@@ -30,9 +28,3 @@ def report(job: str, *tables: str, changes: DataFrame | None = None, **counts: i
     result = JobReport(job, counts, tables, changes)
     logger.info("%s", result)
     return result
-
-
-def table_with_notes(table: StoredTable, merge: JobReport, **untouched: str | bool) -> DataFrame:
-    """The whole table after a merge, with the named columns of its changes, and their values for all other rows."""
-    notes = merge.changes.select(*table.spec.key, *untouched)
-    return table.read().join(notes, list(table.spec.key), "left").fillna(untouched)

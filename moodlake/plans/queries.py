@@ -15,9 +15,8 @@ from moodlake.plans import daily, dimensions
 from moodlake.plans.bronze import load_bronze, quarantine_messages
 from moodlake.plans.collection import publish_comments
 from moodlake.plans.gold import extend_gold, load_gold
-from moodlake.plans.job_report import table_with_notes
 from moodlake.plans.medallion import daily_overview, run_steps
-from moodlake.plans.publishing import publish_table
+from moodlake.plans.publishing import publish_tables
 from moodlake.plans.runs import RunLog
 from moodlake.plans.silver import COMMENT_COLUMNS, latest_fetches, load_silver, merge_into_silver
 from moodlake.plans.star import Star, author_changes, key_integrity
@@ -36,7 +35,7 @@ from moodlake.schemas import (
 from moodlake.scoring import Scorer
 from moodlake.scoring.language_model import HubModel, LanguageModel, LanguageModelScorer
 from moodlake.scoring.word_weights import WordWeightScorer
-from moodlake.sources.database import Database
+from moodlake.sources.database import Database, Load
 from moodlake.sources.messages import RECORD_FIELDS, decode_messages, read_log_folder, send_to_folder
 from moodlake.sources.scratch import new_folder
 from moodlake.sources.stored import StoredTable
@@ -69,7 +68,8 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's latest fetch, and how many rows it had."""
-    return latest_fetches(read_table(spark, data_dir, FETCHED_COMMENTS)).select(*RECORD_FIELDS, "copies")
+    latest = latest_fetches(read_table(spark, data_dir, FETCHED_COMMENTS), F.count("*").alias("copies"))
+    return latest.select(*RECORD_FIELDS, "copies")
 
 
 def silver_load(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
@@ -91,8 +91,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, cut_off: dateti
     silver = Warehouse.in_shared_folder(spark).silver
     scorer = WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL))
     load_silver(first, silver, scorer)
-    merged = table_with_notes(silver, merge_into_silver(second, silver, scorer), action="kept", scored_now=False)
-    return merged.select(*COMMENT_COLUMNS, "action", "scored_now")
+    merge_into_silver(second, silver, scorer)
+    return silver.read_with_notes(action="kept", scored_now=False).select(*COMMENT_COLUMNS, "action", "scored_now")
 
 
 def _two_loads(rows: DataFrame, arrival: str, cut_off: datetime) -> tuple[DataFrame, DataFrame]:
@@ -170,8 +170,8 @@ def daily_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh daily rows into a copy of the daily table, and return it with what happened to each row."""
     table = _copy_of_daily_table(spark, data_dir)
-    outcome = daily.upsert_days(read_table(spark, data_dir, SCORED_COMMENTS), table)
-    return table_with_notes(table, outcome, action="kept").drop("created_at")
+    daily.upsert_days(read_table(spark, data_dir, SCORED_COMMENTS), table)
+    return table.read_with_notes(action="kept").drop("created_at")
 
 
 def daily_stats_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ def daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_publish(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the scored comments to a database, by default one inside this process, and read them back."""
     database = database or Database.in_process(spark)
-    publish_table(read_table(spark, data_dir, SCORED_COMMENTS), SCORED_COMMENTS, database)
+    publish_tables(database, Load(read_table(spark, data_dir, SCORED_COMMENTS), SCORED_COMMENTS))
     return database.read(SCORED_COMMENTS)
 
 

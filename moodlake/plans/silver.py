@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.instants import parse_instant, run_stamp
@@ -15,6 +15,7 @@ from moodlake.operators.ranking import greatest_row
 from moodlake.plans.job_report import JobReport, report
 from moodlake.schemas import SILVER
 from moodlake.scoring import Scorer
+from moodlake.session import run_together
 from moodlake.sources.stored import StoredTable
 
 # How fetches of one comment rank. All other fields follow the time, so the outcome never depends on row order.
@@ -27,10 +28,10 @@ LANGUAGE = "en"
 COMMENT_COLUMNS = [name for name in SILVER.columns if name not in ("processed_at", "published_text")]
 
 
-def latest_fetches(bronze: DataFrame) -> DataFrame:
-    """Each comment's highest-ranking fetch, with `fetched_at` as an instant and the number of its `copies`."""
+def latest_fetches(bronze: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each comment's highest-ranking fetch, with `fetched_at` as an instant, and any aggregates over all its rows."""
     timed = bronze.withColumn("fetched_at", parse_instant(F.col("fetched_at")))
-    return greatest_row(timed, ["comment_id"], FETCH_ORDER, F.count("*").alias("copies"))
+    return greatest_row(timed, ["comment_id"], FETCH_ORDER, *aggregates)
 
 
 def newer_fetches(bronze: DataFrame, table: StoredTable) -> DataFrame:
@@ -61,9 +62,9 @@ def _finish(scored: DataFrame, run_time: datetime | None, *notes: str) -> DataFr
 
 def load_silver(bronze: DataFrame, silver: StoredTable, scorer: Scorer, run_time: datetime | None = None) -> JobReport:
     """Replace Silver from all Bronze records, with one shuffle and one verdict per comment."""
-    fetches, counts = observe_counts(latest_fetches(bronze), records=F.sum("copies"))
-    written = silver.replace(_finish(scorer.score(clean_fetches(fetches), F.col("text_cleaned")), run_time))
-    return report("silver", silver.spec.name, bronze_rows=counts["records"], silver_rows=written.count)
+    scored = scorer.score(clean_fetches(latest_fetches(bronze)), F.col("text_cleaned"))
+    written, records = run_together(silver.spark, [lambda: silver.replace(_finish(scored, run_time)), bronze.count])
+    return report("silver", silver.spec.name, bronze_rows=records, silver_rows=written.count)
 
 
 def merge_into_silver(

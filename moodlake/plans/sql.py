@@ -215,17 +215,6 @@ MEDALLION_RUN = f"""
 WITH bronze AS ({BRONZE_LOAD})
 FROM {keyed_days(silver("bronze"), f"{DAILY_MEASURES}, {DAILY_SENTIMENTS}")}"""
 
-# The audit of a warehouse whose first run stored Bronze and Silver, and whose second run stored the rest.
-TABLE_AUDIT_AFTER_RESTART = f"""
-WITH bronze AS ({BRONZE_LOAD}), silver AS {silver("bronze")}
-SELECT 'bronze_comments' AS table_name, count(*) AS row_count, 1 AS written_by_run FROM bronze
-UNION ALL SELECT 'silver_comments', count(*), 1 FROM silver
-UNION ALL SELECT 'fact_sentiment', count(*), 2 FROM silver
-UNION ALL SELECT 'dim_time', count(*), 2 FROM (SELECT DISTINCT published_at FROM silver)
-UNION ALL SELECT 'dim_video', count(*), 2 FROM (SELECT DISTINCT video_id FROM silver)
-UNION ALL SELECT 'dim_author', count(*), 2 FROM (SELECT DISTINCT author FROM silver)
-UNION ALL SELECT 'daily_video_stats', count(*), 2 FROM {keyed_days("silver")}"""
-
 _STAGE_FIGURES = [
     ("setup", "tables_created", "range(7)"),
     ("bronze", "messages_read", "topic_messages"),

@@ -38,11 +38,15 @@ def struct_of(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns, and the key under which the warehouse holds it."""
+    """A table's name, its columns, and the key under which the warehouse holds it.
+
+    A `bucketed` table is laid out by its key, which must never be null, so that a merge shuffles only the new rows.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    bucketed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -199,6 +203,7 @@ SILVER = TableSpec(
         published_text=STRING,
     ),
     key=("comment_id",),
+    bucketed=True,
 )
 
 DIM_TIME = TableSpec(

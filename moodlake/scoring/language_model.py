@@ -40,7 +40,10 @@ class HubModel:
     device: str = "cpu"
 
     def load(self) -> Classify:
-        from transformers import pipeline
+        try:
+            from transformers import pipeline
+        except ImportError as missing:
+            raise ImportError("Install moodlake[pretrained] on the executors, or choose another scorer.") from missing
 
         classifier = pipeline("text-classification", model=self.name, device=self.device)
 

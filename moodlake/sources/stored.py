@@ -14,6 +14,7 @@ at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,22 +24,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from moodlake.operators.counting import observe_counts
-from moodlake.operators.joins import fits_broadcast, lookup_join, rows_without_match
-from moodlake.schemas import BOOLEAN, INT, TableSpec
+from moodlake.operators.joins import lookup_join, rows_without_match
+from moodlake.operators.sizes import estimated_bytes, fits_broadcast
+from moodlake.schemas import BOOLEAN, INT, STRING, TableSpec
+from moodlake.session import shuffle_partitions
+from moodlake.sources.buckets import read_buckets, write_buckets
 from moodlake.sources.files import Location
 from moodlake.sources.tables import empty_table
 
 # Set this column to true in the rows given to `merge` to remove their keys from the table.
 DELETED = "_deleted"
 
+# A table that asks for buckets gets one per shuffle partition, once it can fill each with this many bytes.
+MIN_BUCKET_BYTES = 16 << 20
+
 _VERSION = "_version"
-_FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(.+))?")
+_FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(\d+)-buckets|-(.+))?")
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # After every few changes a table is rewritten if they have reached this share of its size, which keeps the total
 # cost of rewriting proportional to the data written.
 _CHANGES_PER_CHECK = 8
 _COMPACT_AT_SHARE = 0.5
 
+# A lookup that touches more files than this reads all of them.
+_MAX_PICKED_FILES = 1000
+
 
 @dataclass(frozen=True)
 class Written:
@@ -53,6 +64,7 @@ class _Folder:
     path: str
     version: int
     kind: str
+    buckets: int
     label: str | None
 
 
@@ -62,7 +74,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.path = f"{str(root).rstrip('/')}/{spec.name}"
+        self.root = str(root).rstrip("/")
+        self.path = f"{self.root}/{spec.name}"
 
     def exists(self) -> bool:
         return bool(self._current_folders())
@@ -82,27 +95,33 @@ class StoredTable:
     def read_or_empty(self) -> DataFrame:
         return self._combine(self._scan)
 
+    def read_with_notes(self, **defaults: str | bool) -> DataFrame:
+        """The table with the named extra columns of the write that each row comes from, or else their defaults."""
+        notes = [StructField(name, BOOLEAN if isinstance(value, bool) else STRING) for name, value in defaults.items()]
+        noted = dataclasses.replace(self.spec, schema=StructType([*self.spec.schema, *notes]))
+        return StoredTable(self.spark, self.root, noted).read().fillna(defaults)
+
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of `wanted` in all its columns, which no merge may change.
 
-        This is how a small load meets a large table. Only those columns are scanned in full, the others are read
-        from just the files that hold a match, and rows are narrowed before anything is shuffled.
+        This is how a load meets a much larger table. Each folder is narrowed before the folders are combined. For a
+        small load only the compared columns are scanned in full, and the others in just the files with a match.
         """
-        on, wanted = wanted.columns, wanted.distinct()
+        on, is_small_load = wanted.columns, fits_broadcast(wanted)
         spread_by = list(self.spec.key or self.spec.columns)
         file = F.col("_metadata.file_path")
 
         def matches(rows: DataFrame) -> DataFrame:
             if on == spread_by:
-                return rows.join(wanted, on, "left_semi")
-            return lookup_join(rows, wanted, on, spread_by, "left_semi")
+                return rows.join(wanted.distinct(), on, "left_semi")
+            return lookup_join(rows, wanted.distinct(), on, spread_by, "left_semi")
 
         def narrowed(folders: list[_Folder]) -> DataFrame:
             rows = self._scan(folders)
-            if not fits_broadcast(rows):
-                # At most one name per file, all of which Spark has listed already to plan the scan.
-                touched = matches(rows.withColumn("_file", file)).select("_file").distinct().collect()
-                rows = rows.where(file.isin([name for (name,) in touched]))
+            if is_small_load and not fits_broadcast(rows):
+                files = matches(rows.withColumn("_file", file)).select("_file").distinct().take(_MAX_PICKED_FILES + 1)
+                if len(files) <= _MAX_PICKED_FILES:
+                    rows = rows.where(file.isin([name for (name,) in files]))
             return matches(rows)
 
         return self._combine(narrowed)
@@ -122,7 +141,7 @@ class StoredTable:
         return self._change(rows, "merge", label)
 
     def compact(self) -> None:
-        """Rewrite the table as one plain Parquet folder."""
+        """Rewrite the table as one Parquet folder, which any tool can read."""
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
@@ -141,36 +160,51 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> Written:
         version = max((folder.version for folder in self._folders()), default=0) + 1
         path = f"{self.path}/{version:08d}-{kind}" + (f"-{label}" if label else "")
-        declared = [F.col(field.name).cast(field.dataType) for field in self.spec.schema]
-        rows = rows.select(*declared, *[name for name in rows.columns if name not in self.spec.columns])
+        declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.spec.schema]
+        rows = rows.selectExpr(*declared, *[f"`{name}`" for name in rows.columns if name not in self.spec.columns])
         counted, counts = observe_counts(rows if kind == "replace" else rows.withColumn(_VERSION, F.lit(version)))
-        counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+        buckets = shuffle_partitions(self.spark)
+        if kind == "replace" and self.spec.bucketed and estimated_bytes(rows) > buckets * MIN_BUCKET_BYTES:
+            path = f"{path}-{buckets}-buckets"
+            write_buckets(counted, path, self.spec.key, buckets, **_MARK_COMPLETE)
+        else:
+            counted.write.options(**_MARK_COMPLETE).parquet(path)
         return Written(self.spark.read.schema(rows.schema).parquet(path), counts["rows"])
 
     def _combine(self, scan: Callable[[list[_Folder]], DataFrame]) -> DataFrame:
         folders = self._current_folders()
         if not folders:
             return empty_table(self.spark, self.spec.schema)
-        base, changes = folders[:1], folders[1:]
-        if all(folder.kind != "merge" for folder in changes):
-            return self._live(scan(folders))
-        key, changed = list(self.spec.key), scan(changes)
-        untouched = rows_without_match(scan(base), changed, key)
-        if len(changes) > 1:
-            values = F.struct(*[name for name in changed.columns if name not in key])
-            changed = changed.groupBy(key).agg(F.max_by(values, _VERSION).alias("last")).select(*key, "last.*")
-        return self._live(untouched.unionByName(changed))
+        rows, changes = scan(folders[:1]), folders[1:]
+        if any(folder.kind == "merge" for folder in changes):
+            changed = scan(changes)
+            latest = self._latest_versions(changed) if len(changes) > 1 else changed
+            rows = self._without_keys(rows, changed).unionByName(latest)
+        elif changes:
+            rows = rows.unionByName(scan(changes))
+        return rows.where(~F.coalesce(F.col(DELETED), F.lit(False))).select(self.spec.columns)
+
+    def _latest_versions(self, changed: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in changed.columns if name not in self.spec.key])
+        latest = changed.groupBy(*self.spec.key).agg(F.max_by(values, _VERSION).alias("latest"))
+        return latest.select(*self.spec.key, "latest.*")
+
+    def _without_keys(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        if self.spec.bucketed:
+            # A join in which null matches null would not make use of the buckets.
+            return rows.join(changed, list(self.spec.key), "left_anti")
+        return rows_without_match(rows, changed, self.spec.key)
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
-        schema = StructType([*self.spec.schema.fields, StructField(_VERSION, INT), StructField(DELETED, BOOLEAN)])
+        schema = StructType([*self.spec.schema, StructField(_VERSION, INT), StructField(DELETED, BOOLEAN)])
+        if folders[0].buckets:
+            return read_buckets(self.spark, folders[0].path, schema, self.spec.key, folders[0].buckets)
         return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.coalesce(F.col(DELETED), F.lit(False))).select(self.spec.columns)
-
     def _folders(self) -> list[_Folder]:
-        matches = (_FOLDER_NAME.fullmatch(name) for name in Location(self.spark, self.path).names())
-        return [_Folder(f"{self.path}/{match[0]}", int(match[1]), match[2], match[3]) for match in matches if match]
+        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names()))
+        return [_Folder(f"{self.path}/{name[0]}", int(name[1]), name[2], int(name[3] or 0), name[4]) for name in names]
 
     def _is_complete(self, folder: _Folder) -> bool:
         return Location(self.spark, f"{folder.path}/_SUCCESS").exists()

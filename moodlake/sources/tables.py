@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodlake.schemas import TableSpec
@@ -33,4 +32,4 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
-    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(1).to(schema).limit(0)

@@ -22,6 +22,7 @@ COUNTED_FETCHES = TableSpec(
     "counted_fetches",
     StructType([f for f in SILVER.schema if f.name in ("comment_id", "published_text", *FETCH_ORDER, *_CONTRIBUTION)]),
     key=SILVER.key,
+    bucketed=True,
 )
 
 # Sums rather than means, because a contribution can be withdrawn from a sum.
