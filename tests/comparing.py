@@ -1,8 +1,10 @@
-"""Comparing a DataFrame with the result of a DuckDB statement: names, types and rows in any order."""
+"""Comparing results: with each other, with a DuckDB statement, and by the plan that Spark ran."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,20 +14,27 @@ from pyspark.sql import DataFrame
 from moodlake.schemas import INPUT_TABLES
 from moodlake.sources.tables import table_path
 
+Table = DataFrame | pa.Table
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    connection.sql("SET timezone = 'UTC'")
-    for spec in INPUT_TABLES:
-        path = Path(table_path(data_dir, spec))
-        if path.exists():
-            connection.sql(f"CREATE TABLE {spec.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
 
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB statement over the input tables in a folder."""
+    with duckdb.connect() as connection:
+        connection.sql("SET timezone = 'UTC'")
+        for spec in INPUT_TABLES:
+            path = Path(table_path(data_dir, spec))
+            if path.exists() and spec.name in statement:
+                connection.sql(f"CREATE TABLE {spec.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(statement).to_arrow_table()
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order. Going through Arrow keeps timestamps in UTC on any machine."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+
+def _as_arrow(table: Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
+def rows_of(table: Table) -> list[tuple]:
+    """The rows in a fixed order, nulls first. Going through Arrow keeps timestamps in UTC on any machine."""
+    table = _as_arrow(table)
 
     def order(row: tuple) -> tuple:
         exact = [(value is not None, value) for value, field in zip(row, table.schema) if field.type != pa.float64()]
@@ -41,15 +50,22 @@ def _is_same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: Table, expected: Table) -> None:
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    got, expected = actual.toArrow(), connect(data_dir).sql(statement).to_arrow_table()
+def assert_matches_sql(actual: Table, statement: str, data_dir: str) -> None:
+    """The same column names and types, and the same rows in any order."""
+    got, expected = _as_arrow(actual), run_sql(statement, data_dir)
     columns, expected_columns = ([(field.name, field.type) for field in table.schema] for table in (got, expected))
     assert columns == expected_columns, f"{columns} != {expected_columns}"
     assert_same_rows(got, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
