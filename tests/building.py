@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from moodlake import schemas
 from moodlake.functions.sentiment import EMOTIONS
@@ -31,6 +32,12 @@ def table(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
     return spark.createDataFrame(arrow_table(spec, rows), spec.schema)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows under columns such as "id int, name string". Arrow spares every scan of them a Python worker."""
+    schema = StructType.fromDDL(columns)
+    return table(spark, TableSpec("rows", schema), [dict(zip(schema.names, row, strict=True)) for row in rows])
+
+
 def add_file(data_dir: Path, spec: TableSpec, rows: Iterable[Mapping]) -> None:
     """Let rows arrive in a folder of input tables."""
     folder = Path(table_path(str(data_dir), spec))
@@ -40,7 +47,7 @@ def add_file(data_dir: Path, spec: TableSpec, rows: Iterable[Mapping]) -> None:
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
     """The expression for each of the values, which it finds in the column `value`."""
-    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    rows = frame(spark, [(value,) for value in values], f"value {kind}").coalesce(1)
     return rows.select(expression.alias("result")).toArrow()["result"].to_pylist()
 
 
