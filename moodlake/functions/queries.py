@@ -13,7 +13,10 @@ from moodlake.sources.tables import read_table
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posting and fetch times as text and as instants, null where they cannot be read."""
+    """The posting and fetch times as text and as instants, null where they cannot be read.
+
+    Times are ISO 8601, and UTC unless they name an offset. A bad one never fails the job.
+    """
     return read_table(spark, data_dir, FETCHED_COMMENTS).select(
         "comment_id",
         "published_at",
@@ -24,19 +27,22 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_unescape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with its HTML character references decoded."""
+    """Each text with its HTML character references decoded, since the site delivers comments as display HTML."""
     records = read_table(spark, data_dir, FETCHED_COMMENTS)
     return records.select("comment_id", unescape_html(F.col("text")).alias("text_decoded"))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text as a model gets it, and its length."""
+    """Each text as a model gets it, and its length.
+
+    References are decoded, tags, links, mentions and hashtags removed, and space and case evened out.
+    """
     records = read_table(spark, data_dir, FETCHED_COMMENTS)
     cleaned = records.select("comment_id", text.clean_text(F.col("text")).alias("text_cleaned"))
     return cleaned.withColumn("text_length", F.length("text_cleaned"))
 
 
 def detect_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each raw text holds a web link."""
+    """Whether each raw text holds a web link. Cleaning removes links, so this is taken beforehand."""
     records = read_table(spark, data_dir, FETCHED_COMMENTS)
     return records.select("comment_id", text.has_url(F.col("text")).alias("has_url"))

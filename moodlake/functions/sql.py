@@ -79,7 +79,8 @@ def with_decoded_text(rows: str) -> str:
                  FROM numbers),
     texts AS (SELECT text, string_agg(if(place = 1, piece, coalesce(decoded, '&' || piece)), '' ORDER BY place) AS whole
               FROM pieces LEFT JOIN (FROM named UNION ALL FROM numbered) USING (piece) GROUP BY text)
-    SELECT source.*, coalesce(whole, source.text) AS text_decoded FROM source LEFT JOIN texts ON texts.text = source.text)"""
+    SELECT source.*, coalesce(whole, source.text) AS text_decoded
+    FROM source LEFT JOIN texts ON texts.text = source.text)"""
 
 
 def with_cleaned_text(rows: str) -> str:
@@ -104,6 +105,7 @@ FROM fetched_comments"""
 HTML_UNESCAPE = f"SELECT comment_id, text_decoded FROM {with_decoded_text('fetched_comments')}"
 
 CLEAN_TEXT = f"""
-SELECT comment_id, text_cleaned, length(text_cleaned)::INTEGER AS text_length FROM {with_cleaned_text("fetched_comments")}"""
+SELECT comment_id, text_cleaned, length(text_cleaned)::INTEGER AS text_length
+FROM {with_cleaned_text("fetched_comments")}"""
 
 DETECT_URLS = f"SELECT comment_id, {HAS_URL} AS has_url FROM fetched_comments"

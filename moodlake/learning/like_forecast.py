@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from operator import mul
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -58,8 +59,9 @@ class LikeForecast:
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add `predicted_log_likes`. The comments' own likes play no part."""
-        terms = [feature * weight for feature, weight in zip(_features(self.mean, leave_out_own=False), self.coefficients)]
-        return _with_records(comments, self.records).withColumn("predicted_log_likes", sum(terms, F.lit(self.intercept)))
+        features = _features(self.mean, leave_out_own=False)
+        forecast = sum(map(mul, features, self.coefficients), F.lit(self.intercept))
+        return _with_records(comments, self.records).withColumn("predicted_log_likes", forecast)
 
 
 def _with_records(comments: DataFrame, records: dict[str, DataFrame]) -> DataFrame:

@@ -36,7 +36,10 @@ def _saved_classifier(examples: DataFrame, label: str, labels: Sequence[str]) ->
 
 
 def learn_emotion_classifier(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
-    """Learn the outside model's emotions from the text, and predict them with the saved model."""
+    """Learn the outside model's emotions from the text, and predict them with the saved model.
+
+    The result is a scorer for Silver that costs a fraction of the model it learnt from.
+    """
     earlier, later = _earlier_and_later(read_table(spark, data_dir, SCORED_COMMENTS).where(is_emotion()), split)
     classifier = _saved_classifier(earlier, "emotion_label", EMOTIONS)
     predicted = classifier.predict(later, F.col("text_cleaned"), "predicted_label", "confidence")
@@ -44,7 +47,10 @@ def learn_emotion_classifier(spark: SparkSession, data_dir: str, split: datetime
 
 
 def learn_review_sentiment(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
-    """Learn sentiment from the comments that people labelled, and predict it for all later comments."""
+    """Learn sentiment from the comments that people labelled, and predict it for all later comments.
+
+    This gives a second opinion that owes nothing to the outside model.
+    """
     labels = human_labels(read_table(spark, data_dir, REVIEW_LABELS))
     labels = labels.select("comment_id", sentiment_label("human_label").alias("human_sentiment"))
     earlier, later = _earlier_and_later(read_table(spark, data_dir, SCORED_COMMENTS), split)
@@ -54,7 +60,10 @@ def learn_review_sentiment(spark: SparkSession, data_dir: str, split: datetime =
 
 
 def learn_like_forecast(spark: SparkSession, data_dir: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
-    """Forecast the logarithm of each later comment's likes, beside the true one."""
+    """Forecast the logarithm of each later comment's likes, beside the true one.
+
+    A forecast lets new comments be ranked before their likes have come in.
+    """
     comments = read_table(spark, data_dir, SCORED_COMMENTS).where(F.col("like_count") >= 0)
     earlier, later = _earlier_and_later(comments, split)
     predicted = LikeForecast.train(earlier).predict(later)
@@ -62,11 +71,11 @@ def learn_like_forecast(spark: SparkSession, data_dir: str, split: datetime = DE
 
 
 def cluster_video_moods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos in five groups with similar mixes of emotions."""
+    """Videos in five groups with similar mixes of emotions. A large distance marks an untypical video."""
     return mood_clusters(emotion_mixes(read_table(spark, data_dir, SCORED_COMMENTS)))
 
 
 def discover_comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of the comments, each with its key words, videos and sentiment."""
+    """The themes of the comments, found without labels, each with its key words, videos and sentiment."""
     comments = read_table(spark, data_dir, SCORED_COMMENTS)
     return describe_themes(comments, learn_themes(comments))

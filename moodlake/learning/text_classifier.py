@@ -32,15 +32,17 @@ class TextClassifier:
     def train(cls, examples: DataFrame, text: Column, label: Column, labels: Sequence[str]) -> TextClassifier:
         """Learn from examples that each have one of the `labels`. Words seen only once are left out as noise."""
         is_prior = F.col("word") == _PRIOR
+        per_label = [F.count_if(F.col("label") == name).alias(f"n_{name}") for name in labels]
         counts = (
             examples.select(label.alias("label"), F.explode(_features(text)).alias("word"))
             .groupBy("word")
-            .agg(F.count("*").alias("seen"), *[F.count_if(F.col("label") == name).alias(f"n_{name}") for name in labels])
+            .agg(F.count("*").alias("seen"), *per_label)
             .where(is_prior | (F.col("seen") > 1))
             .withColumn("is_prior", is_prior.eqNullSafe(True))
         )
         # Adding one to every count keeps a word that a label has not met from ruling that label out.
-        two_totals = counts.groupBy("is_prior").agg(*[F.sum(F.col(f"n_{name}") + 1).alias(f"all_{name}") for name in labels])
+        smoothed = [F.sum(F.col(f"n_{name}") + 1).alias(f"all_{name}") for name in labels]
+        two_totals = counts.groupBy("is_prior").agg(*smoothed)
 
         def weight(name: str) -> Column:
             return F.log((F.col(f"n_{name}") + 1) / F.when(is_prior, 1).otherwise(F.col(f"all_{name}")))

@@ -69,7 +69,8 @@ def _profiles(usage: DataFrame) -> DataFrame:
     slots = usage.groupBy("video_id", F.pmod(F.xxhash64("word"), F.lit(_FEATURES)).alias("slot")).agg(
         F.ceil(F.log2(F.sum("comments") + 1)).cast("int").alias("weight")
     )
-    bags = slots.groupBy("video_id").agg(F.flatten(F.collect_list(F.array_repeat("slot", F.col("weight")))).alias("bag"))
+    repeated = F.array_repeat("slot", F.col("weight"))
+    bags = slots.groupBy("video_id").agg(F.flatten(F.collect_list(repeated)).alias("bag"))
     counted = HashingTF(inputCol="bag", outputCol="counts", numFeatures=_FEATURES).transform(bags)
     return Normalizer(inputCol="counts", outputCol="features").transform(counted).select("video_id", "features")
 

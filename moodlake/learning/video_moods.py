@@ -15,7 +15,8 @@ def emotion_mixes(comments: DataFrame, min_comments: int = 10) -> DataFrame:
     """Each video with enough labelled `comments`, and a column per emotion that holds its share of them."""
     shares = [F.avg((F.col("emotion_label") == emotion).cast("int")).alias(emotion) for emotion in EMOTIONS]
     labelled = comments.where(is_emotion() & F.col("video_id").isNotNull())
-    return labelled.groupBy("video_id").agg(F.count("*").alias("comments"), *shares).where(F.col("comments") >= min_comments)
+    mixes = labelled.groupBy("video_id").agg(F.count("*").alias("comments"), *shares)
+    return mixes.where(F.col("comments") >= min_comments)
 
 
 def mood_clusters(mixes: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:

@@ -126,9 +126,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
 
-    offers = edges.select(
-        F.explode(F.array("source", "target")).alias("node"), F.least(ticket("source"), ticket("target")).alias("ticket")
-    )
+    lowest = F.least(ticket("source"), ticket("target"))
+    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lowest.alias("ticket"))
     return offers.groupBy("node").agg(F.min("ticket")["holder"].alias("leader"))
 
 

@@ -114,10 +114,10 @@ def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _shared_in_tails(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """One row for each member that a candidate pair shares and that its heads did not count."""
-    tails = entries.where(F.col("popularity") > F.col("end_as_smaller.popularity")).select("set", "member", "popularity")
-    to_check = many_to_many_join(candidates, tails, ["set"], ["other_set"], ["member"]).where(
-        F.col("popularity") > F.col("counted_to")
-    )
+    popularity = F.col("popularity")
+    tails = entries.where(popularity > F.col("end_as_smaller.popularity")).select("set", "member", popularity)
+    with_tails = many_to_many_join(candidates, tails, ["set"], ["other_set"], ["member"])
+    to_check = with_tails.where(popularity > F.col("counted_to"))
     members = entries.select(F.col("set").alias("other_set"), "member")
     confirmed = lookup_join(to_check, members, ["other_set", "member"], ["set"], "left_semi")
     return confirmed.select(*_PAIR, F.lit(1).alias("shared"))

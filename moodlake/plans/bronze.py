@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodlake.functions.instants import parse_instant, run_stamp
 from moodlake.operators.counting import observe_counts
 from moodlake.plans.job_report import JobReport, report
+from moodlake.schemas import QUARANTINE
 from moodlake.sources.messages import RECORD_FIELDS, accepted_messages, decode_messages
 from moodlake.sources.stored import StoredTable
 
@@ -34,9 +35,8 @@ def faulty_messages(log: DataFrame) -> DataFrame:
         .when(parse_instant(F.col("published_at")).isNull(), "bad_published_at")
         .when(F.col("likes_given") & F.col("like_count").isNull(), "bad_like_count")
     )
-    dropped = F.col("comment_id").isNull()
-    judged = decode_messages(log).select("shard", "msg_offset", reason.alias("reason"), dropped.alias("dropped"), "payload")
-    return judged.where(F.col("reason").isNotNull())
+    judged = decode_messages(log).withColumns({"reason": reason, "dropped": F.col("comment_id").isNull()})
+    return judged.where(F.col("reason").isNotNull()).select(QUARANTINE.columns)
 
 
 def quarantine_messages(log: DataFrame, quarantine: StoredTable) -> JobReport:

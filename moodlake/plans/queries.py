@@ -46,34 +46,52 @@ DEFAULT_CUT_OFF = datetime(2026, 1, 15, tzinfo=timezone.utc)
 
 
 def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the comments in saved thread responses as JSON messages, and read them back."""
+    """Publish the comments in saved thread responses as JSON messages, and read them back.
+
+    This is how comments get onto the log. Error and unreadable responses are counted and passed over. A page that was
+    saved twice is sent twice, which Silver sorts out.
+    """
     folder = new_folder(spark, "messages")
     publish_comments(read_table(spark, data_dir, THREAD_PAGES), partial(send_to_folder, path=folder))
     return decode_messages(read_log_folder(spark, folder)).select(RECORD_FIELDS)
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Bronze from the message log."""
+    """Build Bronze from the message log: one typed record per message that names a comment.
+
+    Nothing is cleaned or deduplicated, so later layers can always be rebuilt from here. A like count that is no
+    32-bit integer becomes null and the record stays.
+    """
     bronze = Warehouse.in_shared_folder(spark).bronze
     load_bronze(read_table(spark, data_dir, TOPIC_MESSAGES), bronze)
     return bronze.read_or_empty().select(RECORD_FIELDS)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the messages that Bronze drops or accepts with damage."""
+    """Set aside the messages that Bronze drops or accepts with damage, so that their sender can be fixed.
+
+    One row per faulty message, with its first fault and whether it was dropped. The stored table also has the
+    payload.
+    """
     quarantine = Warehouse.in_shared_folder(spark).quarantine
     quarantine_messages(read_table(spark, data_dir, TOPIC_MESSAGES), quarantine)
     return quarantine.read().drop("payload")
 
 
 def dedup_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment's latest fetch, and how many rows it had."""
+    """Each comment's latest fetch, and how many rows it had.
+
+    Comments are fetched again as their likes and text change. All values come from the one winning row.
+    """
     latest = latest_fetches(read_table(spark, data_dir, FETCHED_COMMENTS), F.count("*").alias("copies"))
     return latest.select(*RECORD_FIELDS, "copies")
 
 
 def silver_load(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
-    """Build Silver from the Bronze records, by default with the word-weight classifier."""
+    """Build Silver from the Bronze records, by default with the word-weight classifier.
+
+    One row per comment, cleaned, typed and scored. The verdict is stored, so no later job needs the model.
+    """
     silver = Warehouse.in_shared_folder(spark).silver
     scorer = scorer or WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL))
     load_silver(read_table(spark, data_dir, FETCHED_COMMENTS), silver, scorer)
@@ -86,7 +104,11 @@ def silver_transformer_load(spark: SparkSession, data_dir: str, model: LanguageM
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF) -> DataFrame:
-    """Build Silver from the records that landed before `cut_off`, merge the others in, and say what each row needed."""
+    """Build Silver from the records that landed before `cut_off`, and merge the others in.
+
+    Scoring is the costly part of a rebuild, so a merge scores only new or changed text. Each row says whether it was
+    'inserted', 'updated' or 'kept', and whether it was scored now.
+    """
     first, second = _two_loads(read_table(spark, data_dir, FETCHED_COMMENTS), "processed_at", cut_off)
     silver = Warehouse.in_shared_folder(spark).silver
     scorer = WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL))
@@ -101,22 +123,25 @@ def _two_loads(rows: DataFrame, arrival: str, cut_off: datetime) -> tuple[DataFr
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension."""
+    """The time dimension: each distinct posting time with its key and its UTC calendar, for slicing by time."""
     return dimensions.time_dimension(read_table(spark, data_dir, SCORED_COMMENTS))
 
 
 def dim_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The video dimension."""
+    """The video dimension: each commented video with its key, and placeholders until its details are known."""
     return dimensions.video_dimension(read_table(spark, data_dir, SCORED_COMMENTS))
 
 
 def dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The author dimension."""
+    """The author dimension: each display name with its comment and like totals, the busiest keyed first."""
     return dimensions.author_dimension(read_table(spark, data_dir, SCORED_COMMENTS))
 
 
 def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, and return each fact with the time, video and author that its keys lead to."""
+    """Build the star, and return each fact with the time, video and author that its keys lead to.
+
+    The star is what dashboards and SQL users read. A fact has no key where its comment has no value.
+    """
     return (
         _built_star(spark, data_dir)
         .joined()
@@ -128,7 +153,10 @@ def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, and join it back into one flat row per comment."""
+    """Build the star, and join it back into one flat row per comment, for tools that cannot join.
+
+    A comment without a time, video or author has nulls in all columns of that dimension.
+    """
     return _built_star(spark, data_dir).wide_view(read_table(spark, data_dir, SCORED_COMMENTS))
 
 
@@ -144,7 +172,10 @@ def _built_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def gold_incremental_load(spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF) -> DataFrame:
-    """Build the star from the comments fetched before `cut_off`, add the others, and show the effect on authors."""
+    """Build the star from the comments fetched before `cut_off`, add the others, and show the effect on authors.
+
+    Unlike a rebuild this renumbers nothing, so keys that were exported stay valid.
+    """
     first, second = _two_loads(read_table(spark, data_dir, SCORED_COMMENTS), "fetched_at", cut_off)
     warehouse = Warehouse.in_shared_folder(spark)
     load_gold(first, warehouse)
@@ -154,7 +185,10 @@ def gold_incremental_load(spark: SparkSession, data_dir: str, cut_off: datetime
 
 
 def dim_video_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update a copy of the known videos with new videos and with the details found by searches."""
+    """Update a copy of the known videos with new videos and with the details found by searches.
+
+    A listed title or channel replaces the stored one. No video is removed or renumbered.
+    """
     videos = Warehouse.in_shared_folder(spark).star().videos
     before = videos.replace(dimensions.one_key_per_video(read_table(spark, data_dir, KNOWN_VIDEOS))).rows
     catalog = latest_listings(read_table(spark, data_dir, SEARCH_PAGES))
@@ -163,25 +197,38 @@ def dim_video_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments, links, mean likes and mean length per video and day."""
+    """Comments, links, mean likes and mean length per video and UTC day.
+
+    Comments without a video or a time form groups of their own, so the totals add up to all comments.
+    """
     return daily.video_days(read_table(spark, data_dir, SCORED_COMMENTS))
 
 
 def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fresh daily rows into a copy of the daily table, and return it with what happened to each row."""
+    """Merge fresh daily rows into a copy of the daily table, and return it with what happened to each row.
+
+    Days are recomputed and replaced, never added to, so the job can run any number of times. Stored days that have no
+    comments any more are kept.
+    """
     table = _copy_of_daily_table(spark, data_dir)
     daily.upsert_days(read_table(spark, data_dir, SCORED_COMMENTS), table)
     return table.read_with_notes(action="kept").drop("created_at")
 
 
 def daily_stats_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the missing days to a copy of the daily table, and return them."""
+    """Append the missing days to a copy of the daily table, and return them in their sort order.
+
+    This is for tables whose published figures must never change: a day that is stored already is refused.
+    """
     outcome = daily.append_days(read_table(spark, data_dir, SCORED_COMMENTS), _copy_of_daily_table(spark, data_dir))
     return outcome.changes.drop("created_at")
 
 
 def daily_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the days with late comments in a copy of the daily table, and return them."""
+    """Recompute the days with late comments in a copy of the daily table, and return them.
+
+    A comment is late if it was fetched after its day was written. All other days are left unwritten.
+    """
     table = _copy_of_daily_table(spark, data_dir)
     outcome = daily.refresh_late_days(read_table(spark, data_dir, SCORED_COMMENTS), table)
     return outcome.changes.select(*daily.DAY_KEY, *daily.MEASURES, "late_comments", "old_total")
@@ -194,41 +241,56 @@ def _copy_of_daily_table(spark: SparkSession, data_dir: str) -> StoredTable:
 
 
 def daily_sentiment_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily table that also counts each sentiment."""
+    """Build the daily table that also counts positive, negative and neutral comments, with unrounded means."""
     table = Warehouse.in_shared_folder(spark).daily_sentiment
     daily.append_sentiment_days(read_table(spark, data_dir, SCORED_COMMENTS), table)
     return table.read()
 
 
 def daily_stats_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which the stored daily table disagrees with Silver."""
+    """The days on which the stored daily table disagrees with Silver, to see what a reload would change.
+
+    A day is 'missing' from the table, has 'vanished' from Silver, or is 'different' in the named columns.
+    """
     return daily.disagreements(read_table(spark, data_dir, SCORED_COMMENTS), read_table(spark, data_dir, DAILY_STATS))
 
 
 def daily_regroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily table regrouped to video and week."""
+    """The stored daily table regrouped to video and week, for weekly reports that need not read comments.
+
+    Every day weighs the same in the averages, however many comments it has.
+    """
     return daily.video_weeks(read_table(spark, data_dir, DAILY_STATS))
 
 
 def daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most recent rows of the stored daily table, and its size."""
+    """The five most recent rows of the stored daily table and its size, as a quick look after loading."""
     return daily.latest_days(read_table(spark, data_dir, DAILY_STATS))
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Publish the scored comments to a database, by default one inside this process, and read them back."""
+    """Publish the scored comments to a database, by default one inside this process, and read them back.
+
+    The table keeps its declared types and primary key. A row that does not fit them is refused, never shortened.
+    """
     database = database or Database.in_process(spark)
     publish_tables(database, Load(read_table(spark, data_dir, SCORED_COMMENTS), SCORED_COMMENTS))
     return database.read(SCORED_COMMENTS)
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every step from the message log on, and return the daily table with each day's sentiment counts."""
+    """Run every step from the message log on, and return the daily table with each day's sentiment counts.
+
+    The figures come from the daily table and the counts from the star, so they agree only if the whole load does.
+    """
     return daily_overview(_loaded_warehouse(spark, data_dir))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every step from the message log on, and return the row counts in the run's record."""
+    """Run every step from the message log on, and return the row counts in the run's record.
+
+    They show at which step rows were dropped or folded together.
+    """
     return RunLog(_loaded_warehouse(spark, data_dir)).row_counts().drop("run_id")
 
 

@@ -29,8 +29,8 @@ MESSAGES = f"""(
     FROM (SELECT *, {json_object("decode(payload)")} AS body FROM topic_messages))"""
 
 LISTINGS = """(
-    SELECT search_id, fetched_at, hit_no::INTEGER AS hit_no, hit, hit.id.video_id AS video_id, hit.snippet.title AS title,
-           hit.snippet.channel_title AS channel, hit.snippet.published_at AS published_at
+    SELECT search_id, fetched_at, hit_no::INTEGER AS hit_no, hit, hit.id.video_id AS video_id,
+           hit.snippet.title AS title, hit.snippet.channel_title AS channel, hit.snippet.published_at AS published_at
     FROM (SELECT *, unnest(hits) AS hit, generate_subscripts(hits, 1) AS hit_no FROM search_pages)
     WHERE hit IS NOT NULL)"""
 
@@ -47,7 +47,8 @@ DAILY_MEASURES = f"""count(*)::INTEGER AS total_comments, {rounded_mean("like_co
     {rounded_mean("length(text_cleaned)")} AS avg_length, (count(*) FILTER (has_url))::INTEGER AS url_count"""
 
 DAILY_SENTIMENTS = ", ".join(
-    f"(count(*) FILTER ({SENTIMENT} = '{name}'))::INTEGER AS {name}_count" for name in ("positive", "negative", "neutral")
+    f"(count(*) FILTER ({SENTIMENT} = '{name}'))::INTEGER AS {name}_count"
+    for name in ("positive", "negative", "neutral")
 )
 
 
@@ -119,8 +120,9 @@ JOIN final_fetch ON final_fetch.comment_id = silver.comment_id
 LEFT JOIN {with_cleaned_text("first_fetch")} earlier ON earlier.comment_id = silver.comment_id"""
 
 DIM_TIME = f"""
-SELECT DISTINCT published_at AS time_value, hour(posted)::INTEGER AS hour, (dayofweek(posted) + 1)::INTEGER AS day_of_week,
-       coalesce(isodow(posted) >= 6, false) AS is_weekend, month(posted)::INTEGER AS month, year(posted)::INTEGER AS year,
+SELECT DISTINCT published_at AS time_value, hour(posted)::INTEGER AS hour,
+       (dayofweek(posted) + 1)::INTEGER AS day_of_week, coalesce(isodow(posted) >= 6, false) AS is_weekend,
+       month(posted)::INTEGER AS month, year(posted)::INTEGER AS year,
        weekofyear(posted)::INTEGER AS week_of_year, coalesce(epoch_us(posted) + 100000000000000000, 0) AS time_sk
 FROM {COMMENTS}"""
 
@@ -144,7 +146,8 @@ SELECT author AS author_name, count(*) AS total_comments, avg(like_count) AS avg
 FROM scored_comments GROUP BY author"""
 
 WIDE_VIEW = f"""
-SELECT comment_id, {_FACT}, times.* EXCLUDE (time_sk), videos.*, author, total_comments, avg_likes, max_likes, text_cleaned
+SELECT comment_id, {_FACT}, times.* EXCLUDE (time_sk), videos.*,
+       author, total_comments, avg_likes, max_likes, text_cleaned
 FROM {COMMENTS} comments
 LEFT JOIN ({DIM_TIME}) times ON time_value = published_at
 LEFT JOIN ({DIM_VIDEO_WITHOUT_KEYS}) videos ON videos.video_id = comments.video_id
@@ -174,7 +177,8 @@ FROM {keyed_days("scored_comments")} ANTI JOIN daily_stats USING (video_id, comm
 
 DAILY_LATE_REFRESH = f"""
 SELECT video_id, comment_date, {DAILY_MEASURES},
-       count(*) FILTER ((fetched_at > created_at) IS NOT false) AS late_comments, min(stored.total_comments) AS old_total
+       count(*) FILTER ((fetched_at > created_at) IS NOT false) AS late_comments,
+       min(stored.total_comments) AS old_total
 FROM {COMMENTS} JOIN daily_stats stored USING (video_id, comment_date)
 GROUP BY 1, 2 HAVING late_comments > 0"""
 
@@ -204,7 +208,8 @@ SELECT video_id, date_trunc('week', comment_date)::DATE AS week_start, count(*)
 FROM daily_stats GROUP BY 1, 2"""
 
 DAILY_LATEST = """
-SELECT * EXCLUDE (created_at), count(*) OVER () AS table_rows FROM daily_stats ORDER BY comment_date DESC, video_id LIMIT 5"""
+SELECT * EXCLUDE (created_at), count(*) OVER () AS table_rows
+FROM daily_stats ORDER BY comment_date DESC, video_id LIMIT 5"""
 
 WAREHOUSE_PUBLISH = """
 FROM scored_comments

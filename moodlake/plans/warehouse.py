@@ -24,6 +24,8 @@ class StoredStar:
 
 
 class Warehouse:
+    """The tables under `root`, on any file system that all executors can reach. Opening one writes nothing."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")

@@ -40,10 +40,10 @@ def retention(comments: DataFrame) -> DataFrame:
     history = Window.partitionBy("author").orderBy("week")
     cohort = Window.partitionBy("cohort_week", "first_sentiment").orderBy("weeks_later")
     return (
-        active_weeks.withColumns(
-            {"cohort_week": F.first("week").over(history), "first_sentiment": F.first("opening_sentiment").over(history)}
-        )
-        .groupBy("cohort_week", "first_sentiment", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        active_weeks.withColumn("cohort_week", F.first("week").over(history))
+        .withColumn("first_sentiment", F.first("opening_sentiment").over(history))
+        .withColumn("weeks_later", (F.datediff("week", "cohort_week") / 7).cast("int"))
+        .groupBy("cohort_week", "first_sentiment", "weeks_later")
         .agg(F.count("*").alias("active_authors"))
         .withColumn("cohort_size", F.first("active_authors").over(cohort))
         .withColumn("retention", F.col("active_authors") / F.col("cohort_size"))
@@ -97,9 +97,11 @@ def influence(fetches: DataFrame) -> DataFrame:
         said = fetches.where(has_author()).select("author", F.explode_outer(mentions(F.col("text"))))
         said = scratch.materialize(said.toDF("source", "target").distinct())
         authors = said.select(F.col("source").alias("target")).distinct()
-        edges = lookup_join(said.where(F.col("source") != F.col("target")), authors, ["target"], ["source"], "left_semi")
-        ranked = pagerank(edges)
-    return ranked.select("node", "in_degree", "out_degree", "rank").toDF("author", "mentioned_by", "mentions", "influence")
+        of_others = said.where(F.col("source") != F.col("target"))
+        ranked = pagerank(lookup_join(of_others, authors, ["target"], ["source"], "left_semi"))
+    return ranked.withColumnsRenamed(
+        {"node": "author", "in_degree": "mentioned_by", "out_degree": "mentions", "rank": "influence"}
+    )
 
 
 def advertisers(
@@ -108,10 +110,11 @@ def advertisers(
     """The authors who post mostly links under many videos, with the sentiment that they add to the figures."""
     count, links = F.col("comments"), F.col("url_count")
     mostly_links = links * min_link_share.denominator >= count * min_link_share.numerator
+    reach = [F.count_distinct("video_id").alias("videos"), F.count_if("has_url").alias("url_count")]
     return (
         comments.where(has_author())
         .groupBy("author")
-        .agg(F.count_distinct("video_id").alias("videos"), F.count_if("has_url").alias("url_count"), *count_sentiments())
+        .agg(*reach, *count_sentiments())
         .where((count >= min_comments) & (F.col("videos") >= min_videos) & mostly_links)
         .withColumn("net_sentiment", net_sentiment())
     )

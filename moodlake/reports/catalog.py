@@ -71,7 +71,7 @@ def title_sentiment(comments: DataFrame, versions: DataFrame) -> DataFrame:
     )
     with Scratch(comments.sparkSession) as scratch:
         # A version has no comment number, and null sorts first, so it precedes the comments of its own instant.
-        starts = scratch.materialize(versions.select("video_id", F.col("valid_from").alias("at"), "version_no", "title"))
+        starts = scratch.materialize(versions.drop("valid_to").withColumnRenamed("valid_from", "at"))
         events = timeline.cut(starts.unionByName(posted, allowMissingColumns=True))
     return (
         timeline.last_known(events, "current", F.col("version_no"))

@@ -65,6 +65,5 @@ def _author_cells(cells: DataFrame) -> DataFrame:
 
 def _subtotals(attributes: list[str]) -> Column:
     """A generator of one row for each subset of the attributes, the others being null."""
-    subsets = product((True, False), repeat=len(attributes))
-    rows = [[F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(attributes, subset)] for subset in subsets]
-    return F.inline(F.array([F.struct(row) for row in rows]))
+    kept_or_null = [[F.when(F.lit(kept), F.col(name)).alias(name) for kept in (True, False)] for name in attributes]
+    return F.inline(F.array([F.struct(*row) for row in product(*kept_or_null)]))

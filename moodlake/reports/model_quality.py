@@ -88,7 +88,8 @@ def scorer_accuracy(comments: DataFrame, reviews: DataFrame, scorers: Mapping[st
     def share(condition: Column) -> Column:
         return F.avg(condition.cast("int"))
 
-    named = [rows.select(F.lit(name).alias("scorer"), "emotion_label", "human_label") for name, rows in verdicts.items()]
+    labels = ["emotion_label", "human_label"]
+    named = [rows.select(F.lit(name).alias("scorer"), *labels) for name, rows in verdicts.items()]
     return (
         reduce(DataFrame.union, named)
         .groupBy("scorer")
@@ -192,4 +193,5 @@ def spot_checks(comments: DataFrame, per_stratum: int = 50, seed: int = 0) -> Da
     parts = parts.withColumn("part", F.spark_partition_id() % _SAMPLE_PARTS)
     shortlist = first_rows(parts, [*stratum, "part"], ["lot", "comment_id"], per_stratum)
     drawn = first_rows(shortlist, stratum, ["lot", "comment_id"], per_stratum)
-    return drawn.join(F.broadcast(fourteen_sizes), stratum).select("comment_id", *stratum, "stratum_size", "text_cleaned")
+    sized = drawn.join(F.broadcast(fourteen_sizes), stratum)
+    return sized.select("comment_id", *stratum, "stratum_size", "text_cleaned")

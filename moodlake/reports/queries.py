@@ -51,55 +51,61 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star and deliver the figures of every dashboard panel from it."""
+    """Build the star and deliver the figures of every dashboard panel from it, one row per figure.
+
+    All panels read one state of the star, so they describe the same comments even while a load is running.
+    """
     warehouse, comments = Warehouse.in_shared_folder(spark), _comments(spark, data_dir)
     load_gold(comments, warehouse)
     return dashboard_figures(dashboard_panels(warehouse, texts=comments))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, positive and negative comments, and the dominant emotion."""
+    """The dashboard's headline in one row: total, positive and negative comments, and the dominant emotion."""
     return panels.headline_figures(_facts(spark, data_dir))
 
 
 def emotion_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments per emotion, with shares."""
+    """Comments per emotion, with each one's share of the scored comments. Misspelt labels show up as rows."""
     return panels.emotion_shares(_facts(spark, data_dir))
 
 
 def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments per hour of the day and sentiment."""
+    """Comments per UTC hour of the day and sentiment, all days together, to show the daily rhythm of moods."""
     return panels.hourly_sentiment(_facts(spark, data_dir))
 
 
 def emotion_by_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments per video and emotion."""
+    """Comments per video and emotion, to compare how videos are received. Unscored comments are left out."""
     return panels.video_emotions(_facts(spark, data_dir))
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments per bin of confidence and sentiment."""
+    """Comments per sentiment in twenty equal bins of confidence, to show how sure the model usually is."""
     return panels.confidence_bins(_facts(spark, data_dir))
 
 
 def confidence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, least and greatest confidence per sentiment."""
+    """The mean, least and greatest confidence per sentiment, to show which one the model finds hardest."""
     return panels.confidence_ranges(_facts(spark, data_dir))
 
 
 def high_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most confident predictions, with their text."""
+    """The ten most confident predictions above 0.95 with their text, as examples of what the model is sure of."""
     best = panels.most_confident(_facts(spark, data_dir))
     return best.select("comment_id", "text_cleaned", "sentiment_label", "confidence", "like_count")
 
 
 def sentiment_time_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments, likes and authors by month, weekend, hour and sentiment, with every subtotal."""
+    """Comments, likes and authors by month, weekend, hour and sentiment, with every subtotal.
+
+    Null stands for all values. Distinct authors cannot be added up, which is why each subtotal is stored.
+    """
     return time_cube(_comments(spark, data_dir))
 
 
 def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of likes and confidence per sentiment."""
+    """Estimated quantiles of likes and confidence per sentiment, since a few comments dominate the mean."""
     return quantile_estimates(_comments(spark, data_dir))
 
 
@@ -107,37 +113,37 @@ def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per video listed in a search response."""
+    """One row per video listed in a search response, with its position and its fields as they were delivered."""
     return search_hits(_searches(spark, data_dir)).drop("fetched_at", "has_snippet")
 
 
 def video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed video's latest title, channel and release time."""
+    """Each listed video's latest title, channel and release time, which comments themselves do not carry."""
     return catalog.latest_listings(_searches(spark, data_dir))
 
 
 def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's titles as periods of validity."""
+    """Each video's titles as periods of validity, from the first search that showed each to the next change."""
     return catalog.title_versions(_searches(spark, data_dir))
 
 
 def sentiment_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment of the comments posted under each version of a title."""
+    """The sentiment of the comments posted under each version of a title, to see what a renaming did."""
     return catalog.title_sentiment(_comments(spark, data_dir), video_title_history(spark, data_dir))
 
 
 def channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment per channel."""
+    """Sentiment per channel, with its most commented video. Videos that no search listed count as 'Unknown'."""
     return catalog.channel_totals(_comments(spark, data_dir), video_catalog(spark, data_dir))
 
 
 def search_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment per search phrase."""
+    """Sentiment per search phrase, over the videos that it finds, to see how the phrases slant the collection."""
     return catalog.phrase_totals(_comments(spark, data_dir), _searches(spark, data_dir))
 
 
 def sentiment_by_video_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment by days since the video's release."""
+    """Comments and sentiment by days since the video's release, to compare early with late audiences."""
     return catalog.age_totals(_comments(spark, data_dir), video_catalog(spark, data_dir))
 
 
@@ -145,22 +151,28 @@ def sentiment_by_video_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos ranked by net sentiment."""
+    """Videos ranked by net sentiment, with their audience and a view in which liked comments weigh more.
+
+    A video with fewer than ten comments is listed without a rank.
+    """
     return videos.scorecard(_comments(spark, data_dir))
 
 
 def video_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's daily series without gaps, with seven-day sentiment."""
+    """Each video's daily series for charts: silent days included, with seven-day sentiment and a running total."""
     return videos.sentiment_trend(_comments(spark, data_dir))
 
 
 def negative_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a video's negative share jumps above its previous week."""
+    """Alerts for the days on which a video's negative share lies 25 points or more above its previous week.
+
+    Days with fewer than three comments, or fewer than five in the week before, raise none.
+    """
     return videos.surges(_comments(spark, data_dir))
 
 
 def top_comments_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's three most liked comments of each sentiment."""
+    """Each video's three most liked comments of each sentiment, as the quotes to show beside its figures."""
     return videos.best_liked(_comments(spark, data_dir))
 
 
@@ -168,22 +180,28 @@ def top_comments_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly retention of commenters, by the sentiment of their first comment."""
+    """Weekly retention of commenters by the sentiment of their first comment, to see who comes back."""
     return audience.retention(_comments(spark, data_dir))
 
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of videos that share a notable portion of their commenters."""
+    """Pairs of videos that share at least five commenters and a twentieth of their joint audience.
+
+    Such videos are not independent samples of opinion. The result is exact.
+    """
     return audience.overlapping_videos(_comments(spark, data_dir))
 
 
 def audience_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos grouped by the regular commenters who connect them."""
+    """Videos grouped by the regular commenters who connect them, directly or through other videos.
+
+    A regular has at least three comments on a video. A community is named after its smallest video id.
+    """
     return audience.communities(_comments(spark, data_dir))
 
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commenters ranked by who mentions them."""
+    """Commenters ranked by PageRank over who mentions whom, to find the voices that others answer."""
     return audience.influence(latest_fetches(_bronze(spark, data_dir)))
 
 
@@ -193,12 +211,15 @@ def advertiser_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_video_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's estimated number of distinct commenters."""
+    """Each video's estimated number of distinct commenters, which tells a broad audience from a few loud ones."""
     return audience.audience_estimates(_comments(spark, data_dir))
 
 
 def approx_rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one summary per day, and estimate daily, weekly and four-weekly commenters from those."""
+    """Store one summary per day, and estimate daily, weekly and four-weekly commenters from those.
+
+    Summaries can be combined, so no span of days needs the comments again.
+    """
     sketches = StoredTable(spark, new_folder(spark, "audience"), audience.DAILY_AUDIENCE)
     sketches.replace(audience.daily_sketches(_comments(spark, data_dir)))
     return audience.rolling_audience(sketches.read())
@@ -208,13 +229,13 @@ def approx_rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hashtag's reach and sentiment."""
+    """Each hashtag's reach and sentiment. Cleaning removes hashtags, so they are taken from the raw text."""
     scores = read_table(spark, data_dir, schemas.EMOTION_SCORES)
     return content.hashtag_totals(latest_fetches(_bronze(spark, data_dir)), scores)
 
 
 def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts that comments link to, and who links to them most."""
+    """The hosts that comments link to, and who links to them most. One author with most links is advertising."""
     return content.host_totals(latest_fetches(_bronze(spark, data_dir)))
 
 
@@ -225,12 +246,12 @@ def edit_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emotion_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty words that most set each emotion apart."""
+    """The twenty words that most set each emotion apart, to explain what the model reacts to."""
     return content.distinctive_words(_comments(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most used words of each sentiment."""
+    """The words that make up at least a thousandth of each sentiment's words, as for a word cloud."""
     return content.frequent_words(_comments(spark, data_dir))
 
 
@@ -238,12 +259,12 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's emotions against human labels, with recall and precision."""
+    """The model's emotions against human labels, with recall and precision, to see which emotions it confuses."""
     return model_quality.confusion(_comments(spark, data_dir), read_table(spark, data_dir, schemas.REVIEW_LABELS))
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the model is right at each level of confidence."""
+    """How often the model is right at each level of confidence and above, to choose a threshold."""
     return model_quality.calibration(_comments(spark, data_dir), read_table(spark, data_dir, schemas.REVIEW_LABELS))
 
 
@@ -258,12 +279,15 @@ def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emotion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the mix of emotions moves from week to week."""
+    """How far the mix of emotions moves from week to week. A jump suggests that the model or its input changed."""
     return model_quality.weekly_drift(_comments(spark, data_dir))
 
 
 def rescoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comments that the outside model must score, or score again."""
+    """The comments that the outside model must score, or score again, so that it is spared all others.
+
+    The reason is that a comment is 'unscored', its verdict is 'invalid', or it was 'edited' after the verdict.
+    """
     return model_quality.backlog(_bronze(spark, data_dir), read_table(spark, data_dir, schemas.EMOTION_SCORES))
 
 
@@ -273,7 +297,10 @@ def verdict_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of predictions for people to check."""
+    """A repeatable random sample of predictions for people to check.
+
+    It takes fifty of each emotion at high and at lower confidence, so that rare cases are checked too.
+    """
     return model_quality.spot_checks(_comments(spark, data_dir))
 
 
@@ -281,31 +308,34 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three messages of the log, and its size."""
+    """The first three messages of the log and its size, as a quick check that comments are arriving."""
     return ingestion.first_messages(read_table(spark, data_dir, schemas.TOPIC_MESSAGES))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets and resent messages per shard of the log."""
+    """Missing offsets and resent messages per shard of the log, which point to lost data and retrying senders."""
     return ingestion.shard_health(read_table(spark, data_dir, schemas.TOPIC_MESSAGES))
 
 
 def thread_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved comment pages in order, and those cut off from their first page."""
+    """Saved comment pages in order, with those cut off from their first page and those lacking their next.
+
+    This shows where the collection of a video's comments is incomplete.
+    """
     return ingestion.page_order(read_table(spark, data_dir, schemas.THREAD_PAGES))
 
 
 def fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's comments arrive."""
+    """How late each day's comments arrive, in seconds, to know how long that day's figures keep changing."""
     return ingestion.arrival_lags(_comments(spark, data_dir))
 
 
 def comment_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like growth and edits between the fetches of each comment."""
+    """Like growth and edits between the fetches of each comment, which Silver's single row no longer shows."""
     return ingestion.refetch_changes(_bronze(spark, data_dir))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each table breaks the warehouse's declared keys and column widths."""
+    """How far each table breaks the warehouse's declared keys and column widths, as a check before loading."""
     checks = [count_violations(read_table(spark, data_dir, spec), spec) for spec in CHECKED_TABLES]
     return reduce(DataFrame.unionByName, checks)

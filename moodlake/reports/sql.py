@@ -29,7 +29,8 @@ WITH totals AS (SELECT {SENTIMENT_COUNTS} FROM {COMMENTS}),
 dominant AS (SELECT emotion_label AS label FROM scored_comments WHERE label IS NOT NULL
              GROUP BY label ORDER BY count(*) DESC, label LIMIT 1)
 SELECT comments AS total_comments, positive_count,
-       ((positive_count * 2000 + comments) // nullif(2 * comments, 0) * 0.1)::DECIMAL(4, 1) AS positive_pct, negative_count,
+       ((positive_count * 2000 + comments) // nullif(2 * comments, 0) * 0.1)::DECIMAL(4, 1) AS positive_pct,
+       negative_count,
        ((negative_count * 2000 + comments) // nullif(2 * comments, 0) * 0.1)::DECIMAL(4, 1) AS negative_pct,
        coalesce((SELECT upper(label[1]) || {lowercase("label[2:]")} FROM dominant), 'N/A') AS dominant_emotion
 FROM totals"""
@@ -56,11 +57,13 @@ FROM (SELECT sentiment_label, if(isnan(emotion_score), NULL, emotion_score) AS s
 
 HIGH_CONFIDENCE = f"""
 SELECT comment_id, text_cleaned, sentiment_label, emotion_score AS confidence, like_count
-FROM {COMMENTS} WHERE emotion_score > 0.95 AND NOT isnan(emotion_score) ORDER BY emotion_score DESC, comment_id LIMIT 10"""
+FROM {COMMENTS} WHERE emotion_score > 0.95 AND NOT isnan(emotion_score)
+ORDER BY emotion_score DESC, comment_id LIMIT 10"""
 
 DASHBOARD_REFRESH = f"""
 WITH headline AS ({KPI_SUMMARY})
-SELECT 'kpi_summary' AS panel, 'dominant_emotion' AS item, dominant_emotion AS series, NULL::DOUBLE AS amount FROM headline
+SELECT 'kpi_summary' AS panel, 'dominant_emotion' AS item, dominant_emotion AS series, NULL::DOUBLE AS amount
+    FROM headline
 UNION ALL SELECT 'kpi_summary',
     unnest(['total_comments', 'positive_count', 'positive_pct', 'negative_count', 'negative_pct']), '',
     unnest([total_comments, positive_count, positive_pct, negative_count, negative_pct]) FROM headline
@@ -128,7 +131,8 @@ WITH weighted AS (SELECT *, 1 + greatest(like_count, 0)::BIGINT AS weight,
                   FROM {COMMENTS} WHERE video_id IS NOT NULL),
 videos AS (SELECT video_id, {SENTIMENT_COUNTS}, count(DISTINCT author) AS authors, {NET_SENTIMENT},
                   sum(weight * direction) / sum(weight) AS weighted_sentiment FROM weighted GROUP BY 1)
-SELECT *, if(comments >= 10, rank() OVER (PARTITION BY comments >= 10 ORDER BY net_sentiment DESC), NULL) AS sentiment_rank
+SELECT *,
+       if(comments >= 10, rank() OVER (PARTITION BY comments >= 10 ORDER BY net_sentiment DESC), NULL) AS sentiment_rank
 FROM videos"""
 
 _VIDEO_DAYS = f"""(SELECT video_id, comment_date, {SENTIMENT_COUNTS} FROM {COMMENTS}
@@ -136,7 +140,8 @@ _VIDEO_DAYS = f"""(SELECT video_id, comment_date, {SENTIMENT_COUNTS} FROM {COMME
 
 VIDEO_SENTIMENT_TREND = f"""
 WITH days AS {_VIDEO_DAYS},
-calendar AS (SELECT video_id, unnest(generate_series(min(comment_date), max(comment_date), INTERVAL 1 DAY))::DATE AS date
+calendar AS (SELECT video_id,
+                    unnest(generate_series(min(comment_date), max(comment_date), INTERVAL 1 DAY))::DATE AS date
              FROM days GROUP BY 1)
 SELECT calendar.video_id, date AS comment_date, coalesce(days.comments, 0) AS comments,
        coalesce(sum(days.comments) OVER week, 0)::BIGINT AS comments_7d,
@@ -166,8 +171,10 @@ QUALIFY place <= 3"""
 # Audience
 
 AUTHOR_RETENTION = f"""
-WITH weekly AS (SELECT *, date_trunc('week', posted)::DATE AS week FROM {COMMENTS} WHERE author <> '' AND posted IS NOT NULL),
-cohorts AS (SELECT author, week, first(week) OVER history AS cohort_week, first(sentiment_label) OVER history AS first_sentiment
+WITH weekly AS (SELECT *, date_trunc('week', posted)::DATE AS week
+                FROM {COMMENTS} WHERE author <> '' AND posted IS NOT NULL),
+cohorts AS (SELECT author, week, first(week) OVER history AS cohort_week,
+                   first(sentiment_label) OVER history AS first_sentiment
             FROM weekly WINDOW history AS (PARTITION BY author ORDER BY posted, comment_id)),
 sizes AS (SELECT cohort_week, first_sentiment, count(DISTINCT author) AS cohort_size FROM cohorts GROUP BY 1, 2)
 SELECT cohort_week, first_sentiment, ((week - cohort_week) // 7)::INTEGER AS weeks_later,
@@ -214,13 +221,15 @@ SELECT author, mentioned_by, mentions, value AS influence FROM nodes JOIN ranks
 ADVERTISER_ACCOUNTS = f"""
 SELECT author, count(DISTINCT video_id) AS videos, count(*) FILTER (has_url) AS url_count,
        {SENTIMENT_COUNTS}, {NET_SENTIMENT}
-FROM {COMMENTS} WHERE author <> '' GROUP BY author HAVING comments >= 10 AND videos >= 3 AND 2 * url_count >= comments"""
+FROM {COMMENTS} WHERE author <> '' GROUP BY author
+HAVING comments >= 10 AND videos >= 3 AND 2 * url_count >= comments"""
 
 # Content
 
 HASHTAG_SENTIMENT = rf"""
 WITH uses AS (SELECT DISTINCT comment_id, video_id, {lowercase("tag")} AS hashtag
-              FROM {with_cleaned_text(_FETCHES)}, unnest(regexp_extract_all(visible, '#([\p{{L}}\p{{N}}_]+)', 1)) tags(tag)),
+              FROM {with_cleaned_text(_FETCHES)},
+                   unnest(regexp_extract_all(visible, '#([\p{{L}}\p{{N}}_]+)', 1)) tags(tag)),
 judged AS (SELECT *, {SENTIMENT} AS sentiment_label FROM uses LEFT JOIN {LATEST_VERDICTS} USING (comment_id)),
 totals AS (SELECT hashtag, count(DISTINCT video_id) AS videos, {SENTIMENT_COUNTS} FROM judged GROUP BY 1)
 SELECT hashtag, comments, videos, positive_count, negative_count, {NET_SENTIMENT} FROM totals"""
@@ -228,7 +237,8 @@ SELECT hashtag, comments, videos, positive_count, negative_count, {NET_SENTIMENT
 LINK_HOSTS = rf"""
 WITH links AS (SELECT DISTINCT comment_id, video_id, nullif(author, '') AS name,
                       regexp_replace(rtrim(lower(found), '.'), '^www\.', '') AS host
-               FROM {_FETCHES}, unnest(regexp_extract_all(text, '[hH][tT][tT][pP][sS]?://([A-Za-z0-9.-]+)', 1)) hosts(found)),
+               FROM {_FETCHES},
+                    unnest(regexp_extract_all(text, '[hH][tT][tT][pP][sS]?://([A-Za-z0-9.-]+)', 1)) hosts(found)),
 counted AS (SELECT *, count(name) OVER (PARTITION BY host, name) AS by_author FROM links WHERE host <> '')
 SELECT host, count(*) AS comments, count(DISTINCT video_id) AS videos, count(DISTINCT name) AS authors,
        first(name ORDER BY by_author DESC, name) AS top_author, nullif(max(by_author), 0) / count(*) AS top_author_share
@@ -246,13 +256,15 @@ FROM edited JOIN judged earlier ON earlier.text = history[1] JOIN judged later O
 GROUP BY 1, 2"""
 
 EMOTION_TERMS = f"""
-WITH labelled AS (SELECT *, count(*) OVER (PARTITION BY emotion_label) AS own_size, count(*) OVER () - own_size AS other_size
+WITH labelled AS (SELECT *, count(*) OVER (PARTITION BY emotion_label) AS own_size,
+                         count(*) OVER () - own_size AS other_size
                   FROM scored_comments WHERE {IS_EMOTION}),
 terms AS (SELECT emotion_label, word, own_size, other_size, count(*) AS a,
                  sum(count(*)) OVER (PARTITION BY word) - count(*) AS b
           FROM labelled, unnest(list_distinct({words("text_cleaned")})) held(word) GROUP BY 1, 2, 3, 4),
 lifts AS (SELECT *, ((a + 1) * (other_size + 2)) / ((b + 1) * (own_size + 2)) AS lift FROM terms WHERE a >= 5)
-SELECT emotion_label, word, (row_number() OVER (PARTITION BY emotion_label ORDER BY lift DESC, a DESC, word))::INTEGER AS place,
+SELECT emotion_label, word,
+       (row_number() OVER (PARTITION BY emotion_label ORDER BY lift DESC, a DESC, word))::INTEGER AS place,
        a AS comments, lift
 FROM lifts QUALIFY place <= 20"""
 
@@ -294,11 +306,13 @@ FROM verdicts JOIN {HUMAN_LABELS} USING (comment_id)
 WHERE comment_id IN (SELECT comment_id FROM scored_comments WHERE {IS_EMOTION}) GROUP BY scorer"""
 
 EMOTION_DRIFT = f"""
-WITH weekly AS (SELECT date_trunc('week', posted)::DATE AS week_start, emotion_label FROM {COMMENTS} WHERE posted IS NOT NULL),
+WITH weekly AS (SELECT date_trunc('week', posted)::DATE AS week_start, emotion_label
+                FROM {COMMENTS} WHERE posted IS NOT NULL),
 mixes AS (SELECT week_start, emotion_label, count(*) / sum(count(*)) OVER (PARTITION BY week_start) AS share
           FROM weekly WHERE emotion_label IS NOT NULL GROUP BY 1, 2),
 drifts AS (SELECT later.week_start,
-                  1 - sum(if(later.emotion_label = earlier.emotion_label, least(later.share, earlier.share), 0)) AS drift
+                  1 - sum(if(later.emotion_label = earlier.emotion_label, least(later.share, earlier.share), 0))
+                      AS drift
            FROM mixes later JOIN mixes earlier ON earlier.week_start = later.week_start - 7 GROUP BY 1)
 SELECT week_start, count(*) AS comments, avg((emotion_label IS NULL)::INTEGER) AS unscored_share, min(drift) AS drift
 FROM weekly LEFT JOIN drifts USING (week_start) GROUP BY 1"""
@@ -329,9 +343,11 @@ SELECT shard, msg_offset, author, text[:60] AS text_start, count(*) OVER () AS t
 FROM {MESSAGES} ORDER BY shard, msg_offset LIMIT 3"""
 
 TOPIC_OFFSET_AUDIT = """
-WITH marked AS (SELECT *, coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY shard ORDER BY msg_offset) - 1, 0) AS gap,
-                       row_number() OVER (PARTITION BY payload ORDER BY appended_at, shard, msg_offset) AS sending
-                FROM topic_messages)
+WITH marked AS (
+    SELECT *,
+           coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY shard ORDER BY msg_offset) - 1, 0) AS gap,
+           row_number() OVER (PARTITION BY payload ORDER BY appended_at, shard, msg_offset) AS sending
+    FROM topic_messages)
 SELECT shard, count(*) AS messages, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
        count(*) FILTER (gap > 0) AS gaps, sum(gap)::BIGINT AS missing_offsets, max(gap) AS largest_gap,
        count(payload) FILTER (sending > 1) AS resent
@@ -346,7 +362,8 @@ follows AS (SELECT a.response_id AS here, b.response_id AS there, a.longest
             FROM pages a JOIN pages b ON b.video_id = a.video_id AND b.page_token = a.next_token),
 walks(response_id, page_no, first_response_id) AS (
     SELECT response_id, 1, response_id FROM pages WHERE page_token IS NULL
-    UNION SELECT there, page_no + 1, first_response_id FROM walks JOIN follows ON here = response_id AND page_no < longest),
+    UNION SELECT there, page_no + 1, first_response_id
+          FROM walks JOIN follows ON here = response_id AND page_no < longest),
 shortest AS (FROM walks QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY page_no, first_response_id) = 1)
 SELECT response_id, video_id, page_no, first_response_id,
        next_token IS NOT NULL AND response_id NOT IN (SELECT here FROM follows) AS next_missing
@@ -356,7 +373,8 @@ FETCH_LAG = f"""
 WITH lags AS (SELECT comment_date, floor((epoch_us(fetched_at) - epoch_us(published_at)) / 1e6)::BIGINT AS seconds
               FROM {COMMENTS} WHERE seconds IS NOT NULL)
 SELECT comment_date, count(*) AS comments, count(*) FILTER (seconds < 0) AS skewed_count,
-       count(*) FILTER (seconds > 86400) AS late_count, list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_lag,
+       count(*) FILTER (seconds > 86400) AS late_count,
+       list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_lag,
        list(seconds ORDER BY seconds)[(95 * count(*) + 99) // 100] AS p95_lag, max(seconds) AS max_lag
 FROM lags GROUP BY 1"""
 
@@ -367,7 +385,8 @@ shots AS (FROM timed QUALIFY row_number() OVER (PARTITION BY comment_id, fetched
 compared AS (SELECT *, row_number() OVER history > 1 AND text IS DISTINCT FROM lag(text) OVER history AS edited
              FROM shots WINDOW history AS (PARTITION BY comment_id ORDER BY fetched))
 SELECT comment_id, count(*) AS snapshots, min(fetched) AS first_fetch, max(fetched) AS last_fetch,
-       if(count(like_count) > 1, arg_max(like_count, fetched)::BIGINT - arg_min(like_count, fetched), NULL) AS like_gain,
+       if(count(like_count) > 1, arg_max(like_count, fetched)::BIGINT - arg_min(like_count, fetched), NULL)
+           AS like_gain,
        count(*) FILTER (edited) AS edits
 FROM compared GROUP BY comment_id HAVING snapshots > 1"""
 

@@ -10,18 +10,18 @@ from moodlake.operators.joins import lookup_join
 from moodlake.operators.ranking import commonest
 
 
-def labels_by_hits(comments: DataFrame, text: Column, entries: DataFrame, *carried: str) -> DataFrame:
+def labels_by_hits(comments: DataFrame, text: Column, entries: DataFrame) -> DataFrame:
     """For each comment that holds a listed word: the `label` with most hits, all `hits`, and the winner's `share`.
 
-    `entries` has distinct rows of `word` and `label`. Only hits are shuffled, with the `carried` columns.
+    `entries` has distinct rows of `word` and `label`. Only hits are shuffled.
     """
-    occurrences = comments.select("comment_id", *carried, F.explode(words(text)).alias("word"))
+    occurrences = comments.select("comment_id", F.explode(words(text)).alias("word"))
     return (
         lookup_join(occurrences, entries, ["word"], ["comment_id"], "inner")
         .repartition("comment_id")
-        .groupBy("comment_id", *carried, "label")
+        .groupBy("comment_id", "label")
         .count()
-        .groupBy("comment_id", *carried)
+        .groupBy("comment_id")
         .agg(
             commonest(F.col("label"), F.col("count")).alias("label"),
             F.sum("count").alias("hits"),
@@ -38,9 +38,10 @@ class LexiconScorer:
 
     def score(self, comments: DataFrame, text: Column) -> DataFrame:
         """Also adds `hits`. A comment without any is neutral, with a score of 0."""
-        verdicts = labels_by_hits(comments, text, self._entries)
+        winners = labels_by_hits(comments, text, self._entries)
+        verdicts = winners.withColumnsRenamed({"label": "emotion_label", "share": "emotion_score"})
         return (
             comments.drop("emotion_label", "emotion_score")
-            .join(verdicts.withColumnsRenamed({"label": "emotion_label", "share": "emotion_score"}), "comment_id", "left")
+            .join(verdicts, "comment_id", "left")
             .fillna({"emotion_label": "neutral", "hits": 0, "emotion_score": 0.0})
         )

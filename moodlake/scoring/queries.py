@@ -13,21 +13,30 @@ from moodlake.sources.tables import read_table
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment's latest verdict from the outside model, with the sentiment that follows from it."""
+    """Each comment's latest verdict from the outside model, with the sentiment that follows from it.
+
+    This is for models that run elsewhere and deliver a table. A comment without a verdict stays, as neutral.
+    """
     comments = read_table(spark, data_dir, FETCHED_COMMENTS).select("comment_id").distinct()
     scored = attach_verdicts(comments, read_table(spark, data_dir, EMOTION_SCORES))
     return scored.select("comment_id", "emotion_label", "emotion_score", "sentiment_label", "sentiment_score")
 
 
 def lexicon_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment's emotion by the word list."""
+    """Each comment's emotion by the word list, for when no model is at hand.
+
+    The emotion with most hits wins, and its share of all hits is the score.
+    """
     scorer = LexiconScorer(read_table(spark, data_dir, EMOTION_LEXICON))
     scored = scorer.score(read_table(spark, data_dir, SCORED_COMMENTS), F.col("text_cleaned"))
     return scored.select("comment_id", "emotion_label", "hits", "emotion_score")
 
 
 def batch_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment's emotion and confidence by the word-weight classifier."""
+    """Each comment's emotion and confidence by the word-weight classifier, whatever verdict is stored.
+
+    Like the language model that it stands in for, the classifier takes an input of 512 tokens.
+    """
     scorer = WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL))
     scored = scorer.score(read_table(spark, data_dir, SCORED_COMMENTS), F.col("text_cleaned"))
     return scored.select("comment_id", "words_used", "emotion_label", "emotion_score")

@@ -16,7 +16,8 @@ def model_verdicts(comments: str) -> str:
     return f"""(
     WITH used AS (SELECT comment_id, {words("text_cleaned")}[:512] AS list FROM {comments}),
     occurrences AS (SELECT comment_id, len(list)::INTEGER AS words_used, unnest(list || [NULL]) AS word FROM used),
-    wide AS (SELECT comment_id, words_used, {totals} FROM occurrences LEFT JOIN emotion_model USING (word) GROUP BY 1, 2),
+    wide AS (SELECT comment_id, words_used, {totals}
+             FROM occurrences LEFT JOIN emotion_model USING (word) GROUP BY 1, 2),
     totals AS (SELECT *, max(total) OVER (PARTITION BY comment_id) AS best
                FROM wide UNPIVOT (total FOR emotion IN ({", ".join(EMOTIONS)})))
     SELECT comment_id, words_used, first(emotion ORDER BY total DESC, emotion <> 'neutral', emotion) AS emotion_label,
@@ -31,7 +32,8 @@ FROM (SELECT DISTINCT comment_id FROM fetched_comments) LEFT JOIN {LATEST_VERDIC
 LEXICON_EMOTION = f"""
 WITH entries AS (SELECT DISTINCT {lowercase("word")} AS word, emotion_label FROM emotion_lexicon),
 occurrences AS (SELECT comment_id, unnest({words("text_cleaned")}) AS word FROM scored_comments),
-counts AS (SELECT comment_id, emotion_label AS label, count(*) AS n FROM occurrences JOIN entries USING (word) GROUP BY 1, 2)
+counts AS (SELECT comment_id, emotion_label AS label, count(*) AS n
+           FROM occurrences JOIN entries USING (word) GROUP BY 1, 2)
 SELECT comment_id, coalesce(first(label ORDER BY n DESC, label), 'neutral') AS emotion_label,
        coalesce(sum(n), 0)::BIGINT AS hits, coalesce(max(n) / sum(n), 0) AS emotion_score
 FROM scored_comments LEFT JOIN counts USING (comment_id) GROUP BY comment_id"""

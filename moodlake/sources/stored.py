@@ -43,9 +43,10 @@ _FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(\d+)-buckets|-(.+
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # After every few changes a table is rewritten if they have reached this share of its size, which keeps the total
-# cost of rewriting proportional to the data written.
+# cost of rewriting proportional to the data written, or if there are so many that opening them all gets slow.
 _CHANGES_PER_CHECK = 8
 _COMPACT_AT_SHARE = 0.5
+_MAX_CHANGES = 128
 
 # A lookup that touches more files than this reads all of them.
 _MAX_PICKED_FILES = 1000
@@ -221,5 +222,5 @@ class StoredTable:
         folders = self._current_folders()
         if len(folders) > 1 and (len(folders) - 1) % _CHANGES_PER_CHECK == 0:
             base, *changes = [Location(self.spark, folder.path).size() for folder in folders]
-            if sum(changes) >= _COMPACT_AT_SHARE * base:
+            if sum(changes) >= _COMPACT_AT_SHARE * base or len(changes) >= _MAX_CHANGES:
                 self.compact()

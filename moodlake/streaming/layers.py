@@ -26,8 +26,8 @@ class BronzeIngest:
         self._progress = f"{root}/progress/ingested_comments"
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        records = accepted_messages(log).withColumn("processed_at", F.current_timestamp())
-        return writer(records.select(INGESTED_RECORD.fieldNames()), self._progress, every).start(self._folder, "parquet")
+        records = accepted_messages(log).withColumn("processed_at", F.current_timestamp()).select(INGESTED_RECORD.names)
+        return writer(records, self._progress, every).start(self._folder, "parquet")
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(INGESTED_RECORD).parquet(self._folder)

@@ -44,8 +44,13 @@ class SentimentWindows:
         self._progress = f"{root}/progress/{SENTIMENT_WINDOWS.name}"
 
     def start(self, comments: DataFrame, every: str | None = None) -> StreamingQuery:
-        figures = {"window_start": F.col("window.start"), "window_end": F.col("window.end"), "net_sentiment": net_sentiment()}
-        windows = comments.groupBy(self._window).agg(*count_sentiments()).withColumns(figures).drop("window")
+        windows = (
+            comments.groupBy(self._window)
+            .agg(*count_sentiments())
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumn("net_sentiment", net_sentiment())
+            .drop("window")
+        )
         updates = writer(windows, self._progress, every).outputMode("update")
         return updates.foreachBatch(lambda changed, _: self._windows.merge(changed)).start()
 

@@ -21,14 +21,14 @@ from moodlake.streaming.verdict_join import VerdictJoin
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest each message of the log into Bronze exactly once."""
+    """Ingest each message of the log into Bronze exactly once, instead of reading the whole log every time."""
     job = BronzeIngest(spark, root or new_folder(spark, "stream"))
     job.start(stream_table(spark, data_dir, TOPIC_MESSAGES)).awaitTermination()
     return job.read().drop("processed_at")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep Silver current from the message log."""
+    """Keep Silver current from the message log. Resent and older fetches change nothing; edits are scored anew."""
     scorer = WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL))
     job = SilverUpsert(spark, root or new_folder(spark, "stream"), scorer)
     job.start(stream_table(spark, data_dir, TOPIC_MESSAGES)).awaitTermination()
@@ -36,7 +36,10 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the daily statistics current from arriving Bronze records."""
+    """Keep the daily statistics current from arriving Bronze records.
+
+    A comment counts once: a newer fetch withdraws what the older one added, even from a day long past.
+    """
     job = DailyStatistics(spark, root or new_folder(spark, "stream"))
     job.start(stream_table(spark, data_dir, FETCHED_COMMENTS)).awaitTermination()
     return job.read()
@@ -50,7 +53,10 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str, root: str | Non
 
 
 def stream_score_join(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Match messages with the verdicts given within an hour, and show those without one."""
+    """Match messages with the verdicts given within an hour, and show those without one.
+
+    Rows without a verdict reveal that the outside model is down or falling behind.
+    """
     job = VerdictJoin(spark, root or new_folder(spark, "stream"))
     log, scores = stream_table(spark, data_dir, TOPIC_MESSAGES), stream_table(spark, data_dir, EMOTION_SCORES)
     job.start(log, scores).awaitTermination()
@@ -58,14 +64,14 @@ def stream_score_join(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def stream_author_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Group each author's comments into sessions that end after 30 quiet minutes."""
+    """Group each author's comments into sessions that end after 30 quiet minutes, to spot floods and rants."""
     job = AuthorSessions(spark, root or new_folder(spark, "stream"))
     job.start(stream_table(spark, data_dir, SCORED_COMMENTS)).awaitTermination()
     return job.read()
 
 
 def stream_video_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep each video's headline figures current."""
+    """Keep one current row per video for a live dashboard: counts, dominant emotion and latest comment."""
     job = VideoFigures(spark, root or new_folder(spark, "stream"))
     job.start(stream_table(spark, data_dir, SCORED_COMMENTS)).awaitTermination()
     return job.read()

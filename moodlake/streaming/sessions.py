@@ -15,7 +15,13 @@ from moodlake.sources.scratch import Scratch
 from moodlake.sources.stored import DELETED, StoredTable
 from moodlake.streaming.running import for_each_batch
 
-_SPAN = {"author": STRING, "session_start": TIMESTAMP, "session_end": TIMESTAMP, "comments": LONG, "negative_count": LONG}
+_SPAN = {
+    "author": STRING,
+    "session_start": TIMESTAMP,
+    "session_end": TIMESTAMP,
+    "comments": LONG,
+    "negative_count": LONG,
+}
 
 AUTHOR_SESSIONS = TableSpec("author_sessions", struct_of(**_SPAN, videos=LONG), key=("author", "session_start"))
 
