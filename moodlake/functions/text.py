@@ -60,7 +60,10 @@ def _in_steps(text: Column, *steps: Callable[[Column], Column]) -> Column:
 
 
 def _without_tags(text: Column) -> Column:
-    return _replace_if(text.contains("<"), text, TAG, " ")
+    """What follows the last ">" is not searched. Each "<" there, as in "<3<3<3", would be followed to the end."""
+    tail = F.substring_index(text, ">", -1)
+    head = F.left(text, F.length(text) - F.length(tail))
+    return F.when(text.contains("<"), F.concat(F.regexp_replace(head, TAG, " "), tail)).otherwise(text)
 
 
 def _without_links(text: Column) -> Column:

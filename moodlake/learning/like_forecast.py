@@ -7,7 +7,7 @@ from functools import partial
 from operator import mul
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,8 @@ class LikeForecast:
             return cls(0.0, records, 0.0, [])
         features = array_to_vector(F.array(_features(mean, leave_out_own=True)))
         examples = _with_records(comments, records).select(features.alias("features"), log_likes().alias("label"))
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+        # Unlike LinearRegression, this makes no second pass over the examples for a training summary.
+        fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
         return cls(mean, records, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def predict(self, comments: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def time_key(instant: Column) -> Column:
     return F.unix_micros(instant) + _EPOCH_KEY
 
 
+def key_instant(key: Column) -> Column:
+    """The reverse of `time_key`, by which facts can be grouped into hours or days before anything is joined."""
+    return F.timestamp_micros(key - _EPOCH_KEY)
+
+
 def time_dimension(comments: DataFrame) -> DataFrame:
     """One row per distinct posting time, with its UTC calendar. Weekdays count from Sunday; weeks are ISO weeks."""
     instant = F.col("time_value")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from moodlake.functions.instants import utc_date
 from moodlake.plans.bronze import load_bronze
 from moodlake.plans.daily import DAY_KEY, MEASURES, sentiment_counts, upsert_days
+from moodlake.plans.dimensions import key_instant
 from moodlake.plans.gold import load_gold
 from moodlake.plans.job_report import JobReport, report
 from moodlake.plans.runs import Run, RunLog
@@ -89,10 +90,13 @@ def _checked(steps: Sequence[str] | None, log: DataFrame | None, scorer: Scorer
 
 
 def daily_overview(warehouse: Warehouse) -> DataFrame:
-    """The stored daily table with each day's facts counted by sentiment."""
-    facts = Star.read(warehouse.star()).joined("time_sk", "video_sk")
-    sentiments = facts.groupBy("video_id", utc_date(F.col("time_value")).alias("comment_date")).agg(
-        *sentiment_counts(F.col("sentiment_label"))
+    """The stored daily table with each day's facts counted by sentiment. Only the counts are shuffled and joined."""
+    star = Star.read(warehouse.star())
+    sentiments = (
+        star.facts.groupBy("video_sk", utc_date(key_instant(F.col("time_sk"))).alias("comment_date"))
+        .agg(*sentiment_counts(F.col("sentiment_label")))
+        .join(star.dimensions["video_sk"].select("video_sk", "video_id"), "video_sk")
+        .drop("video_sk")
     )
     return warehouse.daily.read().select(*DAY_KEY, *MEASURES).join(sentiments, DAY_KEY, "left")
 

@@ -62,8 +62,8 @@ def _finish(scored: DataFrame, run_time: datetime | None, *notes: str) -> DataFr
 
 def load_silver(bronze: DataFrame, silver: StoredTable, scorer: Scorer, run_time: datetime | None = None) -> JobReport:
     """Replace Silver from all Bronze records, with one shuffle and one verdict per comment."""
-    scored = scorer.score(clean_fetches(latest_fetches(bronze)), F.col("text_cleaned"))
-    written, records = run_together(silver.spark, [lambda: silver.replace(_finish(scored, run_time)), bronze.count])
+    rows = _finish(scorer.score(clean_fetches(latest_fetches(bronze)), F.col("text_cleaned")), run_time)
+    written, records = run_together(silver.spark, [lambda: silver.replace(rows, partitioned=True), bronze.count])
     return report("silver", silver.spec.name, bronze_rows=records, silver_rows=written.count)
 
 

@@ -33,11 +33,11 @@ class Star:
         tables = (stored.times, stored.videos, stored.authors)
         return cls(facts, {table.spec.key[0]: table.read_or_empty() for table in tables})
 
-    def joined(self, *keys: str) -> DataFrame:
-        """The facts with the columns of the dimensions that have the given keys, or of all three."""
+    def joined(self) -> DataFrame:
+        """The facts with the columns of all dimensions."""
         rows = self.facts
-        for key in keys or self.dimensions:
-            rows = lookup_join(rows, self.dimensions[key], [key], ["sentiment_sk"], keys_from=self.facts)
+        for key, dimension in self.dimensions.items():
+            rows = lookup_join(rows, dimension, [key], ["sentiment_sk"], keys_from=self.facts)
         return rows
 
     def wide_view(self, texts: DataFrame) -> DataFrame:

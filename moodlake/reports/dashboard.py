@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodlake.functions.instants import HOUR, period_number
+from moodlake.plans.dimensions import key_instant
 from moodlake.plans.star import Star
 from moodlake.plans.warehouse import Warehouse
 from moodlake.reports import panels
@@ -23,7 +25,7 @@ def dashboard_panels(warehouse: Warehouse, texts: DataFrame | None = None) -> di
     return {
         "kpi_summary": panels.headline_figures(star.facts),
         "emotion_distribution": panels.emotion_shares(star.facts),
-        "sentiment_by_hour": panels.hourly_sentiment(star.joined("time_sk")),
+        "sentiment_by_hour": _sentiment_by_hour(star),
         "emotion_by_video": _emotions_by_video(star),
         "confidence_histogram": panels.confidence_bins(star.facts),
         "confidence_stats": panels.confidence_ranges(star.facts),
@@ -31,6 +33,14 @@ def dashboard_panels(warehouse: Warehouse, texts: DataFrame | None = None) -> di
     }
 
 
+def _sentiment_by_hour(star: Star) -> DataFrame:
+    """The time dimension is nearly as long as the fact table, so both are reduced to whole hours before they meet."""
+    period = period_number(key_instant(F.col("time_sk")), HOUR).alias("period")
+    hours = star.dimensions["time_sk"].select(period, "hour").distinct()
+    counts = star.facts.groupBy(period, "sentiment_label").count()
+    return counts.join(hours, "period").groupBy("hour", "sentiment_label").agg(F.sum("count").alias("comments"))
+
+
 def _emotions_by_video(star: Star) -> DataFrame:
     """Facts are counted by key first, so the join sees a few rows per video however many comments it has."""
     counts = panels.video_emotions(star.facts, "video_sk")

@@ -15,10 +15,9 @@ from pyspark.sql.types import StructType
 
 
 def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int, **options: str) -> None:
-    """Write one file per bucket. Rows that an earlier shuffle has divided in the same way are not shuffled again."""
+    """Each task writes a file for every bucket that it has rows of, so the rows should be partitioned by the key."""
     with _catalog_entry(rows.sparkSession) as name:
-        writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key)
-        writer.saveAsTable(name, "parquet", path=path, **options)
+        rows.write.bucketBy(buckets, *key).saveAsTable(name, "parquet", path=path, **options)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int) -> DataFrame:

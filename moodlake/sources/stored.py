@@ -127,8 +127,12 @@ class StoredTable:
 
         return self._combine(narrowed)
 
-    def replace(self, rows: DataFrame) -> Written:
-        return self._write(rows, "replace")
+    def replace(self, rows: DataFrame, partitioned: bool = False) -> Written:
+        """Replace all rows. Say `partitioned` if their last shuffle was by the key, which spares buckets another."""
+        buckets = shuffle_partitions(self.spark)
+        if not self.spec.bucketed or estimated_bytes(rows) <= buckets * MIN_BUCKET_BYTES:
+            return self._write(rows, "replace")
+        return self._write(rows if partitioned else rows.repartition(buckets, *self.spec.key), "replace", None, buckets)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Written:
         """Add rows whose keys are not stored yet. See `merge` for the label."""
@@ -158,15 +162,13 @@ class StoredTable:
         self._compact_if_due()
         return self._write(rows, kind, label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> Written:
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None, buckets: int = 0) -> Written:
         version = max((folder.version for folder in self._folders()), default=0) + 1
         path = f"{self.path}/{version:08d}-{kind}" + (f"-{label}" if label else "")
         declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.spec.schema]
         rows = rows.selectExpr(*declared, *[f"`{name}`" for name in rows.columns if name not in self.spec.columns])
         counted, counts = observe_counts(rows if kind == "replace" else rows.withColumn(_VERSION, F.lit(version)))
-
-        buckets = shuffle_partitions(self.spark)
-        if kind == "replace" and self.spec.bucketed and estimated_bytes(rows) > buckets * MIN_BUCKET_BYTES:
+        if buckets:
             path = f"{path}-{buckets}-buckets"
             write_buckets(counted, path, self.spec.key, buckets, **_MARK_COMPLETE)
         else:

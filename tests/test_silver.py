@@ -66,6 +66,14 @@ def test_a_merge_scores_only_new_and_changed_text(spark, warehouse, scorer):
     assert_same_rows(warehouse.silver.read(), merged)
 
 
+def test_a_large_silver_gets_one_file_per_bucket(spark, warehouse, scorer, odd_tables, configure, monkeypatch):
+    monkeypatch.setattr(stored, "MIN_BUCKET_BYTES", 0)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 5)
+    load_silver(read_table(spark, odd_tables, FETCHED_COMMENTS), warehouse.silver, scorer)
+    assert ["5-buckets" in name for name in warehouse.silver.read().inputFiles()] == [True] * 5
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_loads_in_any_order_give_the_table_of_a_rebuild(
     spark, warehouse, scorer, odd_tables, without_broadcast, monkeypatch, order

@@ -69,6 +69,11 @@ def test_long_texts_are_cleaned_to_their_end(spark):
     assert_gives(spark, text.clean_text, {"Wow<br>&hearts; " * 20_000 + "END": "wow ♥ " * 20_000 + "end"})
 
 
+def test_a_flood_of_unclosed_brackets_does_not_stall_cleaning(spark):
+    hearts = "<3" * 500_000
+    assert_gives(spark, text.clean_text, {f"<b>Love</b> {hearts}": f"love {hearts}"})
+
+
 def test_lower_case_ignores_the_machines_language(spark):
     locale = spark._jvm.java.util.Locale
     usual = locale.getDefault()
