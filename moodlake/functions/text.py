@@ -118,6 +118,13 @@ def linked_hosts(html: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(hosts, normalize)), "")
 
 
+def script_kind(text: Column) -> Column:
+    """Whether the letters are all 'latin', all of 'other' scripts, or 'mixed'. Else the text has 'no_letters'."""
+    has_latin, has_other = text.rlike(r"[\p{L}&&\p{IsLatin}]"), text.rlike(r"[\p{L}&&\P{IsLatin}]")
+    with_other = F.when(has_latin, "mixed").otherwise("other")
+    return F.when(has_other, with_other).when(has_latin, "latin").otherwise("no_letters")
+
+
 def has_author() -> Column:
     """A filter for comments by a known person, which neither a null nor an empty name identifies."""
     return F.col("author") != ""

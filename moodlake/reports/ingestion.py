@@ -11,7 +11,7 @@ from moodlake.operators.graphs import nearest_seeds
 from moodlake.operators.joins import lookup_join
 from moodlake.operators.quantiles import exact_percentiles
 from moodlake.operators.ranking import greatest_row
-from moodlake.sources.api_pages import page_tokens
+from moodlake.sources.api_pages import open_thread_pages, page_tokens, search_hits
 from moodlake.sources.messages import decode_messages
 from moodlake.sources.scratch import materialize
 
@@ -85,6 +85,30 @@ def _resent(log: DataFrame) -> DataFrame:
     return copies.withColumn("resent", resent).groupBy("shard").agg(F.sum("resent").alias("resent"))
 
 
+def coverage(searches: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per video that was listed or requested, what its requests brought in, and a `status` that sums this up."""
+    listings = search_hits(searches).where(F.col("video_id").isNotNull()).select("video_id")
+    responses = open_thread_pages(pages).select("video_id", "outcome", F.array_size("items").alias("items"))
+    outcome, requests, failed = F.col("outcome"), F.col("requests"), F.col("failed_requests")
+    status = (
+        F.when(requests == 0, "not_requested")
+        .when(failed == requests, "failed")
+        .when(failed > 0, "partly_failed")
+        .otherwise("collected")
+    )
+    return (
+        listings.unionByName(responses, allowMissingColumns=True)
+        .groupBy("video_id")
+        .agg(
+            F.count_if(outcome.isNull()).alias("listings"),
+            F.count(outcome).alias("requests"),
+            F.count_if(outcome != "ok").alias("failed_requests"),
+            F.zeroifnull(F.sum(F.when(outcome == "ok", F.col("items")))).alias("items"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def page_order(pages: DataFrame) -> DataFrame:
     """Each response's page number and first page, null if none leads to it, and whether its next page is missing.
 

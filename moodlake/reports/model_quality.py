@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.instants import SECOND, parse_instant, periods_between, utc_date, week_start
 from moodlake.functions.sentiment import CONFIDENCE_BINS, confidence_bin, is_confident, is_emotion, sentiment_label
+from moodlake.functions.text import script_kind
 from moodlake.operators.quantiles import exact_percentiles
 from moodlake.operators.ranking import commonest, first_rows, greatest_row
 from moodlake.scoring import Scorer
@@ -85,9 +86,6 @@ def scorer_accuracy(comments: DataFrame, reviews: DataFrame, scorers: Mapping[st
     for name, scorer in scorers.items():
         verdicts[name] = scorer.score(verdicts["stored"], F.col("text_cleaned"))
 
-    def share(condition: Column) -> Column:
-        return F.avg(condition.cast("int"))
-
     labels = ["emotion_label", "human_label"]
     named = [rows.select(F.lit(name).alias("scorer"), *labels) for name, rows in verdicts.items()]
     return (
@@ -95,12 +93,33 @@ def scorer_accuracy(comments: DataFrame, reviews: DataFrame, scorers: Mapping[st
         .groupBy("scorer")
         .agg(
             F.count("*").alias("comments"),
-            share(F.col("emotion_label") == F.col("human_label")).alias("emotion_accuracy"),
-            share(sentiment_label() == sentiment_label("human_label")).alias("sentiment_accuracy"),
+            _share(F.col("emotion_label") == F.col("human_label")).alias("emotion_accuracy"),
+            _share(sentiment_label() == sentiment_label("human_label")).alias("sentiment_accuracy"),
+        )
+    )
+
+
+def script_accuracy(comments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Scored comments by the script they are written in, and the model's accuracy on those that people labelled."""
+    script = script_kind(F.col("text_cleaned")).alias("script")
+    return (
+        comments.where(is_emotion())
+        .select("comment_id", "emotion_label", script)
+        .join(human_labels(reviews), "comment_id", "left")
+        .groupBy("script")
+        .agg(
+            F.count("*").alias("comments"),
+            _share(F.col("emotion_label") == "neutral").alias("neutral_share"),
+            F.count("human_label").alias("labelled"),
+            _share(F.col("emotion_label") == F.col("human_label")).alias("accuracy"),
         )
     )
 
 
+def _share(condition: Column) -> Column:
+    return F.avg(condition.cast("int"))
+
+
 def weekly_drift(comments: DataFrame) -> DataFrame:
     """Per week, the unscored share and the total variation distance of its emotion mix from the week before."""
     week, label, count = F.col("week_start"), F.col("emotion_label"), F.col("count")

@@ -278,6 +278,15 @@ def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_quality.scorer_accuracy(_comments(spark, data_dir), reviews, scorers)
 
 
+def accuracy_by_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's verdicts and accuracy on comments in Latin, other and mixed scripts.
+
+    Silver takes every comment for English. This shows how much text cannot be, and what that costs.
+    """
+    reviews = read_table(spark, data_dir, schemas.REVIEW_LABELS)
+    return model_quality.script_accuracy(_comments(spark, data_dir), reviews)
+
+
 def emotion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of emotions moves from week to week. A jump suggests that the model or its input changed."""
     return model_quality.weekly_drift(_comments(spark, data_dir))
@@ -317,6 +326,14 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.shard_health(read_table(spark, data_dir, schemas.TOPIC_MESSAGES))
 
 
+def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which videos were found by searches but never asked for their comments, and whose requests failed.
+
+    This is the list of what to collect next, and of the videos that the figures silently lack.
+    """
+    return ingestion.coverage(_searches(spark, data_dir), read_table(spark, data_dir, schemas.THREAD_PAGES))
+
+
 def thread_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved comment pages in order, with those cut off from their first page and those lacking their next.
 

@@ -305,6 +305,16 @@ SELECT scorer, count(*) AS comments, avg((emotion_label = human_label)::INTEGER)
 FROM verdicts JOIN {HUMAN_LABELS} USING (comment_id)
 WHERE comment_id IN (SELECT comment_id FROM scored_comments WHERE {IS_EMOTION}) GROUP BY scorer"""
 
+ACCURACY_BY_SCRIPT = rf"""
+WITH spelt AS (SELECT *, regexp_replace(coalesce(text_cleaned, ''), '\P{{L}}', '', 'g') AS letters,
+                      regexp_replace(letters, '\p{{Latin}}', '', 'g') AS others
+               FROM scored_comments WHERE {IS_EMOTION})
+SELECT CASE WHEN letters = '' THEN 'no_letters' WHEN others = '' THEN 'latin' WHEN others = letters THEN 'other'
+            ELSE 'mixed' END AS script,
+       count(*) AS comments, avg((emotion_label = 'neutral')::INTEGER) AS neutral_share,
+       count(human_label) AS labelled, avg((emotion_label = human_label)::INTEGER) AS accuracy
+FROM spelt LEFT JOIN {HUMAN_LABELS} USING (comment_id) GROUP BY 1"""
+
 EMOTION_DRIFT = f"""
 WITH weekly AS (SELECT date_trunc('week', posted)::DATE AS week_start, emotion_label
                 FROM {COMMENTS} WHERE posted IS NOT NULL),
@@ -353,6 +363,18 @@ SELECT shard, count(*) AS messages, min(msg_offset) AS first_offset, max(msg_off
        count(payload) FILTER (sending > 1) AS resent
 FROM marked GROUP BY shard"""
 
+COLLECTION_COVERAGE = f"""
+WITH pages AS (SELECT video_id, {json_object("body")} AS parsed,
+                      parsed IS NULL OR (parsed ->> 'error') IS NOT NULL AS failed FROM thread_pages),
+asked AS (SELECT video_id, count(*) AS sent, count(*) FILTER (failed) AS lost,
+                 sum(json_array_length(parsed, '$.items')) FILTER (NOT failed) AS received FROM pages GROUP BY 1),
+listed AS (SELECT video_id, count(*) AS hits FROM {LISTINGS} WHERE video_id IS NOT NULL GROUP BY 1)
+SELECT video_id, coalesce(hits, 0) AS listings, coalesce(sent, 0) AS requests, coalesce(lost, 0) AS failed_requests,
+       coalesce(received, 0)::BIGINT AS items,
+       CASE WHEN sent IS NULL THEN 'not_requested' WHEN lost = 0 THEN 'collected' WHEN lost = sent THEN 'failed'
+            ELSE 'partly_failed' END AS status
+FROM listed FULL JOIN asked USING (video_id)"""
+
 THREAD_PAGE_CHAINS = f"""
 WITH RECURSIVE pages AS (
     SELECT response_id, video_id, page_token, count(*) OVER (PARTITION BY video_id) AS longest,

@@ -206,6 +206,9 @@ SILVER = TableSpec(
     bucketed=True,
 )
 
+# Silver as a database gets it, without the column that only merges need.
+PUBLISHED_SILVER = TableSpec(SILVER.name, SILVER.schema[:-1], key=SILVER.key)
+
 DIM_TIME = TableSpec(
     "dim_time",
     struct_of(

@@ -108,5 +108,10 @@ def test_linked_hosts(spark):
     assert_gives(spark, text.linked_hosts, cases)
 
 
+def test_kinds_of_script(spark):
+    cases = {"café 42": "latin", "οδος 猫!": "other", "ok οδος": "mixed", "🎉 42": "no_letters", None: "no_letters"}
+    assert_gives(spark, text.script_kind, cases)
+
+
 def test_capitalizing_goes_by_text_and_not_by_word(spark):
     assert_gives(spark, text.capitalize, {"very HAPPY": "Very happy", "": "", None: None})
