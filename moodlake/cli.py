@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake import schemas
+from moodlake.plans.bronze import quarantine_messages
 from moodlake.plans.collection import publish_comments
 from moodlake.plans.medallion import STEPS, InvalidRun, RunFailed, audit_tables, run_steps
 from moodlake.plans.publishing import publish_warehouse
@@ -47,6 +48,13 @@ def peek(options: Namespace) -> None:
     first_messages(_log(options)).show(truncate=False)
 
 
+def quarantine(options: Namespace) -> None:
+    """Store the log's faulty messages in the warehouse, and count them by fault."""
+    table = _warehouse(options).quarantine
+    quarantine_messages(_log(options), table)
+    table.read().groupBy("reason", "dropped").count().show(truncate=False)
+
+
 def run(options: Namespace) -> None:
     """Load the warehouse from the message log, with all steps or some."""
     steps = [step.strip() for step in options.steps.split(",") if step.strip()]
@@ -81,9 +89,20 @@ def audit(options: Namespace) -> None:
     audit_tables(_warehouse(options)).show(truncate=False)
 
 
+def compact(options: Namespace) -> None:
+    """Rewrite each table as one Parquet folder, and list the folders that are no longer needed."""
+    warehouse = _warehouse(options)
+    for table in warehouse.tables():
+        table.compact()
+    print(*warehouse.superseded(), sep="\n")
+
+
 def dashboard(options: Namespace) -> None:
     """Show or write the data of every dashboard panel."""
-    for name, panel in dashboard_panels(_warehouse(options)).items():
+    warehouse = _warehouse(options)
+    if not warehouse.star().facts.exists():
+        raise FileNotFoundError(f"No star is stored at {warehouse.root}.")
+    for name, panel in dashboard_panels(warehouse).items():
         _deliver(name, panel, options)
 
 
@@ -174,6 +193,7 @@ def build_parser() -> ArgumentParser:
 
     command(collect, _log_options).add_argument("--pages", required=True, metavar="PARQUET")
     command(peek, _log_options)
+    command(quarantine, _warehouse_options, _log_options)
     running = command(run, _warehouse_options, partial(_log_options, required=False), _scorer_options)
     running.add_argument("--steps", default="", help=f"some of {','.join(STEPS)} (default: all)")
     following = command(follow, _warehouse_options, _log_options, _scorer_options)
@@ -182,6 +202,7 @@ def build_parser() -> ArgumentParser:
     listing.add_argument("--id", type=int)
     listing.add_argument("--rows", type=int, default=10)
     command(audit, _warehouse_options)
+    command(compact, _warehouse_options)
     command(dashboard, _warehouse_options, _output_options)
     publishing = command(publish, _warehouse_options)
     publishing.add_argument("--url", required=True, help="the database's JDBC address")
@@ -201,7 +222,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("moodlake").setLevel(logging.INFO)
     try:
         options.action(options)
-    except InvalidRun as mistake:
+    except (InvalidRun, FileNotFoundError) as mistake:
         print(mistake, file=sys.stderr)
         return 2
     except RunFailed as failure:

@@ -17,7 +17,7 @@ from moodlake.functions.text import words
 from moodlake.operators.counting import total
 from moodlake.operators.joins import lookup_join
 from moodlake.operators.ranking import commonest, first_rows
-from moodlake.scoring.lexicon import labels_by_hits
+from moodlake.scoring.lexicon import WordList
 from moodlake.sources.scratch import Scratch, materialize
 
 _FEATURES = 1 << 14
@@ -30,7 +30,7 @@ def topical_words(usage: DataFrame, min_comments: int = 5, min_concentration: fl
     near 0 for a word used everywhere, and n - 1 for one confined to videos with 1/n of all text. The excess
     must also be clear of chance, which matters for rare words.
     """
-    sizes = usage.groupBy("video_id").agg(F.sum("comments").alias("size"))
+    sizes = materialize(usage.groupBy("video_id").agg(F.sum("comments").alias("size")))
     all_uses, videos = total(sizes, F.sum("size")), total(sizes, F.count("*"))
     uses = F.col("uses")
     excess = F.col("clumping") * all_uses / uses - uses - (videos - 1)
@@ -53,7 +53,7 @@ def learn_themes(comments: DataFrame, themes: int = 12, seed: int = 0) -> DataFr
             .agg(F.count("*").alias("comments"))
         )
         vocabulary = scratch.materialize(topical_words(usage))
-        usage = lookup_join(usage, vocabulary, ["word"], ["video_id"], "left_semi")
+        usage = scratch.materialize(lookup_join(usage, vocabulary, ["word"], ["video_id"], "left_semi"))
         clusters = scratch.materialize(_cluster_videos(scratch.materialize(_profiles(usage)), themes, seed))
         return materialize(
             lookup_join(usage, clusters, ["video_id"], ["word"], "inner")
@@ -84,10 +84,8 @@ def _cluster_videos(profiles: DataFrame, themes: int, seed: int) -> DataFrame:
 
 def describe_themes(comments: DataFrame, themes: DataFrame, key_words: int = 8, top_videos: int = 3) -> DataFrame:
     """Each theme's key words, its videos and its sentiment. Comments without a topical word form the null theme."""
-    matched = labels_by_hits(comments, F.col("text_cleaned"), themes.select("word", "label"))
-    per_video = materialize(
-        comments.join(matched, "comment_id", "left").groupBy("label", "video_id").agg(*count_sentiments())
-    )
+    labelled = WordList(themes).label(comments, F.col("text_cleaned"))
+    per_video = materialize(labelled.groupBy("label", "video_id").agg(*count_sentiments()))
 
     def leading(rows: DataFrame, item: str, count: int, name: str) -> DataFrame:
         best = first_rows(rows.dropna(subset=[item]), ["label"], [F.desc("comments"), item], count)

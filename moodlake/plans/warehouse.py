@@ -14,6 +14,7 @@ class StoredStar:
     """The fact table and the three dimensions whose surrogate keys it uses."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
         self.times = StoredTable(spark, folder, schemas.DIM_TIME)
         self.videos = StoredTable(spark, folder, schemas.DIM_VIDEO)
         self.authors = StoredTable(spark, folder, schemas.DIM_AUTHOR)
@@ -57,6 +58,13 @@ class Warehouse:
         """The tables of a full run, from Bronze to the daily table."""
         return [self.bronze, self.silver, *self.star().tables(), self.daily]
 
+    def superseded(self) -> list[str]:
+        """Earlier stars and earlier states of tables, which may be removed once no job is reading them."""
+        current = self.star().folder
+        stars = [star.folder for star in map(self._star, self._star_numbers()) if star.folder < current]
+        tables = [*self.tables(), self.quarantine, self.daily_sentiment]
+        return [*stars, *(folder for table in tables for folder in table.superseded())]
+
     def _star(self, number: int) -> StoredStar:
         return StoredStar(self.spark, f"{self.root}/star/{number:08d}")
 

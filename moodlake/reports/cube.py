@@ -37,14 +37,14 @@ def time_cube(comments: DataFrame) -> DataFrame:
         .select(_subtotals(ATTRIBUTES), "comments", "likes")
     )
     return (
-        amounts.unionByName(_author_cells(cells), allowMissingColumns=True)
+        amounts.unionByName(_author_counts(cells), allowMissingColumns=True)
         .groupBy(ATTRIBUTES)
-        .agg(F.sum("comments").alias("comments"), F.sum("likes").alias("likes"), F.count("author").alias("authors"))
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("comments", "likes", "authors")])
     )
 
 
-def _author_cells(cells: DataFrame) -> DataFrame:
-    """One row per author and cell of the cube in which they commented.
+def _author_counts(cells: DataFrame) -> DataFrame:
+    """The number of `authors` in each cell of the cube that has any.
 
     An author's hours travel as the bits of one number, which leaves six rows per author and month. Once these
     are together, the subtotals are formed without a further shuffle.
@@ -59,8 +59,14 @@ def _author_cells(cells: DataFrame) -> DataFrame:
         .groupBy("author", *_OUTER_ATTRIBUTES)
         .agg(F.bit_or(hours).alias("hours"))
     )
-    each_hour = per_author.withColumn("hour", F.explode(F.lit([*range(_HOURS), None])))
-    return each_hour.where(F.col("hour").isNull() | (F.getbit(hours, F.col("hour")) == 1)).drop("hours")
+    by_hour = {None: F.count("*"), **{hour: F.sum(F.getbit(hours, F.lit(hour))) for hour in range(_HOURS)}}
+    counts = [F.struct(F.lit(hour).alias("hour"), authors.alias("authors")) for hour, authors in by_hour.items()]
+    return (
+        per_author.groupBy(_OUTER_ATTRIBUTES)
+        .agg(F.array(counts).alias("counts"))
+        .select(*_OUTER_ATTRIBUTES, F.inline("counts"))
+        .where(F.col("authors") > 0)
+    )
 
 
 def _subtotals(attributes: list[str]) -> Column:

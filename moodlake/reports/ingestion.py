@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlake.functions.instants import DAY, MINUTE, SECOND, parse_instant, period_number, periods_between, utc_date
+from moodlake.functions.instants import DAY, SECOND, parse_instant, periods_between, utc_date
 from moodlake.operators.counting import total
 from moodlake.operators.graphs import nearest_seeds
 from moodlake.operators.joins import lookup_join
+from moodlake.operators.ordered import SlicedWindow
 from moodlake.operators.quantiles import exact_percentiles
 from moodlake.operators.ranking import greatest_row
 from moodlake.sources.api_pages import open_thread_pages, page_tokens, search_hits
 from moodlake.sources.messages import decode_messages
-from moodlake.sources.scratch import materialize
+from moodlake.sources.scratch import Scratch, materialize
 
 PREVIEW_LENGTH = 60
 
@@ -164,48 +165,32 @@ def arrival_lags(comments: DataFrame) -> DataFrame:
 
 
 def refetch_changes(bronze: DataFrame) -> DataFrame:
-    """Like growth and edits of the comments that were fetched at more than one instant.
-
-    Snapshots are summarized minute by minute first, so that a comment fetched without end is spread over tasks.
-    """
-    fetched, likes = F.col("fetched_at"), F.col("like_count")
+    """Like growth and edits of the comments that were fetched at more than one instant."""
+    fetched, likes = F.col("fetched_at"), F.col("like_count").cast("long")
+    liked_at = F.when(likes.isNotNull(), fetched)
     timed = bronze.withColumn("fetched_at", parse_instant(fetched)).where(fetched.isNotNull())
-    kept = greatest_row(timed, ["comment_id", "fetched_at"], ["like_count", "text"]).withColumn("text", _digest("text"))
-    snapshots = kept.select(
-        "comment_id",
-        period_number(fetched, MINUTE).alias("minute"),
-        F.lit(1).alias("snapshots"),
-        likes.isNotNull().cast("int").alias("with_likes"),
-        F.lit(0).alias("edits"),
-        *[fetched.alias(f"{end}_fetch") for end in ("first", "last")],
-        *[likes.cast("long").alias(f"{end}_likes") for end in ("first", "last")],
-        *[F.col("text").alias(f"{end}_text") for end in ("first", "last")],
-    )
-    gain = F.when(F.col("with_likes") > 1, F.col("last_likes") - F.col("first_likes"))
+    kept = greatest_row(timed, ["comment_id", "fetched_at"], ["like_count", "text"])
+    # No digest is empty, so a missing text differs from every other.
+    snapshots = materialize(kept.withColumn("text", F.coalesce(_digest("text"), F.lit(b""))))
     return (
-        _join_spans(_join_spans(snapshots, "minute"))
+        snapshots.groupBy("comment_id")
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.min(fetched).alias("first_fetch"),
+            F.max(fetched).alias("last_fetch"),
+            F.when(F.count(likes) > 1, F.max_by(likes, liked_at) - F.min_by(likes, liked_at)).alias("like_gain"),
+        )
         .where(F.col("snapshots") > 1)
-        .select("comment_id", "snapshots", "first_fetch", "last_fetch", gain.alias("like_gain"), "edits")
+        .join(_edit_counts(snapshots.drop("like_count")), "comment_id", "left")
+        .fillna({"edits": 0})
     )
 
 
-def _join_spans(spans: DataFrame, *within: str) -> DataFrame:
-    """Fold each comment's consecutive spans of snapshots into one span with the same columns."""
-    in_order = Window.partitionBy("comment_id", *within).orderBy("first_fetch")
-    edited = (F.row_number().over(in_order) > 1) & ~F.col("first_text").eqNullSafe(F.lag("last_text").over(in_order))
-    liked_at = F.when(F.col("with_likes") > 0, F.col("first_fetch"))
-    return (
-        spans.withColumn("edited", edited)
-        .groupBy("comment_id", *within)
-        .agg(
-            F.sum("snapshots").alias("snapshots"),
-            F.sum("with_likes").alias("with_likes"),
-            (F.sum("edits") + F.count_if("edited")).alias("edits"),
-            F.min("first_fetch").alias("first_fetch"),
-            F.max("last_fetch").alias("last_fetch"),
-            F.min_by("first_likes", liked_at).alias("first_likes"),
-            F.max_by("last_likes", liked_at).alias("last_likes"),
-            F.min_by("first_text", "first_fetch").alias("first_text"),
-            F.max_by("last_text", "first_fetch").alias("last_text"),
-        )
-    )
+def _edit_counts(snapshots: DataFrame) -> DataFrame:
+    """Only the few comments that have more than one text need to be put in order."""
+    history, text = SlicedWindow(["comment_id"], ["fetched_at"]), F.col("text")
+    with Scratch(snapshots.sparkSession) as scratch:
+        varying = snapshots.groupBy("comment_id").agg((F.min(text) != F.max(text)).alias("varies")).where("varies")
+        edited = lookup_join(snapshots, scratch.materialize(varying), ["comment_id"], ["fetched_at"], "left_semi")
+        compared = history.lag(history.cut(edited), "previous", text)
+    return compared.groupBy("comment_id").agg(F.count_if(text != F.col("previous")).alias("edits"))

@@ -2,46 +2,77 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from moodlake.functions.text import lowercase, words
 from moodlake.operators.joins import lookup_join
-from moodlake.operators.ranking import commonest
 
+# A list of up to this many entries becomes part of the plan, so that no comment is shuffled. A longer one is joined.
+INLINED_ENTRIES = 1000
+
+
+class WordList:
+    """Distinct rows of `word` and `label`. Each occurrence of a word is a hit for every one of its labels."""
+
+    def __init__(self, entries: DataFrame, inlined_entries: int = INLINED_ENTRIES):
+        self._entries = entries.select("word", "label")
+        self._inlined_entries = inlined_entries
+
+    def label(self, comments: DataFrame, text: Column) -> DataFrame:
+        """Add the `label` with most hits, ties going to the smallest, all `hits`, and the winner's `share` of them.
+
+        A comment without hits has no label and no share.
+        """
+        if self._labels_by_word is None:
+            comments = comments.join(self._hits_by_join(comments, text), "comment_id", "left")
+        else:
+            comments = comments.withColumn("_hits", self._hits_in_place(text))
+
+        hits = F.zeroifnull(F.array_size("_hits")).cast("long")
+
+        def standing(label: Column) -> Column:
+            return F.struct(F.array_size(F.array_remove("_hits", label)).alias("other_hits"), label.alias("label"))
+
+        winner = F.array_min(F.transform(F.array_distinct("_hits"), standing))
+        share = F.try_divide(hits - winner["other_hits"], hits)
+        return comments.withColumns({"label": winner["label"], "hits": hits, "share": share}).drop("_hits")
+
+    @cached_property
+    def _labels_by_word(self) -> dict[str, list] | None:
+        entries = self._entries.take(self._inlined_entries + 1)
+        labels = defaultdict(list)
+        for word, label in entries:
+            labels[word].append(label)
+        return labels if len(entries) <= self._inlined_entries else None
 
-def labels_by_hits(comments: DataFrame, text: Column, entries: DataFrame) -> DataFrame:
-    """For each comment that holds a listed word: the `label` with most hits, all `hits`, and the winner's `share`.
+    def _hits_in_place(self, text: Column) -> Column:
+        shape = MapType(StringType(), ArrayType(self._entries.schema["label"].dataType))
+        labels_of = F.from_json(F.lit(json.dumps(self._labels_by_word)), shape)
+        # Spark searches a map entry by entry, so a hashed test first removes the many words that are not in it.
+        listed = F.filter(words(text), lambda word: word.isin(list(self._labels_by_word)))
+        return F.flatten(F.transform(listed, lambda word: labels_of[word]))
 
-    `entries` has distinct rows of `word` and `label`. Only hits are shuffled.
-    """
-    occurrences = comments.select("comment_id", F.explode(words(text)).alias("word"))
-    return (
-        lookup_join(occurrences, entries, ["word"], ["comment_id"], "inner")
-        .repartition("comment_id")
-        .groupBy("comment_id", "label")
-        .count()
-        .groupBy("comment_id")
-        .agg(
-            commonest(F.col("label"), F.col("count")).alias("label"),
-            F.sum("count").alias("hits"),
-            (F.max("count") / F.sum("count")).alias("share"),
-        )
-    )
+    def _hits_by_join(self, comments: DataFrame, text: Column) -> DataFrame:
+        """A comment's list of hits is bounded by its own length."""
+        occurrences = comments.select("comment_id", F.explode(words(text)).alias("word"))
+        hits = lookup_join(occurrences, self._entries, ["word"], ["comment_id"], "inner")
+        return hits.groupBy("comment_id").agg(F.collect_list("label").alias("_hits"))
 
 
 class LexiconScorer:
     """Scores with a hand-kept table of `word` and `emotion_label`, whose case and repeats do not matter."""
 
-    def __init__(self, lexicon: DataFrame):
-        self._entries = lexicon.select(lowercase(F.col("word")), "emotion_label").toDF("word", "label").distinct()
+    def __init__(self, lexicon: DataFrame, inlined_entries: int = INLINED_ENTRIES):
+        entries = lexicon.select(lowercase(F.col("word")), "emotion_label").toDF("word", "label").distinct()
+        self._list = WordList(entries, inlined_entries)
 
     def score(self, comments: DataFrame, text: Column) -> DataFrame:
         """Also adds `hits`. A comment without any is neutral, with a score of 0."""
-        winners = labels_by_hits(comments, text, self._entries)
-        verdicts = winners.withColumnsRenamed({"label": "emotion_label", "share": "emotion_score"})
-        return (
-            comments.drop("emotion_label", "emotion_score")
-            .join(verdicts, "comment_id", "left")
-            .fillna({"emotion_label": "neutral", "hits": 0, "emotion_score": 0.0})
-        )
+        verdict = {"emotion_label": F.coalesce("label", F.lit("neutral")), "emotion_score": F.zeroifnull("share")}
+        return self._list.label(comments, text).withColumns(verdict).drop("label", "share")

@@ -146,8 +146,9 @@ class StoredTable:
         return self._change(rows, "merge", label)
 
     def compact(self) -> None:
-        """Rewrite the table as one Parquet folder, which any tool can read."""
-        self.replace(self.read())
+        """Rewrite a table of several folders as one, which any tool can read."""
+        if len(self._current_folders()) > 1:
+            self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """Folders that the current table no longer needs."""

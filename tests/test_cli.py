@@ -29,6 +29,10 @@ def test_from_saved_responses_to_the_dashboard(spark, call, warehouse, sample_ta
     assert json.loads(call("runs", *store, "--id", 1))["status"] == "completed"
     assert "fact_sentiment" in call("audit", *store)
     call("follow", *store, *log, *model)
+    assert "reason" in call("quarantine", *store, *log)
+    superseded = tuple(call("compact", *store).split())
+    in_use = [name.removeprefix("file://") for table in warehouse.tables() for name in table.read().inputFiles()]
+    assert len(superseded) >= 5 and not any(name.startswith(superseded) for name in in_use)
     call("dashboard", *store, "--output", tmp_path / "panels")
 
     headline = spark.read.parquet(str(tmp_path / "panels" / "kpi_summary")).first()
@@ -39,6 +43,8 @@ def test_mistakes_and_failures_set_the_status(call, warehouse):
     store = ("--warehouse", warehouse.root)
     assert "Unknown steps: tin" in call("run", *store, "--steps", "setup,tin", status=2)
     assert "no run 1" in call("runs", *store, "--id", 1, status=2)
+    assert "No star is stored" in call("dashboard", *store, status=2)
+    assert "No table is stored" in call("audit", *store, status=2)
     assert "Resume with --steps gold,daily" in call("run", *store, "--steps", "gold, daily", status=1)
     assert "failed" in call("runs", *store)
 

@@ -17,7 +17,7 @@ def plan(spark, sample_tables, configure, without_broadcast):
 @pytest.mark.parametrize(
     "shuffles, names",
     [
-        (0, "parse_timestamps html_unescape clean_text detect_urls flatten_videos high_confidence"),
+        (0, "parse_timestamps html_unescape clean_text detect_urls lexicon_emotion flatten_videos high_confidence"),
         (1, "dedup_comments dim_time daily_video_stats sentiment_by_hour video_catalog top_comments_per_video"),
         (2, "attach_scores dim_author daily_stats_reconcile video_sentiment_trend negative_surges"),
     ],
@@ -45,5 +45,7 @@ def test_filters_reach_the_files(plan):
     assert "GreaterThan(emotion_score,0.95)" in plan("high_confidence")
 
 
-def test_each_payload_is_parsed_once(plan):
+def test_each_payload_is_parsed_and_each_text_split_only_once(plan):
     assert plan("topic_peek").count("from_json") == 1
+    assert plan("lexicon_emotion").count("regexp_extract_all") == 1
+    assert plan("batch_model_scoring").count("regexp_extract_all") == 1

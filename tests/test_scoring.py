@@ -51,6 +51,14 @@ def test_a_listed_word_may_hit_two_emotions(spark):
     assert rows_of(verdicts) == [(0, "neutral", 0.0), (1, "fear", 0.5), (2, "joy", 0.75)]
 
 
+def test_a_word_list_too_long_for_the_plan_is_joined(spark, odd_tables, without_broadcast):
+    scorer = LexiconScorer(read_table(spark, odd_tables, EMOTION_LEXICON), inlined_entries=2)
+    verdicts = scorer.score(read_table(spark, odd_tables, SCORED_COMMENTS), F.col("text_cleaned"))
+    assert "Join" in plan_of(verdicts)
+    compared = verdicts.select("comment_id", "emotion_label", "hits", "emotion_score")
+    assert_matches_sql(compared, sql.LEXICON_EMOTION, odd_tables)
+
+
 def test_silver_is_built_with_a_language_model(spark, odd_tables):
     @dataclass(frozen=True)
     class ByLength:
