@@ -10,7 +10,7 @@ from moodlake.functions.sentiment import add_up_sentiments, count_sentiments, ne
 from moodlake.operators.ranking import commonest
 from moodlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, struct_of
 from moodlake.sources.stored import StoredTable
-from moodlake.streaming.running import writer
+from moodlake.streaming.running import for_each_update
 
 _COUNTS = {"comments": LONG, "positive_count": LONG, "negative_count": LONG}
 
@@ -51,8 +51,7 @@ class SentimentWindows:
             .withColumn("net_sentiment", net_sentiment())
             .drop("window")
         )
-        updates = writer(windows, self._progress, every).outputMode("update")
-        return updates.foreachBatch(lambda changed, _: self._windows.merge(changed)).start()
+        return for_each_update(windows, self._windows.merge, self._progress, every)
 
     def read(self) -> DataFrame:
         return self._windows.read_or_empty()
@@ -72,8 +71,7 @@ class VideoFigures:
             .groupBy(*VIDEO_EMOTIONS.key)
             .agg(*count_sentiments(), F.max(F.struct("published_at", "comment_id")).alias("latest"))
         )
-        updates = writer(tallies, self._progress, every).outputMode("update")
-        return updates.foreachBatch(lambda changed, _: self.apply(changed)).start()
+        return for_each_update(tallies, self.apply, self._progress, every)
 
     def apply(self, tallies: DataFrame) -> None:
         """Tallies are totals, not increments, so applying a batch again does no harm."""

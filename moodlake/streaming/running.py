@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodlake.sources.scratch import Scratch
+from moodlake.sources.tables import empty_table
 
 
 def writer(stream: DataFrame, progress: str, every: str | None) -> DataStreamWriter:
@@ -22,7 +23,7 @@ def writer(stream: DataFrame, progress: str, every: str | None) -> DataStreamWri
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, str], object], progress: str, every: str | None
 ) -> StreamingQuery:
-    """Call `apply` with each micro-batch of new or updated rows, and a label that a replay of it bears too.
+    """Call `apply` with each micro-batch of new rows, and a label that a replay of it bears too.
 
     The batch is first written to the shared folder. It can then be read many times without going back to the
     source, and Spark knows its size, which decides whether it is broadcast to the stored tables.
@@ -35,4 +36,20 @@ def for_each_batch(
         with Scratch(spark) as scratch:
             apply(scratch.materialize(batch), f"{query_id}-{batch_id}")
 
-    return writer(stream, progress, every).outputMode("update").foreachBatch(land_and_apply).start()
+    return writer(stream, progress, every).foreachBatch(land_and_apply).start()
+
+
+def for_each_update(
+    aggregates: DataFrame, apply: Callable[[DataFrame], object], progress: str, every: str | None
+) -> StreamingQuery:
+    """Call `apply` with the rows of a streaming aggregation that each micro-batch changes. It must read them once.
+
+    They come in one partition per state store, however few they are, so they are first regrouped by size.
+    """
+    spark = aggregates.sparkSession
+
+    def regroup_and_apply(changed: DataFrame, batch_id: int) -> None:
+        # Regrouping takes adaptive execution, which is off in the stream's session. The union moves the rows to ours.
+        apply(empty_table(spark, changed.schema.toNullable()).union(changed).hint("rebalance"))
+
+    return writer(aggregates, progress, every).outputMode("update").foreachBatch(regroup_and_apply).start()

@@ -75,6 +75,10 @@ def test_bronze_takes_each_message_once_across_restarts(spark, tmp_path, arrive)
     assert_matches_sql(job.read().drop("processed_at"), sql.STREAM_BRONZE_INGEST, tmp_path)
 
 
+def test_a_small_update_is_one_file_however_many_state_stores_there_are(spark, odd_tables):
+    assert len(queries.stream_sentiment_windows(spark, odd_tables).inputFiles()) == 1
+
+
 def test_a_newer_fetch_withdraws_a_day_and_a_replayed_batch_changes_nothing(spark, tmp_path):
     job = DailyStatistics(spark, str(tmp_path))
     job.apply(bronze_of(spark, fetch("a", video_id="wrong"), fetch("b", like_count=4)), "first")
