@@ -42,11 +42,11 @@ _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(\d+)-buckets|-(.+))?")
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# After every few changes a table is rewritten if they have reached this share of its size, which keeps the total
-# cost of rewriting proportional to the data written, or if there are so many that opening them all gets slow.
-_CHANGES_PER_CHECK = 8
-_COMPACT_AT_SHARE = 0.5
-_MAX_CHANGES = 128
+# Before a change, a table is rewritten if its merges have reached this share of its size and this many bytes, which
+# keeps the cost of rewriting proportional to the data written, or if it has so many folders that opening them is slow.
+COMPACT_AT_SHARE = 1 / 3
+COMPACT_AT_BYTES = 16 << 20
+COMPACT_AT_FOLDERS = 64
 
 # A lookup that touches more files than this reads all of them.
 _MAX_PICKED_FILES = 1000
@@ -146,8 +146,8 @@ class StoredTable:
         return self._change(rows, "merge", label)
 
     def compact(self) -> None:
-        """Rewrite a table of several folders as one, which any tool can read."""
-        if len(self._current_folders()) > 1:
+        """Rewrite a changed table as one folder, which any tool can read."""
+        if any(folder.kind != "replace" for folder in self._current_folders()):
             self.replace(self.read())
 
     def superseded(self) -> list[str]:
@@ -222,8 +222,7 @@ class StoredTable:
         return newest_first[::-1]
 
     def _compact_if_due(self) -> None:
-        folders = self._current_folders()
-        if len(folders) > 1 and (len(folders) - 1) % _CHANGES_PER_CHECK == 0:
-            base, *changes = [Location(self.spark, folder.path).size() for folder in folders]
-            if sum(changes) >= _COMPACT_AT_SHARE * base or len(changes) >= _MAX_CHANGES:
-                self.compact()
+        sizes = {folder: Location(self.spark, folder.path).size() for folder in self._current_folders()}
+        merged = sum(size for folder, size in sizes.items() if folder.kind == "merge")
+        if merged > max(COMPACT_AT_SHARE * sum(sizes.values()), COMPACT_AT_BYTES) or len(sizes) >= COMPACT_AT_FOLDERS:
+            self.compact()

@@ -83,7 +83,19 @@ def test_a_labelled_change_is_made_once(table, pairs):
     assert rows_of(again.rows) == rows_of(table.read()) == [("a", 1)]
 
 
-def test_many_changes_are_folded_into_one_folder(table, pairs):
+def test_large_merges_are_folded_in_sooner_than_small_ones(table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AT_BYTES", 0)
+    small, large = pairs(("0", 1)), pairs(*[(str(number), number) for number in range(5000)])
+    table.replace(large)
+    for change in (small, small, large):
+        table.merge(change)
+    assert table.superseded() == []
+    table.merge(small)
+    assert len(table.superseded()) == 4 and table.read().count() == 5000
+
+
+def test_many_changes_are_folded_into_one_folder(table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AT_FOLDERS", 9)
     for value in range(10):
         table.merge(pairs(("latest", value), (str(value), value)))
     assert len(table.superseded()) == 9

@@ -47,7 +47,7 @@ def arrive(tmp_path):
 
 @pytest.mark.parametrize("name", LAST_WRITES)
 def test_a_stream_resumes_after_stopping_in_the_middle_of_a_batch(spark, tmp_path, arrive, monkeypatch, name):
-    monkeypatch.setattr(stored, "_CHANGES_PER_CHECK", 1)
+    monkeypatch.setattr(stored, "COMPACT_AT_FOLDERS", 2)
     monkeypatch.setattr(stored, "MIN_BUCKET_BYTES", 0)
 
     def catch_up():
