@@ -1,7 +1,8 @@
 """Parquet folders whose rows are bucketed by a key, so that joins on that key need not shuffle them.
 
 Spark takes a folder's bucketing only from its catalog. So a folder is entered there as an external table for just
-as long as it takes to write or open it. Dropping such an entry leaves the files alone.
+as long as it takes to write or open it. Dropping such an entry leaves the files alone. Paths are given in full,
+since the catalog would look for relative ones under its own folder.
 """
 
 from __future__ import annotations
@@ -13,15 +14,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodlake.sources.files import Location
+
 
 def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int, **options: str) -> None:
     """Each task writes a file for every bucket that it has rows of, so the rows should be partitioned by the key."""
+    path = Location(rows.sparkSession, path).full_path()
     with _catalog_entry(rows.sparkSession) as name:
         rows.write.bucketBy(buckets, *key).saveAsTable(name, "parquet", path=path, **options)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int) -> DataFrame:
     """Open a folder that `write_buckets` wrote with the same key and number of buckets."""
+    path = Location(spark, path).full_path()
     layout = f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS"
     with _catalog_entry(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {{path}}", path=path)

@@ -38,10 +38,6 @@ DELETED = "_deleted"
 # A table that asks for buckets gets one per shuffle partition, once it can fill each with this many bytes.
 MIN_BUCKET_BYTES = 16 << 20
 
-_VERSION = "_version"
-_FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(\d+)-buckets|-(.+))?")
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 # Before a change, a table is rewritten if its merges have reached this share of its size and this many bytes, which
 # keeps the cost of rewriting proportional to the data written, or if it has so many folders that opening them is slow.
 COMPACT_AT_SHARE = 1 / 3
@@ -51,6 +47,10 @@ COMPACT_AT_FOLDERS = 64
 # A lookup that touches more files than this reads all of them.
 _MAX_PICKED_FILES = 1000
 
+_VERSION = "_version"
+_FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(\d+)-buckets|-(.+))?")
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -129,10 +129,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitioned: bool = False) -> Written:
         """Replace all rows. Say `partitioned` if their last shuffle was by the key, which spares buckets another."""
-        buckets = shuffle_partitions(self.spark)
+        partitions = shuffle_partitions(self.spark)
+        buckets = min(partitions, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         if not self.spec.bucketed or estimated_bytes(rows) <= buckets * MIN_BUCKET_BYTES:
             return self._write(rows, "replace")
-        return self._write(rows if partitioned else rows.repartition(buckets, *self.spec.key), "replace", None, buckets)
+        if not partitioned or buckets < partitions:
+            rows = rows.repartition(buckets, *self.spec.key)
+        return self._write(rows, "replace", buckets=buckets)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Written:
         """Add rows whose keys are not stored yet. See `merge` for the label."""

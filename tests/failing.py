@@ -14,10 +14,10 @@ def failing_writes(table_name: str) -> Iterator[None]:
     """Inside the block, every write to the named table raises an OSError."""
     write = StoredTable._write
 
-    def write_or_fail(table: StoredTable, *arguments: object) -> Written:
+    def write_or_fail(table: StoredTable, *arguments: object, **options: object) -> Written:
         if table.spec.name == table_name:
             raise OSError("disk full")
-        return write(table, *arguments)
+        return write(table, *arguments, **options)
 
     with patch.object(StoredTable, "_write", write_or_fail):
         yield

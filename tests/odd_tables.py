@@ -20,7 +20,7 @@ from tests.building import add_file, utc, weights
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
 VIDEOS = ["hot", "Hot", "hot ", "", "～", "🎬", "İ", "v1", "v2", "v" * 256, None]
-AUTHORS = ["flood", "ann", "Ann", "ann ", "josé", "josé", "bo_1", "cy", "di", "🙂" * 255, "x" * 256, "", None]
+AUTHORS = ["flood", "ann", "Ann", "ann ", "josé", "jose\u0301", "bo_1", "cy", "di", "🙂" * 255, "x" * 256, "", None]
 LABELS = [*EMOTIONS, "Joy", "joy ", "unsure", "", "a label that is far too long", None]
 SCORES = [0.97, 0.0, 0.05, 0.35, 0.5, 0.95, 0.951, 1.0, 1.5, -0.25, math.nan, math.inf, None]
 LIKES = [0, 1, 2, 7, -1, 2**31 - 1, -(2**31), None]
@@ -32,7 +32,7 @@ RAW_TEXTS = [
     "see HTTP://WWW.Example.test./a and https://www.example.test/b?x=1&y=2 @bo_1 @flood",
     '<a href="http://shop.test">buy</a> www.shop.test http://~x https://',
     "a &lt;b&gt;x&lt;/b&gt; y &num;tag &#35;other #naïve @josé @nobody",
-    "İSTANBUL ΟΔΟΣ great  awful\x1c\r\nscary @cy",
+    "İSTANBUL ΟΔΟΣ great\u00a0\u2003awful\x1c\r\nscary @cy",
     "filler " * 512 + "awful awful",
     'quote " backslash \\ line\nbreak @di @Ann',
     "   ",
@@ -44,7 +44,7 @@ CLEAN_TEXTS = [
     "awful and scary",
     "great awful",
     "WILD, wild! so_wild 42",
-    "straße οδος 猫 é",
+    "straße οδος 猫 e\u0301",
     "filler " * 512 + "awful awful",
     "not bad ",
     "🎉🎉",

@@ -30,7 +30,7 @@ def test_comments_are_published_and_bad_responses_counted(spark, tmp_path):
 
 
 def test_records_survive_the_log_and_each_gets_its_own_place(spark, tmp_path):
-    texts = ['"quoted" \\ back', "two\r\nlines\t\0", "🎉 猫  ", "", None]
+    texts = ['"quoted" \\ back', "two\r\nlines\t\0", "🎉 猫 \u2028", "", None]
     records = bronze_of(spark, *[fetch(str(text), text=text, like_count=-(2**31)) for text in texts])
     folder = str(tmp_path / "log")
     for _ in range(2):

@@ -66,12 +66,16 @@ def test_a_merge_scores_only_new_and_changed_text(spark, warehouse, scorer):
     assert_same_rows(warehouse.silver.read(), merged)
 
 
-def test_a_large_silver_gets_one_file_per_bucket(spark, warehouse, scorer, odd_tables, configure, monkeypatch):
+@pytest.mark.parametrize(
+    "setting",
+    ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum", "sources.bucketing.maxBuckets"],
+)
+def test_a_large_silver_gets_one_file_per_bucket(spark, warehouse, scorer, odd_tables, configure, monkeypatch, setting):
     monkeypatch.setattr(stored, "MIN_BUCKET_BYTES", 0)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 5)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    configure(f"spark.sql.{setting}", 3)
     load_silver(read_table(spark, odd_tables, FETCHED_COMMENTS), warehouse.silver, scorer)
-    assert ["5-buckets" in name for name in warehouse.silver.read().inputFiles()] == [True] * 5
+    assert ["3-buckets" in name for name in warehouse.silver.read().inputFiles()] == [True] * 3
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])

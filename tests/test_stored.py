@@ -1,5 +1,6 @@
 """Stored tables and intermediate results, above all when jobs stop half-way or run twice."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -130,6 +131,12 @@ def test_a_bucketed_table_meets_its_changes_without_being_shuffled(spark, bucket
     assert spark.catalog.listTables() == []
 
 
+def test_a_bucketed_table_may_have_a_relative_path(spark, bucketed, pairs):
+    nearby = StoredTable(spark, os.path.relpath(bucketed.root), bucketed.spec)
+    nearby.replace(pairs(("a", 1)))
+    assert rows_of(nearby.read()) == rows_of(bucketed.read()) == [("a", 1)]
+
+
 def test_scratch_tables_go_and_all_else_stays(spark, pairs):
     def is_stored(rows):
         return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())

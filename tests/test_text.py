@@ -51,16 +51,16 @@ def test_cleaning(spark):
         "awww so cute": "a cute",
         "www\nstays http stays": "www stays http stays",
         "hi @José and #naïve!": "hi and !",
-        "#x́y": "́y",
+        "#x\u0301y": "\u0301y",
         "@http://x rest": "@ rest",
-        "a  b\x1cc\x85d​e": "a b c d​e",
-        "İSTANBUL ΟΔΟΣ": "i̇stanbul οδος",
+        "a\u00a0\u2003b\x1cc\x85d\u200be": "a b c d\u200be",
+        "İSTANBUL ΟΔΟΣ": "i\u0307stanbul οδος",
     }
     assert_gives(spark, text.clean_text, cases)
 
 
 def test_cleaning_of_jumbled_text_agrees_with_sql(spark, tmp_path):
-    pieces = ["ht", "tp", "TP", "ww", "W", ".", "<", ">", "@", "#", "&lt;", "&#64;", "É", "_", " ", "\n", " ", "🎉"]
+    pieces = ["ht", "tp", "TP", "ww", "W", ".", "<", ">", "@", "#", "&lt;", "&#64;", "É", "_", " ", "\n", "\u00a0", "🎉"]
     add_file(tmp_path, FETCHED_COMMENTS, [fetch(value, text=value) for value in jumbles(pieces)])
     assert_matches_sql(queries.clean_text(spark, tmp_path), sql.CLEAN_TEXT, tmp_path)
 
