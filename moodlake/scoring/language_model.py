@@ -15,7 +15,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.sources.shipping import ship_library
+from moodlake.sources.shipping import ship_file, ship_library
 
 # The public seven-emotion model, its input length in tokens, and how many texts it gets at a time.
 PRETRAINED_MODEL = "j-hartmann/emotion-english-distilroberta-base"
@@ -56,30 +56,29 @@ class HubModel:
 
 @dataclass(frozen=True)
 class OnnxModel:
-    """An exported model: a folder with `model.onnx`, `tokenizer.json` and `config.json`."""
+    """An exported model, by the names that its three files have on the executors."""
 
-    folder_name: str
+    network: str
+    tokenizer: str
+    config: str
 
     @classmethod
     def distribute(cls, spark: SparkSession, folder: str) -> OnnxModel:
-        """Have every executor fetch the folder once."""
-        folder = str(folder).rstrip("/")
-        spark.sparkContext.addFile(folder, recursive=True)
-        return cls(folder.rsplit("/", 1)[-1])
+        """Send the model in a folder to the executors."""
+        return cls(*[ship_file(spark, f"{folder}/{name}") for name in ("model.onnx", "tokenizer.json", "config.json")])
 
     def load(self) -> Classify:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = Path(SparkFiles.get(self.folder_name))
-        config = json.loads((folder / "config.json").read_text())
-        tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        config = json.loads(Path(SparkFiles.get(self.config)).read_text())
+        tokenizer = Tokenizer.from_file(SparkFiles.get(self.tokenizer))
         tokenizer.enable_truncation(MAX_TOKENS)
         tokenizer.no_padding()
         # Spark runs one task per core already.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options, ["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(SparkFiles.get(self.network), options, ["CPUExecutionProvider"])
         input_names = [tensor.name for tensor in session.get_inputs()]
 
         def classify(texts: list[str]) -> list[tuple[str, float]]:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 1 << 20
+
 
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,6 +35,12 @@ class Location:
         """Bytes held here and below."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def copy_to(self, path: str) -> None:
+        """Copy this file to a new one, which may be on another file system."""
+        target = Location(self._spark, path)
+        copy = self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        copy(self._file_system.open(self._path), target._file_system.create(target._path, False), _BUFFER_BYTES, True)
+
     def create(self, content: bytes) -> None:
         """Write a new small file. Fails if it exists."""
         stream = self._file_system.create(self._path, False)

@@ -14,6 +14,7 @@ from moodlake.functions.json_values import as_int32, is_given
 from moodlake.operators.json_objects import parse_objects
 from moodlake.schemas import COMMENT_RECORD, TOPIC_MESSAGES
 from moodlake.sources.files import Location
+from moodlake.sources.scratch import Scratch
 
 RECORD_FIELDS = COMMENT_RECORD.fieldNames()
 
@@ -22,28 +23,33 @@ _WIRE_SCHEMA = StructType(
     [StructField("like_count", VariantType()) if field.name == "like_count" else field for field in COMMENT_RECORD]
 )
 
+KAFKA_FORMAT = "kafka"
+
+# Spark would read each shard in one task, however much of the log it holds.
+CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
+
 # A message counts as sent once all replicas hold it.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Everything that the topic holds now."""
-    reader = spark.read.format("kafka").options(**_consumer_options(servers, topic), endingOffsets="latest")
-    return log_of_kafka_records(reader.load())
+    reader = spark.read.format(KAFKA_FORMAT).options(**_consumer_options(servers, topic), endingOffsets="latest")
+    return _as_log(reader.load())
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("kafka").options(**_consumer_options(servers, topic))
+    reader = spark.readStream.format(KAFKA_FORMAT).options(**_consumer_options(servers, topic))
     if messages_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", messages_per_batch)
-    return log_of_kafka_records(reader.load())
+    return _as_log(reader.load())
 
 
 def _consumer_options(servers: str, topic: str) -> dict[str, str]:
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, **CONSUMER_OPTIONS}
 
 
-def log_of_kafka_records(records: DataFrame) -> DataFrame:
+def _as_log(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").cast("long").alias("shard"),
@@ -77,7 +83,10 @@ def encode_payload() -> Column:
 def send_to_topic(comments: DataFrame, servers: str, topic: str) -> None:
     """Publish comment records, at least once each. Silver keeps one row per comment, so repeats do no harm."""
     options = {"kafka.bootstrap.servers": servers, "topic": topic, **PRODUCER_OPTIONS}
-    comments.select(encode_payload().alias("value")).write.format("kafka").options(**options).save()
+    with Scratch(comments.sparkSession) as scratch:
+        # Sending cannot be undone and reports no observed counts, so all payloads are first made and stored.
+        payloads = scratch.materialize(comments.select(encode_payload().alias("value")))
+        payloads.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
 
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Making this package importable in the executors' Python workers."""
+"""Sending this package's source and model files to the executors' Python workers."""
 
 from __future__ import annotations
 
@@ -28,6 +28,17 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def ship_file(spark: SparkSession, path: str) -> str:
+    """Have every executor fetch a file once. Returns the name by which `SparkFiles` finds it there.
+
+    Spark keeps all shipped files side by side, so the file goes by way of a copy with a name of its own.
+    """
+    copy = new_folder(spark, "file")
+    Location(spark, path).copy_to(copy)
+    spark.sparkContext.addFile(copy)
+    return copy.rsplit("/", 1)[-1]
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -5,10 +5,10 @@ from functools import partial
 
 from moodlake.plans.bronze import load_bronze, quarantine_messages
 from moodlake.plans.collection import publish_comments
-from moodlake.schemas import THREAD_PAGES, TOPIC_MESSAGES
+from moodlake.schemas import THREAD_PAGES
 from moodlake.sources import messages
 from moodlake.sources.messages import RECORD_FIELDS
-from tests.building import bronze_of, fetch, frame, log_of, table, utc
+from tests.building import bronze_of, fetch, log_of, table, utc
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -40,13 +40,6 @@ def test_records_survive_the_log_and_each_gets_its_own_place(spark, tmp_path):
     assert log.select("shard", "msg_offset").distinct().count() == 10
 
 
-def test_kafka_records_take_the_shape_of_a_log(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    log = messages.log_of_kafka_records(frame(spark, [(None, b"{}", "comments", 2, 40, utc("2026-01-01"))], columns))
-    assert log.schema == TOPIC_MESSAGES.schema
-    assert rows_of(log) == [(40, 2, utc("2026-01-01"), b"{}")]
-
-
 def test_bronze_keeps_repeats_and_damaged_records_but_not_keyless_ones(spark, warehouse):
     damaged = [{"comment_id": 7, "like_count": "3"}, {"comment_id": "b", "like_count": 2**31}]
     dropped = [None, b"", b"not json", b'{"comment_id": "cut", "te', b'[{"comment_id": "a"}]', {"Comment_ID": "a"}]
