@@ -37,6 +37,12 @@ def instant(text: str) -> str:
         END"""
 
 
+def periods_between(start: str, end: str, seconds: int) -> str:
+    """Whole periods, rounded down. A double could not hold the microseconds of centuries exactly."""
+    span, length = f"(epoch_us({end}) - epoch_us({start}))", seconds * 1_000_000
+    return f"({span} // {length} - ({span} % {length} < 0)::INTEGER)"
+
+
 def lowercase(text: str) -> str:
     """DuckDB lowers character by character, so the dotted capital I and the final sigma are handled first."""
     cased, ignorable = r"\p{Lu}\p{Ll}\p{Lt}", r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:\x{b7}\x{2019}"

@@ -78,7 +78,7 @@ def _profiles(usage: DataFrame) -> DataFrame:
 def _cluster_videos(profiles: DataFrame, themes: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.select("video_id", F.lit(0).alias("label"))
-    model = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="label").fit(profiles)
+    model = KMeans(k=themes, seed=seed, solver="row", distanceMeasure="cosine", predictionCol="label").fit(profiles)
     return model.transform(profiles).select("video_id", "label")
 
 

@@ -25,7 +25,8 @@ def mood_clusters(mixes: DataFrame, clusters: int = 5, seed: int = 0) -> DataFra
     if videos.isEmpty():
         assigned = videos.withColumn("cluster_no", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(videos).transform(videos)
+        # The block solver, which Spark would choose here, fails if there are fewer distinct mixes than clusters.
+        assigned = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_no").fit(videos).transform(videos)
     # The model's centres are the means of the assignment before its last, so the means are taken afresh.
     one_per_cluster = assigned.groupBy("cluster_no").agg(*[F.avg(name).alias(f"mean_{name}") for name in EMOTIONS])
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in EMOTIONS))

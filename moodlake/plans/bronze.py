@@ -18,7 +18,7 @@ from moodlake.sources.stored import StoredTable
 def load_bronze(log: DataFrame, bronze: StoredTable, run_time: datetime | None = None) -> JobReport:
     """Replace Bronze from the whole log. An empty log leaves it as it is."""
     if log.isEmpty():
-        return report("bronze", messages_read=0, records_written=0)
+        return report("bronze", bronze.spec.name, messages_read=0, records_written=0)
     log, messages = observe_counts(log)
     records = accepted_messages(log).select(*RECORD_FIELDS, run_stamp(run_time).alias("processed_at"))
     written = bronze.replace(records)

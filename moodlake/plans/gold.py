@@ -18,10 +18,11 @@ from moodlake.plans.dimensions import (
 )
 from moodlake.plans.job_report import JobReport, report
 from moodlake.plans.warehouse import StoredStar, Warehouse
-from moodlake.schemas import FACT_SENTIMENT
+from moodlake.schemas import DIM_AUTHOR, DIM_TIME, DIM_VIDEO, FACT_SENTIMENT
 from moodlake.session import run_together
 from moodlake.sources.scratch import Scratch
 
+_TABLES = [spec.name for spec in (DIM_TIME, DIM_VIDEO, DIM_AUTHOR, FACT_SENTIMENT)]
 _STAR_INPUT = ["comment_id", "video_id", "author", "published_at", "like_count", "emotion_label", "emotion_score"]
 
 
@@ -40,7 +41,7 @@ def sentiment_facts(comments: DataFrame, videos: DataFrame, authors: DataFrame,
 def load_gold(comments: DataFrame, warehouse: Warehouse) -> JobReport:
     """Replace all four tables at once from Silver. An empty Silver leaves them as they are."""
     if comments.select("comment_id").isEmpty():
-        return report("gold", silver_rows=0, times=0, videos=0, authors=0)
+        return report("gold", *_TABLES, silver_rows=0, times=0, videos=0, authors=0)
     star = warehouse.next_star()
     times, videos, authors = run_together(
         warehouse.spark,
@@ -53,7 +54,7 @@ def load_gold(comments: DataFrame, warehouse: Warehouse) -> JobReport:
     facts = star.facts.replace(sentiment_facts(comments, videos.rows, authors.rows))
     return report(
         "gold",
-        *[table.spec.name for table in star.tables()],
+        *_TABLES,
         silver_rows=facts.count,
         times=times.count,
         videos=videos.count,
@@ -85,7 +86,7 @@ def extend_gold(comments: DataFrame, star: StoredStar) -> JobReport:
         added = star.facts.append(sentiment_facts(arrivals, star.videos.read(), authors.rows, first_key))
     return report(
         "gold extension",
-        *[table.spec.name for table in star.tables()],
+        *_TABLES,
         changes=authors.rows,
         new_facts=added.count,
         new_times=times.count,

@@ -12,7 +12,7 @@ logger = logging.getLogger("moodlake")
 
 @dataclass(frozen=True)
 class JobReport:
-    """A job's row counts, the tables it wrote, and for a merge or append the rows that it changed."""
+    """A job's row counts, the tables it loads, and for a merge or append the rows that it changed."""
 
     job: str
     counts: dict[str, int]

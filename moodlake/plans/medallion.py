@@ -102,7 +102,7 @@ def daily_overview(warehouse: Warehouse) -> DataFrame:
 
 
 def audit_tables(warehouse: Warehouse) -> DataFrame:
-    """Each table's row count and which run last loaded it."""
+    """Each table's row count and the run that last completed its load, with or without new input."""
     sizes = [
         table.read().agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias("row_count"))
         for table in warehouse.tables()
@@ -110,7 +110,7 @@ def audit_tables(warehouse: Warehouse) -> DataFrame:
     writers = (
         RunLog(warehouse)
         .read()
-        .select("run_id", F.explode("tables_written").alias("table_name"))
+        .select("run_id", F.explode("tables_loaded").alias("table_name"))
         .groupBy("table_name")
         .agg(F.max("run_id").alias("written_by_run"))
     )

@@ -24,7 +24,7 @@ RUN_RECORD = struct_of(
     status=STRING,
     start_time=TIMESTAMP,
     end_time=TIMESTAMP,
-    tables_written=ArrayType(STRING),
+    tables_loaded=ArrayType(STRING),
     log=ArrayType(STRING),
     counts=ArrayType(struct_of(step=STRING, figure=STRING, amount=LONG)),
 )
@@ -44,13 +44,13 @@ class Run:
     status: str = "running"
     start_time: str = field(default_factory=_now)
     end_time: str | None = None
-    tables_written: list[str] = field(default_factory=list)
+    tables_loaded: list[str] = field(default_factory=list)
     log: list[str] = field(default_factory=list)
     counts: list[dict[str, str | int]] = field(default_factory=list)
 
     def add(self, step: str, outcome: JobReport) -> None:
         self.log.append(str(outcome))
-        self.tables_written.extend(outcome.tables)
+        self.tables_loaded.extend(outcome.tables)
         self.counts.extend({"step": step, "figure": name, "amount": count} for name, count in outcome.counts.items())
 
     def finish(self, status: str) -> None:

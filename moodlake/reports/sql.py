@@ -13,6 +13,7 @@ from moodlake.functions.sql import (
     SENTIMENT_COUNTS,
     instant,
     lowercase,
+    periods_between,
     with_cleaned_text,
     words,
 )
@@ -119,7 +120,7 @@ LEFT JOIN found USING (phrase) LEFT JOIN {COMMENTS} USING (video_id)
 GROUP BY 1, 2"""
 
 SENTIMENT_BY_VIDEO_AGE = f"""
-SELECT floor((epoch_us(published_at) - epoch_us(released_at)) / 86400e6)::INTEGER AS age_days,
+SELECT {periods_between("released_at", "published_at", 86400)}::INTEGER AS age_days,
        count(DISTINCT video_id) AS videos, {SENTIMENT_COUNTS}, {NET_SENTIMENT}
 FROM {COMMENTS} LEFT JOIN {CATALOG} USING (video_id) GROUP BY 1"""
 
@@ -338,9 +339,9 @@ SELECT comment_id, video_id,
             WHEN was_edited AND landed_at > scored_at THEN 'edited' END AS reason, scored_at
 FROM kept LEFT JOIN {LATEST_VERDICTS} USING (comment_id) WHERE reason IS NOT NULL"""
 
-VERDICT_DELAY = """
+VERDICT_DELAY = f"""
 WITH delays AS (SELECT timezone('UTC', min(processed_at))::DATE AS landed_date,
-                       floor((epoch_us(min(scored_at)) - epoch_us(min(processed_at))) / 1e6)::BIGINT AS seconds
+                       {periods_between("min(processed_at)", "min(scored_at)", 1)} AS seconds
                 FROM fetched_comments JOIN emotion_scores USING (comment_id) GROUP BY comment_id)
 SELECT landed_date, count(*) AS comments, list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_delay,
        list(seconds ORDER BY seconds)[(95 * count(*) + 99) // 100] AS p95_delay, max(seconds) AS max_delay
@@ -392,7 +393,7 @@ SELECT response_id, video_id, page_no, first_response_id,
 FROM pages LEFT JOIN shortest USING (response_id)"""
 
 FETCH_LAG = f"""
-WITH lags AS (SELECT comment_date, floor((epoch_us(fetched_at) - epoch_us(published_at)) / 1e6)::BIGINT AS seconds
+WITH lags AS (SELECT comment_date, {periods_between("published_at", "fetched_at", 1)} AS seconds
               FROM {COMMENTS} WHERE seconds IS NOT NULL)
 SELECT comment_date, count(*) AS comments, count(*) FILTER (seconds < 0) AS skewed_count,
        count(*) FILTER (seconds > 86400) AS late_count,

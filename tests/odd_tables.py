@@ -59,6 +59,8 @@ TIME_TEXTS = [
     " 2026-01-16 08:00:00 ",
     "2026-01-17",
     "1969-12-31T23:59:59.5Z",
+    "0001-01-01T00:00:00Z",
+    "9999-12-31T23:59:59.999999Z",
     "2026-02-30T00:00:00Z",
     "2026-01-01T25:00:00Z",
     "yesterday",

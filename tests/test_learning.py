@@ -8,7 +8,7 @@ from moodlake.functions.sentiment import EMOTIONS, SENTIMENTS
 from moodlake.learning import queries
 from moodlake.learning.text_classifier import TextClassifier
 from moodlake.learning.themes import describe_themes, learn_themes
-from moodlake.learning.video_moods import emotion_mixes
+from moodlake.learning.video_moods import emotion_mixes, mood_clusters
 from moodlake.plans.silver import load_silver
 from moodlake.schemas import REVIEW_LABELS, SCORED_COMMENTS
 from moodlake.sources.tables import read_table
@@ -95,7 +95,16 @@ def test_mood_clusters_are_tight_and_their_distances_true(spark, sample_tables):
     assert (distances**2).sum() <= 0.65 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
-def test_planted_themes_are_found(spark):
+@pytest.mark.parametrize("moods", [["joy"], ["joy", "joy", "fear"]])
+def test_fewer_moods_than_clusters(spark, moods):
+    labels = list(enumerate(moods * 10))
+    comments = [comment(str(n), video_id=str(n % len(moods)), emotion_label=label) for n, label in labels]
+    clusters = mood_clusters(emotion_mixes(comments_of(spark, *comments))).toPandas()
+    assert clusters.cluster_no.nunique() == len(set(moods)) and clusters.distance.tolist() == [0] * len(moods)
+
+
+@pytest.mark.parametrize("asked_for", [2, 12])
+def test_planted_themes_are_found(spark, asked_for):
     subjects = {"joy": ["dough", "oven", "yeast"], "anger": ["brake", "chain", "pedal"]}
     planted = [
         comment(f"{label}{n}", video_id=f"{label}{n % 4}", text_cleaned=f"the {words[n % 3]}", emotion_label=label)
@@ -105,7 +114,7 @@ def test_planted_themes_are_found(spark):
     chatter = [comment(str(n), video_id=f"other{n % 8}", text_cleaned="the") for n in range(1000)]
     comments = comments_of(spark, *planted, *chatter)
 
-    themes = describe_themes(comments, learn_themes(comments, themes=2))
+    themes = describe_themes(comments, learn_themes(comments, themes=asked_for))
 
     assert rows_of(themes.select("key_words", "videos", "comments", "net_sentiment")) == [
         (None, 8, 1000, 1.0),

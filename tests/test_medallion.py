@@ -42,12 +42,17 @@ def test_a_second_run_gives_the_same_tables_and_its_own_record(spark, warehouse,
     assert "bronze: messages_read=4, records_written=3" in second.log
 
 
+def test_a_run_over_an_empty_log_completes_with_empty_tables(spark, warehouse, scorer):
+    assert run_steps(warehouse, log=log_of(spark), scorer=scorer).status == "completed"
+    assert rows_of(audit_tables(warehouse).select("row_count", "written_by_run")) == [(0, 1)] * 7
+
+
 def test_a_run_is_on_record_while_it_is_running(spark, warehouse, scorer):
     seen = []
 
     class Watching:
         def score(self, comments, text):
-            seen.extend(rows_of(RunLog(warehouse).read().select("status", "end_time", "tables_written")))
+            seen.extend(rows_of(RunLog(warehouse).read().select("status", "end_time", "tables_loaded")))
             return scorer.score(comments, text)
 
     run_steps(warehouse, ["bronze", "silver"], log_of(spark, fetch("a")), Watching())
