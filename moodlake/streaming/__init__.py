@@ -2,4 +2,7 @@
 
 None of them drops a row as late, and each gives the same tables for any arrival order and batch size. State that
 grows with the comments is therefore kept in stored tables; only small aggregates use Spark's state store.
+
+Each job is a class over a root folder that holds its tables and its saved progress. `start` takes the input stream
+and returns the running query, `apply` handles one micro-batch and may be replayed, and `read` gives the current table.
 """

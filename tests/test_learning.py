@@ -68,9 +68,10 @@ def test_predictions_without_anything_to_learn_from(spark, tmp_path, query, expe
     assert rows_of(query(spark, tmp_path).select(PREDICTIONS[query])) == [expected]
 
 
-def test_a_forecast_from_a_single_comment_repeats_its_likes(spark, tmp_path):
-    later = comment("b", author="bo", published_at=queries.DEFAULT_SPLIT)
-    add_file(tmp_path, SCORED_COMMENTS, [comment("a", like_count=9), later])
+@pytest.mark.parametrize("likes", [[9], [0, 99]])
+def test_a_forecast_without_any_clue_is_the_mean(spark, tmp_path, likes):
+    earlier = [comment(str(count), like_count=count, author=None, video_id=None) for count in likes]
+    add_file(tmp_path, SCORED_COMMENTS, [*earlier, comment("later", published_at=queries.DEFAULT_SPLIT)])
     assert queries.learn_like_forecast(spark, tmp_path).first().predicted_log_likes == pytest.approx(np.log(10))
 
 
