@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.operators.counting import total
 from moodlake.operators.sizes import fits_broadcast
+from moodlake.schemas import LONG, struct_of
 from moodlake.session import shuffle_partitions
+from moodlake.sources.tables import literal_table
 
 # A key is cut into pieces so small that an average partition holds this many of them.
 _PIECES_PER_PARTITION = 4
 _SAMPLED_SHARE = 0.01
+# A task makes this many pairs of one key in less time than it takes to shuffle them apart.
+_HARMLESS_PAIRS = 10_000
 
 
 class HotKeys:
     """Salts for the keys that would overload a partition. All other keys have the one salt 0."""
 
-    def __init__(self, pieces: DataFrame, key: Sequence[str], salt: str = "_salt"):
-        self._pieces = F.broadcast(pieces.select("_hash", "_pieces"))
+    def __init__(self, spark: SparkSession, heavy: Sequence[Row], key: Sequence[str], salt: str = "_salt"):
+        self._pieces = F.broadcast(literal_table(spark, heavy, struct_of(_hash=LONG, _pieces=LONG)))
         self._key = key
         self.salt = salt
 
@@ -28,9 +32,14 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         """Find them from a sample, which decides only where rows are joined, never which."""
         sample = rows.select(F.xxhash64(*key).alias("_hash")).sample(_SAMPLED_SHARE, seed=0)
-        return cls(_heavy_keys(sample.groupBy("_hash").count(), F.col("count")), key)
+        return cls(rows.sparkSession, _heavy_keys(sample.groupBy("_hash").count(), F.col("count")), key)
 
-    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of salts that each row's key has."""
+        marked = rows.withColumn("_hash", F.xxhash64(*self._key)).join(self._pieces, "_hash", "left")
+        return marked.fillna({"_pieces": 1}).withColumnRenamed("_pieces", name).drop("_hash")
+
+    def spread(self, rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         """Give each row one of its key's salts. A hash picks it, so a retried task picks the same."""
         return self._salted(rows, F.pmod(F.xxhash64(*by), F.col("_pieces")))
 
@@ -39,27 +48,25 @@ class HotKeys:
         return self._salted(rows, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1)))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_hash", F.xxhash64(*self._key)).join(self._pieces, "_hash", "left")
-        return marked.fillna({"_pieces": 1}).withColumn(self.salt, salt).drop("_hash", "_pieces")
+        return self.with_pieces(rows, "_pieces").withColumn(self.salt, salt).drop("_pieces")
 
 
-def _heavy_keys(keys: DataFrame, work: Column) -> DataFrame:
+def _heavy_keys(keys: DataFrame, work: Column) -> list[Row]:
     """The keys that need more than one piece, with their number of `_pieces`.
 
     Each has over 1 / (4 x partitions) of all work, so fewer than 4 x partitions rows are collected and
     broadcast, whatever the size of the data.
     """
-    spark = keys.sparkSession
     share = F.try_divide(work, total(keys, F.sum(work)))
-    pieces = keys.withColumn("_pieces", F.ceil(share * (_PIECES_PER_PARTITION * shuffle_partitions(spark))))
-    return spark.createDataFrame(pieces.where(F.col("_pieces") > 1).toArrow())
+    pieces = F.ceil(share * (_PIECES_PER_PARTITION * shuffle_partitions(keys.sparkSession)))
+    return keys.withColumn("_pieces", pieces).where(F.col("_pieces") > 1).collect()
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "left",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -80,10 +87,9 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner join balanced by its output: a key's work is the product of its rows on the two sides.
 
-    For each heavy key the larger side is spread by its id columns, and the smaller side is repeated.
+    For each heavy key the larger side is spread by its id columns, and the smaller side is repeated. Small
+    inputs are no exception, since a few thousand rows on either side of one key make millions of pairs.
     """
-    if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, list(key))
 
     def hashes(rows: DataFrame, is_left: bool) -> DataFrame:
         return rows.select(F.xxhash64(*key).alias("_hash"), F.lit(is_left).alias("is_left"))
@@ -95,12 +101,16 @@ def many_to_many_join(
         .agg(F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
     )
     heavy = _heavy_keys(sizes, (F.col("left_rows") + 1.0) * (F.col("right_rows") + 1.0))
-    left_is_larger = F.col("left_rows") >= F.col("right_rows")
-    hot_left = HotKeys(heavy.where(left_is_larger), key, "_left_salt")
-    hot_right = HotKeys(heavy.where(~left_is_larger), key, "_right_salt")
+    harmless = all(row.left_rows * row.right_rows <= _HARMLESS_PAIRS for row in heavy)
+    if harmless and (fits_broadcast(left) or fits_broadcast(right)):
+        return left.join(right, list(key))
+
+    spark = left.sparkSession
+    hot_left = HotKeys(spark, [row for row in heavy if row.left_rows >= row.right_rows], key, "_left_salt")
+    hot_right = HotKeys(spark, [row for row in heavy if row.left_rows < row.right_rows], key, "_right_salt")
     salted_key = [*key, hot_left.salt, hot_right.salt]
     # A fixed number of partitions, since adaptive execution would merge them by their small input size.
-    partitions = shuffle_partitions(left.sparkSession)
+    partitions = shuffle_partitions(spark)
     left = hot_right.replicate(hot_left.spread(left, left_id)).repartition(partitions, *salted_key)
     right = hot_left.replicate(hot_right.spread(right, right_id)).repartition(partitions, *salted_key)
     return left.join(right, salted_key).drop(hot_left.salt, hot_right.salt)

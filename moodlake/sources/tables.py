@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from moodlake.schemas import TableSpec
 from moodlake.sources.files import Location
@@ -33,3 +37,11 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
     return spark.range(1).to(schema).limit(0)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Row], schema: StructType) -> DataFrame:
+    """A few rows of numbers and strings as a constant of the plan, which needs no Python worker to be read."""
+    if not rows:
+        return empty_table(spark, schema.toNullable())
+    constant = F.from_json(F.lit(json.dumps([row.asDict() for row in rows])), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(constant))

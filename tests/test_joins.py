@@ -55,6 +55,15 @@ def test_a_join_of_many_to_many_is_balanced_by_its_output(spark, many_partitions
     assert largest_share_of_a_task(joined) < 4 / 32
 
 
+def test_small_inputs_with_a_large_output_are_spread_under_the_default_broadcast_limit(spark, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    left, right = (spark.range(2000, numPartitions=1).select(F.lit(7).alias("key"), F.col("id").alias(n)) for n in "ab")
+    assert fits_broadcast(left) and fits_broadcast(right)
+    joined = many_to_many_join(left, right, ["key"], ["a"], ["b"])
+    assert joined.count() == 4_000_000
+    assert largest_share_of_a_task(joined) < 4 / 32
+
+
 def test_null_can_be_matched_like_any_value(spark):
     rows = frame(spark, [(None,), ("",), ("a",)], "key string")
     others = frame(spark, [(None, 1), ("a", 2)], "key string, value int")
