@@ -19,6 +19,10 @@ class Location:
         """The absolute path, with the name of its file system."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The full path with special characters escaped, as libraries other than Spark expect it."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
