@@ -117,7 +117,7 @@ def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _confirm(candidates: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The proposed pairs whose full sets are similar enough, as `source` and `target`."""
-    pairs = work.materialize(candidates.select(F.col("item").alias("source"), F.col("probe").alias("target")).distinct())
+    pairs = work.materialize(candidates.select("item", "probe").toDF("source", "target").distinct())
     needed = pairs.select(F.explode(F.array("source", "target")).alias("item")).distinct()
     shingles = work.materialize(sets.select("item", "shingles").join(needed, "item", "left_semi"))
     with_own = pairs.join(shingles.toDF("source", "own"), "source")

@@ -44,7 +44,7 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages that occur twice or more, and give a digest of the words that each document keeps."""
     cleaned = remove_repeated_spans(read_documents(spark, data_dir), REPEAT_WINDOW)
     digest = F.sha2(F.trim(collapse_spaces(F.col("text"))), 256)
-    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
