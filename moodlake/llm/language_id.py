@@ -32,7 +32,7 @@ _LABELS = "lang_pred string, score double, spans array<struct<start: long, lengt
 def fit_languages(docs: DataFrame, docs_per_language: int = 2_000, max_languages: int = 256) -> LanguageModel:
     """Learn from the columns `text` and `lang`, ignoring the rows where either is null.
 
-    At most `docs_per_language` texts are used for each language in expectation, picked by their hash. A model
+    For each language, up to about `docs_per_language` distinct texts are picked by their hash. A model
     takes 256 KB per language, and more than `max_languages` of them are refused, which bounds its broadcast.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
@@ -43,7 +43,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 2_000, max_languages
     if sizes:
         numbered = labelled.withColumn("lang", (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int"))
         size = F.lit(list(sizes.values()))[F.col("lang")]
-        sample = numbered.where(F.pmod(F.xxhash64("text"), size) < docs_per_language)
+        sample = numbered.where(F.pmod(F.xxhash64("text"), size) < docs_per_language).distinct()
         ship_library(docs.sparkSession)
         counts = sample.mapInArrow(_tally, "lang long, feature long, uses double")
         languages, features, uses = counts.groupBy("lang", "feature").sum("uses").toArrow().columns
