@@ -13,6 +13,7 @@ lost executor leaves behind are never read, and a corpus without its manifest is
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -131,7 +132,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shard_folder(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(Location(spark, f"{folder}/shards").uri())
+    """Arrow's view of the folder. It knows S3 under another scheme than Hadoop does."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", Location(spark, f"{folder}/shards").uri()))
 
 
 def _write_shard(
