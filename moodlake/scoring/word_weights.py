@@ -17,6 +17,7 @@ from moodlake.functions.numbers import is_finite
 from moodlake.functions.sentiment import EMOTIONS
 from moodlake.functions.text import words
 from moodlake.operators.joins import lookup_join
+from moodlake.sources.scratch import materialize
 
 # The emotion classifier's input length, the same as that of the language model it stands in for.
 MAX_WORDS = 512
@@ -26,7 +27,11 @@ BROADCAST_WORDS = 250_000
 
 
 class WordWeights:
-    """A table with a unique `word` and a column `w_<label>` for each label. NaN and infinite weights add 0."""
+    """A table with a unique `word` and a column `w_<label>` for each label. NaN and infinite weights add 0.
+
+    A small table is broadcast and a large one is joined. Both ways add the same doubles in the order of the words,
+    so the verdicts agree to the last bit.
+    """
 
     def __init__(self, table: DataFrame, labels: Sequence[str], broadcast_words: int = BROADCAST_WORDS):
         # Ties go to the first label: neutral, then the others alphabetically.
@@ -39,7 +44,7 @@ class WordWeights:
     def classify(self, comments: DataFrame, word_list: str, label: str, confidence: str) -> DataFrame:
         """Add each comment's top `label` and its `confidence`, the softmax of the totals."""
         if self._vocabulary is None:
-            comments = comments.join(self._totals_by_join(comments, word_list), "comment_id")
+            comments = self._with_totals_by_join(comments, word_list)
         else:
             comments = comments.withColumn("_totals", _totals_in_place(self._vocabulary, F.col(word_list)))
 
@@ -60,12 +65,15 @@ class WordWeights:
         index = pd.Index(table["word"].to_pylist(), dtype=object)
         return self._table.sparkSession.sparkContext.broadcast((index, by_label))
 
-    def _totals_by_join(self, comments: DataFrame, word_list: str) -> DataFrame:
-        """Totals for a vocabulary of any size. Decimals add up the same in any order, so equal texts score equally."""
-        occurrences = comments.select("comment_id", F.explode_outer(word_list).alias("word"))
-        weighted = lookup_join(occurrences, self._table, ["word"], ["comment_id"])
-        weights = [F.zeroifnull(F.col("weights")[i]).cast("decimal(38,18)") for i in range(len(self._labels))]
-        return weighted.groupBy("comment_id").agg(F.array([F.sum(w).cast("double") for w in weights]).alias("_totals"))
+    def _with_totals_by_join(self, comments: DataFrame, word_list: str) -> DataFrame:
+        """Totals for a vocabulary of any size. The comments are stored first, since they are read several times."""
+        comments = materialize(comments.withColumn("_row", F.monotonically_increasing_id()))
+        occurrences = comments.select("_row", F.posexplode_outer(word_list).alias("place", "word"))
+        weighted = lookup_join(occurrences, self._table, ["word"], ["_row"])
+        in_order = F.sort_array(F.collect_list(F.when(F.col("weights").isNotNull(), F.struct("place", "weights"))))
+        zeros = F.lit([0.0] * len(self._labels))
+        totals = F.aggregate(in_order["weights"], zeros, lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
+        return comments.join(weighted.groupBy("_row").agg(totals.alias("_totals")), "_row").drop("_row")
 
 
 def _totals_in_place(vocabulary: Broadcast, word_lists: Column) -> Column:

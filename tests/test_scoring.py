@@ -3,18 +3,20 @@ import sys
 from dataclasses import dataclass
 from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from moodlake.plans import queries
 from moodlake.schemas import EMOTION_LEXICON, EMOTION_MODEL, SCORED_COMMENTS
 from moodlake.scoring import sql
-from moodlake.scoring.language_model import HubModel, classify_texts
+from moodlake.scoring.language_model import HubModel, OnnxModel, classify_texts
 from moodlake.scoring.lexicon import LexiconScorer
 from moodlake.scoring.word_weights import WordWeightScorer
 from moodlake.sources.tables import read_table
-from tests.building import frame, table
+from tests.building import frame, table, weights
 from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 
@@ -44,6 +46,15 @@ def test_a_vocabulary_too_large_to_broadcast_is_joined(spark, odd_tables, withou
     assert_matches_sql(compared, sql.BATCH_MODEL_SCORING, odd_tables)
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_vocabulary(spark):
+    entries = [weights("a", joy=0.1), weights("b", joy=0.2), weights("c", anger=0.3)]
+    model = table(spark, EMOTION_MODEL, [*entries, weights("up", fear=1e21), weights("down", fear=-1e21, joy=1e-30)])
+    texts = ["a b c", "c b a", "up", "up down", "a " * 300 + "c " * 100, "unknown", None]
+    broadcast, joined = (rows_of(scored(spark, WordWeightScorer(model, limit), *texts)) for limit in (5, 4))
+    assert broadcast == joined
+    assert [label for _, label, _ in joined[:4]] == ["joy", "joy", "fear", "joy"]
+
+
 def test_a_listed_word_may_hit_two_emotions(spark):
     entries = [("Wild", "joy"), ("wild", "joy"), ("wild", "fear"), ("fun", "joy"), ("so fun", "anger")]
     lexicon = table(spark, EMOTION_LEXICON, [{"word": word, "emotion_label": label} for word, label in entries])
@@ -94,3 +105,25 @@ def test_a_missing_model_library_is_explained(monkeypatch):
     monkeypatch.setitem(sys.modules, "transformers", None)
     with pytest.raises(ImportError, match="choose another scorer"):
         HubModel().load()
+
+
+def test_an_exported_model_gets_cut_and_padded_tokens(spark, monkeypatch, tmp_path):
+    fed = {}
+
+    def run(outputs, tensors):
+        fed.update(tensors)
+        return [np.log([[1.0, 3.0], [4.0, 1.0]])]
+
+    # The runtime is made up for the test, so the network's file can be empty.
+    inputs = [SimpleNamespace(name=name) for name in ("input_ids", "attention_mask")]
+    monkeypatch.setattr("onnxruntime.InferenceSession", lambda *_: SimpleNamespace(get_inputs=lambda: inputs, run=run))
+    (tmp_path / "model.onnx").touch()
+    (tmp_path / "config.json").write_text('{"id2label": {"0": "anger", "1": "joy"}, "pad_token_id": 7}')
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "great": 1}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+
+    verdicts = OnnxModel.distribute(spark, str(tmp_path)).load()(["great", "word " * 600])
+
+    assert verdicts == [("joy", pytest.approx(0.75)), ("anger", pytest.approx(0.8))]
+    assert fed["input_ids"][0, :2].tolist() == [1, 7] and fed["attention_mask"].sum(axis=1).tolist() == [1, 512]
