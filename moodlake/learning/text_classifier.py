@@ -30,14 +30,13 @@ class TextClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame, text: Column, label: Column, labels: Sequence[str]) -> TextClassifier:
-        """Learn from examples that each have one of the `labels`. Words seen only once are left out as noise."""
+        """Learn from examples that each have one of the `labels`."""
         is_prior = F.col("word") == _PRIOR
         per_label = [F.count_if(F.col("label") == name).alias(f"n_{name}") for name in labels]
         counts = (
             examples.select(label.alias("label"), F.explode(_features(text)).alias("word"))
             .groupBy("word")
-            .agg(F.count("*").alias("seen"), *per_label)
-            .where(is_prior | (F.col("seen") > 1))
+            .agg(*per_label)
             .withColumn("is_prior", is_prior.eqNullSafe(True))
         )
         # Adding one to every count keeps a word that a label has not met from ruling that label out.

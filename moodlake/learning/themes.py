@@ -20,7 +20,8 @@ from moodlake.operators.ranking import commonest, first_rows
 from moodlake.scoring.lexicon import WordList
 from moodlake.sources.scratch import Scratch, materialize
 
-_FEATURES = 1 << 14
+# With this many slots for each word, few words share one, whatever the size of the vocabulary.
+_SLOTS_PER_WORD = 16
 
 
 def topical_words(usage: DataFrame, min_comments: int = 5, min_concentration: float = 1.5) -> DataFrame:
@@ -54,7 +55,8 @@ def learn_themes(comments: DataFrame, themes: int = 12, seed: int = 0) -> DataFr
         )
         vocabulary = scratch.materialize(topical_words(usage))
         usage = scratch.materialize(lookup_join(usage, vocabulary, ["word"], ["video_id"], "left_semi"))
-        clusters = scratch.materialize(_cluster_videos(scratch.materialize(_profiles(usage)), themes, seed))
+        profiles = scratch.materialize(_profiles(usage, vocabulary.count()))
+        clusters = scratch.materialize(_cluster_videos(profiles, themes, seed))
         return materialize(
             lookup_join(usage, clusters, ["video_id"], ["word"], "inner")
             .groupBy("word", "label")
@@ -64,14 +66,12 @@ def learn_themes(comments: DataFrame, themes: int = 12, seed: int = 0) -> DataFr
         )
 
 
-def _profiles(usage: DataFrame) -> DataFrame:
-    """A unit vector per video. Words are hashed into a fixed number of slots first, which bounds its size."""
-    slots = usage.groupBy("video_id", F.pmod(F.xxhash64("word"), F.lit(_FEATURES)).alias("slot")).agg(
-        F.ceil(F.log2(F.sum("comments") + 1)).cast("int").alias("weight")
-    )
-    repeated = F.array_repeat("slot", F.col("weight"))
-    bags = slots.groupBy("video_id").agg(F.flatten(F.collect_list(repeated)).alias("bag"))
-    counted = HashingTF(inputCol="bag", outputCol="counts", numFeatures=_FEATURES).transform(bags)
+def _profiles(usage: DataFrame, vocabulary_size: int) -> DataFrame:
+    """A sparse unit vector per video, in which each topical word weighs by the logarithm of its use."""
+    repeated = F.array_repeat("word", F.ceil(F.log2(F.col("comments") + 1)).cast("int"))
+    bags = usage.groupBy("video_id").agg(F.flatten(F.collect_list(repeated)).alias("bag"))
+    slots = 1 << (_SLOTS_PER_WORD * vocabulary_size).bit_length()
+    counted = HashingTF(inputCol="bag", outputCol="counts", numFeatures=slots).transform(bags)
     return Normalizer(inputCol="counts", outputCol="features").transform(counted).select("video_id", "features")
 
 
