@@ -113,8 +113,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, cut_off: dateti
     silver = Warehouse.in_shared_folder(spark).silver
     scorer = WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL))
     load_silver(first, silver, scorer)
-    merge_into_silver(second, silver, scorer)
-    return silver.read_with_notes(action="kept", scored_now=False).select(*COMMENT_COLUMNS, "action", "scored_now")
+    noted = silver.read_with_notes(merge_into_silver(second, silver, scorer).changes, action="kept", scored_now=False)
+    return noted.select(*COMMENT_COLUMNS, "action", "scored_now")
 
 
 def _two_loads(rows: DataFrame, arrival: str, cut_off: datetime) -> tuple[DataFrame, DataFrame]:
@@ -211,8 +211,8 @@ def daily_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     comments any more are kept.
     """
     table = _copy_of_daily_table(spark, data_dir)
-    daily.upsert_days(read_table(spark, data_dir, SCORED_COMMENTS), table)
-    return table.read_with_notes(action="kept").drop("created_at")
+    outcome = daily.upsert_days(read_table(spark, data_dir, SCORED_COMMENTS), table)
+    return table.read_with_notes(outcome.changes, action="kept").drop("created_at")
 
 
 def daily_stats_append(spark: SparkSession, data_dir: str) -> DataFrame:

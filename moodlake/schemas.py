@@ -41,12 +41,14 @@ class TableSpec:
     """A table's name, its columns, and the key under which the warehouse holds it.
 
     A `bucketed` table is laid out by its key, which must never be null, so that a merge shuffles only the new rows.
+    A table that is only ever replaced may be `partitioned_by` its last column, with a folder for each value.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     bucketed: bool = False
+    partitioned_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

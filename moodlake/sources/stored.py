@@ -5,28 +5,30 @@ a new folder, which counts only once Spark has marked it complete:
 
     daily_video_stats/00000001-replace/
     daily_video_stats/00000002-merge/
+    daily_video_stats/00000003-merge/
+    daily_video_stats/00000004-merge-since-00000002/
 
-A table is its latest `replace` plus the later folders. A stopped job leaves the old table intact, a merge
-writes only the rows that change, and a DataFrame read before a write keeps showing the earlier state.
-Nothing is ever deleted here; `superseded` lists what a retention policy may remove. A table has one writer
-at a time.
+A table is its latest `replace` plus the later folders, where one marked `since` stands for the small changes
+that were folded into it. A stopped job leaves the old table intact, a merge writes only the rows that change,
+and a DataFrame read before a write keeps showing the earlier state. Nothing is ever deleted here; `superseded`
+lists what a retention policy may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from moodlake.operators.counting import observe_counts
 from moodlake.operators.joins import lookup_join, rows_without_match
 from moodlake.operators.sizes import estimated_bytes, fits_broadcast
-from moodlake.schemas import BOOLEAN, INT, STRING, TableSpec
+from moodlake.schemas import BOOLEAN, INT, TableSpec
 from moodlake.session import shuffle_partitions
 from moodlake.sources.buckets import read_buckets, write_buckets
 from moodlake.sources.files import Location
@@ -39,16 +41,18 @@ DELETED = "_deleted"
 MIN_BUCKET_BYTES = 16 << 20
 
 # Before a change, a table is rewritten if its merges have reached this share of its size and this many bytes, which
-# keeps the cost of rewriting proportional to the data written, or if it has so many folders that opening them is slow.
+# keeps the cost of rewriting proportional to the data written.
 COMPACT_AT_SHARE = 1 / 3
 COMPACT_AT_BYTES = 16 << 20
+
+# Opening this many folders is slow, so the latest small changes are then folded into one.
 COMPACT_AT_FOLDERS = 64
 
 # A lookup that touches more files than this reads all of them.
 _MAX_PICKED_FILES = 1000
 
 _VERSION = "_version"
-_FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(\d+)-buckets|-(.+))?")
+_FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(\d+)-buckets|-since-(\d{8})|-(.+))?")
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -66,6 +70,7 @@ class _Folder:
     version: int
     kind: str
     buckets: int
+    since: int
     label: str | None
 
 
@@ -77,6 +82,17 @@ class StoredTable:
         self.spec = spec
         self.root = str(root).rstrip("/")
         self.path = f"{self.root}/{spec.name}"
+        self._listing: list[str] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the table's writer: list the folders now, and from then on in the block only note its own writes."""
+        outer = self._listing
+        self._listing = self._names()
+        try:
+            yield
+        finally:
+            self._listing = outer
 
     def exists(self) -> bool:
         return bool(self._current_folders())
@@ -96,17 +112,18 @@ class StoredTable:
     def read_or_empty(self) -> DataFrame:
         return self._combine(self._scan)
 
-    def read_with_notes(self, **defaults: str | bool) -> DataFrame:
-        """The table with the named extra columns of the write that each row comes from, or else their defaults."""
-        notes = [StructField(name, BOOLEAN if isinstance(value, bool) else STRING) for name, value in defaults.items()]
-        noted = dataclasses.replace(self.spec, schema=StructType([*self.spec.schema, *notes]))
-        return StoredTable(self.spark, self.root, noted).read().fillna(defaults)
+    def read_with_notes(self, changes: DataFrame, **defaults: str | bool) -> DataFrame:
+        """The table with the named extra columns of one write's rows, and their defaults in all other rows."""
+        key = list(self.spec.key)
+        noted = self.read().join(changes.select(*key, *defaults), key, "left")
+        return noted.select(*self.spec.columns, *defaults).fillna(defaults)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
+    def read_matching(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The rows that agree with a row of `wanted` in all its columns, which no merge may change.
 
         This is how a load meets a much larger table. Each folder is narrowed before the folders are combined. For a
         small load only the compared columns are scanned in full, and the others in just the files with a match.
+        The filter `within` is pushed into the scans. No merge may take a row out of it, except by deleting it.
         """
         on, is_small_load = wanted.columns, fits_broadcast(wanted)
         spread_by = list(self.spec.key or self.spec.columns)
@@ -119,6 +136,9 @@ class StoredTable:
 
         def narrowed(folders: list[_Folder]) -> DataFrame:
             rows = self._scan(folders)
+            if within is not None:
+                has_deletions = any(folder.kind == "merge" for folder in folders)
+                rows = rows.where(within | F.col(DELETED) if has_deletions else within)
             if is_small_load and not fits_broadcast(rows):
                 files = matches(rows.withColumn("_file", file)).select("_file").distinct().take(_MAX_PICKED_FILES + 1)
                 if len(files) <= _MAX_PICKED_FILES:
@@ -156,27 +176,32 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders that the current table no longer needs."""
         current = self._current_folders()
-        return [folder.path for folder in self._folders() if current and folder.version < current[0].version]
+        earlier = [folder for folder in self._folders() if current and folder.version < current[-1].version]
+        return [folder.path for folder in earlier if folder not in current]
 
     def _change(self, rows: DataFrame, kind: str, label: str | None) -> Written:
-        for folder in self._folders() if label else ():
-            if folder.label == label and self._is_complete(folder):
-                before = self.spark.read.parquet(folder.path).drop(_VERSION)
-                return Written(before, before.count())
-        self._compact_if_due()
-        return self._write(rows, kind, label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None, buckets: int = 0) -> Written:
+        with self.listed_once():
+            for folder in self._folders() if label else ():
+                if folder.label == label and self._is_complete(folder):
+                    before = self.spark.read.parquet(folder.path).drop(_VERSION)
+                    return Written(before, before.count())
+            self._compact_if_due()
+            return self._write(rows, kind, label)
+
+    def _write(self, rows: DataFrame, kind: str, suffix: str | None = None, buckets: int = 0) -> Written:
         version = max((folder.version for folder in self._folders()), default=0) + 1
-        path = f"{self.path}/{version:08d}-{kind}" + (f"-{label}" if label else "")
+        suffix = f"{buckets}-buckets" if buckets else suffix
+        folder = f"{version:08d}-{kind}" + (f"-{suffix}" if suffix else "")
+        if self._listing is not None:
+            self._listing.append(folder)
+        path = f"{self.path}/{folder}"
         declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.spec.schema]
         rows = rows.selectExpr(*declared, *[f"`{name}`" for name in rows.columns if name not in self.spec.columns])
         counted, counts = observe_counts(rows if kind == "replace" else rows.withColumn(_VERSION, F.lit(version)))
         if buckets:
-            path = f"{path}-{buckets}-buckets"
             write_buckets(counted, path, self.spec.key, buckets, **_MARK_COMPLETE)
         else:
-            counted.write.options(**_MARK_COMPLETE).parquet(path)
+            counted.write.options(**_MARK_COMPLETE).parquet(path, partitionBy=self.spec.partitioned_by)
         return Written(self.spark.read.schema(rows.schema).parquet(path), counts["rows"])
 
     def _combine(self, scan: Callable[[list[_Folder]], DataFrame]) -> DataFrame:
@@ -209,23 +234,43 @@ class StoredTable:
             return read_buckets(self.spark, folders[0].path, schema, self.spec.key, folders[0].buckets)
         return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
 
+    def _names(self) -> list[str]:
+        return Location(self.spark, self.path).names() if self._listing is None else self._listing
+
     def _folders(self) -> list[_Folder]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names()))
-        return [_Folder(f"{self.path}/{name[0]}", int(name[1]), name[2], int(name[3] or 0), name[4]) for name in names]
+        folders = []
+        for name in filter(None, map(_FOLDER_NAME.fullmatch, self._names())):
+            version, kind, buckets, since, label = name.groups()
+            path = f"{self.path}/{name[0]}"
+            folders.append(_Folder(path, int(version), kind, int(buckets or 0), int(since or version), label))
+        return folders
 
     def _is_complete(self, folder: _Folder) -> bool:
         return Location(self.spark, f"{folder.path}/_SUCCESS").exists()
 
     def _current_folders(self) -> list[_Folder]:
         newest_first = []
-        for folder in filter(self._is_complete, reversed(self._folders())):
-            newest_first.append(folder)
-            if folder.kind == "replace":
-                break
+        for folder in reversed(self._folders()):
+            is_folded = newest_first and folder.version >= newest_first[-1].since
+            if not is_folded and self._is_complete(folder):
+                newest_first.append(folder)
+                if folder.kind == "replace":
+                    break
         return newest_first[::-1]
 
     def _compact_if_due(self) -> None:
         sizes = {folder: Location(self.spark, folder.path).size() for folder in self._current_folders()}
         merged = sum(size for folder, size in sizes.items() if folder.kind == "merge")
-        if merged > max(COMPACT_AT_SHARE * sum(sizes.values()), COMPACT_AT_BYTES) or len(sizes) >= COMPACT_AT_FOLDERS:
+        if merged > max(COMPACT_AT_SHARE * sum(sizes.values()), COMPACT_AT_BYTES):
             self.compact()
+        elif len(sizes) >= COMPACT_AT_FOLDERS:
+            # A folder is left alone while it outweighs all later ones, so a row is rewritten only a few times.
+            changes = list(sizes)[1:]
+            while len(changes) > 2 and sizes[changes[0]] > sum(sizes[folder] for folder in changes[1:]):
+                del changes[0]
+            self._fold(changes)
+
+    def _fold(self, changes: list[_Folder]) -> None:
+        kind = "merge" if any(folder.kind == "merge" for folder in changes) else "append"
+        rows = self._latest_versions(self._scan(changes)) if kind == "merge" else self._scan(changes)
+        self._write(rows, kind, f"since-{changes[0].since:08d}")

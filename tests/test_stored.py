@@ -99,14 +99,39 @@ def test_many_changes_are_folded_into_one_folder(table, pairs, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AT_FOLDERS", 9)
     for value in range(10):
         table.merge(pairs(("latest", value), (str(value), value)))
-    assert len(table.superseded()) == 9
+    assert [Path(folder).name for folder in table.superseded()] == [f"{version:08d}-merge" for version in range(2, 10)]
     assert rows_of(table.read()) == [*((str(value), value) for value in range(10)), ("latest", 9)]
 
 
-def test_notes_come_from_the_write_of_each_row(table, pairs):
+def test_folding_leaves_large_folders_alone_and_keeps_deletions(table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AT_FOLDERS", 5)
+    base = table.replace(pairs(("gone", 0), ("kept", 0))).rows
+    large = table.append(pairs(*[(f"large {number}", number) for number in range(20_000)])).rows
+    table.merge(pairs(("gone", None), ("large 0", None)).withColumn(DELETED, F.lit(True)))
+    for value in range(8):
+        table.append(pairs((str(value), value)))
+    assert {*base.inputFiles(), *large.inputFiles()} <= set(table.read().inputFiles())
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 5
+    assert table.read().count() == 1 + 19_999 + 8
+
+
+def test_a_batch_lists_the_folders_once(table, pairs, monkeypatch):
+    table.replace(pairs(("a", 1)))
+    listed, names = [], stored.Location.names
+    monkeypatch.setattr(stored.Location, "names", lambda location: listed.append(location) or names(location))
+    with table.listed_once():
+        table.merge(table.read_matching(pairs(("a", 0)).select("key")).withColumn("value", F.lit(2)), "batch")
+        assert rows_of(table.read()) == [("a", 2)]
+    assert len(listed) == 1
+
+
+def test_notes_are_those_of_one_merge_with_or_without_compaction(table, pairs):
     table.replace(pairs(("a", 1), ("b", 1)))
-    table.merge(pairs(("b", 2)).withColumn("action", F.lit("updated")))
-    assert rows_of(table.read_with_notes(action="kept")) == [("a", 1, "kept"), ("b", 2, "updated")]
+    table.merge(pairs(("a", 2)).withColumn("action", F.lit("updated")))
+    latest = table.merge(pairs(("b", 2)).withColumn("action", F.lit("updated"))).rows
+    for _ in range(2):
+        assert rows_of(table.read_with_notes(latest, action="kept")) == [("a", 2, "kept"), ("b", 2, "updated")]
+        table.compact()
 
 
 @pytest.mark.parametrize("limit", [-1, 200, "10m"])
