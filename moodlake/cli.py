@@ -63,7 +63,7 @@ def run(options: Namespace) -> None:
 
 
 def follow(options: Namespace) -> None:
-    """Merge the messages that arrived since the last call into Silver."""
+    """Add the messages that arrived since the last call to Bronze, and merge them into Silver."""
     spark = build_session()
     if options.kafka:
         log = messages.stream_topic(spark, options.kafka, options.topic)

@@ -43,6 +43,14 @@ def set_up(warehouse: Warehouse) -> JobReport:
     return report("setup", tables_created=sum(created))
 
 
+def rebuild_silver(warehouse: Warehouse, scorer: Scorer) -> JobReport:
+    """Replace Silver from Bronze. An empty Bronze leaves a stored Silver as it is."""
+    bronze = warehouse.bronze.read()
+    if bronze.isEmpty() and warehouse.silver.exists():
+        return report("silver", warehouse.silver.spec.name, bronze_rows=0, silver_rows=0)
+    return load_silver(bronze, warehouse.silver, scorer)
+
+
 def run_steps(
     warehouse: Warehouse,
     steps: Sequence[str] | None = None,
@@ -57,7 +65,7 @@ def run_steps(
     jobs: dict[str, Callable[[], JobReport]] = {
         "setup": lambda: set_up(warehouse),
         "bronze": lambda: load_bronze(log, warehouse.bronze),
-        "silver": lambda: load_silver(warehouse.bronze.read(), warehouse.silver, scorer),
+        "silver": lambda: rebuild_silver(warehouse, scorer),
         "gold": lambda: load_gold(warehouse.silver.read(), warehouse),
         "daily": lambda: upsert_days(warehouse.silver.read(), warehouse.daily),
     }

@@ -34,9 +34,13 @@ class BronzeIngest:
 
 
 class SilverUpsert:
-    """Merges arriving messages into Silver. A replayed fetch does not outrank itself, so it changes nothing."""
+    """Merges arriving messages into Silver. A replayed fetch does not outrank itself, so it changes nothing.
+
+    The messages are first appended to Bronze, so that a later rebuild of Silver from there loses none of them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, scorer: Scorer):
+        self._bronze = StoredTable(spark, root, BRONZE)
         self._silver = StoredTable(spark, root, SILVER)
         self._scorer = scorer
         self._progress = f"{root}/progress/{SILVER.name}"
@@ -45,7 +49,9 @@ class SilverUpsert:
         return for_each_batch(accepted_messages(log).select(RECORD_FIELDS), self.apply, self._progress, every)
 
     def apply(self, records: DataFrame, label: str) -> None:
-        merge_into_silver(records, self._silver, self._scorer)
+        self._bronze.append(records.withColumn("processed_at", F.current_timestamp()), label)
+        with self._silver.listed_once():
+            merge_into_silver(records, self._silver, self._scorer)
 
     def read(self) -> DataFrame:
         return self._silver.read_or_empty()

@@ -4,7 +4,10 @@ import pytest
 
 from moodlake import schemas
 from moodlake.cli import main
+from moodlake.plans.silver import COMMENT_COLUMNS
 from moodlake.sources.tables import table_path
+from tests.building import log_of
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -39,6 +42,19 @@ def test_from_saved_responses_to_the_dashboard(spark, call, warehouse, sample_ta
     assert headline.total_comments == warehouse.silver.read().count() > 0
 
 
+def test_what_was_followed_outlasts_a_run_over_an_empty_log(spark, call, warehouse, sample_tables, tmp_path):
+    data_dir = sample_tables("sf0.001")
+    options = ("--warehouse", warehouse.root, "--word-weights", table_path(data_dir, schemas.EMOTION_MODEL))
+    call("collect", "--log-folder", tmp_path / "log", "--pages", table_path(data_dir, schemas.THREAD_PAGES))
+    call("follow", *options, "--log-folder", tmp_path / "log")
+    followed = rows_of(warehouse.silver.read().select(COMMENT_COLUMNS))
+
+    log_of(spark).write.parquet(str(tmp_path / "empty"))
+    call("run", *options, "--log-folder", tmp_path / "empty")
+    call("run", *options, "--steps", "silver")
+    assert followed and rows_of(warehouse.silver.read().select(COMMENT_COLUMNS)) == followed
+
+
 def test_mistakes_and_failures_set_the_status(call, warehouse):
     store = ("--warehouse", warehouse.root)
     assert "Unknown steps: tin" in call("run", *store, "--steps", "setup,tin", status=2)

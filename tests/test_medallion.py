@@ -7,10 +7,11 @@ import pytest
 from moodlake.plans import sql
 from moodlake.plans.medallion import STEPS, InvalidRun, RunFailed, audit_tables, daily_overview, run_steps
 from moodlake.plans.runs import RunLog
+from moodlake.plans.silver import load_silver
 from moodlake.schemas import EMOTION_MODEL, TOPIC_MESSAGES
 from moodlake.scoring.word_weights import WordWeightScorer
 from moodlake.sources.tables import read_table
-from tests.building import fetch, log_of
+from tests.building import bronze_of, fetch, log_of
 from tests.comparing import assert_matches_sql, rows_of
 from tests.failing import failing_writes
 
@@ -47,6 +48,12 @@ def test_a_run_over_an_empty_log_completes_with_empty_tables(spark, warehouse, s
     assert rows_of(audit_tables(warehouse).select("row_count", "written_by_run")) == [(0, 1)] * 7
 
 
+def test_an_empty_bronze_does_not_empty_silver(spark, warehouse, scorer):
+    load_silver(bronze_of(spark, fetch("a")), warehouse.silver, scorer)
+    run_steps(warehouse, ["setup", "bronze", "silver"], log_of(spark), scorer)
+    assert warehouse.silver.read().count() == 1
+
+
 def test_a_run_is_on_record_while_it_is_running(spark, warehouse, scorer):
     seen = []
 
