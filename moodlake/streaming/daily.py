@@ -45,10 +45,15 @@ class DailyStatistics:
         return for_each_batch(bronze.select(RECORD_FIELDS), self.apply, self._progress, every)
 
     def apply(self, records: DataFrame, label: str) -> None:
+        with self._fetches.listed_once(), self._sums.listed_once():
+            self._correct_sums(self._store_newer(records, label), label)
+
+    def _store_newer(self, records: DataFrame, label: str) -> DataFrame:
         newer = clean_fetches(newer_fetches(records, self._fetches))
         replaced = F.struct(*[F.col("stored")[name].alias(name) for name in _CONTRIBUTION])
-        changes = self._fetches.merge(newer.select(*COUNTED_FETCHES.columns, replaced.alias("replaced")), label).rows
+        return self._fetches.merge(newer.select(*COUNTED_FETCHES.columns, replaced.alias("replaced")), label).rows
 
+    def _correct_sums(self, changes: DataFrame, label: str) -> None:
         both = F.array(_as_sums(F.struct(*_CONTRIBUTION), 1), _as_sums(F.col("replaced"), -1))
         differences = changes.select(F.inline(both)).dropna(subset=DAY_KEY)
         before = self._sums.read_matching(differences.select(DAY_KEY))

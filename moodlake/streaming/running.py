@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodlake.sources.scratch import Scratch
@@ -53,3 +54,15 @@ def for_each_update(
         apply(empty_table(spark, changed.schema.toNullable()).union(changed).hint("rebalance"))
 
     return writer(aggregates, progress, every).outputMode("update").foreachBatch(regroup_and_apply).start()
+
+
+def extent(rows: DataFrame, low: Column, high: Column) -> tuple[Column, Column]:
+    """The least `low` and the greatest `high` of a batch, as constants that a scan can skip files by."""
+    least, greatest = rows.agg(F.min(low), F.max(high)).first()
+    return F.lit(least).cast("long"), F.lit(greatest).cast("long")
+
+
+def time_extent(rows: DataFrame, instant: str, before: int = 0, after: int = 0) -> tuple[Column, Column]:
+    """The `extent` of a column of instants, widened by so many microseconds."""
+    first, last = extent(rows, F.unix_micros(instant) - before, F.unix_micros(instant) + after)
+    return F.timestamp_micros(first), F.timestamp_micros(last)

@@ -13,7 +13,7 @@ from moodlake.operators.joins import lookup_join
 from moodlake.schemas import LONG, STRING, TIMESTAMP, TableSpec, struct_of
 from moodlake.sources.scratch import Scratch
 from moodlake.sources.stored import DELETED, StoredTable
-from moodlake.streaming.running import for_each_batch
+from moodlake.streaming.running import extent, for_each_batch, time_extent
 
 _SPAN = {
     "author": STRING,
@@ -34,6 +34,7 @@ class AuthorSessions:
 
     Time is cut into slots as long as the gap. An author's comments in one slot are always in one session, so
     they are added up before anything is sorted: even a flooding account has one row per slot and no more.
+    A batch reads only the stored sessions and visits from the stretch of time that it can affect.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: int = 30 * MINUTE):
@@ -49,8 +50,8 @@ class AuthorSessions:
 
     def apply(self, comments: DataFrame, label: str) -> None:
         comments = comments.withColumn("slot", period_number(F.col("published_at"), self._gap))
-        self._visits.append(comments.select(AUTHOR_VISITS.columns).dropna().distinct(), label)
-        with Scratch(comments.sparkSession) as scratch:
+        with self._visits.listed_once(), self._sessions.listed_once(), Scratch(comments.sparkSession) as scratch:
+            self._visits.append(comments.select(AUTHOR_VISITS.columns).dropna().distinct(), label)
             spans = scratch.materialize(self._affected_spans(comments))
             absorbed = spans.where(~F.col("is_new") & (F.col("session_start") != F.col("joint_start")))
             removals = absorbed.select(*AUTHOR_SESSIONS.key, F.lit(True).alias(DELETED))
@@ -67,7 +68,9 @@ class AuthorSessions:
             F.count("*").alias("comments"),
             F.count_if(is_negative()).alias("negative_count"),
         )
-        stored = self._sessions.read_matching(comments.select("author"))
+        first, last = time_extent(comments, "published_at", self._gap, self._gap)
+        in_reach = (F.col("session_end") >= first) & (F.col("session_start") <= last)
+        stored = self._sessions.read_matching(comments.select("author"), in_reach)
         spans = slots.select(*_SPAN, F.lit(True).alias("is_new")).union(stored.select(*_SPAN, F.lit(False)))
 
         in_order = Window.partitionBy("author").orderBy("session_start", "is_new")
@@ -89,8 +92,9 @@ class AuthorSessions:
         )
         first_slot, last_slot = (period_number(F.col(end), self._gap) for end in ("session_start", "session_end"))
         slots = sessions.select(*key, F.explode(F.sequence(first_slot, last_slot)).alias("slot"))
+        visits = self._visits.read().where(F.col("slot").between(*extent(spans, first_slot, last_slot)))
         videos = (
-            lookup_join(self._visits.read(), slots, ["author", "slot"], ["video_id"], "inner")
+            lookup_join(visits, slots, ["author", "slot"], ["video_id"], "inner")
             .groupBy(key)
             .agg(F.count_distinct("video_id").alias("videos"))
         )

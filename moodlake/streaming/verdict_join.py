@@ -12,7 +12,7 @@ from moodlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, struct_
 from moodlake.session import run_together
 from moodlake.sources.messages import accepted_messages
 from moodlake.sources.stored import StoredTable
-from moodlake.streaming.running import for_each_batch
+from moodlake.streaming.running import for_each_batch, time_extent
 
 _PLACE = ["shard", "msg_offset"]
 _MESSAGE = {"shard": LONG, "msg_offset": LONG, "comment_id": STRING}
@@ -28,7 +28,8 @@ class VerdictJoin:
     """A verdict matches a message of its comment that was appended at most `patience` microseconds before it.
 
     Spark's own outer join of two streams needs a watermark, which drops late rows and holds back the last
-    messages. Here both sides are stored, and every batch adds the pairs in which it has a part.
+    messages. Here both sides are stored, and every batch adds the pairs in which it has a part. It
+    reads only the stored rows from its own stretch of time, however far back that lies.
     """
 
     def __init__(self, spark: SparkSession, root: str, patience: int = HOUR):
@@ -48,15 +49,18 @@ class VerdictJoin:
         verdicts = arrivals.where(~is_message).select("comment_id", *_VERDICT)
         verdicts = verdicts.withColumn("row_no", F.monotonically_increasing_id())
 
-        earlier_verdicts = self._verdicts.read_matching(messages.select("comment_id"))
-        earlier_messages = self._messages.read_matching(verdicts.select("comment_id"))
-        pairs = self._pairs(messages, verdicts.unionByName(earlier_verdicts))
-        # The pairs go first. Until they are stored, the two sides must still be without this batch.
-        self._matches.append(pairs.unionByName(self._pairs(earlier_messages, verdicts)), label)
-        run_together(
-            arrivals.sparkSession,
-            [lambda: self._messages.append(messages, label), lambda: self._verdicts.append(verdicts, label)],
-        )
+        with self._messages.listed_once(), self._verdicts.listed_once():
+            answered = F.col("scored_at").between(*time_extent(messages, "appended_at", after=self._patience))
+            awaited = F.col("appended_at").between(*time_extent(verdicts, "scored_at", before=self._patience))
+            earlier_verdicts = self._verdicts.read_matching(messages.select("comment_id"), answered)
+            earlier_messages = self._messages.read_matching(verdicts.select("comment_id"), awaited)
+            pairs = self._pairs(messages, verdicts.unionByName(earlier_verdicts))
+            # The pairs go first. Until they are stored, the two sides must still be without this batch.
+            self._matches.append(pairs.unionByName(self._pairs(earlier_messages, verdicts)), label)
+            run_together(
+                arrivals.sparkSession,
+                [lambda: self._messages.append(messages, label), lambda: self._verdicts.append(verdicts, label)],
+            )
 
     def read(self) -> DataFrame:
         """Every matching pair, and one row without a verdict for each message that has none so far."""

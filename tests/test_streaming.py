@@ -1,9 +1,12 @@
 """Every stream ends with the table that SQL gives over all input, however it arrives and wherever the job stops."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from moodlake import schemas
 from moodlake.sources import stored
@@ -12,8 +15,9 @@ from moodlake.streaming import queries, sql
 from moodlake.streaming.daily import DailyStatistics
 from moodlake.streaming.layers import BronzeIngest
 from moodlake.streaming.sessions import AuthorSessions
-from tests.building import add_file, bronze_of, comment, comments_of, fetch, utc
-from tests.comparing import assert_matches_sql, rows_of
+from moodlake.streaming.verdict_join import VerdictJoin
+from tests.building import add_file, bronze_of, comment, comments_of, fetch, frame, utc
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 from tests.failing import failing_writes
 from tests.odd_tables import odd_rows
 
@@ -100,3 +104,51 @@ def test_a_late_comment_joins_two_sessions_and_a_replayed_batch_changes_nothing(
         (utc("2026-01-05 11:00"), 3, 2),
         (utc("2026-01-05 11:30:00.000001"), 1, 1),
     ]
+
+
+def arrivals(spark, sent=(), scored=()):
+    """Messages of one comment and verdicts on it, at the given times of one day."""
+    messages = [(0, offset, "a", utc(f"2026-01-05 {at}"), None, None, None) for offset, at in sent]
+    verdicts = [(None, None, "a", None, "joy", 0.5, utc(f"2026-01-05 {at}")) for at in scored]
+    columns = "shard long, msg_offset long, comment_id string, appended_at timestamp, emotion_label string"
+    return frame(spark, messages + verdicts, f"{columns}, emotion_score double, scored_at timestamp")
+
+
+@pytest.fixture
+def pushed_filters(configure, monkeypatch):
+    """The filters that reach the files in the plans of all writes, as text."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    found, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        found.extend(re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return lambda: " ".join(found)
+
+
+def test_a_flood_on_one_comment_is_paired_by_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 16)
+    job = VerdictJoin(spark, str(tmp_path))
+    job.apply(arrivals(spark, enumerate(["10:00"] * 2000), ["10:30"] * 2000).coalesce(1), "flood")
+    written = spark.read.parquet(*map(str, tmp_path.glob("matched_verdicts/*")))
+    sizes = [size for _, size in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4_000_000 and max(sizes) < 4_000_000 / 4
+
+
+def test_late_rows_find_their_partners_through_a_time_filter(spark, tmp_path, pushed_filters):
+    job = VerdictJoin(spark, str(tmp_path))
+    job.apply(arrivals(spark, [(1, "08:00"), (2, "20:00")], ["03:00", "03:00:01"]), "first")
+    job.apply(arrivals(spark, [(3, "02:00")], ["09:00"]), "late")
+    matched = rows_of(job.read().select("msg_offset", "scored_at"))
+    assert matched == [(1, utc("2026-01-05 09:00")), (2, None), (3, utc("2026-01-05 03:00"))]
+    assert "LessThanOrEqual(scored_at," in pushed_filters() and "GreaterThanOrEqual(appended_at," in pushed_filters()
+
+
+def test_sessions_are_extended_through_a_time_filter(spark, tmp_path, pushed_filters):
+    job = AuthorSessions(spark, str(tmp_path))
+    for batch, at in enumerate(["11:00", "20:00", "10:30", "11:30", "10:00"]):
+        job.apply(comments_of(spark, comment(at, video_id=at, published_at=utc(f"2026-01-05 {at}"))), f"batch{batch}")
+    assert rows_of(job.read().select("comments", "videos")) == [(1, 1), (4, 4)]
+    assert "GreaterThanOrEqual(session_end," in pushed_filters() and "GreaterThanOrEqual(slot," in pushed_filters()
