@@ -12,7 +12,7 @@ from moodlake.functions.numbers import fraction_order
 from moodlake.functions.sentiment import count_sentiments, is_emotion, net_sentiment, sentiment_label
 from moodlake.functions.text import clean_text, hashtags, linked_hosts, named_author, words
 from moodlake.operators.counting import total
-from moodlake.operators.ranking import commonest, first_rows
+from moodlake.operators.ranking import commonest, first_rows, greatest_row
 from moodlake.scoring import Scorer
 from moodlake.scoring.verdicts import latest_verdicts
 
@@ -50,13 +50,15 @@ def host_totals(fetches: DataFrame) -> DataFrame:
 
 
 def edit_shifts(bronze: DataFrame, scorer: Scorer) -> DataFrame:
-    """Edited comments by the sentiment of their first and of their latest text. Only those two texts are scored."""
-    fetch = F.struct("fetched_at", "like_count", "text")
+    """Edited comments by the sentiment of their first and of their latest text. Only those two texts are scored.
+
+    Rows fetched at one instant are one snapshot, the row that Silver would keep. So they are never an edit.
+    """
+    timed = bronze.withColumn("fetched_at", parse_instant(F.col("fetched_at"))).dropna(subset=["fetched_at", "text"])
     comments = (
-        bronze.withColumn("fetched_at", parse_instant(F.col("fetched_at")))
-        .where(F.col("fetched_at").isNotNull() & F.col("text").isNotNull())
+        greatest_row(timed, ["comment_id", "fetched_at"], ["like_count", "text"])
         .groupBy("comment_id")
-        .agg(F.min(fetch)["text"].alias("before"), F.max(fetch)["text"].alias("after"))
+        .agg(F.min_by("text", "fetched_at").alias("before"), F.max_by("text", "fetched_at").alias("after"))
         .where(F.col("before") != F.col("after"))
     )
     for version in ("before", "after"):

@@ -100,17 +100,20 @@ def scorer_accuracy(comments: DataFrame, reviews: DataFrame, scorers: Mapping[st
 
 
 def script_accuracy(comments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Scored comments by the script they are written in, and the model's accuracy on those that people labelled."""
+    """All comments by the script they are written in, and how the model does on those that it gave an emotion.
+
+    Of the `scored` comments, `neutral_share` were called neutral. `accuracy` is over those that people `labelled` too.
+    """
     script = script_kind(F.col("text_cleaned")).alias("script")
     return (
-        comments.where(is_emotion())
-        .select("comment_id", "emotion_label", script)
+        comments.select("comment_id", F.when(is_emotion(), F.col("emotion_label")).alias("emotion_label"), script)
         .join(human_labels(reviews), "comment_id", "left")
         .groupBy("script")
         .agg(
             F.count("*").alias("comments"),
+            F.count("emotion_label").alias("scored"),
             _share(F.col("emotion_label") == "neutral").alias("neutral_share"),
-            F.count("human_label").alias("labelled"),
+            F.count_if(is_emotion() & F.col("human_label").isNotNull()).alias("labelled"),
             _share(F.col("emotion_label") == F.col("human_label")).alias("accuracy"),
         )
     )
@@ -182,17 +185,19 @@ def backlog(bronze: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def verdict_delays(bronze: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per day on which comments first landed, the seconds until their first verdict. Unscored ones are left out."""
+    """Per day, the comments that first landed, how many are still `waiting`, and the others' seconds to a verdict."""
     landed = bronze.groupBy("comment_id").agg(F.min("processed_at").alias("landed_at"))
     scored = scores.groupBy("comment_id").agg(F.min("scored_at").alias("scored_at"))
     delay = periods_between(F.col("landed_at"), F.col("scored_at"), SECOND)
-    histogram = (
-        landed.join(scored, "comment_id")
+    histogram = materialize(
+        landed.join(scored, "comment_id", "left")
         .groupBy(utc_date(F.col("landed_at")).alias("landed_date"), delay.alias("delay"))
         .count()
     )
+    waiting = F.when(F.col("delay").isNull(), F.col("count")).otherwise(0)
+    days = histogram.groupBy("landed_date").agg(F.sum("count").alias("comments"), F.sum(waiting).alias("waiting"))
     percents = {"median_delay": 50, "p95_delay": 95, "max_delay": 100}
-    return exact_percentiles(materialize(histogram), ["landed_date"], "delay", percents, {"comments": F.col("count")})
+    return days.join(exact_percentiles(histogram, ["landed_date"], "delay", percents), "landed_date", "left")
 
 
 def spot_checks(comments: DataFrame, per_stratum: int = 50, seed: int = 0) -> DataFrame:

@@ -240,7 +240,10 @@ def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often an edit changes a comment's sentiment, which shows whether scoring it again is worthwhile."""
+    """How often an edit changes a comment's sentiment, which shows whether scoring it again is worthwhile.
+
+    Texts are scored as in Silver, by their first 512 words, so an edit beyond those cannot change the sentiment.
+    """
     scorer = WordWeightScorer(read_table(spark, data_dir, schemas.EMOTION_MODEL))
     return content.edit_shifts(_bronze(spark, data_dir), scorer)
 
@@ -269,7 +272,10 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of the outside model beside that of the two cheap scorers, to decide whether they would do."""
+    """The accuracy of the outside model beside that of the two cheap scorers, to decide whether they would do.
+
+    The word weights see the first 512 words of a comment, as they do in Silver.
+    """
     scorers = {
         "lexicon": LexiconScorer(read_table(spark, data_dir, schemas.EMOTION_LEXICON)),
         "word_weights": WordWeightScorer(read_table(spark, data_dir, schemas.EMOTION_MODEL)),
@@ -301,7 +307,10 @@ def rescoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verdict_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each day's comments wait for the outside model, to know when sentiment figures are complete."""
+    """How long each day's comments wait for the outside model, to know when sentiment figures are complete.
+
+    A day is complete once none is `waiting`. A day without any verdict has null delays.
+    """
     return model_quality.verdict_delays(_bronze(spark, data_dir), read_table(spark, data_dir, schemas.EMOTION_SCORES))
 
 

@@ -247,8 +247,10 @@ FROM counted GROUP BY host"""
 
 EDIT_SENTIMENT_SHIFTS = f"""
 WITH timed AS (SELECT *, {instant("fetched_at")} AS fetched FROM fetched_comments
-               WHERE fetched IS NOT NULL AND text IS NOT NULL),
-edited AS (SELECT comment_id AS id, list(text ORDER BY fetched, like_count NULLS FIRST, text) AS history
+               WHERE fetched IS NOT NULL AND text IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY comment_id, fetched
+                                          ORDER BY like_count DESC NULLS LAST, text DESC) = 1),
+edited AS (SELECT comment_id AS id, list(text ORDER BY fetched) AS history
            FROM timed GROUP BY 1 HAVING history[1] <> history[-1]),
 versions AS (SELECT DISTINCT text AS comment_id, text FROM edited, unnest(history) held(text)),
 judged AS (SELECT comment_id AS text, {SENTIMENT} AS sentiment FROM {model_verdicts(with_cleaned_text("versions"))})
@@ -308,12 +310,13 @@ WHERE comment_id IN (SELECT comment_id FROM scored_comments WHERE {IS_EMOTION})
 
 ACCURACY_BY_SCRIPT = rf"""
 WITH spelt AS (SELECT *, regexp_replace(coalesce(text_cleaned, ''), '\P{{L}}', '', 'g') AS letters,
-                      regexp_replace(letters, '\p{{Latin}}', '', 'g') AS others
-               FROM scored_comments WHERE {IS_EMOTION})
+                      regexp_replace(letters, '\p{{Latin}}', '', 'g') AS others,
+                      CASE WHEN {IS_EMOTION} THEN emotion_label END AS verdict
+               FROM scored_comments)
 SELECT CASE WHEN letters = '' THEN 'no_letters' WHEN others = '' THEN 'latin' WHEN others = letters THEN 'other'
             ELSE 'mixed' END AS script,
-       count(*) AS comments, avg((emotion_label = 'neutral')::INTEGER) AS neutral_share,
-       count(human_label) AS labelled, avg((emotion_label = human_label)::INTEGER) AS accuracy
+       count(*) AS comments, count(verdict) AS scored, avg((verdict = 'neutral')::INTEGER) AS neutral_share,
+       count(verdict = human_label) AS labelled, avg((verdict = human_label)::INTEGER) AS accuracy
 FROM spelt LEFT JOIN {HUMAN_LABELS} USING (comment_id) GROUP BY 1"""
 
 EMOTION_DRIFT = f"""
@@ -342,9 +345,10 @@ FROM kept LEFT JOIN {LATEST_VERDICTS} USING (comment_id) WHERE reason IS NOT NUL
 VERDICT_DELAY = f"""
 WITH delays AS (SELECT timezone('UTC', min(processed_at))::DATE AS landed_date,
                        {periods_between("min(processed_at)", "min(scored_at)", 1)} AS seconds
-                FROM fetched_comments JOIN emotion_scores USING (comment_id) GROUP BY comment_id)
-SELECT landed_date, count(*) AS comments, list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_delay,
-       list(seconds ORDER BY seconds)[(95 * count(*) + 99) // 100] AS p95_delay, max(seconds) AS max_delay
+                FROM fetched_comments LEFT JOIN emotion_scores USING (comment_id) GROUP BY comment_id)
+SELECT landed_date, count(*) AS comments, count(*) - count(seconds) AS waiting,
+       list(seconds ORDER BY seconds)[(count(seconds) + 1) // 2] AS median_delay,
+       list(seconds ORDER BY seconds)[(95 * count(seconds) + 99) // 100] AS p95_delay, max(seconds) AS max_delay
 FROM delays GROUP BY 1"""
 
 # Ingestion
