@@ -79,7 +79,7 @@ def author_dimension(comments: DataFrame) -> DataFrame:
 
 
 def one_key_per_video(videos: DataFrame) -> DataFrame:
-    """A video dimension from elsewhere, in which a video stored under several keys keeps the smallest."""
+    """One row per video of a dimension: of those that are stored under several keys, the one with the smallest."""
     first = F.min(F.struct("video_sk", *VIDEO_PLACEHOLDERS))
     return videos.groupBy("video_id").agg(first.alias("first")).select("video_id", "first.*")
 
@@ -107,6 +107,6 @@ def merge_video_details(comments: DataFrame, catalog: DataFrame, videos: StoredT
 
 def with_previous_keys(videos: DataFrame, before: DataFrame) -> DataFrame:
     """The video dimension beside the keys of an earlier state of it, to show that a merge kept them."""
-    previous = before.select("video_id", F.col("video_sk").alias("previous_sk"))
+    previous = before.groupBy("video_id").agg(F.min("video_sk").alias("previous_sk"))
     compared = null_safe_join(videos, previous, ["video_id"]).withColumn("is_new", F.col("previous_sk").isNull())
     return compared.select("video_id", "video_sk", "previous_sk", *VIDEO_PLACEHOLDERS, "is_new")

@@ -187,13 +187,14 @@ def gold_incremental_load(spark: SparkSession, data_dir: str, cut_off: datetime
 def dim_video_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a copy of the known videos with new videos and with the details found by searches.
 
-    A listed title or channel replaces the stored one. No video is removed or renumbered.
+    A listed title or channel replaces the stored one. No video is removed or renumbered. A video that is stored
+    under several keys keeps them all, and is returned under the smallest.
     """
     videos = Warehouse.in_shared_folder(spark).star().videos
-    before = videos.replace(dimensions.one_key_per_video(read_table(spark, data_dir, KNOWN_VIDEOS))).rows
+    before = videos.replace(read_table(spark, data_dir, KNOWN_VIDEOS)).rows
     catalog = latest_listings(read_table(spark, data_dir, SEARCH_PAGES))
     dimensions.merge_video_details(read_table(spark, data_dir, SCORED_COMMENTS), catalog, videos)
-    return dimensions.with_previous_keys(videos.read(), before)
+    return dimensions.with_previous_keys(dimensions.one_key_per_video(videos.read()), before)
 
 
 def daily_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
