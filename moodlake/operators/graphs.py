@@ -5,6 +5,7 @@ Every pass is written to the shared folder, so a lost executor costs at most one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -19,6 +20,7 @@ from moodlake.session import shuffle_partitions
 from moodlake.sources.scratch import Scratch, materialize
 
 _HOPS_PER_PASS = 4
+_OPEN_FRONTIERS = 4
 
 
 def _store(scratch: Scratch, rows: DataFrame, **figures: Column) -> tuple[DataFrame, Counts]:
@@ -142,28 +144,45 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     `seeds` has the columns `node` and `origin`. A node with one predecessor lies on a chain that hangs from an
     anchor: a seed, or a junction of several predecessors. Chains are climbed by pointer doubling, in a number
-    of passes that grows with the logarithm of their length. Only junctions need a search step by step.
+    of passes that grows with the logarithm of their length. The anchors then form a smaller graph, in which chains
+    that part and meet again are one edge. It is treated in the same way for as long as that halves the junctions.
+    Only what remains needs a search step by step.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = edges.where(F.col("source") != F.col("target"))
-        nodes, counts = _store(scratch, _classify(edges, seeds), junctions=F.count_if("is_junction"))
-        chains = _climb_chains(nodes, scratch)
+        routes = _routes(edges.withColumn("steps", F.lit(1).cast("long")), seeds, scratch)
+        return materialize(routes.select("node", "route.*"))
 
-        start = F.struct(F.lit(0).cast("long").alias("steps"), "origin")
-        routes = nodes.where(F.col("origin").isNotNull()).select(F.col("node").alias("anchor"), start.alias("route"))
-        if counts["junctions"]:
-            routes = _search_junctions(routes, scratch.materialize(_shortcuts(edges, nodes, chains)), scratch)
 
-        reached = lookup_join(chains, routes, ["anchor"], ["node"], "inner")
-        steps = F.col("route.steps") + F.col("steps")
-        return materialize(reached.select("node", steps.alias("steps"), "route.origin"))
+def _routes(edges: DataFrame, seeds: DataFrame, scratch: Scratch, junctions_before: float = math.inf) -> DataFrame:
+    """The best `route` of each `node`, a struct of `steps` and `origin`, over edges that take so many `steps`."""
+    edges = edges.where(F.col("source") != F.col("target"))
+    nodes, counts = _store(scratch, _classify(edges, seeds), junctions=F.count_if("is_junction"))
+    chains = _climb_chains(nodes, scratch)
+
+    start = F.struct(F.lit(0).cast("long").alias("steps"), "origin")
+    routes = nodes.where(F.col("origin").isNotNull()).select("node", start.alias("route"))
+    if counts["junctions"]:
+        shortcuts = scratch.materialize(_shortcuts(edges, nodes, chains))
+        starts = routes.join(shortcuts.select(F.col("source").alias("node")).distinct(), "node", "left_semi")
+        if 2 * counts["junctions"] <= junctions_before:
+            found = _routes(shortcuts, starts.select("node", "route.origin"), scratch, counts["junctions"])
+        else:
+            found = _search(shortcuts, starts, scratch)
+        routes = routes.union(scratch.materialize(found.where(F.col("route.steps") > 0)))
+    reached = lookup_join(chains, routes.toDF("anchor", "route"), ["anchor"], ["node"], "inner")
+    return reached.select("node", _extended_route())
+
+
+def _extended_route() -> Column:
+    return F.struct((F.col("route.steps") + F.col("steps")).alias("steps"), "route.origin").alias("route")
 
 
 def _classify(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The nodes that can be entered: `origin` is set for seeds, and `parent` is the predecessor of the others."""
+    """The nodes that can be entered: `origin` is set for seeds, and the others are `steps` from their `parent`."""
     entries = edges.withColumnRenamed("target", "node").unionByName(seeds, allowMissingColumns=True)
     return entries.groupBy("node").agg(
         F.min("source").alias("parent"),
+        F.min("steps").alias("steps"),
         F.min("origin").alias("origin"),
         (F.min("origin").isNull() & (F.min("source") != F.max("source"))).alias("is_junction"),
     )
@@ -175,7 +194,7 @@ def _climb_chains(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     pointers = nodes.select(
         "node",
         F.when(climbing, F.col("parent")).otherwise(F.col("node")).alias("anchor"),
-        climbing.cast("long").alias("steps"),
+        F.when(climbing, F.col("steps")).otherwise(0).alias("steps"),
         climbing.alias("climbing"),
     )
     climbers = None
@@ -194,23 +213,35 @@ def _climb_chains(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _shortcuts(edges: DataFrame, nodes: DataFrame, chains: DataFrame) -> DataFrame:
-    """The fewest `steps` from each `anchor` to each junction `target` that one of its chains enters."""
+    """An edge of the fewest `steps` from each anchor to each junction that one of its chains enters."""
     junctions = nodes.where("is_junction").select(F.col("node").alias("target"))
     entering = lookup_join(edges.distinct(), junctions, ["target"], ["source"], "left_semi")
-    anchored = lookup_join(entering, chains.withColumnRenamed("node", "source"), ["source"], ["target"], "inner")
-    return anchored.groupBy("anchor", "target").agg((F.min("steps") + 1).alias("steps"))
+    anchored = lookup_join(entering, chains.toDF("source", "anchor", "climbed"), ["source"], ["target"], "inner")
+    fewest = F.min(F.col("climbed") + F.col("steps")).alias("steps")
+    return anchored.groupBy("anchor", "target").agg(fewest).withColumnRenamed("anchor", "source")
+
 
+def _search(edges: DataFrame, frontier: DataFrame, scratch: Scratch) -> DataFrame:
+    """Extend the best `route` of each `node` along the edges until none improves.
 
-def _search_junctions(routes: DataFrame, shortcuts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Extend the best `route` of each `anchor` along the shortcuts until none improves."""
-    routes = routes.withColumn("improved", F.lit(True))
+    A pass writes only the routes that it improved. These tables are merged like the digits of a binary counter,
+    so that few are open at any time and a route is rewritten once for each doubling of the passes.
+    """
+
+    def best(*tables: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, tables).groupBy("node").agg(F.min("route").alias("route"))
+
+    known: dict[int, DataFrame] = {}
     while True:
-        longer = F.struct((F.col("route.steps") + F.col("steps")).alias("steps"), "route.origin")
-        offers = lookup_join(shortcuts, routes.where("improved"), ["anchor"], ["target"], "inner").select(
-            "target", longer, F.lit(True)
-        )
-        known = routes.select("anchor", "route", F.lit(False).alias("improved"))
-        best = known.union(offers).groupBy("anchor").agg(F.min(F.struct("route", "improved")).alias("best"))
-        routes, counts = _store(scratch, best.select("anchor", "best.*"), improved=F.count_if("improved"))
-        if not counts["improved"]:
-            return routes.drop("improved")
+        merged, passes = frontier, 1
+        while passes in known:
+            merged, passes = merged.union(known.pop(passes)), 2 * passes
+        known[passes] = scratch.materialize(best(merged)) if passes > _OPEN_FRONTIERS else merged
+
+        left = lookup_join(edges, frontier.toDF("source", "route"), ["source"], ["target"], "inner")
+        offers = best(left.select(F.col("target").alias("node"), _extended_route()))
+        earlier = reduce(DataFrame.union, known.values()).toDF("known_node", "known_route")
+        no_better = (F.col("node") == F.col("known_node")) & (F.col("route") >= F.col("known_route"))
+        frontier, counts = _store(scratch, offers.join(earlier, no_better, "left_anti"))
+        if not counts["rows"]:
+            return best(*known.values())

@@ -6,7 +6,9 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from moodlake.operators import set_similarity
 from moodlake.operators.graphs import connected_components, nearest_seeds, pagerank
 from moodlake.operators.set_similarity import Similarity, similar_sets
 from moodlake.sources.scratch import Scratch
@@ -69,10 +71,7 @@ def test_components_of_paths_stars_and_random_links(spark):
     assert rows_of(found) == sorted((node, min(group), len(group)) for node, group in members.items())
 
 
-def test_nearest_seeds_equal_a_breadth_first_search(spark):
-    unreachable_loop = path([500, 501, 502, 500]) | {(502, 503)}
-    edges = random_edges(range(40), 55) | path([0, *range(100, 130), 7]) | unreachable_loop
-    seeds = [(0, 9), (0, 8), (1, 3), (2, 5), (115, 1), (900, 2)]
+def assert_equals_breadth_first_search(spark, edges, seeds):
     reached, frontier, steps = {}, seeds, 0
     while frontier:
         nearest = dict(sorted(frontier, reverse=True))
@@ -84,6 +83,26 @@ def test_nearest_seeds_equal_a_breadth_first_search(spark):
     assert rows_of(found) == sorted((node, *route) for node, route in reached.items())
 
 
+def test_nearest_seeds_equal_a_breadth_first_search(spark):
+    unreachable_loop = path([500, 501, 502, 500]) | {(502, 503)}
+    edges = random_edges(range(40), 55) | path([0, *range(100, 130), 7]) | unreachable_loop
+    assert_equals_breadth_first_search(spark, edges, [(0, 9), (0, 8), (1, 3), (2, 5), (115, 1), (900, 2)])
+
+
+def test_chains_that_keep_parting_and_meeting_take_few_passes(spark, scratch_tables):
+    edges = path(range(0, 601, 2)) | path(range(601))
+    assert_equals_breadth_first_search(spark, edges, [(0, 0)])
+    assert len(scratch_tables) <= 16
+
+
+def test_a_deep_ladder_does_not_rewrite_the_plain_chains_beside_it(spark, scratch_tables):
+    ladder = {(2 * rung + one, 2 * rung + 2 + other) for rung in range(20) for one in (0, 1) for other in (0, 1)}
+    firsts = range(100, 4100, 2)
+    edges = ladder | {(first, first + 1) for first in firsts}
+    assert_equals_breadth_first_search(spark, edges, [(0, 1), (1, 0), *zip(firsts, firsts)])
+    assert sum(scratch_tables) < 3 * 2 * len(firsts)
+
+
 def test_a_long_chain_takes_few_passes(spark, scratch_tables):
     edges = frame(spark, path(range(1000)), EDGES)
     found = nearest_seeds(edges, frame(spark, [(0, 0)], "node int, origin int"))
@@ -113,3 +132,18 @@ def test_a_member_of_every_set_does_not_pair_them_all(spark, scratch_tables):
     found = similar_sets(frame(spark, memberships, MEMBERSHIPS), Similarity(5, Fraction(1, 20)))
     assert rows_of(found) == [(1, 2, 10, 10, 5)]
     assert max(scratch_tables) <= len(memberships)
+
+
+def test_a_member_that_does_pair_all_sets_is_spread_under_the_default_broadcast_limit(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 16)
+    task_sizes, join = [], set_similarity.many_to_many_join
+
+    def measured(*arguments):
+        joined = join(*arguments)
+        task_sizes.append([size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()])
+        return joined
+
+    monkeypatch.setattr(set_similarity, "many_to_many_join", measured)
+    memberships = frame(spark, [(name, "everywhere") for name in range(1000)], MEMBERSHIPS)
+    assert similar_sets(memberships, Similarity(1, Fraction(1))).count() == 1000 * 999 // 2
+    assert sum(task_sizes[0]) == 1000 * 1000 and max(task_sizes[0]) < 1000 * 1000 / 4
