@@ -51,6 +51,8 @@ def without_broadcast(configure: Callable[[str, object], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_tables() -> Callable[[str], str]:
     """The folder of sample tables for a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -50,6 +50,13 @@ def test_bronze_keeps_repeats_and_damaged_records_but_not_keyless_ones(spark, wa
         assert stored == [("7", None, run_time), ("a", 1, run_time), ("a", 1, run_time), ("b", None, run_time)]
 
 
+def test_a_number_in_a_text_field_is_spelt_as_spark_reads_it(spark, warehouse):
+    numbers = [b"12345678901234567890123", b"1.50", b"12345678901234567890.123"]
+    load_bronze(log_of(spark, *[b'{"comment_id": %b}' % number for number in numbers]), warehouse.bronze)
+    spelt = [("1.2345678901234567E19",), ("1.5",), ("12345678901234567890123",)]
+    assert rows_of(warehouse.bronze.read().select("comment_id")) == spelt
+
+
 def test_no_payload_can_stop_the_load(spark, warehouse):
     deep = b'{"comment_id": "deep", "like_count": ' + b"[" * 5000 + b"]" * 5000 + b"}"
     long_number = b'{"comment_id": "long", "like_count": ' + b"9" * 5000 + b"}"

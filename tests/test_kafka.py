@@ -6,7 +6,13 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from moodlake.plans import sql
 from moodlake.plans.bronze import load_bronze
@@ -14,7 +20,8 @@ from moodlake.plans.collection import publish_comments
 from moodlake.schemas import THREAD_PAGES, TOPIC_MESSAGES
 from moodlake.sources import messages
 from moodlake.sources.tables import read_table
-from tests.building import utc
+from moodlake.streaming.layers import BronzeIngest
+from tests.building import bronze_of, fetch, utc
 from tests.comparing import assert_matches_sql, rows_of
 
 APPENDED_AT = utc("2026-01-01")
@@ -36,6 +43,21 @@ def servers(spark, tmp_path, monkeypatch):
             (self.folder / uuid.uuid4().hex).write_text(json.dumps([row.value.decode() for row in rows]))
             return WriterCommitMessage()
 
+    class Subscription(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.topic = Topic(options, "subscribe")
+            self.batch_size = int(options["maxOffsetsPerTrigger"])
+
+        def initialOffset(self):
+            return {"taken": 0}
+
+        def read(self, start):
+            batch = list(self.readBetweenOffsets(start, {"taken": start["taken"] + self.batch_size}))
+            return iter(batch), {"taken": start["taken"] + len(batch)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.topic.read(None))[start["taken"] : end["taken"]])
+
     class FolderKafka(DataSource):
         def schema(self):
             return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -44,6 +66,10 @@ def servers(spark, tmp_path, monkeypatch):
             assert (self.options["startingOffsets"], self.options["endingOffsets"]) == ("earliest", "latest")
             return Topic(self.options, "subscribe")
 
+        def simpleStreamReader(self, schema):
+            assert self.options["startingOffsets"] == "earliest" and "endingOffsets" not in self.options
+            return Subscription(self.options)
+
         def writer(self, schema, overwrite):
             assert self.options["kafka.acks"] == "all"
             return Topic(self.options, "topic")
@@ -63,3 +89,15 @@ def test_comments_reach_bronze_through_a_topic(spark, servers, warehouse, odd_ta
     assert load_bronze(log, warehouse.bronze).counts["messages_read"] == sent.counts["messages_sent"]
     expected = f"FROM ({sql.COLLECT_COMMENTS}) WHERE comment_id IS NOT NULL"
     assert_matches_sql(warehouse.bronze.read().drop("processed_at"), expected, odd_tables)
+
+
+def test_a_topic_is_streamed_from_its_start_in_batches_of_the_given_size(spark, servers, tmp_path):
+    messages.send_to_topic(bronze_of(spark, *map(fetch, "abc")).coalesce(1), servers, "comments")
+    job = BronzeIngest(spark, str(tmp_path / "state"))
+    running = job.start(messages.stream_topic(spark, servers, "comments", messages_per_batch=2), every="1 second")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert [batch.numInputRows for batch in running.recentProgress if batch.numInputRows] == [2, 1]
+    assert rows_of(job.read().select("shard", "msg_offset", "comment_id")) == [(2, 40, "a"), (2, 41, "b"), (2, 42, "c")]
