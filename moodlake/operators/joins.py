@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodlake.operators.counting import total
 from moodlake.operators.sizes import fits_broadcast
-from moodlake.schemas import LONG, struct_of
 from moodlake.session import shuffle_partitions
-from moodlake.sources.tables import literal_table
 
 # A key is cut into pieces so small that an average partition holds this many of them.
 _PIECES_PER_PARTITION = 4
@@ -21,10 +20,15 @@ _HARMLESS_PAIRS = 10_000
 
 
 class HotKeys:
-    """Salts for the keys that would overload a partition. All other keys have the one salt 0."""
+    """Salts for the keys that would overload a partition. All other keys have the one salt 0.
 
-    def __init__(self, spark: SparkSession, heavy: Sequence[Row], key: Sequence[str], salt: str = "_salt"):
-        self._pieces = F.broadcast(literal_table(spark, heavy, struct_of(_hash=LONG, _pieces=LONG)))
+    The few hot keys are constants of the plan, so telling them from the rest takes no join.
+    """
+
+    def __init__(self, heavy: Sequence[Row], key: Sequence[str], salt: str = "_salt"):
+        self._hashes_by_pieces = defaultdict(list)
+        for row in heavy:
+            self._hashes_by_pieces[1 << (row["_pieces"] - 1).bit_length()].append(f"{row['_hash']}L")
         self._key = key
         self.salt = salt
 
@@ -32,32 +36,47 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         """Find them from a sample, which decides only where rows are joined, never which."""
         sample = rows.select(F.xxhash64(*key).alias("_hash")).sample(_SAMPLED_SHARE, seed=0)
-        return cls(rows.sparkSession, _heavy_keys(sample.groupBy("_hash").count(), F.col("count")), key)
+        return cls(_heavy_keys(sample.groupBy("_hash").count(), F.col("count")), key)
 
-    def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of salts that each row's key has."""
-        marked = rows.withColumn("_hash", F.xxhash64(*self._key)).join(self._pieces, "_hash", "left")
-        return marked.fillna({"_pieces": 1}).withColumnRenamed("_pieces", name).drop("_hash")
+    @classmethod
+    def of_each(cls, rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+        """The same for several keys of one column each, from a single scan."""
+        if not columns:
+            return {}
+        hashes = F.posexplode(F.array([F.xxhash64(name) for name in columns])).alias("column", "_hash")
+        counts = rows.sample(_SAMPLED_SHARE, seed=0).select(hashes).groupBy("column", "_hash").count()
+        heavy = _heavy_keys(counts, F.col("count"), len(columns))
+        return {name: cls([row for row in heavy if row.column == at], [name]) for at, name in enumerate(columns)}
+
+    def pieces(self) -> Column:
+        """The number of salts that a row's key has. It is a power of two, so a few sets of hashes tell it."""
+        key_hash = "xxhash64({})".format(", ".join(f"`{name}`" for name in self._key))
+        pieces = F.lit(1)
+        for number, hashes in sorted(self._hashes_by_pieces.items()):
+            pieces = F.when(F.expr(f"{key_hash} IN ({', '.join(hashes)})"), number).otherwise(pieces)
+        return pieces.cast("long")
 
     def spread(self, rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         """Give each row one of its key's salts. A hash picks it, so a retried task picks the same."""
-        return self._salted(rows, F.pmod(F.xxhash64(*by), F.col("_pieces")))
+        return rows.withColumn(self.salt, F.pmod(F.xxhash64(*by), self.pieces()))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row with every salt of its key."""
-        return self._salted(rows, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1)))
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0).cast("long"), self.pieces() - 1)))
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return self.with_pieces(rows, "_pieces").withColumn(self.salt, salt).drop("_pieces")
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[Column | str], how: str) -> DataFrame:
+        if not self._hashes_by_pieces:
+            return rows.join(lookup, list(self._key), how)
+        return self.spread(rows, spread_by).join(self.replicate(lookup), [*self._key, self.salt], how).drop(self.salt)
 
 
-def _heavy_keys(keys: DataFrame, work: Column) -> list[Row]:
+def _heavy_keys(keys: DataFrame, work: Column, joins: int = 1) -> list[Row]:
     """The keys that need more than one piece, with their number of `_pieces`.
 
-    Each has over 1 / (4 x partitions) of all work, so fewer than 4 x partitions rows are collected and
-    broadcast, whatever the size of the data.
+    Each has over 1 / (4 x partitions) of its join's work, so fewer than 4 x partitions rows per join are collected,
+    whatever the size of the data.
     """
-    share = F.try_divide(work, total(keys, F.sum(work)))
+    share = F.try_divide(work * joins, total(keys, F.sum(work)))
     pieces = F.ceil(share * (_PIECES_PER_PARTITION * shuffle_partitions(keys.sparkSession)))
     return keys.withColumn("_pieces", pieces).where(F.col("_pieces") > 1).collect()
 
@@ -78,8 +97,16 @@ def lookup_join(
     """
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, list(key), how)
-    hot = HotKeys.of(rows if keys_from is None else keys_from, key)
-    return hot.spread(rows, spread_by).join(hot.replicate(lookup), [*key, hot.salt], how).drop(hot.salt)
+    return HotKeys.of(rows if keys_from is None else keys_from, key).join(rows, lookup, spread_by, how)
+
+
+def star_join(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: Sequence[str]) -> DataFrame:
+    """A left `lookup_join` with each table on the column that it is listed under. The rows are sampled once for all."""
+    large = [] if fits_broadcast(rows) else [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot = HotKeys.of_each(rows, large)
+    for key, lookup in lookups.items():
+        rows = hot[key].join(rows, lookup, spread_by, "left") if key in hot else rows.join(lookup, key, "left")
+    return rows
 
 
 def many_to_many_join(
@@ -105,12 +132,11 @@ def many_to_many_join(
     if harmless and (fits_broadcast(left) or fits_broadcast(right)):
         return left.join(right, list(key))
 
-    spark = left.sparkSession
-    hot_left = HotKeys(spark, [row for row in heavy if row.left_rows >= row.right_rows], key, "_left_salt")
-    hot_right = HotKeys(spark, [row for row in heavy if row.left_rows < row.right_rows], key, "_right_salt")
+    hot_left = HotKeys([row for row in heavy if row.left_rows >= row.right_rows], key, "_left_salt")
+    hot_right = HotKeys([row for row in heavy if row.left_rows < row.right_rows], key, "_right_salt")
     salted_key = [*key, hot_left.salt, hot_right.salt]
     # A fixed number of partitions, since adaptive execution would merge them by their small input size.
-    partitions = shuffle_partitions(spark)
+    partitions = shuffle_partitions(left.sparkSession)
     left = hot_right.replicate(hot_left.spread(left, left_id)).repartition(partitions, *salted_key)
     right = hot_left.replicate(hot_right.spread(right, right_id)).repartition(partitions, *salted_key)
     return left.join(right, salted_key).drop(hot_left.salt, hot_right.salt)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from moodlake.operators.joins import lookup_join, many_to_many_join, null_safe_join, rows_without_match
+from moodlake.operators.joins import lookup_join, many_to_many_join, null_safe_join, rows_without_match, star_join
 from moodlake.operators.sizes import fits_broadcast
 from tests.building import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -39,6 +39,15 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, many_partitions):
     assert largest_share_of_a_task(lookup_join(rows, lookup, ["key"], ["id"])) < 3 / 32
 
 
+def test_a_star_join_spreads_the_hot_keys_of_every_column(spark, many_partitions):
+    rows = skewed(spark, 200_000, "id").withColumn("other", F.least(F.col("id") % 2000, F.lit(999)))
+    lookups = {name: spark.range(1000).selectExpr(f"id AS {name}", f"-id AS of_{name}") for name in ("key", "other")}
+    for order in (lookups, dict(reversed(lookups.items()))):
+        joined = star_join(rows, order, ["id"])
+        assert largest_share_of_a_task(joined) < 4 / 32
+        assert joined.where("of_key <=> -key AND of_other = -other").count() == 200_000
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "8k")
     small, large = spark.range(1000).toDF("key"), spark.range(2000).toDF("key")
