@@ -7,7 +7,7 @@ in full with the one before to find where a run of equal texts ends. All of it i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodlake.llm.documents import collapse_spaces, row_key, rows_by_key, text_or_empty
@@ -61,7 +61,8 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
     """Each row with the run of equal texts that it lies in. A group too large for one task makes several runs."""
     texts = docs.select(row_key(docs), collapse_spaces(text_or_empty()).cast("binary").alias("content"))
     texts = texts.withColumns({"opening": F.substring("content", 1, _SPLITTER_BYTES), "hash": F.xxhash64("content")})
-    salted = HotKeys.of(texts, ["hash"]).with_pieces(texts, "parts").withColumn("salt", _salt())
+    hot = HotKeys.of(texts, ["hash"])
+    salted = hot.spread(texts, ["key", F.spark_partition_id()]).withColumnRenamed(hot.salt, "salt")
 
     splitter = ["opening", "hash", "salt"]
     run = Window.partitionBy(*splitter, "content")
@@ -72,14 +73,10 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
             "run_size": F.count("*").over(_whole(run)),
         }
     )
-    split_text = F.when(F.col("opens_run") & (F.col("parts") > 1), F.col("content"))
+    split_text = F.when(F.col("opens_run") & (hot.pieces() > 1), F.col("content"))
     digests = {"text_sha256": F.sha2("content", 256), "split_text": split_text}
     return compared.withColumns(digests).select("key", *_RUN, "run_size", "opens_run", "split_text")
 
 
-def _salt() -> Column:
-    return F.pmod(F.xxhash64("key", F.spark_partition_id()), F.col("parts"))
-
-
 def _whole(group: WindowSpec) -> WindowSpec:
     return group.orderBy("key", "salt").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
