@@ -10,6 +10,9 @@ from moodlake.operators.joins import lookup_join
 # Words are separated by ASCII white space only.
 SPACE = r"\x20\x09-\x0D"
 
+# A fresh key has the type of a stored one, nullable fields and all. A join would otherwise cast and shuffle it again.
+_KEY = "struct<id: struct<is_null: boolean, value: long>, fingerprint: long>"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/documents.parquet")
@@ -46,7 +49,7 @@ def row_key(docs: DataFrame) -> Column:
     """What tells rows apart even where ids are null or repeated. Keys sort by `id`, and equal rows share one."""
     values = [column(name).cast("string") for name in docs.columns]
     fingerprint = F.xxhash64(*values, *[value.isNull() for value in values])
-    return F.struct(nulls_last(doc_id()).alias("id"), fingerprint.alias("fingerprint")).alias("key")
+    return F.struct(nulls_last(doc_id()), fingerprint).cast(_KEY).alias("key")
 
 
 def rows_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
