@@ -55,7 +55,8 @@ def row_key(docs: DataFrame) -> Column:
 def rows_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Each row of `keys` with the document that has its `key`, as the struct `row`. Texts are shuffled once."""
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = docs.select(row_key(docs), F.struct("*").alias("row"))
+    # The key comes last: the optimizer would restate it for every subset of the columns selected after it.
+    rows = docs.select(F.struct("*").alias("row"), row_key(docs))
     return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy").join(keys, "key")
 
 
