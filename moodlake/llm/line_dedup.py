@@ -37,7 +37,8 @@ def remove_boilerplate_lines(
 
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     staying = F.array_except(F.transform("lines", lambda _, line_no: line_no), removed)
-    return rows.join(removals, "key", "left").select(
+    # The removals grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
+    return rows.join(removals.hint("merge"), "key", "left").select(
         F.col("key.id.value").alias("doc_id"),
         F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
