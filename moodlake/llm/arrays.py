@@ -78,7 +78,7 @@ def to_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def from_bytes(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 

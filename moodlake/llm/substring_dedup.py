@@ -24,17 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlake.llm.arrays import (
-    BATCH_BYTES,
-    bounds_of,
-    changes,
-    covered,
-    from_bytes,
-    lists_of,
-    ranges,
-    small_batches,
-    sums,
-)
+from moodlake.llm.arrays import bounds_of, changes, covered, from_bytes, lists_of, small_batches, sums
 from moodlake.llm.documents import doc_id, text_or_empty
 from moodlake.llm.relative_lz import ReferenceBlock
 from moodlake.llm.words import Words
@@ -151,17 +141,21 @@ def _anchors(words: Words, starts: np.ndarray, window: int) -> tuple[np.ndarray,
 def _quote_passages(documents: pa.RecordBatch, passages: pa.Table) -> pa.Table:
     words = Words(documents["text"])
     firsts = passages["start"].to_numpy()
-    begins = words.starts[firsts]
-    sizes = words.stops[firsts + passages["length"].to_numpy() - 1] - begins
-    texts = from_bytes(words.data[ranges(begins, sizes)], bounds_of(sizes))
-    return passages.drop_columns("length").append_column("text", texts.cast(pa.binary()))
+    ends = words.stops[firsts + passages["length"].to_numpy() - 1]
+    texts = pa.array(_excerpts(words, words.starts[firsts], ends), pa.binary())
+    return passages.drop_columns("length").append_column("text", texts)
+
+
+def _excerpts(words: Words, begins: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    data = words.data.tobytes()
+    return [data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by block, regrouped so that no block is split. Small blocks are parsed together."""
     waiting = []
     for batch in batches:
-        for part in small_batches(batch, BATCH_BYTES):
+        for part in small_batches(batch):
             rows = pa.concat_batches([*waiting, part])
             last_block_at = np.flatnonzero(changes(rows["block"].to_numpy()))[-1]
             waiting = [rows[last_block_at:]]
@@ -204,13 +198,13 @@ def _remove_spans(documents: pa.RecordBatch, spans: pa.Table) -> pa.Table:
     firsts, stops = edges[:-1][is_span], edges[1:][is_span]
     owners = words.owners[firsts]
     ends = np.minimum(np.append(words.starts, len(words.data))[stops], words.byte_bounds[owners + 1])
-    sizes = ends - words.starts[firsts]
-    by_document = np.searchsorted(firsts, words.bounds)
-    left = np.delete(words.data, ranges(words.starts[firsts], sizes))
+    begins, by_document = words.starts[firsts], np.searchsorted(firsts, words.bounds)
+    left = b"".join(_excerpts(words, np.append(0, ends), np.append(begins, len(words.data))))
+    texts = from_bytes(left, words.byte_bounds - bounds_of(ends - begins)[by_document])
     return pa.table(
         {
             "doc_id": documents["doc_id"],
-            "text": from_bytes(left, words.byte_bounds - bounds_of(sizes)[by_document]).cast("binary").view("string"),
+            "text": texts.cast("binary").view("string"),
             "n_words": words.counts,
             "n_removed": sums(stops - firsts, by_document),
             "spans": lists_of(by_document, start=firsts - words.bounds[owners], length=stops - firsts),
