@@ -113,19 +113,24 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     These figures describe the text as it came in: `n_words`; `word_chars`, the code points in words; `n_symbols`,
     those of `#*$%&|<>`; `n_dup_lines`, lines with a word that equal an earlier line; `n_repeat_words`, words in a
     window of three that the text has twice or more; `base_failed`; `removed_chars`; and `failed_lines` by rule.
-    A null or empty text has figures of 0 and is rejected. Repeated rows are judged alike.
+    A null or empty text has figures of 0 and is rejected. Repeated rows are judged alike. Bytes that are no
+    valid UTF-8 are read as replacement characters.
     """
-    return map_texts(docs.select(doc_id(), text_or_empty()), rules.assess, _FIGURES)
+    return _assessed(docs.select(doc_id(), "text"), rules)
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `assess_quality` keeps, with their cleaned `text` and all other columns as they were."""
     others = {name: f"column_{number}" for number, name in enumerate(docs.columns) if name != "text"}
-    rows = docs.select(*[column(name).alias(alias) for name, alias in others.items()], text_or_empty())
-    kept = map_texts(rows, rules.assess, _FIGURES).where("kept")
+    rows = docs.select(*[column(name).alias(alias) for name, alias in others.items()], "text")
+    kept = _assessed(rows, rules).where("kept")
     return kept.select([F.col(others.get(name, name)).alias(name) for name in docs.columns])
 
 
+def _assessed(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    return map_texts(rows.withColumn("text", F.make_valid_utf8(text_or_empty())), rules.assess, _FIGURES)
+
+
 def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
 

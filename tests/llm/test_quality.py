@@ -3,6 +3,7 @@ import pytest
 
 from moodlake.llm.documents import read_documents
 from moodlake.llm.quality import QualityRules, assess_quality, clean_documents
+from tests.building import frame
 from tests.comparing import plan_of
 from tests.llm.corpora import documents, prose
 
@@ -39,6 +40,12 @@ def test_a_document_survives_its_menu_but_not_the_loss_of_too_much(spark):
     assert "Exchange" not in plan_of(cleaned)
 
 
+def test_broken_utf8_is_repaired(spark):
+    # The stray byte is made up for the test.
+    docs = frame(spark, [(1, b"Caf\xe9 society.")], "doc_id long, text binary")
+    assert assess_quality(docs).first().text == "Caf\ufffd society."
+
+
 def test_the_base_rules_at_their_limits(spark):
     repeats = [f"{prose(1, count)} {prose(2, 100 - 2 * count)} {prose(1, count)}" for count in (25, 26)]
     verdicts = assess_quality(documents(spark, [prose(1, 50), prose(1, 49), *repeats]))
