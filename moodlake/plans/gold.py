@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.sentiment import sentiment_columns
-from moodlake.operators.joins import lookup_join, null_safe_join
+from moodlake.operators.joins import lookup_join, null_safe_join, star_join
 from moodlake.operators.keys import next_free_key, with_missing_keys, with_surrogate_key
 from moodlake.plans.dimensions import (
     author_dimension,
@@ -28,10 +28,11 @@ _STAR_INPUT = ["comment_id", "video_id", "author", "published_at", "like_count",
 
 def sentiment_facts(comments: DataFrame, videos: DataFrame, authors: DataFrame, first_key: int = 0) -> DataFrame:
     """One fact per comment. The dimensions must be stored ones, or their keys may differ from those written."""
-    keyed = comments.select(_STAR_INPUT)
-    keyed = lookup_join(keyed, videos.select("video_id", "video_sk"), ["video_id"], ["comment_id"])
-    author_keys = authors.select(F.col("author_name").alias("author"), "author_sk")
-    keyed = lookup_join(keyed, author_keys, ["author"], ["comment_id"], keys_from=comments)
+    keys = {
+        "video_id": videos.select("video_id", "video_sk"),
+        "author": authors.select(F.col("author_name").alias("author"), "author_sk"),
+    }
+    keyed = star_join(comments.select(_STAR_INPUT), keys, ["comment_id"])
     facts = keyed.withColumns(
         {"time_sk": time_key(F.col("published_at")), "confidence": F.col("emotion_score"), **sentiment_columns()}
     )

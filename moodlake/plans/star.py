@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlake.operators.joins import lookup_join, null_safe_join
+from moodlake.operators.joins import null_safe_join, star_join
 from moodlake.plans.warehouse import StoredStar
 from moodlake.schemas import DIM_TIME, DIM_VIDEO
 
@@ -35,10 +35,7 @@ class Star:
 
     def joined(self) -> DataFrame:
         """The facts with the columns of all dimensions."""
-        rows = self.facts
-        for key, dimension in self.dimensions.items():
-            rows = lookup_join(rows, dimension, [key], ["sentiment_sk"], keys_from=self.facts)
-        return rows
+        return star_join(self.facts, self.dimensions, ["sentiment_sk"])
 
     def wide_view(self, texts: DataFrame) -> DataFrame:
         """The flat view that reports read. The text joins last, so that it is shuffled only once."""

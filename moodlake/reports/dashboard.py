@@ -12,60 +12,98 @@ from moodlake.plans.dimensions import key_instant
 from moodlake.plans.star import Star
 from moodlake.plans.warehouse import Warehouse
 from moodlake.reports import panels
+from moodlake.session import run_together
+from moodlake.sources.scratch import materialize
 
-_HEADLINE_AMOUNTS = ("total_comments", "positive_count", "positive_pct", "negative_count", "negative_pct")
+_HEADLINE = ("total_comments", "positive_count", "positive_pct", "dominant_emotion", "negative_count", "negative_pct")
+_DETAILS = ("text_cleaned", "like_count")
 
 
 def dashboard_panels(warehouse: Warehouse, texts: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Each panel's table by name. A panel joins only the dimension that it needs.
+    """Each panel's table by name. The facts are scanned twice: for all totals together, and for the top ten.
 
     Comment text comes from `texts` or else the warehouse's Silver table. If that is missing, it is null.
     """
     star = Star.read(warehouse.star())
+    texts = warehouse.silver.read_or_empty() if texts is None else texts
+    tallies, spotlight = run_together(
+        warehouse.spark, [lambda: materialize(_tallies(star.facts)), lambda: _spotlight(star, texts)]
+    )
+    by_verdict = tallies.where("by_verdict")
     return {
-        "kpi_summary": panels.headline_figures(star.facts),
-        "emotion_distribution": panels.emotion_shares(star.facts),
-        "sentiment_by_hour": _sentiment_by_hour(star),
-        "emotion_by_video": _emotions_by_video(star),
-        "confidence_histogram": panels.confidence_bins(star.facts),
-        "confidence_stats": panels.confidence_ranges(star.facts),
-        "high_confidence": _spotlight(star, warehouse.silver.read_or_empty() if texts is None else texts),
+        "kpi_summary": panels.headline_figures(by_verdict),
+        "emotion_distribution": panels.emotion_shares(by_verdict),
+        "sentiment_by_hour": _sentiment_by_hour(star, tallies),
+        "emotion_by_video": _emotions_by_video(star, tallies),
+        "confidence_histogram": panels.confidence_bins(by_verdict),
+        "confidence_stats": panels.confidence_ranges(by_verdict),
+        "high_confidence": spotlight,
     }
 
 
-def _sentiment_by_hour(star: Star) -> DataFrame:
-    """The time dimension is nearly as long as the fact table, so both are reduced to whole hours before they meet."""
-    period = period_number(key_instant(F.col("time_sk")), HOUR).alias("period")
-    hours = star.dimensions["time_sk"].select(period, "hour").distinct()
-    counts = star.facts.groupBy(period, "sentiment_label").count()
-    return counts.join(hours, "period").groupBy("hour", "sentiment_label").agg(F.sum("count").alias("comments"))
+def _period() -> Column:
+    return period_number(key_instant(F.col("time_sk")), HOUR).alias("period")
 
 
-def _emotions_by_video(star: Star) -> DataFrame:
-    """Facts are counted by key first, so the join sees a few rows per video however many comments it has."""
-    counts = panels.video_emotions(star.facts, "video_sk")
-    return counts.join(star.dimensions["video_sk"], "video_sk").select("video_id", "emotion_label", "comments")
+def _tallies(facts: DataFrame) -> DataFrame:
+    """The facts added up in three ways: `by_verdict`, by hour and sentiment, and by video and emotion."""
+    emotion, sentiment = "emotion_label", "sentiment_label"
+    ways = [[emotion, sentiment, "bin_no"], ["period", sentiment], ["video_sk", emotion]]
+    grouped = panels.as_tallies(facts).select("*", _period()).groupingSets(ways, *dict.fromkeys(sum(ways, [])))
+    return grouped.agg((F.grouping("bin_no") == 0).alias("by_verdict"), *panels.add_up_tallies())
+
+
+def _sentiment_by_hour(star: Star, tallies: DataFrame) -> DataFrame:
+    """The time dimension is nearly as long as the fact table, so it too is reduced to whole hours first."""
+    hours = star.dimensions["time_sk"].select(_period(), "hour").distinct()
+    return panels.hourly_sentiment(tallies.join(hours, "period"))
+
+
+def _emotions_by_video(star: Star, tallies: DataFrame) -> DataFrame:
+    named = tallies.where(F.col("emotion_label").isNotNull()).join(star.dimensions["video_sk"], "video_sk")
+    return named.select("video_id", "emotion_label", "comments")
 
 
 def _spotlight(star: Star, texts: DataFrame) -> DataFrame:
-    """The wide view of the ten most confident facts. Those ten filter the other tables, so none is shuffled."""
-    facts = star.facts.sparkSession.createDataFrame(panels.most_confident(star.facts).toArrow())
+    """The wide view of the ten most confident facts. Their keys are pushed into the scans of the other tables."""
+    ten = panels.most_confident(star.facts).toArrow()
 
     def narrowed(table: DataFrame, key: str) -> DataFrame:
-        return F.broadcast(table.join(F.broadcast(facts), key, "left_semi"))
+        return F.broadcast(table.where(F.col(key).isin(ten[key].drop_null().to_pylist())))
+
+    rows = star.facts.sparkSession.createDataFrame(ten)
+    for key, dimension in star.dimensions.items():
+        rows = rows.join(narrowed(dimension, key), key, "left")
+    return Star(rows, {}).wide_view(narrowed(texts, "comment_id"))
 
-    dimensions = {key: narrowed(dimension, key) for key, dimension in star.dimensions.items()}
-    return Star(facts, dimensions).wide_view(narrowed(texts, "comment_id"))
+
+def display_order(panel: str) -> Column:
+    """What the rows of a panel are shown by, ascending: a number, and then two names."""
+    zero, blank, emotion, sentiment = F.lit(0), F.lit(""), F.col("emotion_label"), F.col("sentiment_label")
+    number, name, series = {
+        "kpi_summary": (zero, blank, blank),
+        "emotion_distribution": (-F.col("comments"), emotion, blank),
+        "sentiment_by_hour": (F.col("hour"), blank, sentiment),
+        "emotion_by_video": (zero, F.col("video_id"), emotion),
+        "confidence_histogram": (F.col("bin_no"), blank, sentiment),
+        "confidence_stats": (zero, sentiment, blank),
+        "high_confidence": (-F.col("confidence"), F.col("comment_id"), blank),
+    }[panel]
+    return F.struct(number.cast("double").alias("number"), name.alias("name"), series.alias("series"))
 
 
 def dashboard_figures(tables: dict[str, DataFrame]) -> DataFrame:
     """All panels in one long table of `panel`, `item`, `series` and `amount`, as charting tools take it."""
+    return detailed_figures(tables).select("panel", "item", "series", "amount")
+
+
+def detailed_figures(tables: dict[str, DataFrame]) -> DataFrame:
+    """`dashboard_figures` with their `display_order`, and the `text_cleaned` and `like_count` of single comments."""
     no_series = F.lit("")
+    headline = {name: (no_series, F.col(name)) for name in _HEADLINE}
+    headline["dominant_emotion"] = (F.col("dominant_emotion"), F.lit(None))
     figures = {
-        "kpi_summary": [
-            *(_figure(F.lit(name), no_series, F.col(name)) for name in _HEADLINE_AMOUNTS),
-            _figure(F.lit("dominant_emotion"), F.col("dominant_emotion"), F.lit(None)),
-        ],
+        "kpi_summary": [_figure(F.lit(name), *shown) for name, shown in headline.items()],
         "emotion_distribution": [_figure(F.col("emotion_label"), no_series, F.col("comments"))],
         "sentiment_by_hour": [_figure(F.col("hour"), F.col("sentiment_label"), F.col("comments"))],
         "emotion_by_video": [_figure(F.col("video_id"), F.col("emotion_label"), F.col("comments"))],
@@ -77,9 +115,16 @@ def dashboard_figures(tables: dict[str, DataFrame]) -> DataFrame:
         "high_confidence": [_figure(F.col("comment_id"), F.col("sentiment_label"), F.col("confidence"))],
     }
     long_tables = [
-        table.select(F.lit(panel).alias("panel"), F.inline(F.array(figures[panel]))) for panel, table in tables.items()
+        table.select(
+            F.lit(panel).alias("panel"),
+            display_order(panel).alias("row"),
+            F.posexplode(F.array(figures[panel])).alias("place", "figure"),
+            *[F.col(name) if name in table.columns else F.lit(None).alias(name) for name in _DETAILS],
+        )
+        for panel, table in tables.items()
     ]
-    return reduce(DataFrame.unionByName, long_tables)
+    order = F.struct("row", "place").alias("display_order")
+    return reduce(DataFrame.unionByName, long_tables).select("panel", "figure.*", *_DETAILS, order)
 
 
 def _figure(item: Column, series: Column, amount: Column) -> Column:

@@ -1,6 +1,7 @@
-"""The figures of the dashboard, each from rows with `sentiment_label`, `emotion_label` and `confidence`.
+"""The figures of the dashboard.
 
-The fact table has these columns, and `as_facts` gives them to Silver comments.
+The totals are computed from tallies: rows that each stand for a number of `comments`. A fact is a tally of one, and
+tallies that were added up beforehand give the same figures. `as_facts` lets Silver comments pass for facts.
 """
 
 from __future__ import annotations
@@ -10,13 +11,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.instants import utc_hour
 from moodlake.functions.numbers import rounded_ratio, without_nan
-from moodlake.functions.sentiment import (
-    add_up_sentiments,
-    confidence_bin,
-    count_sentiments,
-    is_confident,
-    sentiment_label,
-)
+from moodlake.functions.sentiment import confidence_bin, is_confident, is_negative, is_positive, sentiment_label
 from moodlake.functions.text import capitalize
 from moodlake.operators.counting import total
 from moodlake.operators.ranking import commonest
@@ -33,61 +28,79 @@ def as_facts(comments: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(facts: DataFrame) -> DataFrame:
+def as_tallies(facts: DataFrame) -> DataFrame:
+    """Each fact as a tally, with the `bin_no` of its confidence if that is from 0 to 1."""
+    confidence = without_nan(F.col("confidence"))
+    return facts.withColumns(
+        {
+            "bin_no": F.when(confidence.between(0, 1), confidence_bin(confidence)),
+            "comments": F.lit(1),
+            "rated": confidence.isNotNull().cast("int"),
+            **dict.fromkeys(["confidence_sum", "min_confidence", "max_confidence"], confidence),
+        }
+    )
+
+
+def add_up_tallies() -> list[Column]:
+    """Aggregates that make one tally of a group of them."""
+    sums = [F.sum(name).alias(name) for name in ("comments", "rated", "confidence_sum")]
+    return [*sums, F.min("min_confidence").alias("min_confidence"), F.max("max_confidence").alias("max_confidence")]
+
+
+def headline_figures(tallies: DataFrame) -> DataFrame:
     """One row: all comments, the positive and negative ones with their percentages, and the commonest emotion."""
 
-    def percent(count: str) -> Column:
-        return rounded_ratio(F.col(count) * 100, F.col("comments"), 1).cast("decimal(4,1)")
+    def count(chosen: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(chosen, F.col("comments"))))
+
+    def percent(chosen: Column) -> Column:
+        return rounded_ratio(count(chosen) * 100, count(F.lit(True)), 1).cast("decimal(4,1)")
 
+    dominant = capitalize(commonest(F.col("emotion_label"), F.col("comments")))
     return (
-        facts.groupBy("emotion_label")
-        .agg(*count_sentiments())
-        .agg(*add_up_sentiments(), commonest(F.col("emotion_label"), F.col("comments")).alias("dominant"))
-        .select(
-            F.col("comments").alias("total_comments"),
-            "positive_count",
-            percent("positive_count").alias("positive_pct"),
-            "negative_count",
-            percent("negative_count").alias("negative_pct"),
-            F.coalesce(capitalize(F.col("dominant")), F.lit("N/A")).alias("dominant_emotion"),
+        tallies.groupBy("emotion_label")
+        .agg(F.sum("comments").alias("comments"))
+        .agg(
+            count(F.lit(True)).alias("total_comments"),
+            count(is_positive()).alias("positive_count"),
+            percent(is_positive()).alias("positive_pct"),
+            count(is_negative()).alias("negative_count"),
+            percent(is_negative()).alias("negative_pct"),
+            F.coalesce(dominant, F.lit("N/A")).alias("dominant_emotion"),
         )
     )
 
 
-def _count_by(facts: DataFrame, *columns: str) -> DataFrame:
-    return facts.dropna(subset=columns).groupBy(*columns).agg(F.count("*").alias("comments"))
+def _count_by(tallies: DataFrame, *columns: str) -> DataFrame:
+    return tallies.dropna(subset=columns).groupBy(*columns).agg(F.sum("comments").alias("comments"))
 
 
-def emotion_shares(facts: DataFrame) -> DataFrame:
+def emotion_shares(tallies: DataFrame) -> DataFrame:
     """Comments per emotion, and each emotion's share of those that have one."""
-    counts = _count_by(facts, "emotion_label")
+    counts = _count_by(tallies, "emotion_label")
     return counts.withColumn("share", F.col("comments") / total(counts, F.sum("comments")))
 
 
-def hourly_sentiment(facts: DataFrame) -> DataFrame:
+def hourly_sentiment(tallies: DataFrame) -> DataFrame:
     """Comments per `hour` of the day and sentiment."""
-    return _count_by(facts, "hour", "sentiment_label")
+    return _count_by(tallies, "hour", "sentiment_label")
 
 
-def video_emotions(facts: DataFrame, video: str = "video_id") -> DataFrame:
-    """Comments per emotion and `video`, which names the id or the surrogate key."""
-    return _count_by(facts, video, "emotion_label")
+def video_emotions(tallies: DataFrame) -> DataFrame:
+    """Comments per video and emotion."""
+    return _count_by(tallies, "video_id", "emotion_label")
 
 
-def confidence_bins(facts: DataFrame) -> DataFrame:
+def confidence_bins(tallies: DataFrame) -> DataFrame:
     """Comments per bin of confidence and sentiment."""
-    binned = facts.where(F.col("confidence").between(0, 1)).withColumn("bin_no", confidence_bin(F.col("confidence")))
-    return _count_by(binned, "bin_no", "sentiment_label")
+    return _count_by(tallies, "bin_no", "sentiment_label")
 
 
-def confidence_ranges(facts: DataFrame) -> DataFrame:
+def confidence_ranges(tallies: DataFrame) -> DataFrame:
     """The mean, least and greatest confidence per sentiment."""
-    confidence = without_nan(F.col("confidence"))
-    return facts.groupBy("sentiment_label").agg(
-        F.avg(confidence).alias("mean_confidence"),
-        F.min(confidence).alias("min_confidence"),
-        F.max(confidence).alias("max_confidence"),
-    )
+    mean = F.try_divide("confidence_sum", "rated").alias("mean_confidence")
+    sentiments = tallies.groupBy("sentiment_label").agg(*add_up_tallies())
+    return sentiments.select("sentiment_label", mean, "min_confidence", "max_confidence")
 
 
 def most_confident(facts: DataFrame, count: int = 10) -> DataFrame:

@@ -36,7 +36,7 @@ def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panels.as_facts(_comments(spark, data_dir))
+    return panels.as_tallies(panels.as_facts(_comments(spark, data_dir)))
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:

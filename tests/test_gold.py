@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from moodlake.plans import dimensions
+from moodlake.plans import dimensions, queries
 from moodlake.plans.gold import extend_gold, load_gold
 from moodlake.plans.star import Star, key_integrity
-from moodlake.reports.dashboard import dashboard_panels
-from moodlake.schemas import DIM_VIDEO, SCORED_COMMENTS
+from moodlake.plans.warehouse import Warehouse
+from moodlake.reports import dashboard
+from moodlake.reports.dashboard import dashboard_figures, dashboard_panels
+from moodlake.schemas import DIM_VIDEO, KNOWN_VIDEOS, SCORED_COMMENTS, SEARCH_PAGES
 from moodlake.sources.tables import read_table
-from tests.building import comment, comments_of, frame, table
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import add_file, comment, comments_of, frame, table
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.failing import failing_writes
 
 
@@ -112,3 +114,28 @@ def test_the_dashboard_goes_on_without_a_silver_table(spark, warehouse):
 
     assert spotlight(dashboard_panels(warehouse)) == [("sure", "ann", None)]
     assert spotlight(dashboard_panels(warehouse, texts=comments)) == [("sure", "ann", "fine")]
+
+
+def test_the_totals_scan_the_facts_once_and_the_top_ten_push_their_keys_down(spark, warehouse, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    comments = comments_of(spark, *[comment(name, video_id=name, author=name, emotion_score=0.99) for name in "ab"])
+    load_gold(comments, warehouse)
+    assert plan_of(dashboard._tallies(warehouse.star().facts.read())).count("FileScan") == 1
+    plan = plan_of(dashboard_figures(dashboard_panels(warehouse, comments)))
+    assert "fact_sentiment" not in plan
+    assert all(pushed in plan for pushed in ("In(video_sk", "In(author_sk", "EqualTo(time_sk"))
+
+
+def test_a_video_stored_under_two_keys_keeps_both_and_is_returned_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "in_shared_folder", lambda spark: warehouse)
+    stored = [(3, None), (9, None), (4, "v1"), (8, "v1")]
+    add_file(tmp_path, KNOWN_VIDEOS, [{"video_sk": key, "video_id": video} for key, video in stored])
+    add_file(tmp_path, SCORED_COMMENTS, [comment("a")])
+    hit = {"id": {"video_id": "v1"}, "snippet": {"title": "Found"}}
+    add_file(tmp_path, SEARCH_PAGES, [{"search_id": 1, "hits": [hit]}])
+
+    returned = queries.dim_video_merge(spark, tmp_path).select("video_id", "video_sk", "previous_sk")
+
+    assert rows_of(returned) == [(None, 3, 3), ("v1", 4, 4)]
+    written = warehouse.star().videos.read().select("video_sk", "title")
+    assert rows_of(written) == [(3, "Unknown"), (4, "Found"), (8, "Found"), (9, "Unknown")]
