@@ -80,8 +80,9 @@ def upsert_days(comments: DataFrame, table: StoredTable, run_time: datetime | No
     The report's changes carry `action`, 'inserted' or 'updated'.
     """
     days, counts = _storable(video_days(comments))
-    stored_keys = table.read_or_empty().select(*DAY_KEY, F.lit("updated").alias("action"))
+    stored_keys, stored = observe_counts(table.read_or_empty().select(*DAY_KEY, F.lit("updated").alias("action")))
     changes = days.join(stored_keys, DAY_KEY, "left").fillna({"action": "inserted"})
+    changes, changed = observe_counts(changes, inserted=F.count_if(F.col("action") == "inserted"))
     written = table.merge(changes.withColumn("created_at", run_stamp(run_time)))
     return report(
         "daily",
@@ -90,7 +91,7 @@ def upsert_days(comments: DataFrame, table: StoredTable, run_time: datetime | No
         comments_read=counts["comments"],
         comments_without_key=counts["keyless_comments"],
         days_written=written.count,
-        table_rows=table.read().count(),
+        table_rows=stored["rows"] + changed["inserted"],
     )
 
 
