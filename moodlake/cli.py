@@ -8,6 +8,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
 
@@ -15,14 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake import schemas
+from moodlake.plans.archive import archive_bronze
+from moodlake.plans.backfill import switch_model, undo_switch
 from moodlake.plans.bronze import quarantine_messages
 from moodlake.plans.collection import publish_comments
 from moodlake.plans.medallion import STEPS, InvalidRun, RunFailed, audit_tables, run_steps
 from moodlake.plans.publishing import publish_warehouse
+from moodlake.plans.retention import purge_comments
 from moodlake.plans.runs import RunLog
 from moodlake.plans.warehouse import Warehouse
 from moodlake.registry import all_queries
-from moodlake.reports.dashboard import dashboard_panels
+from moodlake.reports.dashboard import dashboard_panels, detailed_figures, display_order
+from moodlake.reports.export import export_figures
 from moodlake.reports.ingestion import first_messages
 from moodlake.scoring import Scorer
 from moodlake.scoring.language_model import PRETRAINED_MODEL, HubModel, LanguageModelScorer, OnnxModel
@@ -97,13 +102,34 @@ def compact(options: Namespace) -> None:
     print(*warehouse.superseded(), sep="\n")
 
 
-def dashboard(options: Namespace) -> None:
-    """Show or write the data of every dashboard panel."""
+def archive(options: Namespace) -> None:
+    """Store every distinct fetch of Bronze once, laid out by day."""
     warehouse = _warehouse(options)
-    if not warehouse.star().facts.exists():
-        raise FileNotFoundError(f"No star is stored at {warehouse.root}.")
-    for name, panel in dashboard_panels(warehouse).items():
-        _deliver(name, panel, options)
+    archive_bronze(warehouse.bronze.read(), warehouse.archive)
+
+
+def purge(options: Namespace) -> None:
+    """Delete the comments last fetched before a time, UTC by default, from Silver, the star and the daily table."""
+    purge_comments(_warehouse(options), options.before)
+
+
+def switch(options: Namespace) -> None:
+    """Score all stored comments with another model, or go back to the verdicts from before such a switch."""
+    if options.undo:
+        undo_switch(_warehouse(options), options.name)
+    else:
+        switch_model(_warehouse(options), _scorer(options), options.name)
+
+
+def dashboard(options: Namespace) -> None:
+    """Show or write the data of every dashboard panel, in display order."""
+    for name, panel in _panels(options).items():
+        _deliver(name, panel.orderBy(display_order(name)), options)
+
+
+def export(options: Namespace) -> None:
+    """Write the figures of every dashboard panel as JSON Lines."""
+    print(export_figures(detailed_figures(_panels(options)), options.output))
 
 
 def publish(options: Namespace) -> None:
@@ -132,6 +158,18 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _panels(options: Namespace) -> dict[str, DataFrame]:
+    warehouse = _warehouse(options)
+    if not warehouse.star().facts.exists():
+        raise FileNotFoundError(f"No star is stored at {warehouse.root}.")
+    return dashboard_panels(warehouse)
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def _log(options: Namespace) -> DataFrame | None:
     if options.kafka:
         return messages.read_topic(build_session(), options.kafka, options.topic)
@@ -203,7 +241,13 @@ def build_parser() -> ArgumentParser:
     listing.add_argument("--rows", type=int, default=10)
     command(audit, _warehouse_options)
     command(compact, _warehouse_options)
+    command(archive, _warehouse_options)
+    command(purge, _warehouse_options).add_argument("--before", required=True, type=_instant, metavar="TIME")
+    switching = command(switch, _warehouse_options, _scorer_options)
+    switching.add_argument("--name", required=True, help="the name under which the old verdicts are saved")
+    switching.add_argument("--undo", action="store_true", help="bring back the verdicts saved under that name")
     command(dashboard, _warehouse_options, _output_options)
+    command(export, _warehouse_options).add_argument("--output", required=True, metavar="FOLDER")
     publishing = command(publish, _warehouse_options)
     publishing.add_argument("--url", required=True, help="the database's JDBC address")
     publishing.add_argument("--properties", type=Path, metavar="JSON", help="a file of JDBC options, such as the user")

@@ -33,14 +33,16 @@ def sentiment_counts(label: Column) -> list[Column]:
     return [F.count_if(label == name).cast("int").alias(f"{name}_count") for name in SENTIMENTS]
 
 
-def _dated(comments: DataFrame) -> DataFrame:
+def dated(comments: DataFrame) -> DataFrame:
     """Add `comment_date`, and `text_length` unless it is stored, in which case the text need not be read."""
     if "text_length" not in comments.columns:
         comments = comments.withColumn("text_length", F.length("text_cleaned"))
     return comments.withColumn("comment_date", utc_date(F.col("published_at")))
 
 
-def _measures(rounded: bool = True) -> list[Column]:
+def day_measures(rounded: bool = True) -> list[Column]:
+    """The aggregates behind `MEASURES`, over `dated` comments."""
+
     def mean(column: str) -> Column:
         return rounded_mean(F.sum(column), F.count(column)) if rounded else F.avg(column)
 
@@ -54,12 +56,12 @@ def _measures(rounded: bool = True) -> list[Column]:
 
 def video_days(comments: DataFrame) -> DataFrame:
     """Comments, links, mean likes and mean length per video and day. A null video or day is a group too."""
-    return _dated(comments).groupBy(DAY_KEY).agg(*_measures())
+    return dated(comments).groupBy(DAY_KEY).agg(*day_measures())
 
 
 def sentiment_days(comments: DataFrame) -> DataFrame:
     """Like `video_days`, with unrounded means and a count for each sentiment."""
-    return _dated(comments).groupBy(DAY_KEY).agg(*_measures(rounded=False), *sentiment_counts(sentiment_label()))
+    return dated(comments).groupBy(DAY_KEY).agg(*day_measures(rounded=False), *sentiment_counts(sentiment_label()))
 
 
 def _storable(days: DataFrame) -> tuple[DataFrame, Counts]:
@@ -136,9 +138,9 @@ def refresh_late_days(comments: DataFrame, table: StoredTable, run_time: datetim
     stored = table.read().select(*DAY_KEY, "created_at", F.col("total_comments").alias("old_total"))
     is_late = F.coalesce(F.col("fetched_at") > F.col("created_at"), F.lit(True))
     days = (
-        lookup_join(_dated(comments), stored, DAY_KEY, ["comment_id"], "inner")
+        lookup_join(dated(comments), stored, DAY_KEY, ["comment_id"], "inner")
         .groupBy(*DAY_KEY, "old_total")
-        .agg(*_measures(), F.count_if(is_late).alias("late_comments"))
+        .agg(*day_measures(), F.count_if(is_late).alias("late_comments"))
         .where(F.col("late_comments") > 0)
     )
     written = table.merge(days.withColumn("created_at", run_stamp(run_time)))

@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.plans import daily, dimensions
+from moodlake.plans.archive import archive_bronze, archived_days
+from moodlake.plans.backfill import switch_model, verdict_changes
 from moodlake.plans.bronze import load_bronze, quarantine_messages
 from moodlake.plans.collection import publish_comments
 from moodlake.plans.gold import extend_gold, load_gold
 from moodlake.plans.medallion import daily_overview, run_steps
-from moodlake.plans.publishing import publish_tables
+from moodlake.plans.publishing import publish_tables, set_up_database
+from moodlake.plans.retention import purge_comments, purge_figures, purged_tables
 from moodlake.plans.runs import RunLog
-from moodlake.plans.silver import COMMENT_COLUMNS, latest_fetches, load_silver, merge_into_silver
+from moodlake.plans.silver import COMMENT_COLUMNS, import_into_silver, latest_fetches, load_silver, merge_into_silver
 from moodlake.plans.star import Star, author_changes, key_integrity
 from moodlake.plans.warehouse import Warehouse
 from moodlake.reports.catalog import latest_listings
 from moodlake.schemas import (
     DAILY_STATS,
+    DAILY_VIDEO_STATS,
     EMOTION_MODEL,
     FETCHED_COMMENTS,
     KNOWN_VIDEOS,
@@ -35,6 +39,7 @@ from moodlake.schemas import (
 from moodlake.scoring import Scorer
 from moodlake.scoring.language_model import HubModel, LanguageModel, LanguageModelScorer
 from moodlake.scoring.word_weights import WordWeightScorer
+from moodlake.session import run_together
 from moodlake.sources.database import Database, Load
 from moodlake.sources.messages import RECORD_FIELDS, decode_messages, read_log_folder, send_to_folder
 from moodlake.sources.scratch import new_folder
@@ -44,6 +49,9 @@ from moodlake.sources.tables import read_table
 # Where the incremental jobs end their first load and begin the second.
 DEFAULT_CUT_OFF = datetime(2026, 1, 15, tzinfo=timezone.utc)
 
+# Comments that were last fetched before this are purged.
+DEFAULT_RETENTION_START = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
 
 def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the comments in saved thread responses as JSON messages, and read them back.
@@ -67,6 +75,16 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read_or_empty().select(RECORD_FIELDS)
 
 
+def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the Bronze records by fetch day without their redelivered copies, and sum up each day.
+
+    Every distinct fetch stays, so the archive can stand in for Bronze. An unreadable fetch time has a null day.
+    """
+    bronze, archive = read_table(spark, data_dir, FETCHED_COMMENTS), Warehouse.in_shared_folder(spark).archive
+    archive_bronze(bronze, archive)
+    return archived_days(bronze, archive.read())
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that Bronze drops or accepts with damage, so that their sender can be fixed.
 
@@ -269,6 +287,50 @@ def daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.latest_days(read_table(spark, data_dir, DAILY_STATS))
 
 
+def model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scored comments with their star, switch both to the word weights, and show what became of each fact.
+
+    The `outcome` is 'first_label', 'sentiment_changed', 'emotion_changed' or 'same_label'. The old verdicts are saved.
+    """
+    warehouse = _imported_warehouse(spark, data_dir)
+    before = warehouse.star().facts.read_or_empty()
+    switch_model(warehouse, WordWeightScorer(read_table(spark, data_dir, EMOTION_MODEL)), "word_weights")
+    return verdict_changes(before, warehouse.star().facts.read_or_empty())
+
+
+def retention_purge(spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_RETENTION_START) -> DataFrame:
+    """Store the scored comments with their star and days, purge those fetched before `cut_off`, and count the effect.
+
+    One row per table. Authors and days that only lose some of their comments are counted as corrected.
+    """
+    warehouse = _imported_warehouse(spark, data_dir)
+    daily.upsert_days(warehouse.silver.read(), warehouse.daily)
+    before = [table.read_or_empty() for table in purged_tables(warehouse)]
+    purge_comments(warehouse, cut_off)
+    return purge_figures(purged_tables(warehouse), before)
+
+
+def _imported_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, scored = Warehouse.in_shared_folder(spark), read_table(spark, data_dir, SCORED_COMMENTS)
+    run_together(spark, [lambda: import_into_silver(scored, warehouse.silver), lambda: load_gold(scored, warehouse)])
+    return warehouse
+
+
+def warehouse_setup(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Set up an empty database, fill its daily table without load times, set it up again, and read that table back.
+
+    `stamped` says that the database itself gave a row a time within this run, as it would for any outside writer.
+    """
+    database = database or Database.in_process(spark)
+    started = datetime.now(timezone.utc).replace(microsecond=0)
+    set_up_database(database)
+    days = read_table(spark, data_dir, DAILY_STATS).drop("created_at")
+    publish_tables(database, Load(days, DAILY_VIDEO_STATS, "append"))
+    set_up_database(database)
+    stamped = F.col("created_at").between(started, datetime.now(timezone.utc))
+    return database.read(DAILY_VIDEO_STATS).select(*days.columns, stamped.alias("stamped"))
+
+
 def warehouse_publish(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the scored comments to a database, by default one inside this process, and read them back.
 

@@ -67,6 +67,13 @@ def load_silver(bronze: DataFrame, silver: StoredTable, scorer: Scorer, run_time
     return report("silver", silver.spec.name, bronze_rows=records, silver_rows=written.count)
 
 
+def import_into_silver(scored: DataFrame, silver: StoredTable, run_time: datetime | None = None) -> JobReport:
+    """Replace Silver by comments that were cleaned and scored elsewhere, and whose raw text is gone."""
+    derived = {"text_length": F.length("text_cleaned"), "language": F.lit(LANGUAGE)}
+    completed = scored.withColumns({**derived, **dict.fromkeys(["text", "published_text"], F.lit(None).cast("string"))})
+    return report("silver import", silver.spec.name, silver_rows=silver.replace(_finish(completed, run_time)).count)
+
+
 def merge_into_silver(
     bronze: DataFrame, silver: StoredTable, scorer: Scorer, run_time: datetime | None = None
 ) -> JobReport:

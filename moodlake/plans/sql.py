@@ -211,6 +211,48 @@ DAILY_LATEST = """
 SELECT * EXCLUDE (created_at), count(*) OVER () AS table_rows
 FROM daily_stats ORDER BY comment_date DESC, video_id LIMIT 5"""
 
+BRONZE_ARCHIVE = f"""
+WITH records AS (SELECT * EXCLUDE (processed_at), min(processed_at) AS landed, count(*) - 1 AS copies
+                 FROM fetched_comments GROUP BY ALL)
+SELECT timezone('UTC', {instant("fetched_at")})::DATE AS fetch_date, count(*) AS records,
+       count(DISTINCT comment_id) AS comments, sum(copies)::BIGINT AS copies_removed,
+       min(landed) AS first_landed, max(landed) AS last_landed
+FROM records GROUP BY 1"""
+
+MODEL_BACKFILL_WITHOUT_KEYS = f"""
+WITH earlier AS (SELECT comment_id, emotion_label AS previous_emotion, {SENTIMENT} AS previous_sentiment
+                 FROM scored_comments)
+SELECT earlier.*, emotion_label, emotion_score AS confidence, {SENTIMENT} AS sentiment_label,
+       {SENTIMENT_SCORE} AS sentiment_score,
+       CASE WHEN previous_emotion IS NULL THEN 'first_label'
+            WHEN previous_sentiment <> sentiment_label THEN 'sentiment_changed'
+            WHEN previous_emotion <> emotion_label THEN 'emotion_changed' ELSE 'same_label' END AS outcome
+FROM earlier JOIN {model_verdicts("scored_comments")} USING (comment_id)"""
+
+
+def _purged(table: str, key: str, has_totals: bool = False, rows: str = "true") -> str:
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows_before, count(*) FILTER (staying = 0) AS rows_deleted,
+       count(*) FILTER (staying > 0) AS rows_after,
+       CASE WHEN {has_totals} THEN count(*) FILTER (staying > 0 AND staying < held) END AS rows_corrected,
+       CASE WHEN {has_totals} THEN coalesce(sum(staying), 0)::BIGINT END AS comments_after
+FROM (SELECT count(*) AS held, count(*) FILTER ((fetched_at < '2026-01-01 00:00:00+00') IS NOT true) AS staying
+      FROM {COMMENTS} WHERE {rows} GROUP BY {key})"""
+
+
+RETENTION_PURGE = " UNION ALL ".join(
+    [
+        _purged("silver_comments", "comment_id"),
+        _purged("fact_sentiment", "comment_id"),
+        _purged("dim_time", "published_at"),
+        _purged("dim_video", "video_id"),
+        _purged("dim_author", "author", True),
+        _purged("daily_video_stats", "video_id, comment_date", True, "video_id NOT NULL AND comment_date NOT NULL"),
+    ]
+)
+
+WAREHOUSE_SETUP = "SELECT * EXCLUDE (created_at), true AS stamped FROM daily_stats WHERE length(video_id) <= 255"
+
 WAREHOUSE_PUBLISH = """
 FROM scored_comments
 WHERE (greatest(length(comment_id), length(video_id), length(author)) > 255 OR length(emotion_label) > 20

@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.bronze = StoredTable(spark, root, schemas.BRONZE)
+        self.archive = StoredTable(spark, root, schemas.BRONZE_ARCHIVE)
         self.quarantine = StoredTable(spark, root, schemas.QUARANTINE)
         self.silver = StoredTable(spark, root, schemas.SILVER)
         self.daily = StoredTable(spark, root, schemas.DAILY_VIDEO_STATS)
@@ -62,7 +63,7 @@ class Warehouse:
         """Earlier stars and earlier states of tables, which may be removed once no job is reading them."""
         current = self.star().folder
         stars = [star.folder for star in map(self._star, self._star_numbers()) if star.folder < current]
-        tables = [*self.tables(), self.quarantine, self.daily_sentiment]
+        tables = [*self.tables(), self.archive, self.quarantine, self.daily_sentiment]
         return [*stars, *(folder for table in tables for folder in table.superseded())]
 
     def _star(self, number: int) -> StoredStar:

@@ -13,8 +13,9 @@ from moodlake.plans.silver import latest_fetches
 from moodlake.plans.warehouse import Warehouse
 from moodlake.reports import audience, catalog, content, ingestion, model_quality, panels, videos
 from moodlake.reports.cube import time_cube
-from moodlake.reports.dashboard import dashboard_figures, dashboard_panels
+from moodlake.reports.dashboard import dashboard_figures, dashboard_panels, detailed_figures
 from moodlake.reports.distributions import quantile_estimates
+from moodlake.reports.export import export_figures, read_export
 from moodlake.scoring.lexicon import LexiconScorer
 from moodlake.scoring.word_weights import WordWeightScorer
 from moodlake.sources.api_pages import search_hits
@@ -55,9 +56,23 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All panels read one state of the star, so they describe the same comments even while a load is running.
     """
+    return dashboard_figures(_panels(spark, data_dir))
+
+
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every dashboard panel as JSON Lines in display order, and read the files back.
+
+    Each figure has its `position` in its panel, and the most confident comments also have their text and likes.
+    """
+    folder = new_folder(spark, "export")
+    export_figures(detailed_figures(_panels(spark, data_dir)), folder)
+    return read_export(spark, folder)
+
+
+def _panels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     warehouse, comments = Warehouse.in_shared_folder(spark), _comments(spark, data_dir)
     load_gold(comments, warehouse)
-    return dashboard_figures(dashboard_panels(warehouse, texts=comments))
+    return dashboard_panels(warehouse, texts=comments)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,19 @@ UNION ALL SELECT 'confidence_stats', sentiment_label, unnest(['mean', 'min', 'ma
     unnest([mean_confidence, min_confidence, max_confidence]) FROM ({CONFIDENCE_STATS})
 UNION ALL SELECT 'high_confidence', comment_id, sentiment_label, confidence FROM ({HIGH_CONFIDENCE})"""
 
+DASHBOARD_EXPORT = f"""
+WITH ranked AS (
+    SELECT *, CASE WHEN panel IN ('emotion_distribution', 'high_confidence') THEN -amount
+                   WHEN panel IN ('sentiment_by_hour', 'confidence_histogram') THEN item::DOUBLE
+                   WHEN panel = 'kpi_summary' THEN list_position(['total_comments', 'positive_count', 'positive_pct',
+                       'dominant_emotion', 'negative_count', 'negative_pct'], item) END AS precedence
+    FROM ({DASHBOARD_REFRESH}))
+SELECT panel, row_number() OVER (PARTITION BY panel
+                                 ORDER BY precedence, item, (panel, series) = ('confidence_stats', 'max'), series)
+           AS "position",
+       item, series, amount, text_cleaned, like_count
+FROM ranked LEFT JOIN scored_comments ON comment_id = CASE WHEN panel = 'high_confidence' THEN item END"""
+
 SENTIMENT_TIME_CUBE = f"""
 WITH cells AS (SELECT *, date_trunc('month', posted)::DATE AS month_start, isodow(posted) >= 6 AS is_weekend,
                       hour(posted)::INTEGER AS hour FROM {COMMENTS} WHERE posted IS NOT NULL)

@@ -175,6 +175,10 @@ INPUT_TABLES = (
 
 BRONZE = TableSpec("bronze_comments", FETCHED_COMMENTS.schema)
 
+BRONZE_ARCHIVE = TableSpec(
+    "bronze_archive", T.StructType([*BRONZE.schema, T.StructField("fetch_date", DATE)]), partitioned_by="fetch_date"
+)
+
 QUARANTINE = TableSpec(
     "quarantined_messages",
     struct_of(shard=LONG, msg_offset=LONG, reason=STRING, dropped=BOOLEAN, payload=T.BinaryType()),
@@ -211,6 +215,9 @@ SILVER = TableSpec(
 # Silver as a database gets it, without the column that only merges need.
 PUBLISHED_SILVER = TableSpec(SILVER.name, SILVER.schema[:-1], key=SILVER.key)
 
+# The verdicts that Silver had before it was switched to another model.
+PREVIOUS_VERDICTS = TableSpec("previous_verdicts", EMOTION_SCORES.schema[:-1], key=SILVER.key)
+
 DIM_TIME = TableSpec(
     "dim_time",
     struct_of(

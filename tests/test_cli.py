@@ -1,5 +1,6 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodlake import schemas
@@ -36,7 +37,14 @@ def test_from_saved_responses_to_the_dashboard(spark, call, warehouse, sample_ta
     superseded = tuple(call("compact", *store).split())
     in_use = [name.removeprefix("file://") for table in warehouse.tables() for name in table.read().inputFiles()]
     assert len(superseded) >= 5 and not any(name.startswith(superseded) for name in in_use)
+    call("archive", *store)
+    call("switch", *store, "--name", "lexicon", "--lexicon", table_path(data_dir, schemas.EMOTION_LEXICON))
+    call("switch", *store, "--name", "lexicon", "--undo")
+    call("purge", *store, "--before", "2026-01-01")
+    assert "00000001" in call("export", *store, "--output", tmp_path / "export")
     call("dashboard", *store, "--output", tmp_path / "panels")
+    counts = pq.read_table(tmp_path / "panels" / "emotion_distribution")["comments"].to_pylist()
+    assert counts == sorted(counts, reverse=True)
 
     headline = spark.read.parquet(str(tmp_path / "panels" / "kpi_summary")).first()
     assert headline.total_comments == warehouse.silver.read().count() > 0

@@ -21,6 +21,9 @@ WITHOUT_SQL = {
 }
 NEEDS_PRETRAINED_MODEL = {"silver_transformer_load"}
 
+# Surrogate keys that come from the input, and so have fixed values.
+GIVEN_KEYS = {("dim_video_merge", "previous_sk")}
+
 # The odd tables are read in a session as unlike the usual one as can be, where nothing is small enough to broadcast.
 UNUSUAL_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -66,7 +69,7 @@ def test_result(name, results, kind, data_dir):
     if name.upper() in statements:
         assert_matches_sql(result, statements[name.upper()], data_dir)
     else:
-        keys = [column for column in result.column_names if column.endswith("_sk") and column != "previous_sk"]
+        keys = [column for column in result.column_names if column.endswith("_sk") and (name, column) not in GIVEN_KEYS]
         assert_matches_sql(result.drop_columns(keys), statements[f"{name.upper()}_WITHOUT_KEYS"], data_dir)
 
 
