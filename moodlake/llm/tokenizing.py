@@ -24,8 +24,10 @@ from moodlake.sources.shipping import ship_file
 # Larger batches repeat more of their pre-tokens.
 TOKEN_BATCH_BYTES = 2 << 20
 
-_CACHE_SLOTS = 1 << 21
-_CACHE_IDS = 1 << 23
+# Together 128 MB for each worker.
+_CACHE_SLOTS = 1 << 22
+_CACHE_IDS = 1 << 24
+
 _BYTES_PER_CALL = 1 << 13
 _CLOSING_MARKS = b".,;:!?"
 # The last two bytes of each white space character beyond ASCII.
