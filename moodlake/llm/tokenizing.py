@@ -33,7 +33,9 @@ _CLOSING_MARKS = b".,;:!?"
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 # A tokenizer must give this text the same ids whole and in pre-tokens, or else its texts are not cut.
-_PROBE = "It's 12.5%,  isn't it?!\n\n\tÉté: ΟΔΟΣ \xa0 日本語。 é.  x\x1f y... <a>; U.S. end \r\n"
+_PROBE = (
+    "It's 12.5%,  isn't it?!\n\n\tÉté: ΟΔΟΣ \xa0 日本語。 e\N{COMBINING ACUTE ACCENT}.  x\x1f y... <a>; U.S. end \r\n"
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -56,8 +56,8 @@ ODD_TEXTS = [
     "1234 5678 ... !!",
     "It's 5 o'clock,  isn't it?\n\n\nI'LL see: 3.14, a.b.c",
     "a  <|endoftext|>b <|startoftext|> <|ENDOFTEXT|>.\n<|endoftext|>",
-    "no\xa0 break   em　 wide\x85 next\x1f unit\x1c \x00 nul",
-    "ΟΔΟΣ İstanbul é ́ ǅ ß 日本語のテキスト。 한국어 👩‍👩‍👧 🙂, done",
+    "no\xa0 break \N{EM SPACE} em\N{IDEOGRAPHIC SPACE} wide\x85 next\x1f unit\x1c \x00 nul",
+    "ΟΔΟΣ İstanbul e\N{COMBINING ACUTE ACCENT} ǅ ß 日本語のテキスト。 한국어 👩\N{ZERO WIDTH JOINER}👧 🙂, done",
     "x" * 20_000,
     "again " * 3_000,
     "\n" * 500,

@@ -12,7 +12,11 @@ from tests.comparing import plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents
 
-AWKWARD = [*" \t\n\r\x0b\x1c\x1f\x85\xa0 ᠎ ​ 　", *"aZé́ΣИ1²'.,!<|", "'s", "'ll"]
+AWKWARD = [
+    *filter(str.isspace, map(chr, range(0x3001))),
+    *"\N{MONGOLIAN VOWEL SEPARATOR}\N{ZERO WIDTH SPACE}\N{COMBINING ACUTE ACCENT}",
+    *[*" \n aZéΣИ1²'.,!<|", "'s", "'ll"] * 2,
+]
 TEXTS = st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>"]) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 
