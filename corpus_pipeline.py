@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences.
 
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given. The operators' docstrings say what becomes of nulls, empty texts and
 repeated rows; an empty table passes through every stage as an empty table.
@@ -7,6 +9,8 @@ repeated rows; an empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from moodlake.llm.near_dedup import drop_near_duplicates
 from moodlake.llm.quality import clean_documents
 from moodlake.llm.queries import SOURCE_WEIGHTS, packing_layout
 from moodlake.llm.workspace import Workspace, store
+from moodlake.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = work.materialize(stage(spark, docs, sf_dir))
         return store(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input).write.parquet(options.output)
