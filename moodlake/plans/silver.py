@@ -16,6 +16,7 @@ from moodlake.plans.job_report import JobReport, report
 from moodlake.schemas import SILVER
 from moodlake.scoring import Scorer
 from moodlake.session import run_together
+from moodlake.sources.scratch import Scratch
 from moodlake.sources.stored import StoredTable
 
 # How fetches of one comment rank. All other fields follow the time, so the outcome never depends on row order.
@@ -34,15 +35,33 @@ def latest_fetches(bronze: DataFrame, *aggregates: Column) -> DataFrame:
     return greatest_row(timed, ["comment_id"], FETCH_ORDER, *aggregates)
 
 
-def newer_fetches(bronze: DataFrame, table: StoredTable) -> DataFrame:
+def newer_fetches(bronze: DataFrame, table: StoredTable, scratch: Scratch) -> DataFrame:
     """The latest fetches that are new or outrank the stored row, which comes along as the struct `stored`."""
-    known = table.read_matching(bronze.select("comment_id")).select("comment_id", F.struct("*").alias("stored"))
+    known = _stored_rivals(bronze, table, scratch).select("comment_id", F.struct("*").alias("stored"))
     paired = latest_fetches(bronze).join(known, "comment_id", "left")
     stored_names = {"published_at": "published_text"}
     stored_rank = F.struct(*[F.col("stored")[stored_names.get(name, name)].alias(name) for name in FETCH_ORDER])
     return paired.where(F.col("stored").isNull() | (F.struct(*FETCH_ORDER) > stored_rank))
 
 
+def _stored_rivals(bronze: DataFrame, table: StoredTable, scratch: Scratch) -> DataFrame:
+    """The stored rows of the arriving comments. Texts are most of a table, so they are null unless they matter.
+
+    Fetch time and likes nearly always decide. The raw text is read only where they tie, and the cleaned text, which
+    says whether a verdict still holds, only where the arriving fetch may win.
+    """
+    lead = F.struct(*FETCH_ORDER[:2])
+    timed = bronze.withColumn("fetched_at", parse_instant(F.col("fetched_at")))
+    arriving = timed.groupBy("comment_id").agg(F.max(lead).alias("arriving"))
+    needed_for = {"text": F.col("arriving") == lead, "text_cleaned": F.col("arriving") >= lead}
+    narrow = table.read_matching(bronze.select("comment_id")).drop(*needed_for)
+    rivals = narrow = scratch.materialize(narrow.join(arriving, "comment_id"))
+    for name in (name for name in needed_for if name in table.spec.columns):
+        texts = table.read_matching(narrow.where(needed_for[name]).select("comment_id")).select("comment_id", name)
+        rivals = rivals.join(texts, "comment_id", "left")
+    return rivals.select(table.spec.columns)
+
+
 def clean_fetches(fetches: DataFrame) -> DataFrame:
     """Add the cleaned text, its length, the link flag and the language, and type the posting time."""
     cleaned = {
@@ -82,8 +101,13 @@ def merge_into_silver(
     Loads may come in any order or more than once; the table ends up as `load_silver` would build it. The
     report's changes carry `action`, 'inserted' or 'updated', and `scored_now`.
     """
+    with Scratch(silver.spark) as scratch:
+        return _merge_newer(newer_fetches(bronze, silver, scratch), silver, scorer, run_time)
+
+
+def _merge_newer(newer: DataFrame, silver: StoredTable, scorer: Scorer, run_time: datetime | None) -> JobReport:
     scored_now = F.col("scored_now")
-    changes = clean_fetches(newer_fetches(bronze, silver)).withColumns(
+    changes = clean_fetches(newer).withColumns(
         {
             "action": F.when(F.col("stored").isNull(), "inserted").otherwise("updated"),
             "scored_now": ~F.col("text_cleaned").eqNullSafe(F.col("stored.text_cleaned")),

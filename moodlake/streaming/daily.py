@@ -12,6 +12,7 @@ from moodlake.plans.daily import DAY_KEY, rounded_mean
 from moodlake.plans.silver import FETCH_ORDER, clean_fetches, newer_fetches
 from moodlake.schemas import DATE, LONG, SILVER, STRING, TableSpec, struct_of
 from moodlake.sources.messages import RECORD_FIELDS
+from moodlake.sources.scratch import Scratch
 from moodlake.sources.stored import DELETED, StoredTable
 from moodlake.streaming.running import for_each_batch
 
@@ -49,9 +50,10 @@ class DailyStatistics:
             self._correct_sums(self._store_newer(records, label), label)
 
     def _store_newer(self, records: DataFrame, label: str) -> DataFrame:
-        newer = clean_fetches(newer_fetches(records, self._fetches))
-        replaced = F.struct(*[F.col("stored")[name].alias(name) for name in _CONTRIBUTION])
-        return self._fetches.merge(newer.select(*COUNTED_FETCHES.columns, replaced.alias("replaced")), label).rows
+        replaced = F.struct(*[F.col("stored")[name].alias(name) for name in _CONTRIBUTION]).alias("replaced")
+        with Scratch(records.sparkSession) as scratch:
+            newer = clean_fetches(newer_fetches(records, self._fetches, scratch))
+            return self._fetches.merge(newer.select(*COUNTED_FETCHES.columns, replaced), label).rows
 
     def _correct_sums(self, changes: DataFrame, label: str) -> None:
         both = F.array(_as_sums(F.struct(*_CONTRIBUTION), 1), _as_sums(F.col("replaced"), -1))

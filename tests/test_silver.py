@@ -92,3 +92,15 @@ def test_loads_in_any_order_give_the_table_of_a_rebuild(
     for load in others:
         merge_into_silver(load, warehouse.silver, scorer)
     assert_same_rows(warehouse.silver.read().drop("processed_at"), rebuilt.drop("processed_at"))
+
+
+def test_stored_texts_are_looked_up_only_for_fetches_that_tie_or_win(spark, warehouse, scorer, monkeypatch):
+    load_silver(bronze_of(spark, *map(fetch, ["loses", "ties", "wins"])), warehouse.silver, scorer)
+    asked, read = [], warehouse.silver.read_matching
+    monkeypatch.setattr(warehouse.silver, "read_matching", lambda ids: asked.append(rows_of(ids)) or read(ids))
+    arriving = [fetch("loses", like_count=None), fetch("ties", text="great"), fetch("wins", like_count=2), fetch("new")]
+
+    outcome = merge_into_silver(bronze_of(spark, *arriving), warehouse.silver, scorer)
+
+    assert asked[1:] == [[("ties",)], [("ties",), ("wins",)]]
+    assert outcome.counts == {"inserted": 1, "updated": 2, "scored": 2}
