@@ -89,7 +89,8 @@ class Forest:
         """
         is_pivot = _uniform("item", F.lit(turn)) * F.col("size") < _PIVOTS
         is_probe = F.when(self.is_small(), F.col("group") != F.col("main")).otherwise(is_pivot)
-        n_slices = F.least(F.ceil(F.col("size") / self.node_limit), F.lit(shuffle_partitions(members.sparkSession)))
+        others = F.when(self.is_small(), F.col("largest")).otherwise(F.col("size"))
+        n_slices = F.least(F.ceil(others / self.node_limit), F.lit(shuffle_partitions(members.sparkSession)))
         own_slices = F.when(is_probe, F.sequence(F.lit(0), n_slices - 1))
         dealt = members.select(
             "node",
