@@ -1,38 +1,73 @@
-"""Connected components of links between integer ids."""
+"""Connected components of links between integer ids, by contraction in passes.
 
-from __future__ import annotations
+A pass deals the links into shards of a bounded size. Each shard collapses what its own links connect into a star
+around the node with the lowest draw, and a node joins the lowest of the centres that it was given. A fresh draw
+shrinks any graph by a constant factor per pass, even if no two links of a shard meet (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020). Where they do meet, as around a hot node, it shrinks far faster.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from moodlake.operators.graphs import connected_components
+from moodlake.llm.workspace import Workspace
+from moodlake.operators.counting import observe_counts
+from moodlake.operators.joins import lookup_join
 from moodlake.sources.shipping import ship_library
 
+_ENDS = ["source", "target"]
 
-def label_components(links: DataFrame, task_links: int = 200_000) -> DataFrame:
-    """Each `node` of a stored table of links between a `source` and a `target`, with the least id it can reach.
 
-    Up to `task_links` links are a few megabytes, which one task settles faster than Spark can start one pass over
-    them. More are contracted in passes over the cluster. The result, `component`, is the same either way.
+def label_components(links: DataFrame, work: Workspace, shard_links: int = 200_000, seed: int = 0) -> DataFrame:
+    """Each `node` of a stored table of distinct links between a `source` and a `target`, with its `component`.
+
+    A component is named after one of its nodes, and `seed` decides which. No task holds much more than
+    `shard_links` links. The result is stored in `work`.
     """
-    if links.count() > task_links:
-        return connected_components(links).select("node", "component")
+    stars = work.materialize(_stars(links, shard_links, seed))
+    choices = stars.groupBy(F.col("source").alias("node")).agg(
+        F.min_by("target", "draw").alias("component"), (F.min("target") != F.max("target")).alias("joins_stars")
+    )
+    choices, counts = observe_counts(choices, joints=F.count_if("joins_stars"))
+    centres = work.materialize(choices.drop("joins_stars"))
+    if not counts["joints"]:
+        return centres
+
+    merged = label_components(work.materialize(_between_centres(stars, centres)), work, shard_links, seed + 1)
+    followed = lookup_join(centres, merged.toDF("component", "merged"), ["component"], ["node"])
+    return work.materialize(followed.select("node", F.coalesce("merged", "component").alias("component")))
+
+
+def _stars(links: DataFrame, shard_links: int, seed: int) -> DataFrame:
+    """A link from each node of each shard to its centre there, with the centre's `draw`."""
+    shard = F.pmod(F.xxhash64(*_ENDS), F.lit(links.count() // shard_links + 1)).alias("shard")
+    draws = [F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in _ENDS]
     ship_library(links.sparkSession)
-    return links.coalesce(1).mapInArrow(_settle, "node long, component long")
+    shards = links.select(shard, *_ENDS, *draws).groupBy("shard")
+    return shards.applyInArrow(_collapse, "source long, target long, draw long")
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+def _collapse(shard: pa.Table) -> pa.Table:
+    ids = np.concatenate([shard[end].to_numpy() for end in _ENDS])
+    drawn = np.concatenate([shard[f"{end}_draw"].to_numpy() for end in _ENDS])
+    # The hash of a 64-bit integer is one to one, so a draw stands for its node.
+    draws, firsts, ends = np.unique(drawn, return_index=True, return_inverse=True)
+    centres, ends = np.arange(len(draws)), ends.reshape(2, -1)
     while np.any(ends[0] != ends[1]):
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while np.any(roots != roots[roots]):
-            roots = roots[roots]
-        ends = roots[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+        np.minimum.at(centres, ends.max(axis=0), ends.min(axis=0))
+        while np.any(centres != centres[centres]):
+            centres = centres[centres]
+        ends = centres[ends]
+    return pa.table({"source": ids[firsts], "target": ids[firsts[centres]], "draw": draws[centres]})
+
+
+def _between_centres(links: DataFrame, centres: DataFrame) -> DataFrame:
+    """The distinct links that are left when every node is replaced by its centre."""
+    labelled = links
+    for end in _ENDS:
+        labelled = lookup_join(labelled, centres.toDF(end, f"{end}_centre"), [end], _ENDS, "inner", links)
+    ends = [F.col(f"{end}_centre") for end in _ENDS]
+    return labelled.where(ends[0] != ends[1]).select(F.least(*ends), F.greatest(*ends)).toDF(*_ENDS).distinct()

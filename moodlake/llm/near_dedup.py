@@ -76,13 +76,14 @@ def _find_groups(docs: DataFrame, items: DataFrame, width: int, forest: Forest,
     columns = "n_shingles long, tokens array<int>, sketch binary, shingles array<long>"
     sets = work.materialize(map_texts(texts, partial(_describe, width), columns))
 
-    links = None
+    groups = None
     for turn in count():
         sketched = members.join(sets.select("item", "n_shingles", "sketch"), "item")
         candidates = work.materialize(forest.candidates(sketched, turn))
         confirmed = work.materialize(_confirm(candidates, sets, forest.percent, work))
-        links = links.union(confirmed) if turn else confirmed
-        groups = work.materialize(label_components(links).toDF("item", "group"))
+        if not turn or not confirmed.isEmpty():
+            # One link from each item to its group stands for all the links of earlier turns.
+            groups = label_components(confirmed.union(groups) if turn else confirmed, work).toDF("item", "group")
 
         unfinished = candidates.where("unfinished").select("node").distinct()
         again = lookup_join(members.where(forest.is_small()), unfinished, ["node"], ["item"], "left_semi")

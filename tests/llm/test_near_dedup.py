@@ -1,10 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodlake.llm.chosen_path import Forest
 from moodlake.llm.components import label_components
 from moodlake.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from moodlake.llm.workspace import Workspace
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm import brute_force
@@ -57,9 +59,19 @@ def test_more_recall_or_depth_takes_more_trees():
     assert Forest(percent=100).trees == 1
 
 
-def test_components_are_the_same_in_one_task_and_in_passes(spark):
+@pytest.mark.parametrize("shard_links", [200_000, 40])
+def test_components_do_not_depend_on_the_shards(spark, shard_links):
     chance = random.Random(0)
     path = chance.sample(range(1000, 1200), 200)
-    pairs = [*zip(path, path[1:]), *(tuple(chance.sample(range(400), 2)) for _ in range(150))]
-    links = frame(spark, pairs, "source long, target long")
-    assert rows_of(label_components(links)) == rows_of(label_components(links, task_links=10))
+    hub = [(-(2**63), leaf) for leaf in range(2000, 2200)]
+    pairs = [*zip(path, path[1:]), *hub, *(tuple(chance.sample(range(400), 2)) for _ in range(150))]
+    expected = {}
+    for pair in pairs:
+        joined = frozenset().union(*(expected.get(node, {node}) for node in pair))
+        expected.update(dict.fromkeys(joined, joined))
+
+    with Workspace(spark) as work:
+        labels = label_components(frame(spark, pairs, "source long, target long"), work, shard_links)
+        found = labels.groupBy("component").agg(F.collect_list("node")).collect()
+    assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, set(expected.values())))
+    assert all(component in nodes for component, nodes in found)
