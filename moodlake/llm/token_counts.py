@@ -49,7 +49,7 @@ def count_tokens(
 ) -> DataFrame:
     """One row for each row: `doc_id`, `n_bytes` in UTF-8, and `n_tokens`. A null or empty text has 0 of both.
 
-    The counts are those of the `tokenizers` library for the whole text, without added special tokens. The table
+    The counts are those of the tokenizer's library for the whole text, without added special tokens. The table
     has `table_slots` slots and is filled from at most `sample_size` documents. Both affect only the speed.
     """
     spark = docs.sparkSession

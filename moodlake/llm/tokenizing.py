@@ -2,7 +2,7 @@
 
 A BPE tokenizer first cuts a text into words and runs of punctuation, and never merges across those cuts. A corpus
 repeats these pre-tokens endlessly, so looking them up is many times faster than encoding them again. The ids
-themselves always come from the `tokenizers` library.
+themselves always come from the tokenizer's own library, `tokenizers` or `sentencepiece`.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from moodlake.llm.arrays import bounds_of, fingerprints, from_bytes, ranges, slices, to_bytes
-from moodlake.llm.words import is_space
+from moodlake.llm.vocabularies import PROBE, load_vocabulary
 from moodlake.sources.shipping import ship_file
 
 # Larger batches repeat more of their pre-tokens.
@@ -29,13 +29,6 @@ _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 24
 
 _BYTES_PER_CALL = 1 << 13
-_CLOSING_MARKS = b".,;:!?"
-# The last two bytes of each white space character beyond ASCII.
-_WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
-# A tokenizer must give this text the same ids whole and in pre-tokens, or else its texts are not cut.
-_PROBE = (
-    "It's 12.5%,  isn't it?!\n\n\tÉté: ΟΔΟΣ \xa0 日本語。 e\N{COMBINING ACUTE ACCENT}.  x\x1f y... <a>; U.S. end \r\n"
-)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -57,20 +50,15 @@ class CachedTokenizer:
     """A tokenizer that adds no special tokens, with a cache of fixed size that is emptied when it is full."""
 
     def __init__(self, path: str, slots: int = _CACHE_SLOTS, capacity: int = _CACHE_IDS):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.vocabulary_size = self._tokenizer.get_vocab_size()
+        self._vocabulary = load_vocabulary(path)
+        self.vocabulary_size = self._vocabulary.size
         self._slots = np.zeros(slots, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
         self._ids = np.empty(capacity, np.uint32)
         self._used = 0
 
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        spelled = "".join(token.content for token in added).encode()
-        self._marks = [mark for mark in _CLOSING_MARKS if mark not in spelled]
-        self.cuts_texts = spelled.split() in ([], [spelled]) and not any(token.rstrip for token in added)
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.cuts_texts = self.encode(pa.array([_PROBE]))[0].tolist() == whole and self.cuts_texts
+        self.cuts_texts = self._vocabulary.allows_cuts
+        if self.encode(pa.array([PROBE]))[0].tolist() != self._vocabulary.encode_text(PROBE):
+            self.cuts_texts = False
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The texts as a ragged array of ids, each followed by `end_id` if one is given."""
@@ -84,10 +72,11 @@ class CachedTokenizer:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def pre_tokenize(self, texts: pa.Array) -> PreTokens:
-        data, byte_bounds = to_bytes(texts)
+        prefix = self._vocabulary.prefix
+        data, byte_bounds = to_bytes(pc.binary_replace_slice(texts, 0, 0, prefix) if prefix else texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.cuts_texts:
-            is_cut[1:-1] = self._safe_cuts(data)
+            is_cut[1:-1] = self._vocabulary.safe_cuts(data)
         is_cut[byte_bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = from_bytes(data, cuts).dictionary_encode()
@@ -110,34 +99,17 @@ class CachedTokenizer:
         return entries["start"].astype(np.int64), entries["length"].astype(np.int64)
 
     def _learn(self, spellings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        words = [spelling.decode(errors="replace") for spelling in spellings]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        start, self._used = self._used, self._used + len(encoding)
+        ids, lengths = self._vocabulary.encode_pre_tokens([spelling.decode(errors="replace") for spelling in spellings])
+        start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used + self._used // 8)
-        self._ids[start : self._used] = encoding.ids
+        self._ids[start : self._used] = ids
         return start + bounds_of(lengths)[:-1], lengths
 
-    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """Between which bytes a pre-token ends whatever else surrounds them.
-
-        One does where white space begins, and where a closing mark follows an ASCII letter. The cuts that this
-        leaves out are made by the tokenizer itself.
-        """
-        space, lowered = is_space(data), data[:-1] | 0x20
-        is_cut = space[1:] & (data[:-1] > 0x20)
-        wide = np.flatnonzero(is_cut[1:] & (data[1:-1] >= 0x80)) + 1
-        is_cut[wide] = ~np.isin(data[wide - 1].astype(np.int32) << 8 | data[wide], _WIDE_SPACE_ENDS)
-        after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
-        for mark in self._marks:
-            is_cut |= after_letter & (data[1:] == mark)
-        return is_cut
-
 
 @dataclass(frozen=True)
 class SharedTokenizer:
-    """A `tokenizers` JSON file that has been sent to the executors."""
+    """A `tokenizers` JSON file or a SentencePiece model that has been sent to the executors."""
 
     file_name: str
 

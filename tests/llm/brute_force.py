@@ -10,6 +10,7 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from moodlake.llm.tokenizing import tokenizer_path
@@ -32,7 +33,14 @@ def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_path(name))
 
 
+@cache
+def piece_model(name: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=tokenizer_path(name))
+
+
 def token_ids(name: str, text: str | None) -> list[int]:
+    if name.endswith(".model"):
+        return piece_model(name).encode(text or "")
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,9 +14,11 @@ from tests.comparing import plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
 AWKWARD = [
     *filter(str.isspace, map(chr, range(0x3001))),
-    *"\N{MONGOLIAN VOWEL SEPARATOR}\N{ZERO WIDTH SPACE}\N{COMBINING ACUTE ACCENT}",
+    *"\N{MONGOLIAN VOWEL SEPARATOR}\N{ZERO WIDTH SPACE}\N{COMBINING ACUTE ACCENT}\N{LOWER ONE EIGHTH BLOCK}",
     *[*" \n aZéΣИ1²'.,!<|", "'s", "'ll"] * 2,
 ]
 TEXTS = st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>"]) | st.characters(codec="utf-8"), max_size=25).map("".join)
@@ -25,7 +29,7 @@ def encode(tokenizer, texts):
     return [part.tolist() for part in np.split(ids, bounds[1:-1])]
 
 
-@pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])
+@pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER])
 def cramped(request):
     """A tokenizer's name, and that tokenizer with a cache so small that it collides and fills up all the time."""
     return request.param, CachedTokenizer(tokenizer_path(request.param), slots=32, capacity=256)
@@ -39,6 +43,13 @@ def test_cutting_and_caching_never_change_the_ids(cramped, texts):
     assert encode(tokenizer, texts) == [brute_force.token_ids(name, text) for text in texts]
 
 
+def test_blanks_in_every_position_of_neighbouring_texts(cramped):
+    name, tokenizer = cramped
+    signs = " a\n\N{LOWER ONE EIGHTH BLOCK}"
+    texts = ["".join(chosen) for length in range(7) for chosen in product(signs, repeat=length)]
+    assert encode(tokenizer, texts) == [brute_force.token_ids(name, text) for text in texts]
+
+
 def test_a_tokenizer_that_depends_on_the_whole_text_gets_it_uncut(tmp_path):
     marking = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     marking.normalizer = normalizers.Prepend("_")
@@ -53,9 +64,10 @@ def test_the_table_knows_only_what_it_holds():
     assert table.look_up(np.array([9, 5, 2, 7], np.uint64)).tolist() == [3, -1, 0, -1]
 
 
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, PIECE_TOKENIZER])
 @pytest.mark.parametrize("options", [{"sample_size": 0}, {"table_slots": 7}])
-def test_counts_need_no_shuffle_and_do_not_depend_on_the_table(spark, options):
-    counts = count_tokens(documents(spark, ODD_TEXTS), tokenizer_path(WORD_TOKENIZER), **options)
+def test_counts_need_no_shuffle_and_do_not_depend_on_the_table(spark, name, options):
+    counts = count_tokens(documents(spark, ODD_TEXTS), tokenizer_path(name), **options)
     assert "Exchange" not in plan_of(counts)
-    expected = [len(brute_force.token_ids(WORD_TOKENIZER, text)) for text in ODD_TEXTS]
+    expected = [len(brute_force.token_ids(name, text)) for text in ODD_TEXTS]
     assert [row.n_tokens for row in sorted(counts.collect())] == expected
