@@ -22,7 +22,7 @@ from moodlake.plans.publishing import publish_tables, set_up_database
 from moodlake.plans.retention import purge_comments, purge_figures, purged_tables
 from moodlake.plans.runs import RunLog
 from moodlake.plans.silver import COMMENT_COLUMNS, import_into_silver, latest_fetches, load_silver, merge_into_silver
-from moodlake.plans.star import Star, author_changes, key_integrity
+from moodlake.plans.star import Star, audit_star, author_changes
 from moodlake.plans.warehouse import Warehouse
 from moodlake.reports.catalog import latest_listings
 from moodlake.schemas import (
@@ -33,6 +33,10 @@ from moodlake.schemas import (
     KNOWN_VIDEOS,
     SCORED_COMMENTS,
     SEARCH_PAGES,
+    STAR_AUTHORS,
+    STAR_FACTS,
+    STAR_TIMES,
+    STAR_VIDEOS,
     THREAD_PAGES,
     TOPIC_MESSAGES,
 )
@@ -179,8 +183,12 @@ def wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, and check that its stored facts and dimensions agree on every key."""
-    return key_integrity(_built_star(spark, data_dir))
+    """Audit a stored star for the damage that stopped and repeated loads leave, in one row per surrogate key.
+
+    Orphan facts drop out of reports, repeated keys count facts twice, and a value under two keys splits its totals.
+    """
+    tables = {spec.key[0]: read_table(spark, data_dir, spec) for spec in (STAR_TIMES, STAR_VIDEOS, STAR_AUTHORS)}
+    return audit_star(Star(read_table(spark, data_dir, STAR_FACTS), tables))
 
 
 def _built_star(spark: SparkSession, data_dir: str) -> Star:

@@ -286,9 +286,22 @@ WITH bronze AS ({BRONZE_LOAD}), silver AS {silver("bronze")}, days AS {keyed_day
 )
 
 STAR_INTEGRITY = " UNION ALL ".join(
-    f"""SELECT '{key}' AS key_name, count(*) AS facts, facts - count({value}) AS facts_without_key,
-               0::BIGINT AS orphan_facts, count(DISTINCT {value}) + sign(facts_without_key) AS dimension_rows,
-               sign(facts_without_key)::BIGINT AS unused_rows, 0::BIGINT AS repeated_keys
-        FROM scored_comments HAVING facts > 0"""
-    for key, value in {"time_sk": "published_at", "video_sk": "video_id", "author_sk": "author"}.items()
+    f"""(WITH pairs AS (SELECT DISTINCT {key}, {value} FROM {table})
+        SELECT '{key}' AS key_name,
+               (SELECT count(*) FROM star_facts) AS facts,
+               (SELECT count(*) FROM star_facts WHERE {key} IS NULL) AS facts_without_key,
+               (SELECT count({key}) FROM star_facts ANTI JOIN {table} keyed USING ({key})) AS orphan_facts,
+               (SELECT count(*) FROM {table}) AS dimension_rows,
+               (SELECT count(*) FROM {table} keyed ANTI JOIN star_facts USING ({key})) AS unused_rows,
+               (SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {key} HAVING count(*) > 1)) AS repeated_keys,
+               (SELECT count(*) FROM {table}) - (SELECT count(*) FROM pairs) AS repeated_rows,
+               (SELECT count(*) FROM (SELECT 1 FROM pairs GROUP BY {key} HAVING count(*) > 1)) AS ambiguous_keys,
+               (SELECT count(*) FROM (SELECT 1 FROM pairs GROUP BY {value} HAVING count(*) > 1)) AS split_values
+        WHERE EXISTS (FROM star_facts) OR EXISTS (FROM pairs))"""
+    for table, key, value in [
+        ("star_facts", "sentiment_sk", "comment_id"),
+        ("star_times", "time_sk", "time_value"),
+        ("star_videos", "video_sk", "video_id"),
+        ("star_authors", "author_sk", "author_name"),
+    ]
 )

@@ -18,6 +18,14 @@ WIDE_VIEW_COLUMNS = [
     *("author", "total_comments", "avg_likes", "max_likes", "text_cleaned"),
 ]
 
+# The column that each surrogate key stands for.
+NATURAL_KEYS = {
+    "sentiment_sk": "comment_id",
+    "time_sk": "time_value",
+    "video_sk": "video_id",
+    "author_sk": "author_name",
+}
+
 
 @dataclass(frozen=True)
 class Star:
@@ -67,6 +75,34 @@ def key_integrity(star: Star) -> DataFrame:
     )
 
 
+def audit_star(star: Star) -> DataFrame:
+    """`key_integrity`, with the facts as the dimension of their own key, and with the faults within each table.
+
+    `repeated_rows` have the key and value of an earlier row, `ambiguous_keys` stand for several values, and
+    `split_values` have several keys. Null is a value like any other.
+    """
+    tables = {"sentiment_sk": star.facts, **star.dimensions}
+    conflicts = reduce(DataFrame.union, [_key_conflicts(table, key) for key, table in tables.items()])
+    return key_integrity(Star(star.facts, tables)).join(conflicts, "key_name")
+
+
+def _key_conflicts(table: DataFrame, key: str) -> DataFrame:
+    value = NATURAL_KEYS[key]
+    by_key, has_several = F.col("by_key"), F.col("partners") > 1
+    return (
+        table.groupBy(key, value)
+        .agg((F.count("*") - 1).alias("repeats"))
+        .groupingSets([[key], [value]], key, value)
+        .agg((F.grouping(key) == 0).alias("by_key"), F.count("*").alias("partners"), F.sum("repeats").alias("repeats"))
+        .agg(
+            F.lit(key).alias("key_name"),
+            F.zeroifnull(F.sum(F.when(by_key, F.col("repeats")))).alias("repeated_rows"),
+            F.count_if(by_key & has_several).alias("ambiguous_keys"),
+            F.count_if(~by_key & has_several).alias("split_values"),
+        )
+    )
+
+
 def author_changes(before: Star, after: Star) -> DataFrame:
     """The author dimension after an incremental load, beside each author's earlier key and count of facts."""
     earlier = before.dimensions["author_sk"].select(

@@ -149,6 +149,18 @@ KNOWN_VIDEOS = TableSpec(
     key=("video_sk",),
 )
 
+STAR_FACTS = TableSpec(
+    "star_facts",
+    struct_of(sentiment_sk=LONG, comment_id=STRING, time_sk=LONG, video_sk=LONG, author_sk=LONG),
+    key=("sentiment_sk",),
+)
+
+STAR_TIMES = TableSpec("star_times", struct_of(time_sk=LONG, time_value=TIMESTAMP), key=("time_sk",))
+
+STAR_VIDEOS = TableSpec("star_videos", struct_of(video_sk=LONG, video_id=STRING), key=("video_sk",))
+
+STAR_AUTHORS = TableSpec("star_authors", struct_of(author_sk=LONG, author_name=STRING), key=("author_sk",))
+
 EMOTION_LEXICON = TableSpec("emotion_lexicon", struct_of(word=STRING, emotion_label=STRING))
 
 EMOTION_MODEL = TableSpec(
@@ -167,6 +179,10 @@ INPUT_TABLES = (
     REVIEW_LABELS,
     DAILY_STATS,
     KNOWN_VIDEOS,
+    STAR_FACTS,
+    STAR_TIMES,
+    STAR_VIDEOS,
+    STAR_AUTHORS,
     EMOTION_LEXICON,
     EMOTION_MODEL,
 )

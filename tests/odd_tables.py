@@ -188,6 +188,18 @@ def odd_rows(seed: int = 0) -> dict[schemas.TableSpec, list[dict]]:
             {"video_sk": key, "video_id": video, "title": make.choice(TITLES), "category": make.or_null("Crafts")}
             for key, video in {-3: "hot", 0: None, 1: "v2", 2: None, 2**40: "gone", 2**63 - 1: "🎬"}.items()
         ],
+        schemas.STAR_FACTS: [
+            {"sentiment_sk": make.pick(range(-5, 300)), "comment_id": make.or_null(make.comment_id())}
+            | {key: make.or_null(make.pick(range(30))) for key in ("time_sk", "video_sk", "author_sk")}
+            for _ in range(200)
+        ],
+        schemas.STAR_TIMES: [
+            {"time_sk": make.pick(range(40)), "time_value": make.or_null(make.instant())} for _ in range(40)
+        ],
+        schemas.STAR_VIDEOS: [{"video_sk": make.pick(range(40)), "video_id": make.pick(VIDEOS)} for _ in range(20)],
+        schemas.STAR_AUTHORS: [
+            {"author_sk": make.pick(range(40)), "author_name": make.pick(AUTHORS)} for _ in range(30)
+        ],
         schemas.EMOTION_LEXICON: [
             {"word": word, "emotion_label": label}
             for label, words in {"joy": "great,GREAT,wild,not bad", "anger": "awful,awful", "Fear": "wild,ΟΔΟΣ"}.items()

@@ -357,3 +357,19 @@ def test_refetches_and_key_violations(given):
     run = given(fetched_comments=[*fetches, fetch("b", author="é" * 255), fetch("b", fetched_at="?", author="e" * 256)])
     assert run("comment_refetch_changes") == [("a", 3, january(1), january(3), -5, 2)]
     assert run("key_violations")[1:3] == [("emotion_scores", 0, 0, 0, 0, 0), ("fetched_comments", 7, 0, 2, 5, 1)]
+
+
+def test_the_star_audit_tells_each_kind_of_damage_apart(given):
+    facts = [(1, "a", 10), (1, "a", 10), (2, "a", 10), (3, "b", 99), (3, "c", None)]
+    videos = [(10, "v"), (10, "V"), (11, "v"), (12, None), (12, None), (13, None)]
+    run = given(
+        star_facts=[dict(zip(("sentiment_sk", "comment_id", "video_sk"), fact), author_sk=7) for fact in facts],
+        star_videos=[dict(zip(("video_sk", "video_id"), video)) for video in videos],
+        star_authors=[{"author_sk": 7, "author_name": "ann"}],
+    )
+    assert run("star_integrity") == [
+        ("author_sk", 5, 0, 0, 1, 0, 0, 0, 0, 0),
+        ("sentiment_sk", 5, 0, 0, 5, 0, 2, 1, 1, 1),
+        ("time_sk", 5, 5, 0, 0, 0, 0, 0, 0, 0),
+        ("video_sk", 5, 1, 1, 6, 4, 2, 1, 1, 2),
+    ]
