@@ -1,7 +1,7 @@
 """Tables that jobs replace, append to and merge into, kept as numbered Parquet folders.
 
 Plain Parquet can neither merge by key nor survive an overwrite that stops half-way. So every write goes to
-a new folder, which counts only once Spark has marked it complete:
+a new folder, which counts only once it is marked complete:
 
     daily_video_stats/00000001-replace/
     daily_video_stats/00000002-merge/
@@ -21,8 +21,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from moodlake.operators.counting import observe_counts
@@ -53,6 +56,7 @@ _MAX_PICKED_FILES = 1000
 
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"(\d{8})-(replace|append|merge)(?:-(\d+)-buckets|-since-(\d{8})|-(.+))?")
+_COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -98,11 +102,17 @@ class StoredTable:
         return bool(self._current_folders())
 
     def create(self) -> bool:
-        """Store the declared columns without rows, unless the table exists. Says whether it did."""
-        missing = not self.exists()
-        if missing:
-            self.replace(empty_table(self.spark, self.spec.schema))
-        return missing
+        """Store the declared columns without rows, unless the table exists. Says whether it did.
+
+        That is a Parquet footer and nothing else, so it takes no Spark job.
+        """
+        if self.exists():
+            return False
+        footer, path = pa.BufferOutputStream(), self._next_folder("replace").path
+        pq.ParquetWriter(footer, to_arrow_schema(self.spec.schema)).close()
+        Location(self.spark, f"{path}/part-00000.parquet").create(footer.getvalue().to_pybytes())
+        Location(self.spark, f"{path}/{_COMPLETE}").create(b"")
+        return True
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -188,13 +198,16 @@ class StoredTable:
             self._compact_if_due()
             return self._write(rows, kind, label)
 
-    def _write(self, rows: DataFrame, kind: str, suffix: str | None = None, buckets: int = 0) -> Written:
+    def _next_folder(self, kind: str, suffix: str | None = None) -> _Folder:
         version = max((folder.version for folder in self._folders()), default=0) + 1
-        suffix = f"{buckets}-buckets" if buckets else suffix
-        folder = f"{version:08d}-{kind}" + (f"-{suffix}" if suffix else "")
+        name = f"{version:08d}-{kind}" + (f"-{suffix}" if suffix else "")
         if self._listing is not None:
-            self._listing.append(folder)
-        path = f"{self.path}/{folder}"
+            self._listing.append(name)
+        return self._folder(_FOLDER_NAME.fullmatch(name))
+
+    def _write(self, rows: DataFrame, kind: str, suffix: str | None = None, buckets: int = 0) -> Written:
+        folder = self._next_folder(kind, f"{buckets}-buckets" if buckets else suffix)
+        path, version = folder.path, folder.version
         declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.spec.schema]
         rows = rows.selectExpr(*declared, *[f"`{name}`" for name in rows.columns if name not in self.spec.columns])
         counted, counts = observe_counts(rows if kind == "replace" else rows.withColumn(_VERSION, F.lit(version)))
@@ -238,15 +251,14 @@ class StoredTable:
         return Location(self.spark, self.path).names() if self._listing is None else self._listing
 
     def _folders(self) -> list[_Folder]:
-        folders = []
-        for name in filter(None, map(_FOLDER_NAME.fullmatch, self._names())):
-            version, kind, buckets, since, label = name.groups()
-            path = f"{self.path}/{name[0]}"
-            folders.append(_Folder(path, int(version), kind, int(buckets or 0), int(since or version), label))
-        return folders
+        return [self._folder(name) for name in map(_FOLDER_NAME.fullmatch, self._names()) if name]
+
+    def _folder(self, name: re.Match[str]) -> _Folder:
+        version, kind, buckets, since, label = name.groups()
+        return _Folder(f"{self.path}/{name[0]}", int(version), kind, int(buckets or 0), int(since or version), label)
 
     def _is_complete(self, folder: _Folder) -> bool:
-        return Location(self.spark, f"{folder.path}/_SUCCESS").exists()
+        return Location(self.spark, f"{folder.path}/{_COMPLETE}").exists()
 
     def _current_folders(self) -> list[_Folder]:
         newest_first = []

@@ -42,6 +42,14 @@ def test_a_missing_table_is_created_once(table, pairs):
     assert not table.create() and rows_of(table.read()) == [("a", 1)]
 
 
+def test_creating_tables_takes_no_job_and_shows_their_columns_to_any_reader(spark, warehouse):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    assert all(table.create() for table in warehouse.tables()) and set(jobs()) <= before
+    for table in warehouse.tables():
+        assert spark.read.parquet(f"{table.path}/00000001-replace").schema == table.spec.schema
+
+
 def test_the_latest_change_of_each_key_counts(table, pairs):
     table.replace(pairs((None, 1), ("kept", 1), ("changed", 1), ("removed", 1), ("back", 1)))
     table.merge(pairs((None, 2), ("changed", 2), ("new", 2)))
