@@ -32,6 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/moodlake/{purpose}-{uuid.uuid4().hex}"
 
 
+def result_path(spark: SparkSession) -> str:
+    """Where to write a result that may be read until the application ends. Its new folder goes then."""
+    own_folder = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "result"))
+    file_system = own_folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return f"{own_folder}/rows"
+
+
 def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to a new Parquet folder and return a scan of it."""
     rows.write.parquet(path)
@@ -39,8 +48,8 @@ def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once. The files stay, because the result may be read at any later time."""
-    return write_and_read(rows, new_folder(rows.sparkSession, "result"))
+    """Compute the rows once. The files stay until the application ends."""
+    return write_and_read(rows, result_path(rows.sparkSession))
 
 
 class Scratch:

@@ -1,6 +1,8 @@
 """Stored tables and intermediate results, above all when jobs stop half-way or run twice."""
 
 import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -182,6 +184,20 @@ def test_scratch_tables_go_and_all_else_stays(spark, pairs):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in [*kept.inputFiles(), *passing.inputFiles()])
 
 
+def test_results_go_when_their_application_ends_and_tables_stay(tmp_path):
+    application = f"""
+from moodlake.session import build_session
+from moodlake.sources.scratch import materialize, new_folder
+
+spark = build_session(master="local[1]", settings={{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+materialize(spark.range(3)).write.parquet(new_folder(spark, "table"))
+"""
+    # The captured output ends only when the JVM has ended too.
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", application], cwd=root, capture_output=True, check=True, timeout=300)
+    assert [folder.name.split("-")[0] for folder in (tmp_path / "moodlake").iterdir()] == ["table"]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "a.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
