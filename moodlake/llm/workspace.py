@@ -6,19 +6,19 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from moodlake.sources.scratch import Scratch, new_folder
+from moodlake.sources.scratch import Scratch, result_path
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to the shared folder and return a scan of them.
+    """Write the rows to `path`, or else to the shared folder until the application ends, and return a scan of them.
 
     The shuffle files behind a written table are of no further use. Spark is asked to drop them at once instead
     of at its next garbage collection, so a job needs the disk of its largest step and not that of all steps.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "result")
+    path = path or result_path(spark)
     before = spark.conf.get(_CLEAN_SHUFFLES)
     spark.conf.set(_CLEAN_SHUFFLES, "true")
     try:
