@@ -52,12 +52,17 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(nulls_last(doc_id()), fingerprint).cast(_KEY).alias("key")
 
 
-def rows_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each row of `keys` with the document that has its `key`, as the struct `row`. Texts are shuffled once."""
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each distinct document as the struct `row`, with its `key`. A join on the key needs no further shuffle."""
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     # The key comes last: the optimizer would restate it for every subset of the columns selected after it.
     rows = docs.select(F.struct("*").alias("row"), row_key(docs))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy").join(keys, "key")
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
+def rows_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each row of `keys`, which has no `key` twice, with its document as the struct `row`."""
+    return keyed_rows(docs).join(keys, "key")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:

@@ -15,8 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodlake.llm.documents import attach, count_words, doc_id, nulls_last, row_key, rows_by_key, text_or_empty
+from moodlake.llm.documents import attach, count_words, doc_id, keyed_rows, nulls_last, row_key, text_or_empty
 from moodlake.llm.workspace import Workspace, store
+from moodlake.operators.joins import lookup_join
 from moodlake.operators.ordered import SLICE, SlicedWindow, number_rows
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -49,7 +50,7 @@ def mix_documents(
 ) -> DataFrame:
     """Each row as often as `plan_mix` takes it. `position` names a column to add, by which the mix is ordered."""
     copies = _plan(docs, weights, budget, max_epochs, seed).select("key", F.explode("positions").alias("position"))
-    mixed = rows_by_key(docs, copies)
+    mixed = lookup_join(copies, keyed_rows(docs), ["key"], ["position"], "inner")
     if position:
         mixed = mixed.withColumn("row", F.col("row").withField(position, F.col("position")))
     return mixed.select("row.*")

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,14 @@ def test_targets_of_many_sources_of_which_many_are_capped(spark, many_partitions
     assert targets == pytest.approx(brute_force.mix_targets({name: 10 * n for name, n in counts.items()}, weights))
 
 
+def test_the_copies_of_a_much_repeated_row_are_made_by_many_tasks(spark, many_partitions):
+    rows = [(max(number, 3000), "word " * 10, "a") for number in range(6000)]
+    mixed = mix_documents(frame(spark, rows, "doc_id long, text string, source string"), [1])
+    placed = mixed.select("doc_id", F.spark_partition_id()).collect()
+    by_task = Counter(task for doc_id, task in placed if doc_id == 3000)
+    assert len(placed) == 6000 and by_task.total() == 3001 and max(by_task.values()) < 1000
+
+
 def test_a_corpus_without_words_gives_an_empty_mix(spark):
     docs = frame(spark, [(1, None, "a"), (2, " ", None)], "doc_id long, text string, source string")
     assert rows_of(plan_mix(docs, [1])) == [(1, 0, 0, 0.0, 0, []), (2, 0, 0, 0.0, 0, [])]
