@@ -42,6 +42,7 @@ class TableSpec:
 
     A `bucketed` table is laid out by its key, which must never be null, so that a merge shuffles only the new rows.
     A table that is only ever replaced may be `partitioned_by` its last column, with a folder for each value.
+    Replaces and merges write each file `sorted_by` a column, if one is named, so that filters on it skip pages.
     """
 
     name: str
@@ -49,6 +50,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     bucketed: bool = False
     partitioned_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -274,7 +276,7 @@ FACT_SENTIMENT = TableSpec(
     key=("sentiment_sk",),
 )
 
-DAILY_VIDEO_STATS = TableSpec("daily_video_stats", DAILY_STATS.schema, key=DAILY_STATS.key)
+DAILY_VIDEO_STATS = TableSpec("daily_video_stats", DAILY_STATS.schema, key=DAILY_STATS.key, sorted_by="comment_date")
 
 DAILY_SENTIMENT_STATS = TableSpec(
     "daily_sentiment_stats",

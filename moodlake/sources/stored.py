@@ -210,6 +210,8 @@ class StoredTable:
         path, version = folder.path, folder.version
         declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.spec.schema]
         rows = rows.selectExpr(*declared, *[f"`{name}`" for name in rows.columns if name not in self.spec.columns])
+        if self.spec.sorted_by and kind != "append":
+            rows = rows.sortWithinPartitions(self.spec.sorted_by)
         counted, counts = observe_counts(rows if kind == "replace" else rows.withColumn(_VERSION, F.lit(version)))
         if buckets:
             write_buckets(counted, path, self.spec.key, buckets, **_MARK_COMPLETE)

@@ -5,6 +5,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -61,6 +62,14 @@ def test_the_latest_change_of_each_key_counts(table, pairs):
     assert rows_of(table.read()) == [(None, 2), ("back", 4), ("changed", None), ("kept", 1), ("new", 2)]
 
 
+def test_files_are_sorted_as_declared_while_appends_keep_their_own_order(spark, tmp_path, pairs):
+    table = StoredTable(spark, tmp_path, TableSpec("pairs", COLUMNS, key=("key",), sorted_by="value"))
+    for write, keys in [(table.replace, "abc"), (table.merge, "bcd"), (table.append, "efg")]:
+        write(pairs(*zip(keys, [3, 1, 2])).coalesce(1))
+    stored_values = [pq.read_table(folder)["value"].to_pylist() for folder in sorted(Path(table.path).iterdir())]
+    assert stored_values == [[1, 2, 3], [1, 2, 3], [3, 1, 2]]
+
+
 def test_a_reader_keeps_the_state_that_it_opened(table, pairs):
     table.replace(pairs(("a", 1)))
     opened = table.read()
