@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +21,16 @@ from moodlake.llm.vocabularies import PROBE, load_vocabulary
 from moodlake.sources.shipping import ship_file
 
 # Larger batches repeat more of their pre-tokens.
-TOKEN_BATCH_BYTES = 2 << 20
+TOKEN_BATCH_BYTES = 1 << 20
 
-# Together 128 MB for each worker.
-_CACHE_SLOTS = 1 << 22
-_CACHE_IDS = 1 << 24
+# Together 64 MB for each worker.
+_CACHE_SLOTS = 1 << 21
+_CACHE_IDS = 1 << 23
 
 _BYTES_PER_CALL = 1 << 13
 
+_loaded: dict[str, CachedTokenizer] = {}
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in `folder`, by default the one in the environment variable TOKENIZER_DIR."""
@@ -123,6 +124,9 @@ class SharedTokenizer:
         return _load(SparkFiles.get(self.file_name))
 
 
-@lru_cache(maxsize=1)
 def _load(path: str) -> CachedTokenizer:
-    return CachedTokenizer(path)
+    """A worker holds one tokenizer, and lets go of it before it loads the next."""
+    if path not in _loaded:
+        _loaded.clear()
+        _loaded[path] = CachedTokenizer(path)
+    return _loaded[path]
