@@ -3,7 +3,8 @@ join", 2018).
 
 A node picks minwise tokens at random, 1 / similarity of them on average, and for each sends the sets that agree in
 it to one child. A pair at the threshold thus expects to stay together in one child at every level, while unlike
-pairs soon part. Branching ends at nodes small enough to compare exhaustively.
+pairs soon part. Branching ends at nodes small enough to compare exhaustively. Every level also parts some similar
+pairs, so it ends at the latest at the depth that the trees were counted for, where all nodes are compared in full.
 
 Only the groups that links form are wanted, so sets already known to be in one group need no comparing. A node
 therefore counts as small if few of its sets lie outside its largest group. A group of near copies never thins out
@@ -13,6 +14,7 @@ by branching, but comparing a large node with a few pivots makes it one group in
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,18 +29,21 @@ from moodlake.session import shuffle_partitions
 
 _LEVELS_PER_PASS = 2
 _PIVOTS = 4
+# A block of probes is as large as so many small nodes.
+_NODES_PER_BLOCK = 4
 _PAIRS_AT_ONCE = 1 << 14
 # A pair is set aside if its tokens agree less than those of a link do by this many standard deviations.
 _TOKEN_SLACK = 5
+_SLICE_KEY = ("node", "block", "slice")
 
 
 @dataclass(frozen=True)
 class Forest:
     """Trees that find the pairs of sets with a Jaccard similarity of `percent` or more.
 
-    There are so many that a pair exactly at the threshold reaches a node at `depth` with probability `recall`. A
-    more similar pair, or one whose nodes end sooner, as nearly all do, is found more surely. A node is small with
-    up to `node_limit` sets outside its largest group.
+    There are so many that a pair exactly at the threshold reaches a node at `depth` with probability `recall`, and
+    no node lies deeper. A more similar pair, or one whose nodes end sooner, as nearly all do, is found more surely.
+    A node is small with up to `node_limit` sets outside its largest group.
     """
 
     percent: int = 75
@@ -53,47 +58,68 @@ class Forest:
 
     @property
     def trees(self) -> int:
-        similarity, missed = self.percent / 100, 0.0
+        """All trees draw on the same tokens, so a pair that happens to agree in few is at a loss in all at once."""
+        similarity, counts = self.percent / 100, range(MINWISE_TOKENS + 1)
+        odds = [math.comb(MINWISE_TOKENS, n) * similarity**n * (1 - similarity) ** (MINWISE_TOKENS - n) for n in counts]
+        agreement, missed = np.array(counts) / MINWISE_TOKENS, np.zeros(len(counts))
         forks, extra = divmod(1 / similarity, 1)
         for _ in range(self.depth):
-            in_one_fork = 1 - similarity * (1 - missed)
+            in_one_fork = 1 - agreement * (1 - missed)
             missed = in_one_fork**forks * (1 - extra + extra * in_one_fork)
-        return math.ceil(math.log(1 - self.recall) / math.log(missed)) if missed else 1
+        choices = range(1 << 31)
+        trees = bisect_left(choices, self.recall, lo=1, key=lambda n: 1 - np.dot(odds, missed**n))
+        if trees not in choices:
+            raise ValueError(f"No number of trees gives a recall of {self.recall} at {self.percent} percent.")
+        return trees
 
     def plant(self, sets: DataFrame) -> DataFrame:
         """The first `node`s of each `item` in all trees, given its minwise `tokens`."""
         roots = F.array([F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.trees)])
-        return self.branch(sets.withColumn("node", F.explode(roots)))
+        return self.branch(sets.withColumn("node", F.explode(roots)), 0)
 
-    def branch(self, members: DataFrame) -> DataFrame:
-        """Move each `item` from its `node` to the descendants, some levels down, that its `tokens` lead to."""
-        for _ in range(_LEVELS_PER_PASS):
+    def branch(self, members: DataFrame, turn: int) -> DataFrame:
+        """Move each `item` from its `node` to the descendants, at the level of `turn`, that its `tokens` lead to."""
+        for _ in range(self._level(turn - 1), self._level(turn)):
             forks = F.floor(100 / self.percent + _uniform("node")).cast("int")
             token = F.col("tokens")[F.pmod(F.xxhash64("node", "fork"), MINWISE_TOKENS).cast("int")]
             forked = members.withColumn("fork", F.explode(F.sequence(F.lit(1), forks)))
             members = forked.withColumn("node", F.xxhash64("node", "fork", token))
         return members.select("node", "item")
 
-    def is_small(self) -> Column:
-        return F.col("size") - F.col("largest") <= self.node_limit
+    def is_leaf(self, turn: int) -> Column:
+        """Whether a node is compared in full instead of branching: if it is small, or no level is left."""
+        return (F.col("size") - F.col("largest") <= self.node_limit) | F.lit(self._level(turn) == self.depth)
+
+    def _level(self, turn: int) -> int:
+        return min((turn + 1) * _LEVELS_PER_PASS, self.depth)
 
     def candidates(self, members: DataFrame, turn: int) -> DataFrame:
         """Pairs of an `item` and a `probe` in different groups of a `node` that their sketches cannot rule out.
 
         Each member has its `group`, `n_shingles` and `sketch`, and its node's `size`, `main` group and that group's
-        count, `largest`. The probes of a small node are all its sets outside the main group, and those of a large
-        one are pivots. The other sets are dealt into slices, and each slice gets all the probes.
+        count, `largest`. The probes of a leaf are all its sets outside the main group, and those of any other node
+        are pivots. Many probes are dealt into blocks, each of which meets the main group and the later blocks.
+        The sets that a block meets are dealt into slices, and each slice gets all the probes of the block.
 
         One link is enough to join two groups, so an item proposes only its `partners` most promising probes.
         If it has more, the node is marked `unfinished`, to be compared again unless it turns out to be one group.
         """
         is_pivot = _uniform("item", F.lit(turn)) * F.col("size") < _PIVOTS
-        is_probe = F.when(self.is_small(), F.col("group") != F.col("main")).otherwise(is_pivot)
-        others = F.when(self.is_small(), F.col("largest")).otherwise(F.col("size"))
-        n_slices = F.least(F.ceil(others / self.node_limit), F.lit(shuffle_partitions(members.sparkSession)))
+        is_leaf, outside = self.is_leaf(turn), F.col("size") - F.col("largest")
+        n_blocks = F.when(is_leaf, F.ceil(outside / (_NODES_PER_BLOCK * self.node_limit))).otherwise(1)
+        has_block = F.when(is_leaf, F.col("group") != F.col("main")).otherwise(is_pivot)
+        own_block = F.when(has_block, F.pmod(F.xxhash64("node", "item"), n_blocks))
+        blocked = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.coalesce(own_block, n_blocks - 1))))
+
+        is_probe = own_block.eqNullSafe(F.col("block"))
+        per_block = F.when(is_leaf, outside / n_blocks).otherwise(0)
+        others = F.col("size") - (F.col("block") + 1) * per_block
+        per_slice = F.greatest(per_block, F.lit(self.node_limit))
+        n_slices = F.least(F.ceil(others / per_slice), F.lit(shuffle_partitions(members.sparkSession)))
         own_slices = F.when(is_probe, F.sequence(F.lit(0), n_slices - 1))
-        dealt = members.select(
+        dealt = blocked.select(
             "node",
+            "block",
             "item",
             "group",
             "partners",
@@ -102,7 +128,7 @@ class Forest:
             is_probe.alias("is_probe"),
             F.explode(own_slices.otherwise(F.array(F.pmod(F.xxhash64("item"), n_slices)))).alias("slice"),
         )
-        gathered = dealt.repartition("node", "slice").sortWithinPartitions("node", "slice", F.desc("is_probe"), "item")
+        gathered = dealt.repartition(*_SLICE_KEY).sortWithinPartitions(*_SLICE_KEY, F.desc("is_probe"), "item")
         return gathered.mapInArrow(self._compare, "node long, item long, probe long, unfinished boolean")
 
     def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +136,7 @@ class Forest:
         held = []
         for batch in batches:
             rows = pa.concat_batches([*held, batch])
-            opens = changes(rows["node"].to_numpy()) | changes(rows["slice"].to_numpy())
+            opens = np.any([changes(rows[name].to_numpy()) for name in _SLICE_KEY], axis=0)
             firsts = np.flatnonzero(opens)[np.cumsum(opens) - 1]
             probes_so_far = bounds_of(rows["is_probe"].to_numpy(zero_copy_only=False))
             n_probes = probes_so_far[:-1] - probes_so_far[firsts]

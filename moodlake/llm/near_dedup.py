@@ -86,9 +86,10 @@ def _find_groups(docs: DataFrame, items: DataFrame, width: int, forest: Forest,
             groups = label_components(confirmed.union(groups) if turn else confirmed, work).toDF("item", "group")
 
         unfinished = candidates.where("unfinished").select("node").distinct()
-        again = lookup_join(members.where(forest.is_small()), unfinished, ["node"], ["item"], "left_semi")
+        again = lookup_join(members.where(forest.is_leaf(turn)), unfinished, ["node"], ["item"], "left_semi")
         again = again.select("node", "item", F.col("partners") * _MORE_PARTNERS)
-        deeper = forest.branch(members.where(~forest.is_small()).join(sets.select("item", "tokens"), "item"))
+        branching = members.where(~forest.is_leaf(turn)).join(sets.select("item", "tokens"), "item")
+        deeper = forest.branch(branching, turn + 1)
         pending = _with_groups(deeper.withColumn("partners", F.lit(_FIRST_PARTNERS)).union(again), groups)
         members = _mixed_nodes(work.materialize(pending), work)
         if members.isEmpty():

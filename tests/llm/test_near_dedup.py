@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,19 @@ def test_a_large_group_with_a_fringe_of_near_misses(spark, without_broadcast, no
     assert components(spark, texts, Forest(node_limit=node_limit)) == expected
 
 
+@pytest.mark.parametrize("node_limit", [16, 4])
+def test_links_at_the_threshold_are_found_in_a_family_that_branching_does_not_thin_out(spark, node_limit):
+    # Made-up variants of a text of 140 shingles. Four edits far apart leave 120 of 160 shared, and one more word
+    # makes that a near miss. The close copies crowd the nodes, but only the text itself links with a variant.
+    text, edits = prose(1, 144), random.Random(0).sample(list(combinations(range(4, 140, 5), 4)), 800)
+    variants = [edited(text, places, copy) for copy, places in enumerate(edits)]
+    near_misses = [f"{variant} more" for variant in variants[400:]]
+    close = [f"{text} end{copy}" for copy in range(200)]
+    found = components(spark, [text, *variants[:400], *near_misses, *close], Forest(node_limit=node_limit))
+    assert found[1:401].count(0) >= 398
+    assert found[401:] == [*range(401, 801), *[0] * 200]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(None, text), (4, edited(text, [3])), (4, edited(text, [3])), (9, text), (1, None), (2, None)]
