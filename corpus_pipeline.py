@@ -19,7 +19,7 @@ from moodlake.llm.exact_dedup import drop_exact_duplicates
 from moodlake.llm.mixing import mix_documents
 from moodlake.llm.near_dedup import drop_near_duplicates
 from moodlake.llm.quality import clean_documents
-from moodlake.llm.queries import SOURCE_WEIGHTS, packing_layout
+from moodlake.llm.queries import SOURCE_WEIGHTS, packed_tokens
 from moodlake.llm.workspace import Workspace, store
 from moodlake.session import build_session
 
@@ -46,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, each repeat of a document too, in sequences. Returns one row per piece."""
-    return packing_layout(docs)
+    """Place the tokens of every row, each repeat of a document too, in sequences.
+
+    Returns one row per piece, with its token `ids`. `assemble_sequences` makes one padded row per sequence of them.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

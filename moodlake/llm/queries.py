@@ -49,16 +49,21 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into training sequences, and say where each piece lies."""
-    return packing_layout(read_documents(spark, data_dir))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces of any documents, with a checksum in place of their ids."""
-    pieces = cut_documents(docs, tokenizer_path(WORD_TOKENIZER), PACKED_END_ID, SEQUENCE_LENGTH)
+    pieces = _pieces(read_documents(spark, data_dir))
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(summed, SEQUENCE_LENGTH)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The packed pieces of any documents, each with its token `ids` and their checksum."""
+    packed = pack_pieces(_pieces(docs), SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_documents(docs, tokenizer_path(WORD_TOKENIZER), PACKED_END_ID, SEQUENCE_LENGTH)
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as binary token files, read these back, and give each document's place and checksum."""
     folder = new_folder(spark, "tokens")

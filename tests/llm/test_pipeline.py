@@ -1,8 +1,12 @@
+import zlib
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from moodlake.llm.documents import read_documents
-from moodlake.llm.queries import WORD_TOKENIZER
+from moodlake.llm.packing import assemble_sequences
+from moodlake.llm.queries import PACKED_END_ID, SEQUENCE_LENGTH, WORD_TOKENIZER
 from moodlake.llm.workspace import store
 from tests.building import frame
 from tests.comparing import rows_of
@@ -50,3 +54,19 @@ def test_the_decisions_of_each_stage_take_effect(spark):
     assert ids("packing") == ids("source_mixing")
     for piece in after["packing"].collect():
         assert piece.length == len(brute_force.token_ids(WORD_TOKENIZER, texts[piece.doc_id])) + 1
+
+
+def test_the_result_holds_the_tokens_of_the_cleaned_texts(spark, tmp_path):
+    texts = {1: prose(1, 100), 2: prose(2, 120), 3: prose(3, 1500)}
+    rows = [(n, f"{text}\nAll rights reserved.", "en", "a", None) for n, text in texts.items()]
+    frame(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed, SEQUENCE_LENGTH).collect()}
+
+    found = {}
+    for piece in packed.orderBy("start").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        found.setdefault(piece.doc_id, []).extend(ids.tolist())
+    assert found == {n: [*brute_force.token_ids(WORD_TOKENIZER, text), PACKED_END_ID] for n, text in texts.items()}
+    assert len(found[3]) > SEQUENCE_LENGTH
