@@ -36,7 +36,8 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 2_000, max_languages
     takes 256 KB per language, and more than `max_languages` of them are refused, which bounds its broadcast.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect())
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("text")))
+    sizes = dict(counted.orderBy(F.desc("rows"), "lang").limit(max_languages + 1).drop("rows").collect())
     if len(sizes) > max_languages:
         raise ValueError(f"The column lang has more than {max_languages} values.")
     tallies = np.zeros((len(sizes), N_GRAMS + N_SCRIPTS))
