@@ -8,7 +8,8 @@ pairs, so it ends at the latest at the depth that the trees were counted for, wh
 
 Only the groups that links form are wanted, so sets already known to be in one group need no comparing. A node
 therefore counts as small if few of its sets lie outside its largest group. A group of near copies never thins out
-by branching, but comparing a large node with a few pivots makes it one group in linear time.
+by branching, which only multiplies it, but comparing a large node with a few pivots makes it one group in linear
+time. So a large node draws new pivots for as long as they help, and branches only when they no longer do.
 """
 
 from __future__ import annotations
@@ -73,47 +74,57 @@ class Forest:
         return trees
 
     def plant(self, sets: DataFrame) -> DataFrame:
-        """The first `node`s of each `item` in all trees, given its minwise `tokens`."""
+        """The first `node`s of each `item` in all trees, with their `level`, given its minwise `tokens`."""
         roots = F.array([F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.trees)])
-        return self.branch(sets.withColumn("node", F.explode(roots)), 0)
+        # The first step is the short one, so that whole steps lead from there to the last level.
+        levels = min(self.depth % _LEVELS_PER_PASS or _LEVELS_PER_PASS, self.depth)
+        return self.branch(sets.withColumns({"node": F.explode(roots), "level": F.lit(0)}), levels)
 
-    def branch(self, members: DataFrame, turn: int) -> DataFrame:
-        """Move each `item` from its `node` to the descendants, at the level of `turn`, that its `tokens` lead to."""
-        for _ in range(self._level(turn - 1), self._level(turn)):
+    def branch(self, members: DataFrame, levels: int = _LEVELS_PER_PASS) -> DataFrame:
+        """Move each `item` from its `node` at a `level` to the descendants, `levels` down, that its `tokens` pick."""
+        for _ in range(levels):
             forks = F.floor(100 / self.percent + _uniform("node")).cast("int")
             token = F.col("tokens")[F.pmod(F.xxhash64("node", "fork"), MINWISE_TOKENS).cast("int")]
             forked = members.withColumn("fork", F.explode(F.sequence(F.lit(1), forks)))
             members = forked.withColumn("node", F.xxhash64("node", "fork", token))
-        return members.select("node", "item")
+        return members.select("node", "item", (F.col("level") + levels).alias("level"))
 
-    def is_leaf(self, turn: int) -> Column:
+    def is_leaf(self) -> Column:
         """Whether a node is compared in full instead of branching: if it is small, or no level is left."""
-        return (F.col("size") - F.col("largest") <= self.node_limit) | F.lit(self._level(turn) == self.depth)
+        return (outsiders() <= self.node_limit) | (F.col("level") == self.depth)
 
-    def _level(self, turn: int) -> int:
-        return min((turn + 1) * _LEVELS_PER_PASS, self.depth)
+    def must_branch(self, outsiders_before: Column) -> Column:
+        """Whether a node is still large, and its last pivots have not even halved the sets outside its main group."""
+        return ~self.is_leaf() & (2 * outsiders() > outsiders_before)
 
     def candidates(self, members: DataFrame, turn: int) -> DataFrame:
         """Pairs of an `item` and a `probe` in different groups of a `node` that their sketches cannot rule out.
 
-        Each member has its `group`, `n_shingles` and `sketch`, and its node's `size`, `main` group and that group's
-        count, `largest`. The probes of a leaf are all its sets outside the main group, and those of any other node
-        are pivots. Many probes are dealt into blocks, each of which meets the main group and the later blocks.
+        Each member has its `group`, `n_shingles` and `sketch`, and its node's `level`, `size`, `main` group and that
+        group's count, `largest`. The probes of a leaf are all its sets outside the main group, and those of any other
+        node are pivots. Many probes are dealt into blocks, each of which meets the main group and the later blocks.
         The sets that a block meets are dealt into slices, and each slice gets all the probes of the block.
 
+        Where the main group is the majority, pivots meet only the other sets. The fewer those are, the more pivots
+        the same work allows, up to one block of them.
+
         One link is enough to join two groups, so an item proposes only its `partners` most promising probes.
         If it has more, the node is marked `unfinished`, to be compared again unless it turns out to be one group.
         """
-        is_pivot = _uniform("item", F.lit(turn)) * F.col("size") < _PIVOTS
-        is_leaf, outside = self.is_leaf(turn), F.col("size") - F.col("largest")
-        n_blocks = F.when(is_leaf, F.ceil(outside / (_NODES_PER_BLOCK * self.node_limit))).otherwise(1)
-        has_block = F.when(is_leaf, F.col("group") != F.col("main")).otherwise(is_pivot)
+        is_leaf, outside, block_size = self.is_leaf(), outsiders(), _NODES_PER_BLOCK * self.node_limit
+        draw, is_outside = _uniform("item", F.lit(turn)), F.col("group") != F.col("main")
+        is_pivot = (draw * outside < _PIVOTS) & (draw * F.col("size") < block_size)
+        all_meet = is_leaf | (F.col("largest") <= outside)
+        members = members.where(all_meet | is_outside | is_pivot)
+
+        n_blocks = F.when(is_leaf, F.ceil(outside / block_size)).otherwise(1)
+        has_block = F.when(is_leaf, is_outside).otherwise(is_pivot)
         own_block = F.when(has_block, F.pmod(F.xxhash64("node", "item"), n_blocks))
         blocked = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.coalesce(own_block, n_blocks - 1))))
 
         is_probe = own_block.eqNullSafe(F.col("block"))
         per_block = F.when(is_leaf, outside / n_blocks).otherwise(0)
-        others = F.col("size") - (F.col("block") + 1) * per_block
+        others = F.when(all_meet, F.col("size")).otherwise(outside) - (F.col("block") + 1) * per_block
         per_slice = F.greatest(per_block, F.lit(self.node_limit))
         n_slices = F.least(F.ceil(others / per_slice), F.lit(shuffle_partitions(members.sparkSession)))
         own_slices = F.when(is_probe, F.sequence(F.lit(0), n_slices - 1))
@@ -173,6 +184,11 @@ class Forest:
         return expected - _TOKEN_SLACK * math.sqrt(expected * (1 - self.percent / 100))
 
 
+def outsiders() -> Column:
+    """How many sets of a node lie outside its main group."""
+    return F.col("size") - F.col("largest")
+
+
 def sketches_of(sets: ShingleSets, tokens: np.ndarray) -> pa.Array:
     """What a node gets to see of each set: one byte of each minwise token, followed by the bitmap."""
     sketches = np.hstack([tokens.astype(np.uint8), sets.bitmaps()])

@@ -2,8 +2,8 @@
 
 Documents with the same set of shingles are one item from the start. The items descend the trees of a chosen-path
 join, in passes. Each pass drops the nodes that hold only one group, compares the rest, confirms the proposed links
-on the full sets, and merges the groups. Most documents are alone in all their first nodes, and drop out before
-their sets are ever stored or shuffled.
+on the full sets, and merges the groups. Only the large nodes that this leaves much as they were descend further.
+Most documents are alone in all their first nodes, and drop out before their sets are ever stored or shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.llm.arrays import map_texts
-from moodlake.llm.chosen_path import Forest, sketches_of
+from moodlake.llm.chosen_path import Forest, outsiders, sketches_of
 from moodlake.llm.components import label_components
 from moodlake.llm.documents import attach, row_key, rows_by_key, text_or_empty
 from moodlake.llm.shingles import MINWISE_TOKENS, ShingleSets
@@ -86,12 +86,9 @@ def _find_groups(docs: DataFrame, items: DataFrame, width: int, forest: Forest,
             groups = label_components(confirmed.union(groups) if turn else confirmed, work).toDF("item", "group")
 
         unfinished = candidates.where("unfinished").select("node").distinct()
-        again = lookup_join(members.where(forest.is_leaf(turn)), unfinished, ["node"], ["item"], "left_semi")
-        again = again.select("node", "item", F.col("partners") * _MORE_PARTNERS)
-        branching = members.where(~forest.is_leaf(turn)).join(sets.select("item", "tokens"), "item")
-        deeper = forest.branch(branching, turn + 1)
-        pending = _with_groups(deeper.withColumn("partners", F.lit(_FIRST_PARTNERS)).union(again), groups)
-        members = _mixed_nodes(work.materialize(pending), work)
+        again = lookup_join(members.where(forest.is_leaf()), unfinished, ["node"], ["item"], "left_semi")
+        again = again.withColumn("partners", F.col("partners") * _MORE_PARTNERS)
+        members = _next_nodes(members.where(~forest.is_leaf()).unionByName(again), groups, sets, forest, work)
         if members.isEmpty():
             return groups
 
@@ -104,6 +101,20 @@ def _first_nodes(items: DataFrame, forest: Forest, work: Workspace) -> DataFrame
     return work.materialize(lookup_join(members, nodes, ["node"], ["item"], "inner"))
 
 
+def _next_nodes(pending: DataFrame, groups: DataFrame, sets: DataFrame, forest: Forest, work: Workspace) -> DataFrame:
+    """The members for the next pass. Nodes are counted anew first, so that none branches for sets already merged."""
+    pending = pending.select("node", "item", "level", "partners", outsiders().alias("before"))
+    counted = _mixed_nodes(work.materialize(_with_groups(pending, groups)), work)
+    must_branch = forest.must_branch(F.col("before"))
+    staying, branching = counted.where(~must_branch).drop("before"), counted.where(must_branch)
+    if branching.isEmpty():
+        return staying
+
+    deeper = forest.branch(branching.join(sets.select("item", "tokens"), "item"))
+    deeper = _with_groups(deeper.withColumn("partners", F.lit(_FIRST_PARTNERS)), groups)
+    return staying.unionByName(_mixed_nodes(work.materialize(deeper), work))
+
+
 def _mixed_nodes(members: DataFrame, work: Workspace) -> DataFrame:
     """The members of the nodes with several groups, with the node's `size`, `main` group and its count, `largest`."""
     groups = members.groupBy("node", "group").agg(F.count("*").alias("largest"))

@@ -61,6 +61,29 @@ def test_links_at_the_threshold_are_found_in_a_family_that_branching_does_not_th
     assert found[401:] == [*range(401, 801), *[0] * 200]
 
 
+def test_a_large_group_of_near_copies_is_merged_without_being_multiplied_down_the_trees(spark, monkeypatch):
+    branch, rows_made = Forest.branch, []
+
+    def counted_branch(*arguments):
+        members = branch(*arguments)
+        rows_made.append(members.count())
+        return members
+
+    monkeypatch.setattr(Forest, "branch", counted_branch)
+    # Made-up variants of one text. Many pairs of them are no links, so the first pivots leave some out.
+    text, chance = prose(1, 150), random.Random(0)
+    texts = [text, *(edited(text, chance.sample(range(150), chance.randint(1, 3)), copy) for copy in range(800))]
+    assert components(spark, texts, Forest(node_limit=32)) == [0] * len(texts)
+    planted, *deeper = rows_made
+    assert sum(deeper) < planted / 10
+
+
+@pytest.mark.parametrize("depth", [1, 3, 4])
+def test_texts_that_share_only_a_passage_descend_to_the_last_level_and_keep_their_links(spark, depth):
+    texts = [f"{prose(2, 60)} {prose(seed // 2, 30)} end{seed}" for seed in range(100, 220)]
+    assert components(spark, texts, Forest(depth=depth, node_limit=4)) == [number // 2 * 2 for number in range(120)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(None, text), (4, edited(text, [3])), (4, edited(text, [3])), (9, text), (1, None), (2, None)]
