@@ -109,7 +109,7 @@ class Forest:
         the same work allows, up to one block of them.
 
         One link is enough to join two groups, so an item proposes only its `partners` most promising probes.
-        If it has more, the node is marked `unfinished`, to be compared again unless it turns out to be one group.
+        Both ends of the pairs left over get a row without a probe, to be compared again unless they become one group.
         """
         is_leaf, outside, block_size = self.is_leaf(), outsiders(), _NODES_PER_BLOCK * self.node_limit
         draw, is_outside = _uniform("item", F.lit(turn)), F.col("group") != F.col("main")
@@ -140,7 +140,7 @@ class Forest:
             F.explode(own_slices.otherwise(F.array(F.pmod(F.xxhash64("item"), n_slices)))).alias("slice"),
         )
         gathered = dealt.repartition(*_SLICE_KEY).sortWithinPartitions(*_SLICE_KEY, F.desc("is_probe"), "item")
-        return gathered.mapInArrow(self._compare, "node long, item long, probe long, unfinished boolean")
+        return gathered.mapInArrow(self._compare, "node long, item long, probe long")
 
     def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare each row with the probes before it in its slice. Only probes are held from batch to batch."""
@@ -152,15 +152,22 @@ class Forest:
             probes_so_far = bounds_of(rows["is_probe"].to_numpy(zero_copy_only=False))
             n_probes = probes_so_far[:-1] - probes_so_far[firsts]
             n_probes[: len(rows) - len(batch)] = 0
+            partners, unfinished = rows["partners"].to_numpy(), np.zeros(len(rows), bool)
+            members = rows.select(["node", "item"])
             for part in slices(n_probes, _PAIRS_AT_ONCE):
                 items = np.repeat(np.arange(part.start, part.stop), n_probes[part])
-                yield self._most_promising(rows, items, ranges(firsts[part], n_probes[part]))
+                items, probes = self._promising(rows, items, ranges(firsts[part], n_probes[part]))
+                proposed = np.arange(len(items)) - np.searchsorted(items, items) < partners[items]
+                unfinished[items[~proposed]] = unfinished[probes[~proposed]] = True
+                yield members.take(items[proposed]).append_column("probe", rows["item"].take(probes[proposed]))
+            yield members.append_column("probe", pa.nulls(len(rows), pa.int64())).filter(unfinished)
             held = [rows.slice(firsts[-1], probes_so_far[-1] - probes_so_far[firsts[-1]])]
 
-    def _most_promising(self, rows: pa.RecordBatch, items: np.ndarray, probes: np.ndarray) -> pa.RecordBatch:
+    def _promising(self, rows: pa.RecordBatch, items: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows that may link two groups, sorted by item, with each item's likeliest probe first."""
         sketches = to_bytes(rows["sketch"])[0].reshape(len(rows), -1)
         tokens, bitmaps = sketches[:, :MINWISE_TOKENS], sketches[:, MINWISE_TOKENS:].view(np.uint64)
-        groups, sizes, partners = (rows[name].to_numpy() for name in ("group", "n_shingles", "partners"))
+        groups, sizes = rows["group"].to_numpy(), rows["n_shingles"].to_numpy()
 
         agreeing = np.bitwise_count((tokens[items] == tokens[probes]).view(np.uint64)).sum(axis=1)
         alike = (groups[items] != groups[probes]) & (agreeing >= self._least_agreement())
@@ -169,15 +176,7 @@ class Forest:
         possible = (100 + self.percent) * differing <= (100 - self.percent) * (sizes[items] + sizes[probes])
 
         best_first = np.flatnonzero(possible)[np.lexsort([differing[possible], items[possible]])]
-        items, probes = items[best_first], probes[best_first]
-        first, end = np.searchsorted(items, items, "left"), np.searchsorted(items, items, "right")
-        pairs = {
-            "node": rows["node"].take(items),
-            "item": rows["item"].take(items),
-            "probe": rows["item"].take(probes),
-            "unfinished": end - first > partners[items],
-        }
-        return pa.record_batch(pairs).filter(np.arange(len(items)) - first < partners[items])
+        return items[best_first], probes[best_first]
 
     def _least_agreement(self) -> float:
         expected = MINWISE_TOKENS * self.percent / 100

@@ -3,6 +3,7 @@
 Documents with the same set of shingles are one item from the start. The items descend the trees of a chosen-path
 join, in passes. Each pass drops the nodes that hold only one group, compares the rest, confirms the proposed links
 on the full sets, and merges the groups. Only the large nodes that this leaves much as they were descend further.
+The leaves that a group fills in the many trees are pooled, and only sets with pairs left over are compared again.
 Most documents are alone in all their first nodes, and drop out before their sets are ever stored or shuffled.
 """
 
@@ -80,17 +81,19 @@ def _find_groups(docs: DataFrame, items: DataFrame, width: int, forest: Forest,
     for turn in count():
         sketched = members.join(sets.select("item", "n_shingles", "sketch"), "item")
         candidates = work.materialize(forest.candidates(sketched, turn))
-        confirmed = work.materialize(_confirm(candidates, sets, forest.percent, work))
+        confirmed = work.materialize(_confirm(candidates.where(F.col("probe").isNotNull()), sets, forest.percent, work))
         if not turn or not confirmed.isEmpty():
             # One link from each item to its group stands for all the links of earlier turns.
             groups = label_components(confirmed.union(groups) if turn else confirmed, work).toDF("item", "group")
 
-        unfinished = candidates.where("unfinished").select("node").distinct()
-        again = lookup_join(members.where(forest.is_leaf()), unfinished, ["node"], ["item"], "left_semi")
+        # These rows take far more memory than their files suggest, so they are never broadcast.
+        unfinished = candidates.where(F.col("probe").isNull()).hint("merge")
+        again = members.where(forest.is_leaf()).join(unfinished, ["node", "item"], "left_semi")
         again = again.withColumn("partners", F.col("partners") * _MORE_PARTNERS)
         members = _next_nodes(members.where(~forest.is_leaf()).unionByName(again), groups, sets, forest, work)
         if members.isEmpty():
             return groups
+        members = _pool_leaves(members, forest, work)
 
 
 def _first_nodes(items: DataFrame, forest: Forest, work: Workspace) -> DataFrame:
@@ -115,6 +118,24 @@ def _next_nodes(pending: DataFrame, groups: DataFrame, sets: DataFrame, forest:
     return staying.unionByName(_mixed_nodes(work.materialize(deeper), work))
 
 
+def _pool_leaves(members: DataFrame, forest: Forest, work: Workspace) -> DataFrame:
+    """Make one leaf of those with the same main group and `partners`, wherever that takes fewer comparisons.
+
+    A group of near copies and its near misses fill leaves in every tree with much the same sets. Their pool holds
+    each set once, and every pair of every leaf. Leaves that hardly overlap, as along a chain, stay apart.
+    """
+    key, leaves = ["main", "partners"], members.where(forest.is_leaf())
+    first_node, in_main = F.min("node").alias("node"), F.col("group") == F.col("main")
+    distinct = work.materialize(leaves.groupBy(*key, "item", "group").agg(first_node, F.sum(outsiders()).alias("met")))
+    figures = [F.count("*").alias("size"), F.count_if(in_main).alias("largest"), F.sum("met").alias("met")]
+    pools = distinct.groupBy(*key).agg(first_node, *figures).where(F.col("size") * outsiders() < F.col("met"))
+    pools = work.materialize(pools.drop("met").withColumn("level", F.lit(forest.depth)))
+
+    pooled = lookup_join(distinct.drop("node", "met"), pools, key, ["item"], "inner")
+    apart = lookup_join(leaves, pools.select(*key), key, ["item"], "left_anti")
+    return work.materialize(members.where(~forest.is_leaf()).unionByName(pooled).unionByName(apart))
+
+
 def _mixed_nodes(members: DataFrame, work: Workspace) -> DataFrame:
     """The members of the nodes with several groups, with the node's `size`, `main` group and its count, `largest`."""
     groups = members.groupBy("node", "group").agg(F.count("*").alias("largest"))

@@ -23,6 +23,21 @@ def first_words(text, count):
     return " ".join(text.split(" ")[:count])
 
 
+@pytest.fixture
+def rows_compared(spark, monkeypatch):
+    """How many rows each pass deals out to the tasks that compare sketches."""
+    frames, counts = type(spark.range(0)), []
+    map_in_arrow = frames.mapInArrow
+
+    def counted_map(rows, function, schema):
+        if function.__name__ == "_compare":
+            counts.append(rows.count())
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", counted_map)
+    return counts
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     whole = [prose(seed, 104) for seed in range(600)]
     parts = [first_words(text, 79 if seed < 500 else 78) for seed, text in enumerate(whole)]
@@ -78,6 +93,30 @@ def test_a_large_group_of_near_copies_is_merged_without_being_multiplied_down_th
     assert sum(deeper) < planted / 10
 
 
+def test_a_large_group_and_its_near_misses_are_not_compared_anew_in_every_tree(spark, rows_compared):
+    # Made-up variants of one text. Those with many edits share its nodes but are linked with nothing.
+    text, chance = prose(1, 120), random.Random(0)
+    texts = [text, *(edited(text, chance.sample(range(120), chance.randint(1, 5)), copy) for copy in range(1000))]
+    assert components(spark, texts) == [min(group) for group in brute_force.near_duplicate_groups(texts)]
+    assert 0 < sum(rows_compared[1:]) < 6 * len(texts)
+
+
+def test_a_near_miss_that_is_ruled_out_does_not_make_its_nodes_be_compared_again(spark, rows_compared):
+    text = prose(1, 120)
+    texts = [*(f"{text} end{copy}" for copy in range(50)), edited(text, range(10, 110, 20))]
+    assert components(spark, texts) == [*[0] * 50, 50]
+    assert len(rows_compared) == 1
+
+
+def test_links_are_found_among_long_near_misses_that_look_as_promising(spark, configure, without_broadcast):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    # Made-up texts, too long for sketches to tell a link from a near miss. Only the first is linked with any other.
+    text = " ".join(f"word{place}" for place in range(24_004))
+    tails = [" ".join(f"tail{copy}_{place}" for place in range(8_000 + copy % 2)) for copy in range(16)]
+    found = components(spark, [text, *(f"{text} {tail}" for tail in tails)], Forest(depth=2, node_limit=2))
+    assert found == [0 if number % 2 else number for number in range(17)]
+
+
 @pytest.mark.parametrize("depth", [1, 3, 4])
 def test_texts_that_share_only_a_passage_descend_to_the_last_level_and_keep_their_links(spark, depth):
     texts = [f"{prose(2, 60)} {prose(seed // 2, 30)} end{seed}" for seed in range(100, 220)]
