bronze_archive: shuffle the records once instead of twice

Symptom: Archiving 35 MB of Bronze wrote and read 178 MB of shuffle, about 5,060 MB per input GB.
Evidence: Whole records crossed two exchanges, 83 MB to drop copies and 82 MB to lay them out by day; the daily summary took the other 13 MB.
Fix: One range shuffle by day, comment and record hash serves both steps. The ranges grow in number with the input and split busy days and comments; a heavily redelivered record is reduced before the shuffle.
Effect: at 1 GB of input CPU 394 -> 390 s, shuffle 1.82 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.93 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 151 -> 109 MB; at 6 GB of input CPU 1170 -> 1158 s, shuffle 10.93 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 5.57 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 400 -> 498 s, shuffle 1.83 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.93 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -48,6 +48,9 @@ class HotKeys:
         heavy = _heavy_keys(counts, F.col("count"), len(columns))
         return {name: cls([row for row in heavy if row.column == at], [name]) for at, name in enumerate(columns)}
 
+    def is_empty(self) -> bool:
+        return not self._hashes_by_pieces
+
     def pieces(self) -> Column:
         """The number of salts that a row's key has. It is a power of two, so a few sets of hashes tell it."""
         key_hash = "xxhash64({})".format(", ".join(f"`{name}`" for name in self._key))

@@ -6,19 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.instants import parse_instant, utc_date
-from moodlake.operators.joins import null_safe_join
+from moodlake.operators.joins import HotKeys, null_safe_join
+from moodlake.operators.ranking import first_rows
 from moodlake.plans.job_report import JobReport, report
 from moodlake.sources.messages import RECORD_FIELDS
 from moodlake.sources.stored import StoredTable
 
+# Range bounds are sampled, so ranges differ in size. At half an input split each, they stay below a whole one.
+_RANGES_PER_SPLIT = 2
+
 
 def archive_bronze(bronze: DataFrame, archive: StoredTable) -> JobReport:
     """Replace the archive. Rows that differ only in when they landed are copies, of which the earliest stays.
 
     Silver comes out the same from the archive as from Bronze. A busy day is split over as many files as it needs.
     """
-    records = bronze.groupBy(RECORD_FIELDS).agg(F.min("processed_at").alias("processed_at"))
-    written = archive.replace(records.select("*", _fetch_date()).hint("rebalance", "fetch_date"))
+    landed = _without_hot_copies(bronze.select(*RECORD_FIELDS, "processed_at")).select("*", _fetch_date())
+    # One shuffle both brings copies together and gives each task a run of days to write. The hash lets a range end
+    # within a busy comment. It only places rows: copies are told by all their fields.
+    position = ["fetch_date", "comment_id", F.xxhash64(*RECORD_FIELDS)]
+    other_fields = [name for name in RECORD_FIELDS if name != "comment_id"]
+    ranges = landed.repartitionByRange(max(1, _RANGES_PER_SPLIT * bronze.rdd.getNumPartitions()), *position)
+    records = first_rows(ranges, [*position, *other_fields], [F.asc_nulls_last("processed_at")], 1).drop("place")
+    written = archive.replace(records)
     return report("archive", archive.spec.name, records_written=written.count)
 
 
@@ -36,5 +46,15 @@ def archived_days(bronze: DataFrame, archive: DataFrame) -> DataFrame:
     return days.select("fetch_date", "records", "comments", removed, "first_landed", "last_landed")
 
 
+def _without_hot_copies(landed: DataFrame) -> DataFrame:
+    """Drop the copies of just those fetches that landed often enough to overload a range, which cannot split them."""
+    hot = HotKeys.of(landed, ["comment_id", "fetched_at"])
+    if hot.is_empty():
+        return landed
+    is_hot = hot.pieces() > 1
+    reduced = landed.where(is_hot).groupBy(RECORD_FIELDS).agg(F.min("processed_at").alias("processed_at"))
+    return landed.where(~is_hot).unionByName(reduced)
+
+
 def _fetch_date() -> Column:
     return utc_date(parse_instant(F.col("fetched_at"))).alias("fetch_date")

@@ -3,7 +3,9 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from moodlake.plans.archive import archive_bronze, archived_days
@@ -42,6 +44,60 @@ def test_the_archive_drops_only_copies_and_can_be_read_by_day(spark, warehouse):
     assert_same_rows(warehouse.archive.read(), first)
 
 
+def archive_and_explain(bronze, archive):
+    with patch.object(archive, "replace", wraps=archive.replace) as replace:
+        archive_bronze(bronze, archive)
+    return plan_of(replace.call_args.args[0])
+
+
+@pytest.mark.parametrize("splits", [1, 4])
+def test_the_archive_shuffles_records_once_into_ranges_that_grow_with_the_input(spark, warehouse, splits):
+    records = [fetch(f"c{n}", fetched_at=f"2026-01-{10 + n % 10}") for n in range(5000)]
+    plan = archive_and_explain(bronze_of(spark, *records).coalesce(splits), warehouse.archive)
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+    assert f", {2 * splits}), REPARTITION_BY_NUM" in plan
+    assert len(warehouse.archive.read().inputFiles()) < 10 + 2 * splits
+
+
+def test_the_archive_splits_a_busy_day_and_a_busy_comment_over_files(spark, warehouse):
+    bronze = bronze_of(spark, *[fetch("busy", like_count=n) for n in range(5000)])
+    archive_bronze(bronze.coalesce(4), warehouse.archive)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(warehouse.archive.path).rglob("*.parquet")]
+    assert sum(sizes) == 5000 and max(sizes) < 5000 / 4
+
+
+def test_the_archive_reduces_a_flood_of_copies_before_it_is_shuffled(spark, warehouse):
+    others = [fetch(f"c{n}") for n in range(4000)]
+    flood = [fetch("stuck", fetched_at=None, processed_at=utc(f"2026-01-{20 - n % 10}")) for n in range(1000)]
+    edited = fetch("stuck", fetched_at=None, text="edited")
+    plan = archive_and_explain(bronze_of(spark, *others, *flood, edited), warehouse.archive)
+    assert "partial_min" in plan.partition("Exchange rangepartitioning")[2]
+    assert_same_rows(warehouse.archive.read().drop("fetch_date"), bronze_of(spark, *others, flood[-1], edited))
+
+
+def test_the_archive_tells_odd_records_apart_and_keeps_their_earliest_known_landing(spark, warehouse):
+    records = [
+        *[fetch("a", text=text) for text in (None, "", " ", "fine", "Fine")],
+        *[fetch("a", fetched_at=time) for time in (None, "", "2026-01-06 10:00:00")],
+        # These two have the same hash, which passes over nulls.
+        fetch("a", video_id="x", author=None),
+        fetch("a", video_id=None, author="x"),
+        dict.fromkeys(fetch("a")),
+    ]
+    early, late, never_stamped = utc("2026-01-07"), utc("2026-01-20"), fetch("b")
+    copies = [{**record, "processed_at": time} for time in (None, late, early, early) for record in records]
+    archive_bronze(bronze_of(spark, *copies, never_stamped, never_stamped), warehouse.archive)
+    expected = bronze_of(spark, *[{**record, "processed_at": early} for record in records], never_stamped)
+    assert_same_rows(warehouse.archive.read().drop("fetch_date"), expected)
+    assert pq.read_schema(next(Path(warehouse.archive.path).rglob("*.parquet"))).names == expected.columns
+
+
+def test_an_empty_bronze_gives_an_empty_archive(warehouse):
+    bronze = warehouse.bronze.read_or_empty()
+    archive_bronze(bronze, warehouse.archive)
+    assert rows_of(archived_days(bronze, warehouse.archive.read())) == []
+
+
 def test_a_stopped_purge_ends_with_the_tables_of_the_remaining_comments(spark, warehouse, tmp_path):
     cut_off, old = utc("2026-01-01"), utc("2025-12-31 23:59:59.999999")
     staying = [comment("at the limit", fetched_at=cut_off), comment("unknown", fetched_at=None, video_id=None)]
